@@ -1,0 +1,33 @@
+"""What every probabilistic forecaster offers to the jobs that store, backtest and publish it."""
+
+from collections.abc import Sequence
+from typing import ClassVar, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationcast.settings import SAMPLE_PATHS, WindowSpec
+
+
+class Forecaster(Protocol):
+    """A fitted global model."""
+
+    family: ClassVar[str]
+    spec: WindowSpec
+
+    def sample(
+        self, windows: DataFrame, kept: Sequence[str], count: int = SAMPLE_PATHS, seed: int = 0
+    ) -> DataFrame:
+        """The `kept` columns of cut windows with `count` sample `paths` drawn from their past."""
+
+    def write(self, folder: str) -> None:
+        """Write the fitted numbers into a new folder."""
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, spec: WindowSpec) -> "Forecaster":
+        """Read back what `write` wrote."""
+
+
+def window_seed(seed: int) -> Column:
+    """A seed of each window's own, so that its paths do not depend on how windows are batched."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "item_id", "split_point"), 1)

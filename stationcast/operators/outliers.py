@@ -1,0 +1,66 @@
+"""Interquartile fences, and the replacement of values that lie outside them."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stationcast.operators.daily_calendar import STATION_DAY, by_date, whole
+from stationcast.settings import TEMPERATURES, FillRules
+
+# A value on a fence is inside it, also where rounding has moved the fence a little.
+_TOLERANCE = 1e-9
+
+
+def fences(q1: Column, q3: Column, width: float) -> tuple[Column, Column]:
+    """The bounds `width` interquartile ranges below the first and above the third quartile."""
+    margin = width * (q3 - q1)
+    return q1 - margin, q3 + margin
+
+
+def station_median(value: Column | str) -> Column:
+    """The exact median of a value over all days of the row's station."""
+    return F.percentile(value, 0.5).over(whole(by_date()))
+
+
+def replace_outliers(
+    days: DataFrame, replacements: Mapping[str, Column], width: float = FillRules.fence_width
+) -> DataFrame:
+    """Give each named element its replacement wherever it lies outside its station's fences.
+
+    Adds `<element>_lower_fence`, `<element>_upper_fence` and `<element>_is_outlier`.
+    """
+    statistics, bounds, flags, values = {}, {}, {}, {}
+    for name, replacement in replacements.items():
+        lower, upper, quartiles = f"{name}_lower_fence", f"{name}_upper_fence", f"_{name}_quartiles"
+        statistics[quartiles] = F.percentile(name, [0.25, 0.75]).over(whole(by_date()))
+        statistics[f"_{name}_replacement"] = replacement
+        bounds[lower], bounds[upper] = fences(F.get(quartiles, 0), F.get(quartiles, 1), width)
+        flags[f"{name}_is_outlier"] = F.expr(
+            f"{name} < {lower} - {_TOLERANCE} OR {name} > {upper} + {_TOLERANCE}"
+        )
+        values[name] = F.expr(f"if({name}_is_outlier, _{name}_replacement, {name})")
+    return (
+        days.withColumns(statistics)
+        .withColumns(bounds)
+        .withColumns(flags)
+        .withColumns(values)
+        .drop(*statistics)
+    )
+
+
+def outlier_report(days: DataFrame, elements: Sequence[str] = TEMPERATURES) -> DataFrame:
+    """Every observed value with its station's fences, and the median in place of outliers."""
+    originals = days.withColumns({f"{name}_observed": F.col(name) for name in elements})
+    cleaned = replace_outliers(originals, {name: station_median(name) for name in elements})
+    details = ("observed", "lower_fence", "upper_fence", "is_outlier")
+    per_element = [
+        F.struct(
+            F.lit(name).alias("element"),
+            *[F.col(f"{name}_{detail}").alias(detail) for detail in details],
+            F.col(name).alias("cleaned"),
+        )
+        for name in elements
+    ]
+    rows = cleaned.select(*STATION_DAY, F.inline(F.array(*per_element)))
+    return rows.where("observed IS NOT NULL")
