@@ -1,0 +1,36 @@
+"""Every query that has reference SQL returns what that SQL returns."""
+
+import importlib
+import pkgutil
+from collections.abc import Iterator
+
+import pytest
+
+from stationcast import queries
+from tests.helpers import assert_same_table, run_sql
+
+# Preparation fails rather than publish an empty result.
+NEED_A_STATION = {"prepare_dataset", "prepare_legacy_dataset"}
+
+
+def queries_with_sql() -> Iterator:
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if module.name.endswith("_sql"):
+            code = importlib.import_module(module.name.removesuffix("_sql"))
+            for name, sql in vars(importlib.import_module(module.name)).items():
+                if name.isupper() and hasattr(code, name.lower()):
+                    yield pytest.param(getattr(code, name.lower()), sql, id=name.lower())
+
+
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+
+
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_copes_with_empty_tables(spark, empty_dir, query, sql):
+    if query.__name__ in NEED_A_STATION:
+        with pytest.raises(ValueError, match="no station qualifies"):
+            query(spark, empty_dir)
+    else:
+        assert_same_table(query(spark, empty_dir).toArrow(), run_sql(sql, empty_dir))
