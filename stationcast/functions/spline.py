@@ -6,44 +6,43 @@ this is the one step of preparation that runs in Python.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationcast.functions.tensors import each_array
+
 MIN_KNOTS = 4
 
 
-def spline_estimates(values: Column, limit: int) -> Column:
-    """For an array of daily values, an equally long array with estimates for short inner gaps.
+def spline_filled(values: Column, limit: int) -> Column:
+    """An array of daily values with its short inner gaps filled; null for a null array.
 
     The first `limit` days of each gap between two known values are read off the not-a-knot cubic
-    spline through all known values. All other entries are null, as is the result for a null array.
+    spline through all known values. Nothing is extrapolated.
     """
 
     @F.arrow_udf("array<double>")
-    def estimate(stations: pa.Array) -> pa.Array:
-        flat = stations.values.to_numpy(zero_copy_only=False)
-        bounds = stations.offsets.to_numpy()
-        estimates = np.full(len(flat), np.nan)
-        for start, end in zip(bounds, bounds[1:]):
-            estimates[start:end] = estimate_gaps(flat[start:end], limit)
-        entries = pa.array(estimates, mask=np.isnan(estimates))
-        return pa.ListArray.from_arrays(pa.array(bounds), entries, mask=stations.is_null())
+    def fill(stations: pa.Array) -> pa.Array:
+        days = np.concatenate([[], *(fill_gaps(values, limit) for values in each_array(stations))])
+        bounds = pc.subtract(stations.offsets, stations.offsets[0])
+        entries = pa.array(days, mask=np.isnan(days))
+        return pa.ListArray.from_arrays(bounds, entries, mask=stations.is_null())
 
-    return estimate(values)
+    return fill(values)
 
 
-def estimate_gaps(values: np.ndarray, limit: int) -> np.ndarray:
-    """Spline values for the first `limit` days of each inner run of NaN, and NaN elsewhere."""
-    estimates = np.full(len(values), np.nan)
+def fill_gaps(values: np.ndarray, limit: int) -> np.ndarray:
+    """The values with the spline's in the first `limit` days of each inner run of NaN."""
     knots = np.flatnonzero(~np.isnan(values))
     if len(knots) < MIN_KNOTS:
-        return estimates
+        return values
     days = knots[0] + np.flatnonzero(np.isnan(values[knots[0] : knots[-1]]))
     piece = np.searchsorted(knots, days) - 1
     in_reach = days - knots[piece] <= limit
     days, piece = days[in_reach], piece[in_reach]
     if len(days) == 0:
-        return estimates
+        return values
 
     widths = np.diff(knots).astype(float)
     secants = np.diff(values[knots]) / widths
@@ -52,8 +51,9 @@ def estimate_gaps(values: np.ndarray, limit: int) -> np.ndarray:
     share = distance / widths[piece]
     secant = secants[piece]
     bend = (1 - share) * (slopes[piece] - secant) - share * (slopes[piece + 1] - secant)
-    estimates[days] = values[knots[piece]] + distance * (secant + (1 - share) * bend)
-    return estimates
+    filled = values.copy()
+    filled[days] = values[knots[piece]] + distance * (secant + (1 - share) * bend)
+    return filled
 
 
 def _knot_slopes(widths: np.ndarray, secants: np.ndarray) -> np.ndarray:

@@ -29,7 +29,10 @@ _OTHER_FEATURES = 13
 
 
 class Description(NamedTuple):
-    """Per window: the `wave` over the horizon, the usual `size` of anomalies, and `features`."""
+    """Per window: the `wave` over the horizon, the usual `size` of anomalies, and `features`.
+
+    The size is 0 for a stuck sensor, which is expected to stay stuck.
+    """
 
     wave: np.ndarray
     size: np.ndarray
@@ -41,6 +44,11 @@ def feature_count(spec: WindowSpec) -> int:
     return len(spec.lags) + _OTHER_FEATURES
 
 
+def scaled_position(position: np.ndarray) -> np.ndarray:
+    """Latitude, longitude and elevation from -1 to 1, with 0 for unknown ones."""
+    return np.clip(np.nan_to_num(position) / _POSITION_RANGE, -1, 1)
+
+
 def describe(batch: dict[str, np.ndarray], spec: WindowSpec) -> Description:
     """Describe windows from their `past`, the `calendar` at their split point and `position`."""
     length = spec.past_length
@@ -63,7 +71,7 @@ def describe(batch: dict[str, np.ndarray], spec: WindowSpec) -> Description:
 
     weekday, day_of_month, day_of_year, age = np.hsplit(batch["calendar"].astype(float), 4)
     time_of_year = np.hstack([np.cos(2 * np.pi * day_of_year), np.sin(2 * np.pi * day_of_year)])
-    position = np.clip(np.nan_to_num(batch["position"]) / _POSITION_RANGE, -1, 1)
+    position = scaled_position(batch["position"])
     # A short past says little about the seasons; latitude and time of year then stand in for it.
     ignorance = 4 * np.exp(-n_present / (DAYS_PER_YEAR / 4))
     features = [
@@ -78,4 +86,7 @@ def describe(batch: dict[str, np.ndarray], spec: WindowSpec) -> Description:
         ignorance,
         ignorance * position[:, :1] * time_of_year,
     ]
-    return Description(wave[:, length:], size, np.hstack(features).clip(-MAX_ANOMALY, MAX_ANOMALY))
+    never_varies = np.fmax.reduce(batch["past"], 1) == np.fmin.reduce(batch["past"], 1)
+    is_stuck = never_varies[:, None] & (n_present >= spec.context)
+    bounded = np.hstack(features).clip(-MAX_ANOMALY, MAX_ANOMALY)
+    return Description(wave[:, length:], np.where(is_stuck, 0, size), bounded)

@@ -1,0 +1 @@
+"""An encoder-decoder attention forecaster (Vaswani et al., 2017) with Student-t output."""

@@ -1,0 +1,129 @@
+"""The loss and the sample paths of the network for a batch of windows.
+
+A day enters the network as its values at the lags, standardised by the window's context, with its
+time features and the station's position and embedding. It leaves as a Student-t distribution.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+from stationcast.functions.calendar import TIME_FEATURES
+from stationcast.models.anomalies import scaled_position
+from stationcast.models.attention.network import Network, Step
+from stationcast.models.student_t import StudentT
+from stationcast.settings import POSITION, WindowSpec
+
+# What the functions here read of a window; the loss also reads its `future`.
+INPUTS = ("past", "calendar", "position", "embedding")
+
+# Standardised values count as at most this large, and no context as quieter than one degree.
+_MAX_VALUE = 12.0
+_MIN_SPREAD = 1.0
+
+
+def input_count(spec: WindowSpec) -> int:
+    """How many numbers describe a day, without the embedding; two are its context's statistics."""
+    return len(spec.lags) + len(TIME_FEATURES) + len(POSITION) + 2
+
+
+def batch_loss(
+    network: Network, batch: dict[str, np.ndarray], spec: WindowSpec
+) -> tuple[float, int]:
+    """The summed negative log density of the present future values, and their count.
+
+    Each day is predicted from the true days before it. The gradient of the mean is added to the
+    network's.
+    """
+    window = _Standardised(network, batch, spec)
+    future = window.standardise(batch["future"])
+    present = ~np.isnan(batch["future"])
+    days, back_days = window.embed(np.hstack([window.past, future]), -spec.context, spec.horizon)
+    context, back_encoder = network.encode(days[:, : spec.context])
+    decoded, back_decoder = network.decode(days[:, spec.context :], context)
+    outputs, back_output = network.linear("output", decoded)
+
+    def losses(outputs: np.ndarray) -> np.ndarray:
+        return _distribution(outputs).negative_log_density(future) * present
+
+    count = int(present.sum())
+    slopes = _slopes(losses, outputs.astype(float)) / max(count, 1)
+    by_future, by_context = back_decoder(back_output(slopes.astype(outputs.dtype)))
+    back_days(np.hstack([back_encoder(by_context), by_future]))
+    return float((losses(outputs) + np.log(window.spread) * present).sum()), count
+
+
+def batch_paths(
+    network: Network, batch: dict[str, np.ndarray], spec: WindowSpec, count: int
+) -> np.ndarray:
+    """Draw `count` paths per window day by day, feeding each draw back in, from its `seed`."""
+    paths = np.empty((len(batch["seed"]), count, spec.horizon))
+    for row, seed in enumerate(batch["seed"].tolist()):
+        window = _Standardised(network, {name: batch[name][row : row + 1] for name in INPUTS}, spec)
+        context, _ = network.encode(window.embed(window.past, -spec.context, 0)[0])
+        values = np.pad(window.past, [(0, 0), (0, spec.horizon)]).repeat(count, axis=0)
+        random, cache = np.random.default_rng(seed), {}
+        for step in range(spec.horizon):
+            decoded, _ = network.decode(window.embed(values, step, step + 1)[0], context, cache)
+            dof, loc, scale = _distribution(network.linear("output", decoded)[0][:, 0])
+            drawn = loc + scale * random.standard_t(dof)
+            values[:, spec.past_length + step] = drawn.clip(-_MAX_VALUE, _MAX_VALUE)
+        paths[row] = window.level + window.spread * values[:, spec.past_length :]
+    return paths
+
+
+class _Standardised:
+    """Windows measured against the level and spread of their context."""
+
+    def __init__(self, network: Network, batch: dict[str, np.ndarray], spec: WindowSpec) -> None:
+        self.network, self.batch, self.spec = network, batch, spec
+        # Older days weigh next to nothing, and matter only where the context is empty.
+        recency = np.where(np.arange(-spec.past_length, 0) < -spec.context, 1e-6, 1.0)
+        weights = ~np.isnan(batch["past"]) * recency
+        weights /= np.maximum(weights.sum(axis=1, keepdims=True), 1e-12)
+        values = np.nan_to_num(batch["past"])
+        self.level = np.vecdot(weights, values)[:, None]
+        variance = np.vecdot(weights, (values - self.level) ** 2)[:, None]
+        self.spread = np.maximum(np.sqrt(variance), _MIN_SPREAD)
+        self.past = self.standardise(batch["past"])
+
+    def standardise(self, values: np.ndarray) -> np.ndarray:
+        """The values in units of the spread around the level, with 0 for missing ones."""
+        return np.nan_to_num((values - self.level) / self.spread).clip(-_MAX_VALUE, _MAX_VALUE)
+
+    def embed(self, values: np.ndarray, start: int, stop: int) -> Step:
+        """The network's input for the days from `start` up to `stop`, counted from the split."""
+        network, spec, rows = self.network, self.spec, self.batch["embedding"]
+        days, embeddings = np.arange(start, stop), network.weights["embeddings"]
+        statistics = np.arcsinh(self.level) / 4, np.log(self.spread) / 2
+        static = np.hstack([scaled_position(self.batch["position"]), *statistics, embeddings[rows]])
+        parts = [
+            values[:, spec.past_length + days[:, None] - np.array(spec.lags)],
+            self.batch["calendar"][:, spec.context + days],
+            static[:, None],
+        ]
+        parts = [np.broadcast_to(part, (len(values), len(days), part.shape[-1])) for part in parts]
+        x, back_input = network.linear("input", np.concatenate(parts, -1, dtype=embeddings.dtype))
+
+        def back(slope: np.ndarray) -> None:
+            by_embedding = back_input(slope)[..., -embeddings.shape[1] :].sum(axis=1)
+            np.add.at(network.gradients["embeddings"], rows, by_embedding)
+
+        return x + _position_code(spec.context + days, x.shape[-1]).astype(x.dtype), back
+
+
+def _position_code(places: np.ndarray, width: int) -> np.ndarray:
+    """Sines and cosines of a day's place in the window, small enough not to drown its values."""
+    angles = places[:, None] * 10_000 ** -np.linspace(0, 1, width // 2, endpoint=False)
+    return np.hstack([np.sin(angles), np.cos(angles)]) / np.sqrt(width)
+
+
+def _distribution(outputs: np.ndarray) -> StudentT:
+    tail, loc, scale = np.moveaxis(outputs, -1, 0)
+    return StudentT(2 + np.logaddexp(0, tail), loc, np.logaddexp(0, scale) + 1e-2)
+
+
+def _slopes(function: Callable[[np.ndarray], np.ndarray], at: np.ndarray) -> np.ndarray:
+    """An elementwise function's derivatives along the last axis, by central differences."""
+    nudges = 1e-4 * np.eye(at.shape[-1])
+    return np.stack([function(at + nudge) - function(at - nudge) for nudge in nudges], -1) / 2e-4

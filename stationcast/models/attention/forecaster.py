@@ -1,0 +1,142 @@
+"""The attention network on Spark: drawing its windows, training an epoch, and sampling."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import groupby
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationcast.functions.tensors import to_arrow, to_numpy
+from stationcast.models.attention.batches import INPUTS, batch_loss, batch_paths, input_count
+from stationcast.models.attention.network import Network, NetworkShape, initial_weights
+from stationcast.models.forecaster import static_inputs, window_seed
+from stationcast.models.optimizer import AdamW, OptimizerState
+from stationcast.operators.batching import Schedule, draw_split_points
+from stationcast.operators.inference import run_model
+from stationcast.operators.sample_paths import with_summary
+from stationcast.operators.windows import cut_windows, time_features_around
+from stationcast.settings import SAMPLE_PATHS, WindowSpec
+from stationcast.sources import files
+
+
+@dataclass(frozen=True)
+class AttentionForecaster:
+    """A network's shape and weights."""
+
+    family: ClassVar[str] = "attention"
+    spec: WindowSpec
+    shape: NetworkShape
+    n_embeddings: int
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(
+        cls, spec: WindowSpec, shape: NetworkShape, n_categories: int, seed: int
+    ) -> "AttentionForecaster":
+        """A network with random weights. Series without a category share one more embedding."""
+        n_embeddings = min(max(n_categories, 1), shape.max_embeddings) + 1
+        matrices = shape.matrices(input_count(spec), n_embeddings)
+        return cls(spec, shape, n_embeddings, initial_weights(matrices, seed))
+
+    def network(self, weights: np.ndarray) -> Network:
+        """A network of this shape with the given weights."""
+        matrices = self.shape.matrices(input_count(self.spec), self.n_embeddings)
+        return Network(self.shape, matrices, weights)
+
+    def training_windows(self, series: DataFrame, schedule: Schedule) -> DataFrame:
+        """All windows of a training run, by `epoch` and `draw`."""
+        per_epoch = schedule.batches_per_epoch * schedule.batch_size
+        draws = draw_split_points(series, self.spec, schedule.epochs * per_epoch, schedule.seed)
+
+        def drawn(series: DataFrame, _: WindowSpec) -> DataFrame:
+            return series.join(draws.drop("forecast_start"), "item_id")
+
+        windows = self._with_inputs(cut_windows(series, "train", self.spec, drawn))
+        epoch = F.expr(f"int(draw div {per_epoch})").alias("epoch")
+        return windows.select(epoch, "draw", "future", *INPUTS)
+
+    def train_epoch(
+        self,
+        windows: DataFrame,
+        state: OptimizerState,
+        optimizer: AdamW,
+        batch_size: int,
+        workers: int,
+    ) -> tuple[OptimizerState, float | None]:
+        """The state after one epoch's windows, and their mean loss.
+
+        Every worker takes its share of each batch and updates its own copy of the state; the
+        copies are averaged at the end (local SGD, Stich, 2019). Shares depend only on the draws,
+        so a task that is run again gives the same result. One state per worker is collected.
+        """
+        shared = windows.sparkSession.sparkContext.broadcast(tuple(state))
+        model = replace(self, weights=np.empty(0))
+
+        def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, total, count = OptimizerState(*shared.value), 0.0, 0
+            for batch in _in_batches(parts, batch_size):
+                network = model.network(own.weights)
+                batch_total, batch_count = batch_loss(network, batch, model.spec)
+                own = optimizer.step(own, network.gradient)
+                total, count = total + batch_total, count + batch_count
+            numbers = {"steps": [own.steps], "total": [total], "count": [count]}
+            yield pa.record_batch({"vectors": to_arrow(own.vectors[None]), **numbers})
+
+        layout = "vectors array<array<float>>, steps bigint, total double, count bigint"
+        shares = windows.repartitionById(workers, F.expr(f"int(draw % {workers})"))
+        results = shares.sortWithinPartitions("draw").mapInArrow(train, layout).toArrow()
+        shared.destroy()
+        vectors, steps, totals, counts = (to_numpy(c.combine_chunks()) for c in results.columns)
+        mean_loss = float(totals.sum() / counts.sum()) if counts.any() else None
+        return OptimizerState(*vectors.mean(axis=0), int(steps.max())), mean_loss
+
+    def predict(self, windows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The `kept` columns with the mean `prediction` and the `spread` of sample paths."""
+        summaries = with_summary(self.sample(windows, kept), self.spec.horizon)
+        return summaries.selectExpr(*kept, "mean AS prediction", "std AS spread")
+
+    def sample(
+        self, windows: DataFrame, kept: Sequence[str], count: int = SAMPLE_PATHS, seed: int = 0
+    ) -> DataFrame:
+        """The `kept` columns of cut windows with `count` sample `paths` drawn from their past."""
+
+        def paths(batch: dict[str, np.ndarray]) -> np.ndarray:
+            return batch_paths(self.network(self.weights), batch, self.spec, count)
+
+        rows = self._with_inputs(windows).withColumn("seed", window_seed(seed))
+        return run_model(rows, paths, [*INPUTS, "seed"], kept, self.spec.horizon)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the network's shape as JSON and its weights as a NumPy file."""
+        shape = {"shape": asdict(self.shape), "n_embeddings": self.n_embeddings}
+        files.write_json(spark, f"{folder}/network.json", shape)
+        files.write_array(spark, f"{folder}/weights.npy", self.weights)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, spec: WindowSpec) -> "AttentionForecaster":
+        """Read back what `write` wrote."""
+        saved = files.read_json(spark, f"{folder}/network.json")
+        weights = files.read_array(spark, f"{folder}/weights.npy")
+        return cls(spec, NetworkShape(**saved["shape"]), saved["n_embeddings"], weights)
+
+    def _with_inputs(self, windows: DataFrame) -> DataFrame:
+        calendar = time_features_around(windows, -self.spec.context, self.spec.horizon)
+        embedding = f"if(category < 0, 0, 1 + category % {self.n_embeddings - 1})"
+        inputs = windows.withColumns({"calendar": calendar, **static_inputs(self.spec)})
+        return inputs.withColumn("embedding", F.expr(embedding))
+
+
+def _in_batches(parts: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[dict]:
+    """A worker's share of each batch in turn, from windows that arrive sorted by draw."""
+    windows = (
+        dict(zip(part.column_names, row))
+        for part in parts
+        for row in zip(*map(to_numpy, part.columns))
+    )
+    for _, share in groupby(windows, key=lambda window: window["draw"] // batch_size):
+        rows = list(share)
+        yield {name: np.stack([row[name] for row in rows]) for name in rows[0]}

@@ -1,0 +1,180 @@
+"""The network's arithmetic for one batch: what a training or sampling task computes.
+
+Every step returns its output with a function that takes the output's gradient, adds to the
+gradients of the step's weights, and returns the gradient of its input.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+Step = tuple[np.ndarray, Callable]
+
+
+@dataclass(frozen=True)
+class NetworkShape:
+    """The size of the network. Categories beyond `max_embeddings` share embeddings."""
+
+    encoder_layers: int = 4
+    decoder_layers: int = 4
+    width: int = 64
+    heads: int = 2
+    hidden: int = 32
+    embedding: int = 2
+    max_embeddings: int = 2**18
+
+    def matrices(self, n_inputs: int, n_embeddings: int) -> dict[str, tuple[int, int]]:
+        """The shape of every weight matrix. A linear layer's last row is its bias."""
+        width = self.width
+        attention = {"query": (width, width), "memory": (width, 2 * width), "out": (width, width)}
+        linear = {"input": (n_inputs + self.embedding, width), "output": (width, 3)}
+        for layer in self.layers("encoder") + self.layers("decoder"):
+            for kind in ("self", "cross") if layer.startswith("decoder") else ("self",):
+                linear |= {f"{layer}.{kind}.{part}": size for part, size in attention.items()}
+            linear |= {f"{layer}.up": (width, self.hidden), f"{layer}.down": (self.hidden, width)}
+        shapes = {name: (rows + 1, columns) for name, (rows, columns) in linear.items()}
+        return shapes | {"embeddings": (n_embeddings, self.embedding)}
+
+    def layers(self, stack: str) -> list[str]:
+        """The names of the layers of the `encoder` or the `decoder`."""
+        return [f"{stack}{number}" for number in range(getattr(self, f"{stack}_layers"))]
+
+
+def initial_weights(matrices: dict[str, tuple[int, int]], seed: int) -> np.ndarray:
+    """Small random weights, as one flat vector."""
+    count = sum(map(math.prod, matrices.values()))
+    return 0.02 * np.random.default_rng(seed).standard_normal(count, dtype=np.float32)
+
+
+class Network:
+    """Named views of a flat weight vector and of its `gradient`, and the layers that use them."""
+
+    def __init__(self, shape: NetworkShape, matrices: dict, weights: np.ndarray) -> None:
+        def named(vector: np.ndarray) -> dict[str, np.ndarray]:
+            pieces = np.split(vector, np.cumsum([math.prod(size) for size in matrices.values()]))
+            return {name: piece.reshape(matrices[name]) for name, piece in zip(matrices, pieces)}
+
+        self.shape, self.gradient = shape, np.zeros_like(weights)
+        self.weights, self.gradients = named(weights), named(self.gradient)
+
+    def linear(self, name: str, x: np.ndarray) -> Step:
+        """A linear layer over the last axis."""
+        matrix, rows = self.weights[name], x.reshape(-1, x.shape[-1])
+
+        def back(slope: np.ndarray) -> np.ndarray:
+            slope = slope.reshape(len(rows), -1)
+            self.gradients[name][:-1] += rows.T @ slope
+            self.gradients[name][-1] += slope.sum(axis=0)
+            return (slope @ matrix[:-1].T).reshape(x.shape)
+
+        return (rows @ matrix[:-1] + matrix[-1]).reshape(*x.shape[:-1], -1), back
+
+    def encode(self, x: np.ndarray) -> Step:
+        """Let all days of the context attend to each other."""
+        backs = []
+        for layer in self.shape.layers("encoder"):
+            x = self._residual(x, backs, self._attend_to_self, layer, False, None)
+            x = self._residual(x, backs, self._feed_forward, layer)
+        return _chained(*_normalized(x), backs)
+
+    def decode(self, x: np.ndarray, context: np.ndarray, cache: dict | None = None) -> Step:
+        """Let each future day attend to earlier ones and to the encoded context.
+
+        With a `cache`, days are given one at a time. Going back yields the gradients of both inputs.
+        """
+        backs, context_slope = [], np.zeros_like(context)
+        for layer in self.shape.layers("decoder"):
+            x = self._residual(x, backs, self._attend_to_self, layer, cache is None, cache)
+            x = self._residual(x, backs, self._attend_to_context, layer, context, context_slope)
+            x = self._residual(x, backs, self._feed_forward, layer)
+        x, back = _chained(*_normalized(x), backs)
+        return x, lambda slope: (back(slope), context_slope)
+
+    def _residual(self, x: np.ndarray, backs: list, step: Callable, *arguments) -> np.ndarray:
+        normal, back_normal = _normalized(x)
+        change, back_step = step(normal, *arguments)
+        backs.append(lambda slope: slope + back_normal(back_step(slope)))
+        return x + change
+
+    def _feed_forward(self, x: np.ndarray, layer: str) -> Step:
+        hidden, back_up = self.linear(f"{layer}.up", x)
+        out, back_down = self.linear(f"{layer}.down", np.maximum(hidden, 0))
+        return out, lambda slope: back_up(back_down(slope) * (hidden > 0))
+
+    def _attend_to_self(self, x: np.ndarray, layer: str, causal: bool, cache: dict | None) -> Step:
+        memory, back_memory = self.linear(f"{layer}.self.memory", x)
+        if cache is not None:
+            memory = cache[layer] = np.hstack([cache.get(layer, memory[:, :0]), memory])
+        out, back_attention = self._attend(f"{layer}.self", x, memory, causal)
+
+        def back(slope: np.ndarray) -> np.ndarray:
+            direct, through_memory = back_attention(slope)
+            return direct + back_memory(through_memory)
+
+        return out, back
+
+    def _attend_to_context(
+        self, x: np.ndarray, layer: str, context: np.ndarray, context_slope: np.ndarray
+    ) -> Step:
+        memory, back_memory = self.linear(f"{layer}.cross.memory", context)
+        out, back_attention = self._attend(f"{layer}.cross", x, memory, causal=False)
+
+        def back(slope: np.ndarray) -> np.ndarray:
+            direct, through_memory = back_attention(slope)
+            context_slope[:] += back_memory(through_memory)
+            return direct
+
+        return out, back
+
+    def _attend(self, name: str, x: np.ndarray, memory: np.ndarray, causal: bool) -> Step:
+        """Scaled dot-product attention to a memory that holds keys and values side by side."""
+        heads = self.shape.heads
+        damping = (self.shape.width / heads) ** -0.5
+
+        def split(a: np.ndarray) -> np.ndarray:
+            return a.reshape(*a.shape[:2], heads, -1).swapaxes(1, 2)
+
+        def merge(a: np.ndarray) -> np.ndarray:
+            return a.swapaxes(1, 2).reshape(len(a), a.shape[2], -1)
+
+        queries, back_query = self.linear(f"{name}.query", x)
+        queries, keys, values = map(split, (queries * damping, *np.split(memory, 2, axis=-1)))
+        scores = queries @ keys.mT
+        if causal:
+            scores = np.where(np.tri(x.shape[1], dtype=bool), scores, -np.inf)
+        shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
+        shares /= shares.sum(axis=-1, keepdims=True)
+        out, back_out = self.linear(f"{name}.out", merge(shares @ values))
+
+        def back(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            mixed = split(back_out(slope))
+            by_share = mixed @ values.mT
+            by_score = shares * (by_share - np.vecdot(by_share, shares)[..., None])
+            by_memory = [merge(by_score.mT @ queries), merge(shares.mT @ mixed)]
+            return back_query(merge(by_score @ keys) * damping), np.concatenate(by_memory, axis=-1)
+
+        return out, back
+
+
+def _normalized(x: np.ndarray) -> Step:
+    """Layer normalisation. The linear layers that follow it supply the gain and the shift."""
+    average = np.full(x.shape[-1], 1 / x.shape[-1], dtype=x.dtype)
+
+    def mean(a: np.ndarray) -> np.ndarray:
+        return (a @ average)[..., None]
+
+    centred = x - mean(x)
+    factor = 1 / np.sqrt(mean(centred**2) + 1e-5)
+    normal = centred * factor
+    return normal, lambda slope: (slope - mean(slope) - normal * mean(slope * normal)) * factor
+
+
+def _chained(x: np.ndarray, back_last: Callable, backs: list[Callable]) -> Step:
+    def back(slope: np.ndarray) -> np.ndarray:
+        for back_step in (back_last, *reversed(backs)):
+            slope = back_step(slope)
+        return slope
+
+    return x, back

@@ -6,7 +6,9 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.settings import SAMPLE_PATHS, WindowSpec
+from stationcast.functions.arrays import float_nan
+from stationcast.operators.inference import NO_CATEGORY, category_of, position_of
+from stationcast.settings import POSITION, SAMPLE_PATHS, WindowSpec
 
 
 class Forecaster(Protocol):
@@ -15,12 +17,15 @@ class Forecaster(Protocol):
     family: ClassVar[str]
     spec: WindowSpec
 
+    def predict(self, windows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The `kept` columns of cut windows with each step's mean `prediction` and `spread`."""
+
     def sample(
         self, windows: DataFrame, kept: Sequence[str], count: int = SAMPLE_PATHS, seed: int = 0
     ) -> DataFrame:
         """The `kept` columns of cut windows with `count` sample `paths` drawn from their past."""
 
-    def write(self, folder: str) -> None:
+    def write(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted numbers into a new folder."""
 
     @classmethod
@@ -28,6 +33,15 @@ class Forecaster(Protocol):
         """Read back what `write` wrote."""
 
 
+def static_inputs(spec: WindowSpec) -> dict[str, Column]:
+    """A series' `category` and `position`; what the spec leaves out is given as unknown."""
+    unknown_position = F.array_repeat(float_nan(), len(POSITION))
+    return {
+        "category": category_of() if spec.static_categorical else F.expr(f"{NO_CATEGORY}L"),
+        "position": position_of() if spec.static_real else unknown_position,
+    }
+
+
 def window_seed(seed: int) -> Column:
     """A seed of each window's own, so that its paths do not depend on how windows are batched."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "item_id", "split_point"), 1)

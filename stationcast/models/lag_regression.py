@@ -17,6 +17,9 @@ from stationcast.functions.tensors import each_array
 from stationcast.models.totals import sum_statistics
 from stationcast.settings import DAILY_LAGS
 
+# The lag that stands for an input of 1, so that its weight is an intercept.
+INTERCEPT = 0
+
 _DAYS_PER_BLOCK = 4096
 
 
@@ -32,6 +35,7 @@ def example_blocks(
         keep = present[start : start + _DAYS_PER_BLOCK]
         shifted = sliding_window_view(padded[start:], len(keep))
         inputs, labels = shifted[shifts], shifted[reach]
+        inputs[shifts == reach - INTERCEPT] = 1
         yield (inputs, labels) if keep.all() else (inputs[:, keep], labels[keep])
 
 
@@ -71,8 +75,8 @@ def lag_moments(series: DataFrame, lags: Sequence[int] = DAILY_LAGS) -> LagMomen
     def products(batch: pa.RecordBatch) -> np.ndarray:
         sums = np.zeros(shape)
         for target in each_array(batch["target"]):
-            for inputs, labels in example_blocks(target, lags):
-                terms = np.vstack([np.ones_like(labels), inputs, labels])
+            for inputs, labels in example_blocks(target, [INTERCEPT, *lags]):
+                terms = np.vstack([inputs, labels])
                 sums += terms @ terms.T
         return sums
 

@@ -19,6 +19,11 @@ class OptimizerState(NamedTuple):
         """The state before the first update."""
         return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
 
+    @property
+    def vectors(self) -> np.ndarray:
+        """Weights, momentum and variance as the rows of one array."""
+        return np.stack([self.weights, self.momentum, self.variance])
+
 
 @dataclass(frozen=True)
 class AdamW:

@@ -17,17 +17,11 @@ from pyspark.sql import functions as F
 from stationcast.functions.calendar import time_features_at
 from stationcast.functions.tensors import in_slices, to_arrow, to_numpy
 from stationcast.models.anomalies import MAX_ANOMALY, describe, feature_count
-from stationcast.models.forecaster import window_seed
+from stationcast.models.forecaster import static_inputs, window_seed
 from stationcast.models.totals import sum_statistics
-from stationcast.operators.inference import (
-    NO_CATEGORY,
-    ModelFunction,
-    category_of,
-    position_of,
-    run_model,
-)
+from stationcast.operators.inference import NO_CATEGORY, ModelFunction, run_model
 from stationcast.operators.windows import cut_windows, every_horizon
-from stationcast.settings import POSITION, SAMPLE_PATHS, WindowSpec
+from stationcast.settings import SAMPLE_PATHS, WindowSpec
 from stationcast.sources import files
 
 _INPUTS = ("past", "calendar", "position")
@@ -130,7 +124,7 @@ class RegressionForecaster:
 
         return self._run(windows, paths, kept, seed)
 
-    def write(self, folder: str) -> None:
+    def write(self, spark: SparkSession, folder: str) -> None:
         """Write the shared weights as JSON and the effects as Parquet."""
         numbers = {
             "weights": self.shared.weights.tolist(),
@@ -138,14 +132,15 @@ class RegressionForecaster:
             "dof": self.shared.dof,
             "training_loss": self.training_loss,
         }
-        files.write_json(self.effects.sparkSession, f"{folder}/weights.json", numbers)
+        files.write_json(spark, f"{folder}/weights.json", numbers)
         self.effects.write.parquet(f"{folder}/category_effects")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, spec: WindowSpec) -> "RegressionForecaster":
         """Read back what `write` wrote."""
         saved = files.read_json(spark, f"{folder}/weights.json")
-        shared = SharedWeights(np.array(saved["weights"]), np.array(saved["covariance"]), saved["dof"])
+        weights, covariance = np.array(saved["weights"]), np.array(saved["covariance"])
+        shared = SharedWeights(weights, covariance, saved["dof"])
         effects = spark.read.schema(_EFFECTS).parquet(f"{folder}/category_effects")
         return cls(spec, shared, effects, saved["training_loss"])
 
@@ -163,14 +158,8 @@ class RegressionForecaster:
 
 
 def _with_inputs(windows: DataFrame, spec: WindowSpec) -> DataFrame:
-    unknown = F.array_repeat(F.expr("0F"), len(POSITION))
-    return windows.withColumns(
-        {
-            "calendar": time_features_at("start_date", F.col("split_point")),
-            "position": position_of() if spec.static_real else unknown,
-            "category": category_of() if spec.static_categorical else F.expr(f"{NO_CATEGORY}L"),
-        }
-    )
+    calendar = time_features_at("start_date", F.col("split_point"))
+    return windows.withColumns({"calendar": calendar, **static_inputs(spec)})
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
@@ -178,12 +167,13 @@ def _rounded(values: np.ndarray) -> np.ndarray:
 
 
 def _examples(series: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Each window's category, features and labels; a label is NaN where the value is missing."""
+    """Each window's category, features and labels; labels that carry no loss are NaN."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _WINDOWS_PER_SLICE):
             wave, size, features = describe({name: to_numpy(batch[name]) for name in _INPUTS}, spec)
-            labels = ((to_numpy(batch["future"]) - wave) / size).clip(-MAX_ANOMALY, MAX_ANOMALY)
+            anomalies = (to_numpy(batch["future"]) - wave) / np.where(size > 0, size, np.nan)
+            labels = anomalies.clip(-MAX_ANOMALY, MAX_ANOMALY)
             arrays = [to_arrow(_rounded(part).astype(np.float32)) for part in (features, labels)]
             yield pa.record_batch([batch["category"], *arrays], ["category", "features", "labels"])
 

@@ -1,7 +1,7 @@
 """Applying saved linear lag models, stored as `(model_name, lag_days, weight)` rows.
 
 A model predicts a day as the weighted sum of the values that many days back, taking 0 for values
-that are missing or lie before the start of the series.
+that are missing or lie before the start of the series. A weight at lag 0 is an intercept.
 """
 
 import json
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.arrays import values_before
 from stationcast.functions.errors import mae
 from stationcast.functions.tensors import each_array
-from stationcast.models.lag_regression import example_blocks
+from stationcast.models.lag_regression import INTERCEPT, example_blocks
 from stationcast.operators.deduplication import first_per_key
 from stationcast.operators.packing import with_extent
 from stationcast.settings import HORIZON
@@ -38,7 +38,11 @@ def roll_out(series: DataFrame, models: DataFrame, horizon: int = HORIZON) -> Da
     Within the horizon a model is fed its own predictions, so the truth never influences it.
     """
     stored = "nanvl(nvl(get(past, size(past) + step - term.lag), 0F), 0F)"
-    value = f"if(term.lag <= step, made[step - term.lag], {stored})"
+    value = f"""CASE
+        WHEN term.lag = {INTERCEPT} THEN 1
+        WHEN term.lag <= step THEN made[step - term.lag]
+        ELSE {stored}
+    END"""
     forecast = f"""aggregate(
         sequence(0, {horizon - 1}),
         CAST(array() AS array<double>),

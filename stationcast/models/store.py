@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from stationcast.models.attention.forecaster import AttentionForecaster
 from stationcast.models.forecaster import Forecaster
 from stationcast.models.regression import RegressionForecaster
 from stationcast.settings import WindowSpec
@@ -11,7 +12,7 @@ from stationcast.sources import files
 from stationcast.sources.metadata import read_metadata, write_metadata
 from stationcast.sources.versions import current_version
 
-_FAMILIES = {family.family: family for family in (RegressionForecaster,)}
+_FAMILIES = {family.family: family for family in (RegressionForecaster, AttentionForecaster)}
 
 
 def write_configuration(
@@ -31,7 +32,7 @@ def write_configuration(
 
 def write_model(spark: SparkSession, version: str, model: Forecaster, target: str) -> None:
     """Write a forecaster with its configuration into a version that is being built."""
-    model.write(f"{version}/model")
+    model.write(spark, f"{version}/model")
     write_configuration(spark, version, model.family, model.spec, target)
 
 

@@ -34,7 +34,7 @@ _DAYS_PER_BLOCK = 16_384
 
 
 class StudentT(NamedTuple):
-    """Degrees of freedom, location and scale."""
+    """Degrees of freedom, location and scale; arrays of them stand for many distributions."""
 
     dof: float
     loc: float
@@ -42,9 +42,9 @@ class StudentT(NamedTuple):
 
     def negative_log_density(self, values: np.ndarray) -> np.ndarray:
         """In natural logarithms, with all constants."""
-        half = (self.dof + 1) / 2
-        normaliser = math.lgamma(self.dof / 2) - math.lgamma(half)
-        normaliser += math.log(self.scale * math.sqrt(self.dof * math.pi))
+        half, log_gamma = (self.dof + 1) / 2, np.vectorize(math.lgamma, otypes=[float])
+        normaliser = log_gamma(self.dof / 2) - log_gamma(half)
+        normaliser += np.log(self.scale * np.sqrt(self.dof * np.pi))
         return normaliser + half * np.log1p(((values - self.loc) / self.scale) ** 2 / self.dof)
 
 

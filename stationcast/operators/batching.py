@@ -1,5 +1,6 @@
 """Windows grouped into batches, for training runs and for backtests."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from stationcast.functions.draws import uniform_index
 from stationcast.operators.packing import with_extent
 from stationcast.operators.ranking import with_offset, with_rank
 from stationcast.settings import BACKTEST_BATCH_SIZE, WindowSpec
+from stationcast.sources.files import checkpointed
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,12 @@ class Schedule:
     batch_size: int = 256
     seed: int = 0
 
+    @classmethod
+    def for_series(cls, n_series: int, windows_per_series: int) -> "Schedule":
+        """A run whose epochs grow with the dataset, in whole batches."""
+        batches = math.ceil(n_series * windows_per_series / cls.batch_size)
+        return cls(batches_per_epoch=max(batches, 1))
+
 
 def draw_split_points(series: DataFrame, spec: WindowSpec, count: int, seed: int = 0) -> DataFrame:
     """Exactly `count` independent draws from all windows on offer, numbered by `draw`.
@@ -35,7 +43,7 @@ def draw_split_points(series: DataFrame, spec: WindowSpec, count: int, seed: int
         .selectExpr("item_id", "start_date", f"n_days - {spec.horizon} + 1 AS offered")
         .where("offered > 0")
     )
-    offers = with_offset(offers, ["item_id"], F.col("offered"), "first")
+    offers = with_offset(checkpointed(offers), ["item_id"], F.col("offered"), "first")
     total, stretch = offers.selectExpr("nvl(sum(offered), 0)", "nvl(ceil(avg(offered)), 1)").first()
     covered = f"sequence(first div {stretch}, (first + offered - 1) div {stretch})"
     draws = (
@@ -83,7 +91,7 @@ def stack_batches(
 
     `stacked` maps each array of the result to the column whose values it holds.
     """
-    ranks = with_rank(windows.select("item_id"), "item_id", "rank")
+    ranks = with_rank(checkpointed(windows.select("item_id")), "item_id", "rank")
     return (
         windows.join(ranks, "item_id")
         .groupBy(F.expr(f"rank div {batch_size}").alias("batch_id"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import days_in_year
+from stationcast.functions.outliers import fences
 from stationcast.functions.parsing import is_blank
 from stationcast.operators.cleaning import identified_reports
-from stationcast.operators.outliers import fences
 from stationcast.settings import ELEMENTS, QUANTILE_ACCURACY, TEMPERATURES, FillRules
 
 # Distinct-count sketches have 2 to this power registers, for a standard error of 0.6%.
@@ -47,12 +47,11 @@ def estimate_fences(reports: DataFrame, width: float = FillRules.fence_width) ->
     """Sketched quartiles and outlier fences of each station's temperatures, repeats included."""
     values = reports.unpivot("station", TEMPERATURES, "element", "value").where("value IS NOT NULL")
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    lower, upper = fences(F.col("q1"), F.col("q3"), width)
     return (
         values.groupBy("station", "element")
         .agg(F.count("*").alias("n_values"), quartiles.alias("q"))
         .selectExpr("station", "element", "n_values", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
-        .withColumns({"lower_fence": lower, "upper_fence": upper})
+        .select("*", *fences(F.col("q1"), F.col("q3"), width))
     )
 
 

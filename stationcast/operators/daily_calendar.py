@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stationcast.functions.arrays import collect_in_order
 from stationcast.operators.deduplication import first_per_key
 from stationcast.settings import ELEMENTS, MIN_HISTORY, STATION_CONSTANTS
 
@@ -26,6 +27,11 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def station_median(value: Column | str) -> Column:
+    """The exact median of a value over all days of the row's station."""
+    return F.percentile(value, 0.5).over(whole(by_date()))
+
+
 def station_days(
     reports: DataFrame, order: Sequence[str] = ("line_id",), **summaries: Column
 ) -> DataFrame:
@@ -63,6 +69,25 @@ def densify(days: DataFrame) -> DataFrame:
     )
 
 
+def gather(calendar: DataFrame, columns: Sequence[str], **summaries: Column) -> DataFrame:
+    """One row per station of a dense calendar: `start_date`, and the columns as arrays by date."""
+    days = collect_in_order("obs_date", **{name: name for name in columns})
+    stations = calendar.groupBy("station").agg(
+        F.min("obs_date").alias("start_date"),
+        days.alias("days"),
+        *[summary.alias(name) for name, summary in summaries.items()],
+    )
+    arrays = [f"days.{name} AS {name}" for name in columns]
+    return stations.selectExpr("station", "start_date", *arrays, *summaries)
+
+
+def scatter(stations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The reverse of `gather`: one row per day, with its `obs_date` and the arrays' values."""
+    days = stations.withColumn("_t", F.expr(f"explode(sequence(0, size({columns[0]}) - 1))"))
+    values = {name: F.expr(f"{name}[_t]") for name in columns}
+    return days.withColumns({"obs_date": F.date_add("start_date", "_t"), **values}).drop("_t")
+
+
 def gaps(days: DataFrame, element: str = "tmax") -> DataFrame:
     """Every run of absent days between two of a station's days, with the values on both sides."""
     window = by_date()

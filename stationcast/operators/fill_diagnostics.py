@@ -1,21 +1,15 @@
 """What the filling cascade draws on, how much it invents, and how wrong it is."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.arrays import sorted_median
+from stationcast.functions.arrays import missing_count, sorted_median
+from stationcast.functions.outliers import count_outliers, fences, is_outside
 from stationcast.operators import imputation
-from stationcast.operators.daily_calendar import by_date, densify, whole
-from stationcast.settings import ELEMENTS, HORIZON, FillRules
-
-_TEMPERATURE_STAGES = (
-    imputation.INTERPOLATION,
-    imputation.MONTH_MEDIAN,
-    imputation.ROLLING_MEDIAN,
-    imputation.FORWARD,
-    imputation.BACKWARD,
-    imputation.STATION_MEDIAN,
-)
+from stationcast.operators.daily_calendar import STATION_DAY, by_date, densify, gather, whole
+from stationcast.settings import ELEMENTS, HORIZON, TEMPERATURES, FillRules
 
 
 def fallback_medians(days: DataFrame) -> DataFrame:
@@ -50,16 +44,54 @@ def count_fill_stages(
     `filled_in_horizon` counts the made-up values among the last days, which a backtest takes for
     the truth.
     """
-    spanned = days.withColumn("last_date", F.max("obs_date").over(whole(by_date())))
+    median = imputation.observed_medians([element])
+    last_date = F.max("obs_date").over(whole(by_date()))
+    calendar = densify(days.withColumns(median | {"last_date": last_date}))
     conditions = {
         "calendar_days": "true",
         "observed_days": "observed",
-        **{f"by_{stage}": f"{element}_source = '{stage}'" for stage in _TEMPERATURE_STAGES},
-        "outliers": f"{element}_is_outlier",
+        "by_interpolation": f"{element}_source = '{imputation.INTERPOLATION}'",
+        "by_month_median": f"{element}_source = '{imputation.MONTH_MEDIAN}'",
+        "empty": f"{element} IS NULL",
         "filled_in_horizon": f"NOT observed AND datediff(last_date, obs_date) < {horizon}",
     }
-    counts = [F.expr(f"int(count_if({holds}))").alias(name) for name, holds in conditions.items()]
-    return imputation.impute(spanned, [element], rules).groupBy("station").agg(*counts)
+    stations = gather(
+        imputation.fill_within_month_of_year(calendar, [element], rules.interpolation_limit),
+        [element],
+        **{name: F.first(name) for name in median},
+        **{name: F.expr(f"int(count_if({holds}))") for name, holds in conditions.items()},
+    )
+    for stage, filled in imputation.long_gap_stages(element, rules).items():
+        left = F.when(F.col("empty") > 0, missing_count(element)).otherwise(0)
+        counts = {f"by_{stage}": F.col("empty") - left, "empty": left}
+        stations = stations.withColumn(element, filled).withColumns(counts)
+    outliers = count_outliers(element, F.col("fences")).alias("outliers")
+    by_stage = [name for name in stations.columns if name.startswith("by_")]
+    return imputation.with_fences(stations, element, rules.fence_width).select(
+        "station", "calendar_days", "observed_days", *by_stage, outliers, "filled_in_horizon"
+    )
+
+
+def outlier_report(
+    days: DataFrame, elements: Sequence[str] = TEMPERATURES, width: float = FillRules.fence_width
+) -> DataFrame:
+    """Every observed value with its station's fences, and the median in place of outliers."""
+
+    def reading(name: str) -> Column:
+        quartiles = F.percentile(name, [0.25, 0.5, 0.75]).over(whole(by_date()))
+        return F.struct(F.col(name).alias("observed"), quartiles.alias("q")).alias(name)
+
+    is_outlier = is_outside(F.col("observed"), F.col("lower_fence"), F.col("upper_fence"))
+    return (
+        days.select(*STATION_DAY, *map(reading, elements))
+        .unpivot(list(STATION_DAY), list(elements), "element", "reading")
+        .select(*STATION_DAY, "element", "reading.*")
+        .where("observed IS NOT NULL")
+        .select("*", *fences(F.get("q", 0), F.get("q", 2), width))
+        .withColumn("is_outlier", is_outlier)
+        .withColumn("cleaned", F.expr("if(is_outlier, q[1], observed)"))
+        .drop("q")
+    )
 
 
 def holdout_error(

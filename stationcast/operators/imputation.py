@@ -1,34 +1,38 @@
-"""The cascade that fills the empty days of dense station calendars.
+"""The cascade that fills the empty days of station calendars.
 
-Every stage fills what the earlier ones left null, and names itself in `<element>_source` on the
-days that it supplies. All stages work within a station, so the cascade adds no shuffle.
+Each stage fills what the earlier ones left empty:
+
+1. short gaps are interpolated within their month of the year,
+2. the rest of that month gets its median,
+3. temperatures get a rolling median, and precipitation a spline,
+4. values are carried forward, then backward,
+5. what remains gets the station's median.
+
+The first two are windows over daily rows. They leave empty only the months that a station never
+observed, so the later stages work on one array per station, where they can skip the complete
+ones. All of it happens after a single shuffle by station.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.arrays import collect_in_order, sorted_median
-from stationcast.functions.spline import spline_estimates
-from stationcast.operators.daily_calendar import by_date, densify, whole
-from stationcast.operators.outliers import replace_outliers, station_median
+from stationcast.functions import gap_filling
+from stationcast.functions.outliers import sorted_fences, without_outliers
+from stationcast.functions.spline import spline_filled
+from stationcast.operators.daily_calendar import densify, gather, station_median, whole
 from stationcast.settings import PRECIPITATION, TEMPERATURES, FillRules
 
 OBSERVED = "observed"
 INTERPOLATION = "interpolation"
 MONTH_MEDIAN = "month_median"
-ROLLING_MEDIAN = "rolling_median"
-SPLINE = "spline"
-FORWARD = "forward"
-BACKWARD = "backward"
-STATION_MEDIAN = "station_median"
-
-# A day's place when the same month of all years is laid end to end. The second term counts the
-# leap days of earlier years.
+
+# A day's place when the same month of all years is laid end to end. February adds the leap days
+# of earlier years.
 _PLACE_IN_MONTH_OF_YEAR = """
     dayofmonth(obs_date) + CASE month(obs_date)
-        WHEN 2 THEN 28 * year(obs_date) + (unix_date(trunc(obs_date, 'year')) - 365 * year(obs_date))
+        WHEN 2 THEN 28 * year(obs_date) + unix_date(trunc(obs_date, 'year')) - 365 * year(obs_date)
         ELSE dayofmonth(last_day(obs_date)) * year(obs_date)
     END
 """
@@ -37,28 +41,35 @@ _PLACE_IN_MONTH_OF_YEAR = """
 def impute(
     days: DataFrame, elements: Sequence[str], rules: FillRules = FillRules(), legacy: bool = False
 ) -> DataFrame:
-    """Rebuild station-days on gap-free calendars, fill the elements and replace outliers.
+    """One row per station: its `start_date` and each element as a gap-free array of daily values.
 
     An element that a station never observed stays null. Temperature outliers become the station's
     observed median, or under `legacy` rules its median temperature range where it has one.
     """
-    temperatures = [name for name in elements if name in TEMPERATURES]
-    medians = {f"{name}_median": station_median(name) for name in elements}
-    replacements = {name: F.col(f"{name}_median") for name in temperatures}
+    medians = observed_medians(elements)
     if legacy:
         medians["range_median"] = station_median(F.expr("tmax - tmin"))
-        replacements = {name: F.coalesce("range_median", own) for name, own in replacements.items()}
-
     calendar = densify(days.withColumns(medians))
     calendar = fill_within_month_of_year(calendar, elements, rules.interpolation_limit)
-    if PRECIPITATION in elements:
-        calendar = fill_precipitation(calendar, rules)
-    calendar = fill_with_rolling_median(calendar, temperatures, rules.rolling_radius)
-    calendar = fill_by_carrying(calendar, elements, rules.carry_limit)
-    calendar = _fill(calendar, {name: {STATION_MEDIAN: f"{name}_median"} for name in elements})
-    if PRECIPITATION in elements:
-        calendar = calendar.withColumn(PRECIPITATION, F.expr("if(prcp < 0, 0D, prcp)"))
-    return replace_outliers(calendar, replacements, rules.fence_width).drop(*medians)
+    stations = gather(calendar, elements, **{name: F.first(name) for name in medians})
+    for name in elements:
+        if name == PRECIPITATION:
+            stations = fill_precipitation(stations, rules)
+        for filled in long_gap_stages(name, rules).values():
+            stations = stations.withColumn(name, filled)
+        if name == PRECIPITATION:
+            stations = stations.withColumn(name, F.expr(f"transform({name}, x -> if(x < 0, 0, x))"))
+        else:
+            own = F.col(f"{name}_median")
+            instead = F.coalesce("range_median", own) if legacy else own
+            cleaned = without_outliers(name, F.col("fences"), instead)
+            stations = with_fences(stations, name, rules.fence_width).withColumn(name, cleaned)
+    return stations.select("station", "start_date", *elements)
+
+
+def observed_medians(elements: Sequence[str]) -> dict[str, Column]:
+    """Each station's `<element>_median`, to be added to its days before anything is filled."""
+    return {f"{name}_median": station_median(name) for name in elements}
 
 
 def fill_within_month_of_year(
@@ -68,124 +79,67 @@ def fill_within_month_of_year(
 
     The same month of all years forms one sequence, so 31 January is followed by the next
     1 January. The first `limit` days of a gap are interpolated linearly, or repeat the last value
-    if none follows. Only months that were never observed keep nulls.
+    if none follows. `<element>_source` says where each value comes from.
     """
-    placed = calendar.withColumns(
-        {"_month": F.month("obs_date"), "_place": F.expr(_PLACE_IN_MONTH_OF_YEAR)}
-    )
     sequence = Window.partitionBy("station", "_month").orderBy("obs_date")
-    helpers, stages = {}, {}
+    so_far = sequence.rowsBetween(Window.unboundedPreceding, 0)
+    helpers, filled = {}, {}
     for name in elements:
-        helpers |= _nearest_values(name, "_place", sequence)
-        helpers[f"_{name}_median"] = F.percentile(name, 0.5).over(whole(sequence))
-        distance = f"(_place - _{name}_before_at)"
-        rise = f"(_{name}_after - _{name}_before) * {distance}"
-        line = f"_{name}_before + coalesce({rise} / (_{name}_after_at - _{name}_before_at), 0)"
-        stages[name] = {
-            INTERPOLATION: f"CASE WHEN {distance} <= {limit} THEN {line} END",
-            MONTH_MEDIAN: f"_{name}_median",
+        a, a_at, b, b_at, median = (f"_{name}_{x}" for x in ("a", "a_at", "b", "b_at", "median"))
+        known_at = f"CASE WHEN {name} IS NOT NULL THEN _place END"
+        helpers |= {
+            a: F.expr(f"last({name}) IGNORE NULLS").over(so_far),
+            a_at: F.expr(f"last({known_at}) IGNORE NULLS").over(so_far),
+            # `lead` looks ahead in linear time; a frame that runs to the end takes quadratic.
+            b: F.expr(f"lead({name}) IGNORE NULLS").over(sequence),
+            b_at: F.expr(f"lead({known_at}) IGNORE NULLS").over(sequence),
+            median: F.percentile(name, 0.5).over(whole(sequence)),
         }
-    return _fill(placed.withColumns(helpers), stages).drop("_month", "_place", *helpers)
-
-
-def fill_with_rolling_median(
-    calendar: DataFrame, elements: Sequence[str], radius: int = FillRules.rolling_radius
-) -> DataFrame:
-    """Give empty days the median of the values from `radius` days before to as many after."""
-    around = by_date().rowsBetween(-radius, radius)
-    nearby = {f"_{name}_nearby": F.collect_list(name).over(around) for name in elements}
-    medians = {
-        helper: F.when(F.isnull(name), sorted_median(F.sort_array(helper)))
-        for name, helper in zip(elements, nearby)
-    }
-    stages = {name: {ROLLING_MEDIAN: helper} for name, helper in zip(elements, nearby)}
-    return _fill(calendar.withColumns(nearby).withColumns(medians), stages).drop(*nearby)
-
-
-def fill_precipitation(calendar: DataFrame, rules: FillRules = FillRules()) -> DataFrame:
-    """Fill short inner gaps of precipitation with a cubic spline in log space.
-
-    Every value, observed ones too, makes the round trip through `log_value` and is held at zero or
-    above. Values too negative for the logarithm count as missing. Only the logarithms of stations
-    that still have gaps are sent to Python.
+        in_reach = f"_place - {a_at} <= {limit}"
+        line = f"{a} + coalesce(({b} - {a}) * (_place - {a_at}) / ({b_at} - {a_at}), 0)"
+        filled[name] = F.expr(f"coalesce({name}, CASE WHEN {in_reach} THEN {line} END, {median})")
+        filled[f"{name}_source"] = F.expr(f"""CASE
+            WHEN {name} IS NOT NULL THEN '{OBSERVED}'
+            WHEN {in_reach} THEN '{INTERPOLATION}'
+            WHEN {median} IS NOT NULL THEN '{MONTH_MEDIAN}'
+        END""")
+    places = {"_month": F.month("obs_date"), "_place": F.expr(_PLACE_IN_MONTH_OF_YEAR)}
+    result = calendar.withColumns(places).withColumns(helpers).withColumns(filled)
+    return result.drop(*places, *helpers)
+
+
+def fill_precipitation(stations: DataFrame, rules: FillRules = FillRules()) -> DataFrame:
+    """Fill short inner gaps in each station's array of precipitation with a spline in log space.
+
+    Every value, observed ones too, makes the round trip through its logarithm and is held at zero
+    or above; one too negative for that counts as missing. Adds the logarithms before filling as
+    `known_logs`, and after it as `logs`. Only stations that have gaps are sent to Python.
     """
     shift = 1 + rules.precipitation_offset
-    logged = calendar.withColumn("log_value", F.ln(F.col(PRECIPITATION) + shift))
-    carried = [name for name in logged.columns if name != "station"]
-    stations = logged.groupBy("station").agg(
-        collect_in_order("obs_date", **{name: name for name in carried}).alias("days"),
-        F.bool_or(F.isnull("log_value")).alias("has_gaps"),
-    )
-    estimates = spline_estimates(F.expr("if(has_gaps, days.log_value, NULL)"), rules.spline_limit)
-    days = (
-        stations.withColumn("_estimate", estimates)
-        .selectExpr("station", "inline(arrays_zip(days, coalesce(_estimate, array()))) AS (d, y)")
-        .selectExpr("station", "d.*", "y AS _estimate")
-    )
     undone = shift if rules.remove_precipitation_offset else 1.0
-    amount = f"exp(log_value) - {undone}D"
-    source = f"""CASE
-        WHEN log_value IS NOT NULL THEN {_source_so_far(calendar, PRECIPITATION)}
-        WHEN _estimate IS NOT NULL THEN '{SPLINE}'
-    END"""
+    incomplete = F.when(gap_filling.has_gaps("known_logs"), F.col("known_logs"))
+    logs = f"transform({PRECIPITATION}, amount -> ln(amount + {shift}D))"
+    amounts = f"transform(logs, y -> if(y IS NULL, NULL, greatest(exp(y) - {undone}D, 0)))"
     return (
-        days.withColumn(f"{PRECIPITATION}_source", F.expr(source))
-        .withColumn("log_value", F.coalesce("log_value", "_estimate"))
-        .withColumn(PRECIPITATION, F.expr(f"if({amount} < 0, 0D, {amount})"))
-        .drop("_order", "_estimate")
+        stations.withColumn("known_logs", F.expr(logs))
+        .withColumn("logs", F.coalesce(spline_filled(incomplete, rules.spline_limit), "known_logs"))
+        .withColumn(PRECIPITATION, F.expr(amounts))
     )
 
 
-def fill_by_carrying(
-    calendar: DataFrame, elements: Sequence[str], limit: int = FillRules.carry_limit
-) -> DataFrame:
-    """Carry values forward into gaps, then backward, at most `limit` days each way."""
-    helpers, stages = {}, {}
-    for name in elements:
-        helpers |= _nearest_values(name, "obs_date", by_date())
-        stages[name] = {
-            FORWARD: f"if(datediff(obs_date, _{name}_before_at) <= {limit}, _{name}_before, NULL)",
-            BACKWARD: f"if(datediff(_{name}_after_at, obs_date) <= {limit}, _{name}_after, NULL)",
-        }
-    return _fill(calendar.withColumns(helpers), stages).drop(*helpers)
-
-
-def fill_with_station_median(calendar: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """Give empty days the median of all values that their station observed."""
-    helpers, stages = {}, {}
-    for name in elements:
-        observed = f"if({_source_so_far(calendar, name)} = '{OBSERVED}', {name}, NULL)"
-        helpers[f"_{name}_median"] = station_median(F.expr(observed))
-        stages[name] = {STATION_MEDIAN: f"_{name}_median"}
-    return _fill(calendar.withColumns(helpers), stages).drop(*helpers)
-
-
-def _nearest_values(name: str, place: str, window: WindowSpec) -> dict[str, Column]:
-    """The nearest values before and after an empty day, and the places at which they stand.
-
-    `lead` looks ahead in linear time, where a frame that runs to the end would take quadratic.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    known_at = f"CASE WHEN {name} IS NOT NULL THEN {place} END"
-    return {
-        f"_{name}_before": F.expr(f"last({name}) IGNORE NULLS").over(so_far),
-        f"_{name}_before_at": F.expr(f"last({known_at}) IGNORE NULLS").over(so_far),
-        f"_{name}_after": F.expr(f"lead({name}) IGNORE NULLS").over(window),
-        f"_{name}_after_at": F.expr(f"lead({known_at}) IGNORE NULLS").over(window),
+def long_gap_stages(element: str, rules: FillRules = FillRules()) -> dict[str, Column]:
+    """The later stages for an element's array, in order and by name; each replaces the array."""
+    stages = {}
+    if element in TEMPERATURES:
+        stages["rolling_median"] = gap_filling.rolling_median_filled(element, rules.rolling_radius)
+    return stages | {
+        "forward": gap_filling.carried_forward(element, rules.carry_limit),
+        "backward": gap_filling.carried_backward(element, rules.carry_limit),
+        "station_median": gap_filling.filled_with(element, F.col(f"{element}_median")),
     }
 
 
-def _source_so_far(calendar: DataFrame, name: str) -> str:
-    """SQL for the stage that supplied an element's present value."""
-    return f"{name}_source" if f"{name}_source" in calendar.columns else f"'{OBSERVED}'"
-
-
-def _fill(calendar: DataFrame, stages: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Fill each element's nulls from the first of its stages whose SQL expression has a value."""
-    filled = {}
-    for name, offers in stages.items():
-        filled[name] = F.expr(f"coalesce({name}, {', '.join(offers.values())})")
-        sources = [f"WHEN {name} IS NOT NULL THEN {_source_so_far(calendar, name)}"]
-        sources += [f"WHEN {offer} IS NOT NULL THEN '{stage}'" for stage, offer in offers.items()]
-        filled[f"{name}_source"] = F.expr(f"CASE {' '.join(sources)} END")
-    return calendar.withColumns(filled)
+def with_fences(stations: DataFrame, element: str, width: float) -> DataFrame:
+    """Add the outlier `fences` of each station's filled array."""
+    ordered = stations.withColumn("fences", F.sort_array(element))
+    return ordered.withColumn("fences", sorted_fences(F.col("fences"), width))

@@ -1,35 +1,30 @@
-"""Between daily rows and packed series, which hold a whole calendar in one array."""
+"""Series records, which hold a station's whole calendar in one array."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stationcast.functions.arrays import collect_in_order, nan_to_null, null_to_nan
+from stationcast.functions.arrays import nan_to_null, null_to_nan
 from stationcast.operators.ranking import with_rank
 from stationcast.settings import POSITION
 
 
-def pack(calendar: DataFrame, elements: Sequence[str]) -> DataFrame:
-    """One row per station of a dense calendar, with each element as floats in date order.
+def as_floats(values: Column | str) -> Column:
+    """An array as it is stored: floats, with NaN for null."""
+    return F.transform(values, null_to_nan)
 
-    Empty days are NaN. A `category` and a position, where the calendar has them, become the static
-    features.
-    """
-    values = {name: null_to_nan(name) for name in elements}
-    statics = {}
-    if "category" in calendar.columns:
-        statics["feat_static_cat"] = F.array(F.first("category"))
-    if set(POSITION) <= set(calendar.columns):
-        statics["feat_static_real"] = F.array(*[null_to_nan(F.first(name)) for name in POSITION])
-    stations = calendar.groupBy("station").agg(
-        F.min("obs_date").cast("timestamp_ntz").alias("start_ts"),
-        collect_in_order("obs_date", **values).alias("days"),
-        *[feature.alias(name) for name, feature in statics.items()],
+
+def as_records(stations: DataFrame, catalog: DataFrame, target: Column) -> DataFrame:
+    """The gathered stations that are in the catalog, as series records with the given target."""
+    return stations.join(catalog, "station").select(
+        F.col("station").alias("item_id"),
+        F.col("start_date").cast("timestamp_ntz").alias("start_ts"),
+        target.alias("target"),
+        F.array("category").alias("feat_static_cat"),
+        as_floats(F.array(*POSITION)).alias("feat_static_real"),
     )
-    arrays = [f"days.{name} AS {name}" for name in elements]
-    return stations.selectExpr("station AS item_id", "start_ts", *arrays, *statics)
 
 
 def is_multivariate(rows: DataFrame, column: str) -> bool:
@@ -76,7 +71,7 @@ def as_forecast_records(series: DataFrame) -> DataFrame:
         "start_date",
         F.expr("date_add(start_date, nullif(n_days, 0) - 1)").alias("end_date"),
         "n_days",
-        F.transform("target", null_to_nan).alias("target"),
+        as_floats("target").alias("target"),
         F.array(F.coalesce(stored, "rank")).alias("feat_static_cat"),
         "feat_static_real",
     )

@@ -14,8 +14,9 @@ def with_offset(rows: DataFrame, order: Sequence[str], weight: Column, name: str
 
     The rows are cut into ranges that are totalled in parallel; only one number per range is
     collected. Range bounds come from a sample, so the cut is stored before it is used twice.
+    Taking that sample repeats whatever work on the rows follows their last shuffle.
     """
-    weighted = checkpointed(rows.withColumn("_weight", weight.cast("bigint")))
+    weighted = rows.withColumn("_weight", weight.cast("bigint"))
     ranged = checkpointed(
         weighted.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )

@@ -19,10 +19,9 @@ def _each_split(horizon: int) -> Column:
 
 
 def split_series(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Three rows for each packed series that leaves at least one day to train on."""
+    """Three rows for each series, which must be longer than two horizons."""
     return (
-        series.where(F.size("target") > 2 * horizon)
-        .select("*", _each_split(horizon))
+        series.select("*", _each_split(horizon))
         .withColumn("target", F.expr("slice(target, 1, size(target) - held_back)"))
         .drop("held_back")
     )

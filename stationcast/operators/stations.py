@@ -7,11 +7,11 @@ more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators.ranking import with_rank
-from stationcast.settings import MIN_HISTORY, STATION_CONSTANTS, PreparationRules
+from stationcast.settings import STATION_CONSTANTS, PreparationRules
 
 KEPT = "kept"
 SHORT_HISTORY = "short_history"
@@ -19,40 +19,38 @@ DUPLICATE_DATE = "duplicate_date"
 TOO_SHORT_TO_SPLIT = "too_short_to_split"
 
 
-def _by_station_and_word(reports: DataFrame, day: str) -> GroupedData:
-    return reports.groupBy("station", F.expr(f"unix_date({day}) >> 6"))
-
-
-def _days_of_word(day: str) -> list[Column]:
-    return [
-        F.expr(f"bit_count(bit_or(1L << (unix_date({day}) & 63)))").alias("usable_days"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-    ]
-
-
-def _days_of_station() -> list[Column]:
-    return [
-        F.expr("coalesce(sum(usable_days), 0)").alias("usable_days"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.expr("coalesce(datediff(max(last_date), min(first_date)) + 1, 0)").alias("calendar_days"),
-    ]
-
-
-def station_histories(reports: DataFrame, target: str = "tmax") -> DataFrame:
+def station_histories(
+    reports: DataFrame, target: str = "tmax", order: Sequence[str] = ("line_id",)
+) -> DataFrame:
     """Count each station's typed reports; those without station form a group of their own.
 
     A report is usable if it has a date and a target value. The dates and `calendar_days` span the
-    usable ones.
+    usable ones. Name and position, where the reports have them, are those of the first day's
+    report that was read first.
     """
-    dated = reports.withColumn("usable_on", F.when(F.isnotnull(target), F.col("obs_date")))
-    counts = {"raw_rows": "*", "dated_rows": "obs_date", "usable_rows": "usable_on"}
+    constants = [name for name in STATION_CONSTANTS if name in reports.columns]
+    report = f"if(day IS NULL, NULL, struct(day, {', '.join([*order, *constants])}))"
+    # Each measure is taken per word of a station, and then combined over its words.
+    measures = {
+        "raw_rows": ("count(*)", F.sum),
+        "dated_rows": ("count(obs_date)", F.sum),
+        "usable_rows": ("count(day)", F.sum),
+        "usable_days": ("nvl(bit_count(bit_or(1L << (unix_date(day) & 63))), 0)", F.sum),
+        "first_date": ("min(day)", F.min),
+        "last_date": ("max(day)", F.max),
+        "first_report": (f"min({report})", F.min),
+    }
     return (
-        _by_station_and_word(dated, "usable_on")
-        .agg(*[F.count(of).alias(name) for name, of in counts.items()], *_days_of_word("usable_on"))
+        reports.withColumn("day", F.expr(f"if({target} IS NULL, NULL, obs_date)"))
+        .groupBy("station", F.expr("unix_date(day) >> 6"))
+        .agg(*[F.expr(f"{of_word} AS {name}") for name, (of_word, _) in measures.items()])
         .groupBy("station")
-        .agg(*[F.sum(name).alias(name) for name in counts], *_days_of_station())
+        .agg(*[combine(name).alias(name) for name, (_, combine) in measures.items()])
+        .selectExpr(
+            "* EXCEPT (first_report)",
+            "nvl(datediff(last_date, first_date) + 1, 0) AS calendar_days",
+            *[f"first_report.{name}" for name in constants],
+        )
     )
 
 
@@ -67,54 +65,36 @@ def station_status(rules: PreparationRules) -> Column:
 
 
 def with_status(histories: DataFrame, rules: PreparationRules) -> DataFrame:
-    """The histories of named stations, each with its `status` under the rules."""
-    return histories.where("station IS NOT NULL").withColumn("status", station_status(rules))
+    """Add each station's `status` under the rules; the reports without station have none."""
+    return histories.withColumn("status", F.when(F.isnotnull("station"), station_status(rules)))
 
 
-def catalog(usable: DataFrame, order: Sequence[str], min_history: int = MIN_HISTORY) -> DataFrame:
-    """The stations with enough days: their category number, span, and first name and position.
+def catalog(judged: DataFrame) -> DataFrame:
+    """The kept stations of `with_status`, numbered by `category` in the order of their ids."""
+    return with_rank(judged.where(f"status = '{KEPT}'"), "station", "category")
 
-    `order` decides between several reports of the first day.
-    """
-    first_report = F.struct("obs_date", *order, *STATION_CONSTANTS)
-    stations = (
-        _by_station_and_word(usable, "obs_date")
-        .agg(F.min(first_report).alias("first_report"), *_days_of_word("obs_date"))
-        .groupBy("station")
-        .agg(F.min("first_report").alias("first_report"), *_days_of_station())
-        .where(F.col("usable_days") >= min_history)
-    )
-    return with_rank(stations, "station", "category").select(
-        "station",
-        "category",
-        *[f"first_report.{name}" for name in STATION_CONSTANTS],
-        "first_date",
-        "last_date",
-        F.col("usable_days").cast("int").alias("observed_days"),
-        "calendar_days",
-    )
 
+def rejected(judged: DataFrame) -> DataFrame:
+    """The stations of `with_status` that are not kept."""
+    return judged.where(f"status != '{KEPT}'")
 
-def stage_counts(histories: DataFrame, rules: PreparationRules) -> DataFrame:
-    """The rows and stations left after each stage of preparation, without running the stages."""
-    named = F.isnotnull("station")
-    kept = named & (station_status(rules) == KEPT)
+
+def stage_counts(judged: DataFrame, horizon: int) -> DataFrame:
+    """The rows and stations left after each stage of preparation, from `with_status` alone."""
     rows_after = {
-        "raw": F.col("raw_rows"),
-        "identified": F.when(named, F.col("dated_rows")),
-        "has_target": F.when(named, F.col("usable_rows")),
-        "distinct_days": F.when(named, F.col("usable_days")),
-        "long_enough": F.when(kept, F.col("usable_days")),
-        "dense": F.when(kept, F.col("calendar_days")),
-        "validation": F.when(kept, F.col("calendar_days") - rules.horizon),
-        "train": F.when(kept, F.col("calendar_days") - 2 * rules.horizon),
+        "raw": ("raw_rows", "true"),
+        "identified": ("dated_rows", "station IS NOT NULL"),
+        "has_target": ("usable_rows", "station IS NOT NULL"),
+        "distinct_days": ("usable_days", "station IS NOT NULL"),
+        "long_enough": ("usable_days", f"status = '{KEPT}'"),
+        "dense": ("calendar_days", f"status = '{KEPT}'"),
+        "validation": (f"calendar_days - {horizon}", f"status = '{KEPT}'"),
+        "train": (f"calendar_days - {2 * horizon}", f"status = '{KEPT}'"),
     }
     totals = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.zeroifnull(F.sum(rows)).alias("n_rows"),
-            F.count_if(named & (rows > 0)).alias("n_stations"),
-        )
-        for stage, rows in rows_after.items()
+        f"""('{stage}' AS stage,
+            nvl(sum({rows}) FILTER (WHERE {counted}), 0) AS n_rows,
+            count(station) FILTER (WHERE {counted} AND {rows} > 0) AS n_stations)"""
+        for stage, (rows, counted) in rows_after.items()
     ]
-    return histories.agg(F.array(*totals).alias("stages")).select(F.inline("stages"))
+    return judged.selectExpr(f"array({', '.join(totals)}) AS stages").select(F.inline("stages"))

@@ -121,8 +121,8 @@ def with_fields(windows: DataFrame, spec: WindowSpec, fields: Sequence[str]) ->
         "past_values": lambda: per_variate(windows, "past", zero_filled),
         "past_observed_mask": lambda: per_variate(windows, "past", observed_mask),
         "past_is_pad": lambda: _padding_flags(spec.past_length),
-        "past_time_features": lambda: _time_features(windows, -spec.past_length, 0),
-        "future_time_features": lambda: _time_features(windows, 0, spec.horizon),
+        "past_time_features": lambda: time_features_around(windows, -spec.past_length, 0),
+        "future_time_features": lambda: time_features_around(windows, 0, spec.horizon),
         "future_values": lambda: per_variate(windows, "future", zero_filled),
         "future_observed_mask": lambda: per_variate(windows, "future", observed_mask),
     }
@@ -137,7 +137,7 @@ def _padding_flags(length: int) -> Column:
     return F.expr(f"concat(array_repeat(1F, {length} - {real}), array_repeat(0F, {real}))")
 
 
-def _time_features(windows: DataFrame, start: int, stop: int) -> Column:
+def time_features_around(windows: DataFrame, start: int, stop: int) -> Column:
     """The features of the days from `start` up to `stop`, counted from the split point."""
 
     def features(position: Column) -> Column:

@@ -1,7 +1,6 @@
 """Stored tables of daily rows that stop short of the full preparation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationcast.operators import cleaning, stations
 from stationcast.operators.daily_calendar import STATION_DAY, station_days
@@ -32,10 +31,9 @@ def store_split_days(
     rules = PreparationRules(target, horizon, min_history=0)
     reports = cleaning.usable_reports(raw.select("line_id", *STATION_DAY, target), target)
     judged = stations.with_status(stations.station_histories(reports, target), rules)
-    too_short = judged.where(F.col("status") != stations.KEPT)
+    too_short = stations.rejected(judged).select("station", "calendar_days", "status")
     rows = split_days(station_days(reports), horizon)
     rows = rows.select("station", "split", "obs_date", "t", target, "is_new")
     with new_version(raw.sparkSession, output_folder) as version:
-        too_short = too_short.select("station", "calendar_days", "status")
         too_short.write.parquet(f"{version}/{REJECTED_STATIONS}")
         return write_parquet(rows, f"{version}/{SPLIT_DAYS}", partition_by=("split",))

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators import cleaning, stations
-from stationcast.operators.daily_calendar import STATION_DAY, densify, station_days
+from stationcast.operators.daily_calendar import (
+    STATION_DAY,
+    densify,
+    gather,
+    scatter,
+    station_days,
+    with_enough_history,
+)
 from stationcast.operators.imputation import impute
-from stationcast.operators.packing import pack
-from stationcast.operators.ranking import with_rank
+from stationcast.operators.packing import as_floats, as_records
 from stationcast.operators.splits import split_series
 from stationcast.plans.reports import write_report
 from stationcast.settings import (
@@ -18,19 +24,17 @@ from stationcast.settings import (
     POSITION,
     PRECIPITATION,
     SPLITS,
-    STATION_CONSTANTS,
     TEMPERATURES,
     PreparationRules,
 )
 from stationcast.sources.dataset import write_series
 from stationcast.sources.files import checkpointed, temporary_folder
 from stationcast.sources.station_csv import CSV_PATTERN, READING_ORDER, read_station_csv
-from stationcast.sources.versions import new_version, write_parquet
+from stationcast.sources.versions import new_version, publish_table, write_parquet
 
 REJECTED_STATIONS = "rejected_stations"
 SET_ASIDE = "set_aside"
 PROCESSED_DAYS = "days"
-MULTIVARIATE_SERIES = "series"
 
 
 def describe_inputs(
@@ -54,9 +58,10 @@ def prepare_from_files(
     reason, both beside the dataset. It is an error if no station qualifies. Returns the report.
     """
     lines = read_station_csv(spark, input_folder, pattern, max_files)
+    lines = lines.select(*READING_ORDER, *STATION_DAY, *POSITION, *_elements_needed(rules))
     with temporary_folder(spark, "lines") as scratch, new_version(spark, output_folder) as version:
         # The text is split into fields once; later passes read just the columns they need.
-        raw = write_parquet(lines.select(*_columns(rules, READING_ORDER)), f"{scratch}/raw")
+        raw = write_parquet(lines, f"{scratch}/raw")
         cleaning.unidentified_reports(raw).write.parquet(f"{version}/{SET_ASIDE}")
         counts = _write_dataset(raw, version, rules, READING_ORDER)
         inputs = describe_inputs(input_folder, rules, pattern, max_files)
@@ -71,7 +76,7 @@ def prepare_from_reports(
 ) -> dict:
     """Like `prepare_from_files`, for a table of raw reports that were read in the given order."""
     with new_version(raw.sparkSession, output_folder) as version:
-        counts = _write_dataset(raw.select(*_columns(rules, order)), version, rules, order)
+        counts = _write_dataset(raw, version, rules, order)
         return write_report(raw.sparkSession, version, inputs=asdict(rules), **counts)
 
 
@@ -82,12 +87,11 @@ def store_processed_days(
     order: Sequence[str] = ("line_id",),
 ) -> DataFrame:
     """Store and return the kept stations' days with all elements filled, in the clean layout."""
-    raw = raw.select(*order, *STATION_DAY, *STATION_CONSTANTS, *ELEMENTS)
     with new_version(raw.sparkSession, output_folder) as version:
-        kept, counts = _screen(raw, version, rules)
-        days = station_days(cleaning.usable_reports(raw, rules.target), order)
-        filled = impute(days.join(kept, "station", "left_semi"), ELEMENTS, rules.fill, rules.legacy)
-        stored = write_parquet(cleaning.in_clean_layout(filled), f"{version}/{PROCESSED_DAYS}")
+        catalog, counts = _screen(raw, version, rules, order)
+        filled = impute(_days(raw, ELEMENTS, rules, order), ELEMENTS, rules.fill, rules.legacy)
+        days = cleaning.in_clean_layout(scatter(filled.join(catalog, "station"), ELEMENTS))
+        stored = write_parquet(days, f"{version}/{PROCESSED_DAYS}")
         write_report(raw.sparkSession, version, inputs=asdict(rules), **counts)
     return stored
 
@@ -103,52 +107,52 @@ def store_multivariate_series(
 
     Nothing is filled: days without a value are NaN, for models that mask them.
     """
-    raw = raw.select(*order, *STATION_DAY, *POSITION, *dict.fromkeys([*elements, rules.target]))
-    with new_version(raw.sparkSession, output_folder) as version:
-        kept, counts = _screen(raw, version, rules)
-        packed = pack(densify(_numbered_days(raw, kept, rules, order)), elements)
-        target = F.array(*elements).alias("target")
-        series = packed.select("item_id", "start_ts", target, "feat_static_cat", "feat_static_real")
-        stored = write_parquet(series, f"{version}/{MULTIVARIATE_SERIES}")
-        write_report(raw.sparkSession, version, inputs=asdict(rules), elements=elements, **counts)
-    return stored
+    catalog = stations.catalog(_judged(raw, rules, order))
+    gathered = gather(densify(_days(raw, elements, rules, order)), elements)
+    series = as_records(gathered, catalog, F.array(*map(as_floats, elements)))
+    return publish_table(series, output_folder)
+
+
+def _elements_needed(rules: PreparationRules) -> list[str]:
+    return sorted({rules.target, "tmax", "tmin"} if rules.legacy else {rules.target})
+
+
+def _days(
+    raw: DataFrame, elements: Sequence[str], rules: PreparationRules, order: Sequence[str]
+) -> DataFrame:
+    """The elements on each usable day of the stations that have enough such days."""
+    narrow = raw.select(*order, *STATION_DAY, *dict.fromkeys([*elements, rules.target]))
+    days = station_days(cleaning.usable_reports(narrow, rules.target), order)
+    return with_enough_history(days.drop(*order), rules.min_history)
 
 
-def _columns(rules: PreparationRules, order: Sequence[str]) -> list[str]:
-    elements = {rules.target, "tmax", "tmin"} if rules.legacy else {rules.target}
-    return [*order, *STATION_DAY, *POSITION, *sorted(elements)]
+def _judged(raw: DataFrame, rules: PreparationRules, order: Sequence[str]) -> DataFrame:
+    histories = stations.station_histories(cleaning.typed_reports(raw), rules.target, order)
+    return stations.with_status(histories, rules)
 
 
-def _screen(raw: DataFrame, version: str, rules: PreparationRules) -> tuple[DataFrame, dict]:
-    """Store the rejected stations; return the kept ones, and the counts for the report."""
-    histories = checkpointed(stations.station_histories(cleaning.typed_reports(raw), rules.target))
-    judged = stations.with_status(histories, rules)
-    is_kept = F.col("status") == stations.KEPT
-    judged.where(~is_kept).write.parquet(f"{version}/{REJECTED_STATIONS}")
-    stages = stations.stage_counts(histories, rules).collect()
+def _screen(
+    raw: DataFrame, version: str, rules: PreparationRules, order: Sequence[str]
+) -> tuple[DataFrame, dict]:
+    """Store the rejected stations; return the catalog of the kept ones, and counts to report."""
+    judged = checkpointed(_judged(raw, rules, order))
+    stations.rejected(judged).write.parquet(f"{version}/{REJECTED_STATIONS}")
+    stages = stations.stage_counts(judged, rules.horizon).collect()
     counts = {
         "rows": {stage.stage: stage.n_rows for stage in stages},
         "stations": {stage.stage: stage.n_stations for stage in stages},
     }
     if counts["stations"]["dense"] == 0:
         raise ValueError(f"no station qualifies; the reasons are in {version}/{REJECTED_STATIONS}")
-    return judged.where(is_kept).select("station"), counts
-
-
-def _numbered_days(
-    raw: DataFrame, kept: DataFrame, rules: PreparationRules, order: Sequence[str]
-) -> DataFrame:
-    """The kept stations' days, each with its station's `category`."""
-    days = station_days(cleaning.usable_reports(raw, rules.target), order).drop(*order)
-    return days.join(with_rank(kept, "station", "category"), "station")
+    return stations.catalog(judged), counts
 
 
 def _write_dataset(
     raw: DataFrame, version: str, rules: PreparationRules, order: Sequence[str]
 ) -> dict:
-    kept, counts = _screen(raw, version, rules)
-    days = _numbered_days(raw, kept, rules, order)
-    calendar = impute(days, [rules.target], rules.fill, rules.legacy)
-    series = pack(calendar, [rules.target]).withColumnRenamed(rules.target, "target")
+    catalog, counts = _screen(raw, version, rules, order)
+    days = _days(raw, _elements_needed(rules), rules, order)
+    filled = impute(days, [rules.target], rules.fill, rules.legacy)
+    series = as_records(filled, catalog, as_floats(rules.target))
     write_series(split_series(series, rules.horizon), version, rules.target, rules.horizon)
     return counts | {"series": dict.fromkeys(SPLITS, counts["stations"]["dense"])}

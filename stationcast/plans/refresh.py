@@ -10,7 +10,6 @@ from stationcast.operators import updates
 from stationcast.operators.cleaning import identified_reports, unidentified_reports, usable_reports
 from stationcast.operators.daily_calendar import STATION_DAY, station_days, with_enough_history
 from stationcast.operators.imputation import impute
-from stationcast.operators.packing import pack
 from stationcast.schemas import DAILY_UPDATES
 from stationcast.settings import ELEMENTS, PreparationRules
 from stationcast.sources.keyed_table import KeyedTable
@@ -78,9 +77,9 @@ def _observed_values(spark: SparkSession, folder: str, rules: PreparationRules)
 
 def _prepared(days: DataFrame, rules: PreparationRules, refreshed: bool) -> DataFrame:
     long_enough = with_enough_history(days.select(*STATION_DAY, rules.target), rules.min_history)
-    return pack(impute(long_enough, [rules.target], rules.fill), [rules.target]).selectExpr(
-        "item_id",
-        "date(start_ts) AS start_date",
-        f"{rules.target} AS target",
+    return impute(long_enough, [rules.target], rules.fill).selectExpr(
+        "station AS item_id",
+        "start_date",
+        f"CAST({rules.target} AS array<float>) AS target",
         f"{refreshed} AS refreshed",
     )

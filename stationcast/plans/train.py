@@ -9,11 +9,22 @@ from stationcast.models.store import load_model, write_model
 from stationcast.operators.windows import cut_windows
 from stationcast.plans.reports import write_report
 from stationcast.settings import HORIZON, SPLITS, WindowSpec
-from stationcast.sources.dataset import load_dataset, load_split
-from stationcast.sources.metadata import read_metadata
+from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
+from stationcast.sources.metadata import RunMetadata
 from stationcast.sources.versions import current_version, new_version
 
 
+def spec_for(metadata: RunMetadata) -> WindowSpec:
+    """The usual window for the horizon that a dataset was split for."""
+    return WindowSpec.for_horizon(metadata.prediction_length or HORIZON)
+
+
+def series_counts(spark: SparkSession, dataset_folder: str) -> dict[str, int]:
+    """How many series each split of a dataset has."""
+    counts = dict(load_dataset(spark, dataset_folder).groupBy("split").count().collect())
+    return {split: counts.get(split, 0) for split in SPLITS}
+
+
 def train(
     spark: SparkSession,
     dataset_folder: str,
@@ -26,17 +37,15 @@ def train(
     Without a spec, the horizon is the one that the dataset was split for.
     """
     dataset = current_version(spark, dataset_folder)
-    metadata = read_metadata(spark, dataset)
-    spec = spec or WindowSpec.for_horizon(metadata.prediction_length or HORIZON)
-    counts = dict(load_dataset(spark, dataset).groupBy("split").count().collect())
-    model = RegressionForecaster.fit(load_split(spark, dataset, split), spec)
+    metadata = dataset_metadata(spark, dataset)
+    model = RegressionForecaster.fit(load_split(spark, dataset, split), spec or spec_for(metadata))
     with new_version(spark, model_folder) as version:
         write_model(spark, version, model, metadata.target_column)
         return write_report(
             spark,
             version,
             inputs={"dataset": dataset, "split": split},
-            series={name: counts.get(name, 0) for name in SPLITS},
+            series=series_counts(spark, dataset),
             training_loss=model.training_loss,
         )
 
@@ -45,7 +54,8 @@ def validate(spark: SparkSession, model_folder: str, dataset_folder: str) -> Dat
     """The saved model's prediction and spread beside each validation series' last horizon."""
     model = load_model(spark, model_folder)
     windows = cut_windows(load_split(spark, dataset_folder, "validation"), "validation", model.spec)
-    predicted = model.predict(windows.where("split_point > 0"), ["item_id", "forecast_start", "future"])
+    with_past = windows.where("split_point > 0")
+    predicted = model.predict(with_past, ["item_id", "forecast_start", "future"])
     return predicted.select("*", F.posexplode("future").alias("step", "actual")).select(
         "item_id",
         F.expr("step + 1").alias("h"),

@@ -1,0 +1,70 @@
+"""Training the attention network across the cluster."""
+
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stationcast.models.attention.forecaster import AttentionForecaster
+from stationcast.models.attention.network import NetworkShape
+from stationcast.models.optimizer import AdamW
+from stationcast.models.progress import Progress
+from stationcast.models.store import write_model
+from stationcast.operators.batching import Schedule
+from stationcast.plans.reports import log, write_report
+from stationcast.plans.train import series_counts, spec_for
+from stationcast.settings import WindowSpec
+from stationcast.sources.dataset import dataset_metadata, load_split
+from stationcast.sources.files import temporary_folder
+from stationcast.sources.tables import small_table
+from stationcast.sources.versions import current_version, new_version, write_parquet
+
+
+def train_attention(
+    spark: SparkSession,
+    dataset_folder: str,
+    model_folder: str,
+    progress_folder: str,
+    schedule: Schedule = Schedule(),
+    workers: int = 8,
+    spec: WindowSpec | None = None,
+    shape: NetworkShape = NetworkShape(),
+    optimizer: AdamW = AdamW(),
+) -> DataFrame:
+    """Train on the train split, replace the model folder's model, and return each epoch's loss.
+
+    The windows of all epochs are cut in one pass over the dataset, so an epoch reads only its own.
+    A run that finds its earlier epochs in the progress folder goes on after them.
+    """
+    if not 1 <= workers <= schedule.batch_size:
+        raise ValueError("every worker needs at least one window of each batch")
+    dataset = current_version(spark, dataset_folder)
+    metadata, counts = dataset_metadata(spark, dataset), series_counts(spark, dataset)
+    spec = spec or spec_for(metadata)
+    model = AttentionForecaster.untrained(spec, shape, counts["train"], schedule.seed)
+    run = (dataset, spec, shape, optimizer, replace(schedule, epochs=0), workers)
+    progress = Progress(spark, progress_folder, repr(run))
+    state, history = progress.resume(model.weights)
+
+    with temporary_folder(spark, "windows") as scratch:
+        windows = model.training_windows(load_split(spark, dataset, "train"), schedule)
+        to_do = windows.where(f"epoch >= {len(history)}").repartition("epoch")
+        stored = write_parquet(to_do, f"{scratch}/windows", partition_by=("epoch",))
+        if not history and stored.isEmpty():
+            raise ValueError(f"no train series in {dataset} is as long as the horizon")
+        for epoch in range(len(history), schedule.epochs):
+            own = stored.where(f"epoch = {epoch}")
+            state, loss = model.train_epoch(own, state, optimizer, schedule.batch_size, workers)
+            history.append((epoch, state.steps, loss))
+            progress.store(state, history)
+            log.info("epoch %d: mean loss %s", epoch, loss)
+
+    with new_version(spark, model_folder) as version:
+        write_model(spark, version, replace(model, weights=state.weights), metadata.target_column)
+        write_report(
+            spark,
+            version,
+            inputs={"dataset": dataset, "split": "train", **asdict(schedule)},
+            series=counts,
+            loss_by_epoch=[loss for _, _, loss in history],
+        )
+    return small_table(spark, history, "epoch int, updates int, mean_loss double")

@@ -1,24 +1,20 @@
 """Fitting and saving the linear next-day model, in closed form or epoch by epoch."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import schemas
-from stationcast.models.lag_regression import LagMoments, lag_moments
-from stationcast.models.optimizer import AdamW, OptimizerState
+from stationcast.models.lag_regression import INTERCEPT, lag_moments
+from stationcast.models.optimizer import AdamW
+from stationcast.models.progress import Progress
 from stationcast.models.store import write_configuration
 from stationcast.plans.reports import log
 from stationcast.settings import DAILY_LAGS, WindowSpec
-from stationcast.sources import files
 from stationcast.sources.metadata import DEFAULT_TARGET
 from stationcast.sources.tables import small_table
-from stationcast.sources.versions import find_version, new_version
-
-# The lag under which an intercept is stored.
-INTERCEPT = 0
+from stationcast.sources.versions import new_version
 
 
 def fit_ridge(
@@ -59,40 +55,19 @@ def fit_by_epochs(
     """
     spark, moments, history = series.sparkSession, lag_moments(series, lags), []
     if moments.n_examples:
-        run = f"{moments.n_examples} examples, lags {list(lags)}, {asdict(optimizer)}"
-        state, history = _resume(spark, progress_folder, run, moments)
+        run = f"{moments.n_examples} examples, lags {list(lags)}, {optimizer}"
+        progress = Progress(spark, progress_folder, run)
+        state, history = progress.resume(np.zeros(len(lags)))
         for epoch in range(state.steps, epochs):
             loss = moments.mean_squared_error(state.weights)
             state = optimizer.step(state, moments.gradient(state.weights))
             history.append((epoch, loss, state.weights.tolist()))
-            _store_progress(spark, progress_folder, run, state, history)
+            progress.store(state, history)
             log.info("epoch %d: mean loss %.4f", epoch, loss)
         _save(spark, model_folder, "adamw", dict(zip(lags, state.weights)), target)
     return small_table(spark, history, "epoch int, mean_loss double, weights array<double>")
 
 
-def _store_progress(
-    spark: SparkSession, folder: str, run: str, state: OptimizerState, history: list
-) -> None:
-    vectors = [state.weights.tolist(), state.momentum.tolist(), state.variance.tolist()]
-    with new_version(spark, folder) as version:
-        progress = {"run": run, "vectors": vectors, "history": history}
-        files.write_json(spark, f"{version}/progress.json", progress)
-
-
-def _resume(
-    spark: SparkSession, folder: str, run: str, moments: LagMoments
-) -> tuple[OptimizerState, list]:
-    version = find_version(spark, folder)
-    if version is None:
-        return OptimizerState.starting_at(np.zeros(len(moments.lags))), []
-    progress = files.read_json(spark, f"{version}/progress.json")
-    if progress["run"] != run:
-        raise ValueError(f"{folder} holds the progress of another run: {progress['run']}")
-    history = progress["history"]
-    return OptimizerState(*map(np.array, progress["vectors"]), len(history)), history
-
-
 def _save(
     spark: SparkSession, folder: str, name: str, weights: dict[int, float], target: str
 ) -> None:

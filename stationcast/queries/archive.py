@@ -8,7 +8,13 @@ from stationcast.operators.daily_calendar import STATION_DAY, station_days
 from stationcast.plans import refresh
 from stationcast.plans.daily_tables import store_clean_reports
 from stationcast.queries.inputs import raw_reports
-from stationcast.settings import ELEMENTS, STATION_CONSTANTS, TEMPERATURES, PreparationRules
+from stationcast.settings import (
+    ELEMENTS,
+    HORIZON,
+    STATION_CONSTANTS,
+    TEMPERATURES,
+    PreparationRules,
+)
 from stationcast.sources.files import new_folder
 from stationcast.sources.tables import read_table
 from stationcast.sources.versions import publish_table
@@ -52,20 +58,21 @@ def first_row_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether preparation keeps each station, under the default and under the legacy rules."""
-    judged = stations.with_status(_histories(spark, data_dir), PreparationRules())
+    judged = _judged(raw_reports(spark, data_dir, "tmax")).where("station IS NOT NULL")
     legacy = stations.station_status(PreparationRules(legacy=True)).alias("status_as_coded")
     return judged.select("station", "raw_rows", "usable_rows", "usable_days", "status", legacy)
 
 
 def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and stations that remain after each stage of preparation."""
-    return stations.stage_counts(_histories(spark, data_dir), PreparationRules())
+    return stations.stage_counts(_judged(raw_reports(spark, data_dir, "tmax")), HORIZON)
 
 
 def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations with enough history, each with its category, span, name and position."""
-    reports = cleaning.usable_reports(raw_reports(spark, data_dir, "tmax", *STATION_CONSTANTS))
-    return stations.catalog(reports, ["line_id"])
+    judged = _judged(raw_reports(spark, data_dir, "tmax", *STATION_CONSTANTS))
+    span = ("first_date", "last_date", "int(usable_days) AS observed_days", "calendar_days")
+    return stations.catalog(judged).selectExpr("station", "category", *STATION_CONSTANTS, *span)
 
 
 def upsert_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +83,6 @@ def upsert_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.day_table(spark, folder).read().drop("issued_at")
 
 
-def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stations.station_histories(cleaning.typed_reports(raw_reports(spark, data_dir, "tmax")))
+def _judged(raw: DataFrame) -> DataFrame:
+    histories = stations.station_histories(cleaning.typed_reports(raw))
+    return stations.with_status(histories, PreparationRules())

@@ -1,12 +1,24 @@
 """Queries that show the gaps in station calendars and each way of filling them."""
 
-from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationcast.functions.gap_filling import (
+    carried_backward,
+    carried_forward,
+    rolling_median_filled,
+)
 from stationcast.operators import fill_diagnostics, imputation
-from stationcast.operators.daily_calendar import STATION_DAY, densify, gaps, with_enough_history
-from stationcast.operators.outliers import outlier_report
+from stationcast.operators.daily_calendar import (
+    STATION_DAY,
+    densify,
+    gaps,
+    gather,
+    scatter,
+    with_enough_history,
+)
 from stationcast.queries.inputs import kept_days
-from stationcast.settings import ELEMENTS, HORIZON, STATION_CONSTANTS, TEMPERATURES
+from stationcast.settings import ELEMENTS, HORIZON, STATION_CONSTANTS, TEMPERATURES, FillRules
 
 
 def dense_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,32 +50,40 @@ def monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures with each empty day given the median of the fortnight around it."""
-    calendar = densify(kept_days(spark, data_dir, *TEMPERATURES))
-    filled = [f"int({name}_source <=> '{imputation.ROLLING_MEDIAN}')" for name in TEMPERATURES]
-    return imputation.fill_with_rolling_median(calendar, TEMPERATURES).selectExpr(
-        *STATION_DAY, *TEMPERATURES, f"{' + '.join(filled)} AS n_filled"
+    stations = gather(densify(kept_days(spark, data_dir, *TEMPERATURES)), TEMPERATURES)
+    arrays = {f"{name}_observed": F.col(name) for name in TEMPERATURES}
+    arrays |= {name: rolling_median_filled(name, FillRules.rolling_radius) for name in TEMPERATURES}
+    was_filled = [f"int({name}_observed IS NULL AND {name} IS NOT NULL)" for name in TEMPERATURES]
+    return scatter(stations.withColumns(arrays), list(arrays)).selectExpr(
+        *STATION_DAY, *TEMPERATURES, f"{' + '.join(was_filled)} AS n_filled"
     )
 
 
 def precipitation_spline_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precipitation with short gaps read off a cubic spline through its logarithms."""
-    calendar = densify(kept_days(spark, data_dir, target="prcp")).drop("observed")
-    return imputation.fill_precipitation(calendar).selectExpr(
-        *STATION_DAY, "log_value", "prcp", "coalesce(prcp_source, 'none') AS source"
-    )
+    stations = gather(densify(kept_days(spark, data_dir, target="prcp")), ["prcp"])
+    days = scatter(imputation.fill_precipitation(stations), ["known_logs", "logs", "prcp"])
+    source = _source(observed="known_logs", spline="logs", otherwise="none")
+    return days.select(*STATION_DAY, F.col("logs").alias("log_value"), "prcp", source)
 
 
 def bounded_carry_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest temperatures carried into gaps from both sides, with the median in between."""
-    carried = imputation.fill_by_carrying(densify(kept_days(spark, data_dir)), ["tmax"])
-    source = f"if(tmax_source = '{imputation.STATION_MEDIAN}', 'median', tmax_source) AS source"
-    filled = imputation.fill_with_station_median(carried, ["tmax"])
-    return filled.selectExpr(*STATION_DAY, "tmax", source)
+    stations = (
+        gather(densify(kept_days(spark, data_dir)), ["tmax"], median=F.median("tmax"))
+        .withColumn("forward", carried_forward("tmax", FillRules.carry_limit))
+        .withColumn("backward", carried_backward("forward", FillRules.carry_limit))
+    )
+    return scatter(stations, ["tmax", "forward", "backward"]).select(
+        *STATION_DAY,
+        F.coalesce("backward", "median").alias("tmax"),
+        _source(observed="tmax", forward="forward", backward="backward", otherwise="median"),
+    )
 
 
 def replace_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed temperature against its station's fences, with outliers replaced."""
-    return outlier_report(kept_days(spark, data_dir, *TEMPERATURES))
+    return fill_diagnostics.outlier_report(kept_days(spark, data_dir, *TEMPERATURES))
 
 
 def fill_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +95,9 @@ def fill_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the seasonal fill on known temperatures that were hidden from it."""
     return fill_diagnostics.holdout_error(kept_days(spark, data_dir))
+
+
+def _source(otherwise: str, **columns: str) -> Column:
+    """The name given to the first of the columns that has a value."""
+    names = [F.when(F.isnotnull(column), name) for name, column in columns.items()]
+    return F.coalesce(*names, F.lit(otherwise)).alias("source")

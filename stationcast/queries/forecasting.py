@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.models.regression import RegressionForecaster
 from stationcast.models.student_t import fit_changes
 from stationcast.operators.baselines import replay_history
+from stationcast.operators.batching import Schedule
 from stationcast.operators.inference import ModelFunction, forecast_with
 from stationcast.operators.sample_paths import path_rows
 from stationcast.operators.windows import cut_windows
 from stationcast.plans import backtest, end_to_end, forecast, train
+from stationcast.plans.train_attention import train_attention
 from stationcast.queries.inputs import dataset_folder, split_series, unpacked_folder
 from stationcast.sources.files import new_folder
 from stationcast.sources.text_files import ALL_FILES
@@ -28,6 +30,16 @@ def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest(spark, model, dataset, new_folder(spark, "backtest")).drop("n_days")
 
 
+def train_attention_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the attention network; return the mean loss of each of its 40 epochs.
+
+    An epoch draws four windows per training series, so the run grows with the dataset.
+    """
+    dataset, folder = dataset_folder(spark, data_dir), new_folder(spark, "attention")
+    schedule = Schedule.for_series(train.series_counts(spark, dataset)["train"], 4)
+    return train_attention(spark, dataset, f"{folder}/model", f"{folder}/progress", schedule)
+
+
 def files_to_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, audit, train and backtest from the station files; return each station's scores."""
     files = unpacked_folder(spark, data_dir, "station_files")

@@ -1,11 +1,9 @@
 """Runs of the preparation jobs; each returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationcast.operators.daily_calendar import densify, with_enough_history
+from stationcast.operators.daily_calendar import densify, gather, with_enough_history
 from stationcast.operators.features import with_time_features
-from stationcast.operators.packing import pack
 from stationcast.operators.windows import COVARIATES
 from stationcast.plans import prepare, refresh
 from stationcast.plans.daily_tables import store_split_days
@@ -55,8 +53,11 @@ def dynamic_covariate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time features stacked with lowest temperature and precipitation, through the horizon."""
     covariates = ("tmin", "prcp")
     days = with_enough_history(kept_days(spark, data_dir, "tmax", *covariates))
-    series = pack(densify(days), covariates).withColumns(
-        {"target": F.col(covariates[0]), COVARIATES: F.array(*covariates)}
+    series = gather(densify(days), ("tmax", *covariates)).selectExpr(
+        "station AS item_id",
+        "start_date AS start_ts",
+        "tmax AS target",
+        f"CAST(array({', '.join(covariates)}) AS array<array<float>>) AS {COVARIATES}",
     )
     featured = with_time_features(series, extend_by=HORIZON)
     return featured.select("item_id", "start_date", "n_days", "time_features")

@@ -7,6 +7,9 @@ RECOMMENDED_SETTINGS = {
     # A series row holds decades of values, so batches of rows must be shorter than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Daily rows compress to a few bytes each, so a small file or partition is still much work.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A station's whole calendar fits in this buffer, which spares windows the spillable one.
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     # Streams accept messages however late they come, so their state belongs on disk.

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from stationcast import schemas
 from stationcast.settings import HORIZON, SPLITS
-from stationcast.sources.metadata import DEFAULT_TARGET, write_metadata
+from stationcast.sources.metadata import DEFAULT_TARGET, RunMetadata, read_metadata, write_metadata
 from stationcast.sources.tables import spread
 from stationcast.sources.versions import current_version, new_version
 
@@ -42,6 +42,11 @@ def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
+def dataset_metadata(spark: SparkSession, folder: str) -> RunMetadata:
+    """The target and horizon that the folder's dataset was prepared for."""
+    return read_metadata(spark, current_version(spark, folder))
+
+
 def load_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
     """The series of one split; the files of the others are not read."""
     return select_split(load_dataset(spark, folder), split)

@@ -3,6 +3,7 @@
 Everything here goes through the Hadoop file system that Spark itself is configured with.
 """
 
+import io
 import json
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -82,6 +84,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
+def write_array(spark: SparkSession, path: str, values: np.ndarray) -> None:
+    """Create a NumPy file."""
+    content = io.BytesIO()
+    np.save(content, values, allow_pickle=False)
+    write_bytes(spark, path, content.getvalue())
+
+
+def read_array(spark: SparkSession, path: str) -> np.ndarray:
+    """The content of a NumPy file."""
+    return np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without."""
     context = spark.sparkContext

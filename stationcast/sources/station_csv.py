@@ -41,7 +41,11 @@ CSV_PATTERN = "*.csv"
 # Files up to this size are read in one piece; larger ones are split among tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
-_FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
+_BARE = r'(?<!")[^,]*+'
+_FIELD_AND_COMMA = rf'\G"?({_QUOTED}|{_BARE})"?,'
+
+_IS_DATA = r"line > 0 AND text NOT IN ('', '\r')"
 
 
 def read_station_csv(
@@ -56,7 +60,7 @@ def read_station_csv(
     Columns that a file lacks, and empty fields, are null; unknown columns are dropped.
     `max_files` restricts a trial run to the first files by path.
     """
-    lines = _data_lines(_read_lines(spark, folder, pattern, whole_file_bytes))
+    lines = _read_lines(spark, folder, pattern, whole_file_bytes)
     if max_files is not None:
         chosen = list_files(spark, folder, pattern).orderBy("file_path").limit(max_files)
         lines = lines.join(chosen, "file_path", "left_semi")
@@ -68,7 +72,7 @@ def watch_station_csv(
 ) -> DataFrame:
     """The rows of `read_station_csv` as a stream over the files that arrive in the folder."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _raw_rows(_data_lines(_lines_of_whole_files(scan_text(reader, folder, pattern, True))))
+    return _raw_rows(_lines_of_whole_files(scan_text(reader, folder, pattern, whole=True)))
 
 
 def file_inventory(
@@ -84,7 +88,7 @@ def file_inventory(
         .agg(
             F.max("size_bytes").alias("size_bytes"),
             F.collect_list(F.expr("CASE WHEN line = 0 THEN header END")).alias("headers"),
-            F.count_if(_is_data()).alias("data_lines"),
+            F.count_if(F.expr(_IS_DATA)).alias("data_lines"),
         )
     )
     described = (
@@ -156,36 +160,29 @@ def _with_layout(files: DataFrame, first_line: Column) -> DataFrame:
     places = ", ".join(f"int(array_position(header, '{n}')) - 1" for n in HEADER_NAMES.values())
     return (
         files.withColumn("header", names)
-        .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
+        .withColumn("header", F.expr(f"transform(header, name -> {_undoubled('name')})"))
         .withColumn("places", F.expr(f"array({places})"))
     )
 
 
-def _is_data() -> Column:
-    return F.expr(r"line > 0 AND text NOT IN ('', '\r')")
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(_is_data())
-
-
 def _fields(line: Column) -> Column:
-    """A line's fields, still in their quotes."""
+    """A line's fields without their enclosing quotes; inner quotes are still doubled."""
     text = F.substring_index(line, "\r", 1)
     return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 
-def _unquoted(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
-    return f"""if({is_quoted}, replace({inner}, '""', '"'), {field})"""
+def _undoubled(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
 
 
 def _raw_rows(lines: DataFrame) -> DataFrame:
-    quoted = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(HEADER_NAMES)]
+    known = [
+        f"nullif({_undoubled(f'get(fields, places[{index}])')}, '') AS {name}"
+        for index, name in enumerate(HEADER_NAMES)
+    ]
     return (
-        lines.withColumn("fields", _fields(F.col("text")))
-        .selectExpr("file_path", "bigint(line) AS line", *quoted)
-        .withColumns({name: F.expr(f"nullif({_unquoted(name)}, '')") for name in HEADER_NAMES})
+        lines.where(_IS_DATA)
+        .withColumn("fields", _fields(F.col("text")))
+        .selectExpr("file_path", "bigint(line) AS line", *known)
         .withColumns({name: number(name) for name in POSITION})
     )

@@ -1,0 +1,91 @@
+"""The attention network: its gradients, its decoding, and its training on Spark."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from stationcast.models.attention.batches import batch_loss
+from stationcast.models.attention.forecaster import AttentionForecaster
+from stationcast.models.attention.network import NetworkShape
+from stationcast.models.optimizer import AdamW
+from stationcast.models.store import load_model
+from stationcast.operators.batching import Schedule
+from stationcast.plans.backtest import backtest
+from stationcast.plans.reports import read_report
+from stationcast.plans.train import validate
+from stationcast.plans.train_attention import train_attention
+from stationcast.queries.forecasting import train_attention_network
+from stationcast.queries.inputs import dataset_folder
+from stationcast.settings import WindowSpec
+from tests.helpers import rows_of
+
+SPEC = WindowSpec(horizon=4, context=5, lags=(1, 2, 3))
+SHAPE = NetworkShape(encoder_layers=2, decoder_layers=2, width=8, hidden=6)
+
+
+@pytest.fixture
+def model():
+    untrained = AttentionForecaster.untrained(SPEC, SHAPE, n_categories=2, seed=1)
+    return replace(untrained, weights=15 * untrained.weights.astype(float))
+
+
+def test_gradients_match_finite_differences(model):
+    random = np.random.default_rng(2)
+    values = np.where(random.random((3, 12)) < 0.2, np.nan, random.normal(10, 4, (3, 12)))
+    batch = {
+        "past": values[:, :8],
+        "future": values[:, 8:],
+        "calendar": random.random((3, 9, 4)),
+        "position": random.normal(0, 50, (3, 3)),
+        "embedding": np.array([1, 2, 1]),
+    }
+
+    def mean_loss(weights):
+        return np.divide(*batch_loss(model.network(weights), batch, SPEC))
+
+    network = model.network(model.weights)
+    batch_loss(network, batch, SPEC)
+    nudges = 1e-6 * np.eye(len(model.weights))
+    slopes = [(mean_loss(model.weights + n) - mean_loss(model.weights - n)) / 2e-6 for n in nudges]
+    np.testing.assert_allclose(network.gradient, slopes, atol=1e-6)
+
+
+def test_decoding_day_by_day_equals_decoding_at_once(model):
+    network, random = model.network(model.weights), np.random.default_rng(3)
+    context, days, cache = random.normal(size=(1, 5, 8)), random.normal(size=(3, 4, 8)), {}
+    stepwise = [network.decode(days[:, [t]], context, cache)[0] for t in range(4)]
+    np.testing.assert_allclose(np.hstack(stepwise), network.decode(days, context)[0], atol=1e-12)
+
+
+def test_the_full_size_network_learns_over_forty_epochs(spark, tiny_dir):
+    losses = [row.mean_loss for row in train_attention_network(spark, tiny_dir).collect()]
+    assert len(losses) == 40 and np.mean(losses[-5:]) < np.mean(losses[:5]) - 0.4
+
+
+def test_a_trained_network_beats_the_last_value_in_the_backtest(spark, sample_dir, tmp_path):
+    dataset, folder = dataset_folder(spark, sample_dir), f"{tmp_path}/model"
+    quick = {"shape": NetworkShape(1, 1, 16), "optimizer": AdamW(learning_rate=5e-3)}
+    train_attention(spark, dataset, folder, f"{tmp_path}/progress", Schedule(6, 50, 64), 4, **quick)
+    backtest(spark, folder, dataset, f"{tmp_path}/scores")
+    report = read_report(spark, f"{tmp_path}/scores")
+    assert report["mean_mae"] < 0.9 * report["mean_naive_mae"]
+
+
+def test_a_resumed_run_ends_with_the_same_weights_on_odd_series(spark, awkward_dir, tmp_path):
+    dataset = dataset_folder(spark, awkward_dir)
+
+    def run(name, epochs):
+        folders = f"{tmp_path}/{name}/model", f"{tmp_path}/{name}/progress"
+        history = train_attention(spark, dataset, *folders, Schedule(epochs, 2, 50), 3, shape=SHAPE)
+        return rows_of(history), load_model(spark, folders[0]).weights.tolist()
+
+    run("stopped", epochs=1)
+    assert run("stopped", epochs=3) == run("unbroken", epochs=3)
+    predictions = validate(spark, f"{tmp_path}/stopped/model", dataset).toPandas()
+    assert np.isfinite(predictions[["prediction", "spread"]]).all(axis=None)
+
+
+def test_training_without_any_window_fails(spark, empty_dir):
+    with pytest.raises(ValueError, match="as long as the horizon"):
+        train_attention_network(spark, empty_dir)
