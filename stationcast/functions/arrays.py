@@ -48,8 +48,8 @@ def values_before(values: Column | str, position: Column, count: int) -> Column:
 
 
 def padded_before(values: Column | str, position: Column, count: int) -> Column:
-    """Exactly `count` values before a position, with NaN for days before the series began."""
-    padding = F.array_repeat(float_nan(), count - position)
+    """Exactly `count` values before a position, with null for days before the series began."""
+    padding = F.array_repeat(F.expr("float(NULL)"), count - position)
     return F.concat(padding, values_before(values, position, count))
 
 

@@ -9,14 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationcast.functions.arrays import evaluated_once, sorted_median, values_before
+from stationcast.functions.arrays import evaluated_once, sorted_median
 
 
 def rolling_median_filled(values: str, radius: int) -> Column:
     """Give empty days the median of the values from `radius` days before to as many after."""
 
     def median_around(day: Column) -> Column:
-        nearby = values_before(values, day + radius + 1, 2 * radius + 1)
+        nearby = F.transform(_steps(-radius, radius), lambda step: F.get(values, day + step))
         return evaluated_once(F.sort_array(F.array_compact(nearby)), sorted_median)
 
     return _estimated(values, median_around)
@@ -24,20 +24,12 @@ def rolling_median_filled(values: str, radius: int) -> Column:
 
 def carried_forward(values: str, limit: int) -> Column:
     """Give empty days the nearest earlier value, if it is at most `limit` days old."""
-
-    def latest(day: Column) -> Column:
-        return F.try_element_at(F.array_compact(values_before(values, day, limit)), F.lit(-1))
-
-    return _estimated(values, latest)
+    return _estimated(values, lambda day: _first_value(values, day, _steps(0, -limit)))
 
 
 def carried_backward(values: str, limit: int) -> Column:
     """Give empty days the nearest later value, if it is at most `limit` days away."""
-
-    def earliest(day: Column) -> Column:
-        return F.get(F.array_compact(F.slice(values, day + 2, limit)), 0)
-
-    return _estimated(values, earliest)
+    return _estimated(values, lambda day: _first_value(values, day, _steps(0, limit)))
 
 
 def filled_with(values: str, fallback: Column) -> Column:
@@ -56,3 +48,13 @@ def _estimated(values: str, estimate: Callable[[Column], Column]) -> Column:
     filled = F.transform(values, lambda value, day: F.coalesce(value, estimate(day)))
     fillable = has_gaps(values) & F.isnotnull(F.array_max(values))
     return F.when(fillable, filled).otherwise(F.col(values))
+
+
+def _steps(first: int, last: int) -> Column:
+    """Distances to look at. Inside a lambda, `slice` would copy the whole array for every day."""
+    return F.expr(f"sequence({first}, {last})")
+
+
+def _first_value(values: str, day: Column, steps: Column) -> Column:
+    nothing = F.expr("double(NULL)")
+    return F.aggregate(steps, nothing, lambda seen, step: F.nvl(seen, F.get(values, day + step)))

@@ -82,7 +82,7 @@ class Network:
     def decode(self, x: np.ndarray, context: np.ndarray, cache: dict | None = None) -> Step:
         """Let each future day attend to earlier ones and to the encoded context.
 
-        With a `cache`, days are given one at a time. Going back yields the gradients of both inputs.
+        With a `cache`, days are given one at a time. Going back gives both inputs' gradients.
         """
         backs, context_slope = [], np.zeros_like(context)
         for layer in self.shape.layers("decoder"):

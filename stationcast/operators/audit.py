@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.arrays import is_finite, is_present, missing_count, nan_to_null, value_at
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.packing import with_extent
 from stationcast.settings import POSITION, SPLITS, WindowSpec
 
@@ -52,7 +53,7 @@ def record_problems(series: DataFrame, spec: WindowSpec = WindowSpec()) -> DataF
 
     categories = series.select("item_id", "split", category.alias("category"))
     taken_twice = categories.groupBy("split", "category").count().where("count > 1")
-    shared = categories.join(taken_twice, ["split", "category"], "left_semi")
+    shared = Lookup(taken_twice, ["split", "category"]).join(categories, "left_semi")
     return own.where("problem IS NOT NULL").unionByName(
         shared.selectExpr("item_id", "split", "'shared_category' AS problem")
     )

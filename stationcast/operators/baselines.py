@@ -53,7 +53,8 @@ def rolling_origin_scores(series: DataFrame, spec: WindowSpec = WindowSpec()) ->
         .withColumn("fold", F.expr(f"explode(sequence(1, int(ceil(n_days / {horizon}))))"))
         .withColumn("origin", F.expr(f"n_days - {horizon} * fold"))
         .withColumn("days", block_and_day_before)
-        .withColumns({"change": present_total(errors.changes("days")), "last": last_present("days")})
+        .withColumn("change", present_total(errors.changes("days")))
+        .withColumn("last", last_present("days"))
     )
     older = Window.partitionBy("item_id").orderBy("origin")
     older = older.rowsBetween(Window.unboundedPreceding, -1)

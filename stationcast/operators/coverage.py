@@ -14,7 +14,7 @@ _SKETCH_BITS = 15
 
 
 def coverage_by_year(raw: DataFrame) -> DataFrame:
-    """Per station, year and element: numeric, blank and junk rows, and the share of days covered."""
+    """Per station, year and element: numeric, blank and junk rows, and the days covered."""
     blanks = {f"{element}_is_blank": is_blank(element) for element in ELEMENTS}
     reports = identified_reports(raw.withColumns(blanks))
     tallies = {"all_rows": F.count("*")}

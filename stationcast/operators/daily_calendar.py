@@ -72,13 +72,13 @@ def densify(days: DataFrame) -> DataFrame:
 def gather(calendar: DataFrame, columns: Sequence[str], **summaries: Column) -> DataFrame:
     """One row per station of a dense calendar: `start_date`, and the columns as arrays by date."""
     days = collect_in_order("obs_date", **{name: name for name in columns})
-    stations = calendar.groupBy("station").agg(
+    # Taken apart later, in a projection, the arrays would be extracted anew wherever they are used,
+    # even once per day inside a lambda.
+    return calendar.groupBy("station").agg(
         F.min("obs_date").alias("start_date"),
-        days.alias("days"),
+        *[days[name].alias(name) for name in columns],
         *[summary.alias(name) for name, summary in summaries.items()],
     )
-    arrays = [f"days.{name} AS {name}" for name in columns]
-    return stations.selectExpr("station", "start_date", *arrays, *summaries)
 
 
 def scatter(stations: DataFrame, columns: Sequence[str]) -> DataFrame:

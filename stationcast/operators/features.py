@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.arrays import (
     is_present,
     last_present,
+    nan_to_null,
     observed_mask,
     positions,
     present_mean,
@@ -56,7 +57,7 @@ def model_inputs(
 
 def lag_rows(series: DataFrame, lags: Sequence[int] = DAILY_LAGS) -> DataFrame:
     """Every day of every series with its values at the lags, read from the array in place."""
-    return unpack(series, "item_id", "target").select(
+    return unpack(_without_nan(series), "item_id", "target").select(
         "item_id", "t", "obs_date", "value", _lagged("target", "t", lags).alias("lags")
     )
 
@@ -67,7 +68,7 @@ def multi_horizon_rows(series: DataFrame, spec: WindowSpec = WindowSpec()) -> Da
     Features are read from the window's past alone, so none can reveal a value from the origin on.
     """
     context = F.slice("past", -spec.context, spec.context)
-    origins = cut_windows(series, "train", spec, every_horizon).withColumns(
+    origins = cut_windows(_without_nan(series), "train", spec, every_horizon).withColumns(
         {"last_value": last_present(context), "context_mean": present_mean(context)}
     )
     return (
@@ -87,7 +88,12 @@ def multi_horizon_rows(series: DataFrame, spec: WindowSpec = WindowSpec()) -> Da
     )
 
 
+def _without_nan(series: DataFrame) -> DataFrame:
+    """Turn NaN into null once per value, rather than once per value and lag."""
+    return series.withColumn("target", F.transform("target", nan_to_null))
+
+
 def _lagged(values: str, position: str, lags: Sequence[int]) -> Column:
-    """The values that many days before a position; null where missing or outside the array."""
-    entries = ", ".join(f"nanvl(get({values}, {position} - {lag}), float(NULL))" for lag in lags)
+    """The values that many days before a position; null outside the array."""
+    entries = ", ".join(f"get({values}, {position} - {lag})" for lag in lags)
     return F.expr(f"array({entries})")

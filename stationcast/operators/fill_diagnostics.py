@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.arrays import missing_count, sorted_median
@@ -76,16 +76,13 @@ def outlier_report(
     days: DataFrame, elements: Sequence[str] = TEMPERATURES, width: float = FillRules.fence_width
 ) -> DataFrame:
     """Every observed value with its station's fences, and the median in place of outliers."""
-
-    def reading(name: str) -> Column:
-        quartiles = F.percentile(name, [0.25, 0.5, 0.75]).over(whole(by_date()))
-        return F.struct(F.col(name).alias("observed"), quartiles.alias("q")).alias(name)
-
+    station, levels = whole(by_date()), [0.25, 0.5, 0.75]
+    quartiles = {f"{name}_q": F.percentile(name, levels).over(station) for name in elements}
+    readings = [f"('{name}' AS element, {name} AS observed, {name}_q AS q)" for name in elements]
     is_outlier = is_outside(F.col("observed"), F.col("lower_fence"), F.col("upper_fence"))
     return (
-        days.select(*STATION_DAY, *map(reading, elements))
-        .unpivot(list(STATION_DAY), list(elements), "element", "reading")
-        .select(*STATION_DAY, "element", "reading.*")
+        days.withColumns(quartiles)
+        .selectExpr(*STATION_DAY, f"inline(array({', '.join(readings)}))")
         .where("observed IS NOT NULL")
         .select("*", *fences(F.get("q", 0), F.get("q", 2), width))
         .withColumn("is_outlier", is_outlier)

@@ -6,6 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcast.operators.lookup import Lookup
+from stationcast.settings import QUANTILE_ACCURACY
 from stationcast.sources.files import checkpointed
 
 
@@ -34,20 +36,26 @@ def with_rank(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of a double column per key, for groups of any size.
+    """The exact median of a double column per key, for groups of any size. Reads the rows twice.
 
-    The built-in `median` gathers each group in one task. This sorts all groups across the cluster
-    and picks out the values that cover the two middle ranks.
+    The built-in `median` gathers each group in one task. Here a sketch brackets each median, and
+    the values outside the bracket are merely counted. The rest are ranked across the cluster.
     """
-    counted = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    placed = with_offset(counted, [*keys, value], F.col("_copies"), "_first")
+    margin = 5 / QUANTILE_ACCURACY
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], QUANTILE_ACCURACY)
+    present = rows.dropna(subset=[value])
+    brackets = Lookup(present.groupBy(*keys).agg(bracket.alias("_bracket")), keys)
+    pooled = F.expr(f"""CASE
+        WHEN {value} < _bracket[0] THEN double('-inf')
+        WHEN {value} > _bracket[1] THEN double('inf')
+        ELSE {value}
+    END""")
+    counted = brackets.join(present).groupBy(*keys, pooled.alias("_value")).count()
+    placed = with_offset(counted, [*keys, "_value"], F.col("count"), "_first")
     middles = placed.groupBy(*keys).agg(
-        F.expr("min(_first) + (sum(_copies) - 1) div 2").alias("_lower"),
-        F.expr("min(_first) + sum(_copies) div 2").alias("_upper"),
+        F.expr("min(_first) + (sum(count) - 1) div 2").alias("_lower"),
+        F.expr("min(_first) + sum(count) div 2").alias("_upper"),
     )
-    if keys:
-        placed = placed.join(middles, list(keys))
-    else:
-        placed = placed.withColumns({n: F.lit(v) for n, v in middles.first().asDict().items()})
-    covering = placed.where("_first <= _upper AND _lower < _first + _copies")
-    return covering.groupBy(*keys).agg(F.avg(value).alias(name))
+    ranked = Lookup(middles, keys).join(placed)
+    covering = ranked.where("_first <= _upper AND _lower < _first + count")
+    return covering.groupBy(*keys).agg(F.avg("_value").alias(name))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.arrays import array_sum, collect_in_order, sorted_median
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.ranking import exact_medians
 from stationcast.settings import HORIZON
 from stationcast.sources.files import checkpointed
@@ -37,20 +38,20 @@ def summarize_paths(
     An item's paths are normally gathered in one place, at the cost of a single shuffle. Items with
     more than `max_gathered` rows are summarised across the cluster instead, just as exactly.
     """
-    crowded = paths.groupBy("item_id").count().where(F.col("count") > max_gathered)
+    sizes = paths.groupBy("item_id").count()
+    crowded = Lookup(sizes.where(F.col("count") > max_gathered).select("item_id"), ["item_id"])
     usable = usable_paths(paths, horizon)
-    if crowded.isEmpty():
+    if crowded.size == 0:
         return _summarize_gathered(usable, horizon)
-    crowded = checkpointed(crowded.select("item_id"))
-    ordinary = _summarize_gathered(usable.join(crowded, "item_id", "left_anti"), horizon)
-    return ordinary.unionByName(_summarize_scattered(usable.join(crowded, "item_id", "left_semi")))
+    ordinary = _summarize_gathered(crowded.join(usable, "left_anti"), horizon)
+    return ordinary.unionByName(_summarize_scattered(crowded.join(usable, "left_semi")))
 
 
 def with_summary(forecasts: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Replace each row's array of `paths` with their `SUMMARY`; `std` is the population's."""
 
     def sorted_step(step: Column) -> Column:
-        return F.sort_array(F.transform("paths", lambda path: F.coalesce(path[step], F.expr("0F"))))
+        return F.sort_array(F.transform("paths", lambda path: F.get(path, step)))
 
     def deviation(values: Column, mean: Column) -> Column:
         squares = F.aggregate(values, F.lit(0.0), lambda sum, x: sum + (x - mean) * (x - mean))
@@ -72,7 +73,7 @@ def _summarize_gathered(paths: DataFrame, horizon: int) -> DataFrame:
 
 
 def _summarize_scattered(paths: DataFrame) -> DataFrame:
-    values = distinct_paths(paths).selectExpr(
+    values = checkpointed(distinct_paths(paths)).selectExpr(
         "item_id", "posexplode(CAST(sample_path AS array<double>)) AS (step, value)"
     )
     moments = values.groupBy("item_id", "step").agg(

@@ -77,7 +77,7 @@ def cut_windows(
     """One row per window, with its `split_point`, `forecast_start`, `past` and `future`.
 
     The mode picks the points unless a sampler is given: random ones for `train`, the last known
-    horizon for `validation`, and the days after the end for `test`. `past` is padded with NaN.
+    horizon for `validation`, and the days after the end for `test`. `past` is padded with null.
     """
     if mode not in SAMPLERS:
         raise ValueError(f"mode must be one of {tuple(SAMPLERS)}, not {mode!r}")

@@ -68,7 +68,7 @@ def backtest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shapes that each model field takes across the backtest windows; more than one is a fault."""
+    """The shapes of each model field across the backtest windows; more than one is a fault."""
     windows = cut_windows(split_series(spark, data_dir, "test"), "validation")
     fields = training_fields(_SPEC)
     return batching.field_shapes(with_fields(windows, _SPEC, fields), fields)

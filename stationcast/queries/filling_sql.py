@@ -120,7 +120,8 @@ filled AS (
     FROM calendar
     WINDOW around AS (PARTITION BY station ORDER BY t ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING)
 )
-SELECT * EXCLUDE (n_before), (list_count([tmax, tmin, tavg]) - n_before)::INT AS n_filled FROM filled
+SELECT * EXCLUDE (n_before), (list_count([tmax, tmin, tavg]) - n_before)::INT AS n_filled
+FROM filled
 """
 
 BOUNDED_CARRY_FILL = f"""

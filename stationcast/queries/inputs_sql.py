@@ -10,7 +10,8 @@ def number(text: str) -> str:
     """SQL for the finite decimal that a text spells."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def valid_date(text: str) -> str:
@@ -143,7 +144,9 @@ series AS (
 points AS (
     SELECT item_id, split, n, t, start_date + t AS obs_date,
            CASE WHEN NOT isnan(stored) THEN stored END AS value
-    FROM (SELECT * EXCLUDE (target), unnest(target) AS stored, unnest(range(n))::INT AS t FROM series)
+    FROM (
+        SELECT * EXCLUDE (target), unnest(target) AS stored, unnest(range(n))::INT AS t FROM series
+    )
 )
 """
 

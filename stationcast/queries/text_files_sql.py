@@ -39,7 +39,8 @@ settings AS (
 )
 SELECT file_path, coalesce(target, 'TMAX') AS target_column,
        CASE frequency WHEN '1D' THEN 'D' ELSE frequency END AS freq,
-       CASE WHEN regexp_full_match(horizon, '[0-9]{1,9}') THEN horizon::INT END AS prediction_length,
+       CASE WHEN regexp_full_match(horizon, '[0-9]{1,9}')
+            THEN horizon::INT END AS prediction_length,
        CASE WHEN regexp_full_match(lags, '\[ *([0-9]{1,9}( *, *[0-9]{1,9})* *)?\]')
             THEN regexp_extract_all(lags, '[0-9]+')::INT[] END AS lags_sequence,
        coalesce(freq = 'D' AND prediction_length > 0, false) AS usable

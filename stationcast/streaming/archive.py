@@ -42,7 +42,8 @@ def ingest_station_files(
         spark = batch.sparkSession
         batch.persist()
         try:
-            clean_days(spark, folder).upsert(station_days(usable_reports(batch, target), READING_ORDER))
+            days = station_days(usable_reports(batch, target), READING_ORDER)
+            clean_days(spark, folder).upsert(days)
             set_aside_lines(spark, folder).upsert(unidentified_reports(batch))
         finally:
             batch.unpersist()

@@ -51,7 +51,8 @@ def clean_messages(spark: SparkSession, folder: str) -> DataFrame:
 def set_aside_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages without station or valid date, as they were sent, with the reason."""
     rejected = _messages(spark, folder).where(F.col("verdict") != _CLEAN)
-    return rejected.selectExpr("update_id", "issued_at", "station", "as_sent.*", "verdict AS reason")
+    reason = F.col("verdict").alias("reason")
+    return rejected.select("update_id", "issued_at", "station", "as_sent.*", reason)
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,8 +147,9 @@ def audit_feed(
 
     def apply(changed: DataFrame) -> None:
         by_station = station_audit(changed.sparkSession, folder)
-        days = by_station.upsert(changed).select("issue_date").distinct()
-        touched = by_station.read().join(days, "issue_date", "left_semi")
+        # A set of calendar days is small, and as a filter it lets the scan skip other days' files.
+        (days,) = by_station.upsert(changed).agg(F.collect_set("issue_date")).first()
+        touched = by_station.read().where(F.col("issue_date").isin(days))
         feed_audit(changed.sparkSession, folder).upsert(_day_totals(touched))
 
     needed = raw.select(*UPDATE_ORDER, *STATION_DAY, target)

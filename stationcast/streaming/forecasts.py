@@ -1,11 +1,12 @@
 """Scoring sample paths while a forecasting run is still delivering them."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast import schemas
 from stationcast.functions import errors
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.sample_paths import summarize_paths, usable_paths
 from stationcast.operators.scoring import holdouts
 from stationcast.settings import HORIZON
@@ -36,16 +37,12 @@ def score_arriving_paths(
     truth = checkpointed(holdouts(series, horizon).select("item_id", "truth"))
 
     def apply(batch: DataFrame) -> None:
-        spark, ids = batch.sparkSession, Observation()
-        span = F.min("item_id").alias("lowest"), F.max("item_id").alias("highest")
-        arrived = publish_table(batch.observe(ids, *span), f"{folder}/paths")
+        spark, arrived = batch.sparkSession, publish_table(batch, f"{folder}/paths")
+        items = Lookup(arrived.select("item_id").distinct(), ["item_id"])
+        lowest, highest = items.table.agg(F.min("item_id"), F.max("item_id")).first()
         deliveries = complete_versions(spark, f"{folder}/paths")
-        touched = (
-            spark.read.schema(schemas.FORECAST_PATHS)
-            .parquet(*deliveries)
-            .where(F.col("item_id").between(ids.get["lowest"], ids.get["highest"]))
-            .join(arrived.select("item_id").distinct(), "item_id", "left_semi")
-        )
+        stored = spark.read.schema(schemas.FORECAST_PATHS).parquet(*deliveries)
+        touched = items.join(stored.where(F.col("item_id").between(lowest, highest)), "left_semi")
         forecasts = summarize_paths(touched, horizon).join(truth, "item_id")
         running_scores(spark, folder).upsert(
             forecasts.select(

@@ -84,7 +84,8 @@ def write_awkward_tables(folder: Path) -> str:
         saved_models=[
             ("b", 1, 0.6), ("b", 7, 0.3), ("b", 1093, 0.1),
             ("B", 1, 0.6), ("B", 7, 0.3), ("B", 1093, 0.1),
-            ("it's \"yearly\"", 365, 1.0), ("month", 29, -0.2), ("month", 30, 0.5), ("month", 31, 0.7),
+            ("it's \"yearly\"", 365, 1.0),
+            ("month", 29, -0.2), ("month", 30, 0.5), ("month", 31, 0.7),
         ],
         run_metadata=list(_METADATA.items()),
     )
@@ -94,7 +95,9 @@ def temperature(date: dt.date, rng: random.Random) -> float:
     return 12 - 11 * math.cos(date.toordinal() * 2 * math.pi / 365.2425) + rng.gauss(0, 3)
 
 
-def station_reports(station: str | None, dates: Iterable[dt.date], rng: random.Random) -> list[dict]:
+def station_reports(
+    station: str | None, dates: Iterable[dt.date], rng: random.Random
+) -> list[dict]:
     """Sound raw reports of one station."""
     reports = []
     for date in dates:
@@ -173,19 +176,21 @@ def _station_files(reports: list[dict], rng: random.Random) -> list[tuple[str, s
     known += [name.upper() for name in ELEMENT_FIELDS]
     one_line = [r for r in reports if not any("\n" in str(value) for value in r.values())]
     paths = [
-        "a.csv", "B.csv", "latest/with space.csv", "latest/_hidden.csv", ".dot/x.csv", "a+b%20c#1.csv",
-        "deep/er/Ø.csv", "12:30.csv", "packed.csv.gz", "year=2020/[x]*.txt", "../up.csv", "bare",
+        "a.csv", "B.csv", "latest/with space.csv", "latest/_hidden.csv", ".dot/x.csv",
+        "a+b%20c#1.csv", "deep/er/Ø.csv", "12:30.csv", "packed.csv.gz", "year=2020/[x]*.txt",
+        "../up.csv", "bare",
     ]
     files = []
     for number, path in enumerate(paths):
-        header = rng.sample(known, len(known)) + ["WSF2"]
-        header = [name for name in header if name not in (["TAVG"], ["PRCP", "NAME"], [])[number % 3]]
+        absent = (["TAVG"], ["PRCP", "NAME"], [])[number % 3]
+        header = [name for name in rng.sample(known, len(known)) if name not in absent] + ["WSF2"]
         body = csv_body(one_line[number :: len(paths)], header, "\r\n" if number % 2 else "\n")
         files.append((path, "﻿" * (number % 4 == 1) + body.removesuffix("\n" * (number == 4))))
-    ragged = 'STATION,DATE,tmax,TMAX,LATITUDE\n\nR,2020-01-01,1,2,x,extra\r\n\r\nR\n \n"",,\nR,2020-01-02,,"3"'
+    names = "STATION,DATE,tmax,TMAX,LATITUDE"
+    ragged = f'{names}\n\nR,2020-01-01,1,2,x,extra\r\n\r\nR\n \n"",,\nR,2020-01-02,,"3"\n{names}'
     return [
         *files,
-        ("ragged.csv", ragged + "\nSTATION,DATE,tmax,TMAX,LATITUDE"),
+        ("ragged.csv", ragged),
         ("empty.csv", ""),
         ("latest/empty.csv", ""),
         ("header_only.csv", "STATION,DATE\r\n"),
@@ -239,7 +244,8 @@ def _series(rng: random.Random) -> list[tuple]:
         category = categories[number] if number < len(categories) else [number]
         real = reals[number - 4] if 4 <= number < 4 + len(reals) else [45.0, 10.0, 200.0]
         for split, held_back in (("train", 60), ("validation", 30), ("test", 0)):
-            rows.append((item, split, start, target[: max(len(target) - held_back, 0)], category, real))
+            kept = target[: max(len(target) - held_back, 0)]
+            rows.append((item, split, start, kept, category, real))
     sound, statics = values(150), ([2], [45.0, 10.0, 200.0])
     return [
         *rows,

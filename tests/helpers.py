@@ -93,4 +93,5 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         np.testing.assert_allclose(*values, rtol=precision, atol=1e-9, err_msg=name)
     else:
         differing = pc.not_equal(actual, expected)
-        assert actual.filter(differing)[:5].to_pylist() == expected.filter(differing)[:5].to_pylist()
+        found, wanted = (side.filter(differing)[:5].to_pylist() for side in (actual, expected))
+        assert found == wanted, f"values differ in {name}"

@@ -153,8 +153,8 @@ def test_a_loaded_model_draws_the_same_paths(spark, tiny_dir, tmp_path, model):
         f"freq=1D\nprediction_length=30\ntarget_column=TMAX\nlags_sequence={list(DAILY_LAGS)}\n"
     )
     windows = cut_windows(split_series(spark, tiny_dir, "test"), "test")
-    loaded = load_model(spark, str(tmp_path))
-    assert rows_of(loaded.sample(windows, ["item_id"])) == rows_of(model.sample(windows, ["item_id"]))
+    paths = load_model(spark, str(tmp_path)).sample(windows, ["item_id"])
+    assert rows_of(paths) == rows_of(model.sample(windows, ["item_id"]))
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,8 @@ from tests.helpers import day, rows_of
 
 def days_of(spark, **elements):
     """One station's days from 1 January 2020; days without the first element are absent."""
-    rows = [("S", day(t), *row) for t, row in enumerate(zip(*elements.values())) if row[0] is not None]
+    readings = enumerate(zip(*elements.values()))
+    rows = [("S", day(t), *values) for t, values in readings if values[0] is not None]
     layout = ", ".join(f"{name} double" for name in elements)
     return small_table(spark, rows, f"station string, obs_date date, {layout}")
 
@@ -48,8 +49,8 @@ def test_the_end_of_a_month_leans_on_its_start_a_year_later(spark):
 def test_a_summer_that_was_never_observed_passes_through_all_later_stages(spark):
     tmax = [None if 5 <= day(t).month <= 9 else t % 9 for t in range(366)]
     counts = count_fill_stages(days_of(spark, tmax=tmax))
-    stages = ("by_month_median", "by_rolling_median", "by_forward", "by_backward", "by_station_median")
-    assert rows_of(counts, *stages) == [(0, 14, 60, 60, 19)]
+    stages = ("month_median", "rolling_median", "forward", "backward", "station_median")
+    assert rows_of(counts, *[f"by_{stage}" for stage in stages]) == [(0, 14, 60, 60, 19)]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +59,8 @@ def test_a_summer_that_was_never_observed_passes_through_all_later_stages(spark)
 )
 def test_outliers_become_the_median_or_the_legacy_range(spark, legacy, tmin, replacement):
     days = days_of(spark, tmax=[1, 2, 3, 4, 100], tmin=tmin)
-    assert imputation.impute(days, ["tmax"], legacy=legacy).first().tmax == [1, 2, 3, 4, replacement]
+    filled = imputation.impute(days, ["tmax"], legacy=legacy)
+    assert filled.first().tmax == [1, 2, 3, 4, replacement]
 
 
 def test_a_value_on_the_fence_stays(spark):

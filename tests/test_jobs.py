@@ -48,7 +48,9 @@ def test_preparation_stores_dataset_metadata_and_rejections(spark, csv_folder, t
     metadata = Path(current_version(spark, output), "metadata.txt").read_text()
     assert metadata == "target_column=TMIN\nfreq=D\nprediction_length=14\n"
     rejected = read_published(spark, output, prepare.REJECTED_STATIONS)
-    assert rows_of(rejected, "station", "status", "usable_days") == [("SHORT", "short_history", 100)]
+    assert rows_of(rejected, "station", "status", "usable_days") == [
+        ("SHORT", "short_history", 100)
+    ]
     set_aside = read_published(spark, output, prepare.SET_ASIDE)
     assert rows_of(set_aside, "file_path", "line", "reason") == [
         ("bad.csv", 1, "no_station"), ("bad.csv", 2, "bad_date"),
@@ -109,8 +111,9 @@ def test_feeds_can_be_merged_out_of_order_and_twice(spark, awkward_dir, tmp_path
         refresh.merge_updates(delivery, str(tmp_path))
     days = refresh.day_table(spark, str(tmp_path)).read().drop("issued_at")
     assert_same_table(days.toArrow(), run_sql(archive_sql.UPSERT_DAILY_UPDATES, awkward_dir))
-    set_aside = rows_of(refresh.set_aside_updates(spark, str(tmp_path)).read(), "update_id", "reason")
-    assert (5001, "no_station") in set_aside and len(set_aside) == len(set(set_aside))
+    set_aside = refresh.set_aside_updates(spark, str(tmp_path)).read()
+    reasons = rows_of(set_aside, "update_id", "reason")
+    assert (5001, "no_station") in reasons and len(reasons) == len(set(reasons))
 
 
 def test_refreshing_feed_by_feed_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
@@ -118,7 +121,8 @@ def test_refreshing_feed_by_feed_equals_a_full_rebuild(spark, awkward_dir, tmp_p
     for delivery in deliveries(spark, awkward_dir):
         refresh.refresh_series(delivery, str(tmp_path))
     series = refresh.series_table(spark, str(tmp_path)).read()
-    assert_same_table(series.toArrow(), run_sql(preparation_sql.REFRESH_UPDATED_SERIES, awkward_dir))
+    rebuilt = run_sql(preparation_sql.REFRESH_UPDATED_SERIES, awkward_dir)
+    assert_same_table(series.toArrow(), rebuilt)
     rewritten = read_published(spark, f"{tmp_path}/series", "changes")
     assert rows_of(rewritten, "item_id") == [("",), ("EDGE",), ("GAPS",), ("SHORT",)]
 
@@ -136,7 +140,8 @@ def test_a_stopped_run_redoes_only_the_unfinished_stages(spark, csv_folder, tmp_
     resumed = end_to_end.run_all(spark, csv_folder, run)
     stages = ("dataset", "audit", "model", "backtest")
     assert [current_version(spark, f"{run}/{stage}")[-1] for stage in stages] == list("1121")
-    assert rows_of(resumed) == rows_of(end_to_end.run_all(spark, csv_folder, f"{tmp_path}/unbroken"))
+    unbroken = end_to_end.run_all(spark, csv_folder, f"{tmp_path}/unbroken")
+    assert rows_of(resumed) == rows_of(unbroken)
 
     shorter = end_to_end.run_all(spark, csv_folder, run, PreparationRules(horizon=7))
     assert [current_version(spark, f"{run}/{stage}")[-1] for stage in stages] == list("2232")

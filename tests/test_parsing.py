@@ -45,7 +45,8 @@ def test_clean_layout_adds_absent_columns_and_drops_unknown_ones(spark):
     raw = small_table(
         spark,
         [("S", "2020-12-31", "   77", "    5", ",,E", "12")],
-        "station string, obs_date string, tmax string, prcp string, tmax_attributes string, x string",
+        "station string, obs_date string, tmax string, prcp string,"
+        " tmax_attributes string, snwd string",
     )
     clean = cleaning.in_clean_layout(cleaning.typed_reports(raw))
     assert tuple(clean.columns) == cleaning.CLEAN_LAYOUT

@@ -1,11 +1,20 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import json
 import re
 
 import pytest
 
 from stationcast.operators.imputation import impute
-from stationcast.queries import archive, datasets, evaluation, features, filling, lag_models
+from stationcast.queries import (
+    archive,
+    datasets,
+    evaluation,
+    features,
+    filling,
+    lag_models,
+    preparation,
+)
 from stationcast.queries.inputs import dataset_folder, kept_days
 from stationcast.settings import ELEMENTS
 from stationcast.sources.dataset import load_split
@@ -110,3 +119,58 @@ def test_a_series_is_not_copied_for_every_row_made_from_it(spark, tiny_dir, plan
 def test_raw_reports_are_aggregated_before_they_are_shuffled(spark, tiny_dir, plan_of, query):
     below_first_shuffle = plan_of(query(spark, tiny_dir)).rsplit("Exchange", 1)[1]
     assert "partial_" in below_first_shuffle
+
+
+WHOLE_ARRAY_WORK = {
+    "ArrayAggregate", "ArrayFilter", "ArrayMax", "ArrayTransform", "Concat", "Flatten",
+    "GetArrayStructFields", "Slice", "SortArray", "ZipWith",
+}
+
+
+def repeated_work(nodes, in_scope=frozenset()):
+    """Consume one expression; return the lambda variables it uses, and its needless repeats."""
+    node = next(nodes)
+    kind, used, repeats = node["class"].rsplit(".", 1)[1], set(), []
+    if kind == "NamedLambdaVariable":
+        return {node["exprId"]["id"]}, []
+    children = [list(subtree(nodes)) for _ in range(node["num-children"])]
+    if kind == "LambdaFunction":
+        in_scope = {argument[0]["exprId"]["id"] for argument in children[1:]}
+    for child in children:
+        child_used, child_repeats = repeated_work(iter(child), in_scope)
+        used, repeats = used | child_used, repeats + child_repeats
+    is_repeat = in_scope and kind in WHOLE_ARRAY_WORK and not used & in_scope
+    return used, [*repeats, kind] if is_repeat else repeats
+
+
+def subtree(nodes):
+    node = next(nodes)
+    yield node
+    for _ in range(node["num-children"]):
+        yield from subtree(nodes)
+
+
+def all_elements_imputed(spark, data_dir):
+    return impute(kept_days(spark, data_dir, *ELEMENTS), ELEMENTS)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        all_elements_imputed,
+        filling.rolling_median_fill,
+        filling.bounded_carry_fill,
+        filling.fill_stage_counts,
+        preparation.dynamic_covariate_features,
+        features.backtest_windows,
+        evaluation.error_by_horizon,
+        evaluation.rolling_origin_backtest,
+        lag_models.select_model_on_validation,
+    ],
+)
+def test_no_whole_array_is_recomputed_for_each_element_of_another(spark, tiny_dir, query):
+    """The optimiser may inline a column into a lambda, which would make linear work quadratic."""
+    plan = json.loads(query(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toJSON())
+    for operator in plan:
+        expressions = operator.get("projectList") or operator.get("aggregateExpressions") or []
+        assert [kind for nodes in expressions for kind in repeated_work(iter(nodes))[1]] == []

@@ -35,6 +35,7 @@ def test_items_too_large_to_gather_get_the_same_bands(spark, awkward_dir, max_ga
 
 def test_too_many_scores_to_gather_get_the_same_median(spark, sample_dir):
     paths = read_table(spark, sample_dir, "forecast_paths")
-    scores = scoring.with_scores(scoring.match_paths(split_series(spark, sample_dir, "test"), paths))
+    series = split_series(spark, sample_dir, "test")
+    scores = scoring.with_scores(scoring.match_paths(series, paths))
     overall = scoring.overall_scores(scores, max_gathered=3).toArrow()
     assert_same_table(overall, run_sql(evaluation_sql.OVERALL_FORECAST_SCORES, sample_dir))

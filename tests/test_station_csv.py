@@ -59,7 +59,8 @@ def test_files_split_among_tasks_give_the_same_rows_in_the_same_order(
         return raw.orderBy(*READING_ORDER).drop("line").toArrow()
 
     split = read_station_csv(splitting, files, ALL_FILES, whole_file_bytes=whole_file_bytes)
-    assert in_reading_order(split).equals(in_reading_order(read_station_csv(spark, files, ALL_FILES)))
+    whole = read_station_csv(spark, files, ALL_FILES)
+    assert in_reading_order(split).equals(in_reading_order(whole))
     inventory = file_inventory(splitting, files, ALL_FILES, whole_file_bytes)
     assert rows_of(inventory) == rows_of(file_inventory(spark, files, ALL_FILES))
 

@@ -22,7 +22,8 @@ def rows(spark):
 
 @pytest.fixture
 def failing(spark):
-    return spark.range(4).selectExpr("string(id) AS key", "if(id = 3, raise_error('lost'), 0) value")
+    value = "if(id = 3, raise_error('planned failure'), 0) AS value"
+    return spark.range(4).selectExpr("string(id) AS key", value)
 
 
 def test_a_new_table_replaces_the_earlier_one_which_stays_readable(spark, tmp_path, rows):

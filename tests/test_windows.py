@@ -68,7 +68,8 @@ def test_multivariate_targets_and_covariates_are_cut_alike(spark):
     assert inputs.observed_mask == [[1, 0, 1, 1], [1, 1, 0, 1]]
     assert inputs.time_features[4] == [9, 0, 7, 0, 0, 0]
 
-    cut = with_fields(cut_windows(series, "validation", SMALL), SMALL, training_fields(SMALL)).first()
+    windows = cut_windows(series, "validation", SMALL)
+    cut = with_fields(windows, SMALL, training_fields(SMALL)).first()
     assert (cut.past_values, cut.future_values) == ([[0, 1, 0], [0, 4, 3]], [[3, 4], [0, 1]])
     by_day = np.array(inputs.time_features).T.tolist()
     assert cut.past_time_features + cut.future_time_features == [[0] * 5, *by_day[:4]]
@@ -111,7 +112,8 @@ def test_a_training_run_draws_all_windows_with_equal_chance(spark, awkward_dir):
     plan = features.training_epoch_batches(spark, awkward_dir).toArrow()
     batches = sorted(zip(plan["epoch"].to_pylist(), plan["batch_id"].to_pylist()))
     assert batches == [(epoch, batch) for epoch in range(40) for batch in range(100)]
-    lists = [plan[name].combine_chunks() for name in ("item_ids", "split_points", "forecast_starts")]
+    names = ("item_ids", "split_points", "forecast_starts")
+    lists = [plan[name].combine_chunks() for name in names]
     assert all(set(column.value_lengths().to_pylist()) == {256} for column in lists)
 
     drawn = Counter(zip(*(column.flatten().to_pylist() for column in lists)))
