@@ -58,8 +58,10 @@ def train_attention(
             progress.store(state, history)
             log.info("epoch %d: mean loss %s", epoch, loss)
 
+    # A path feeds on its own draws, which would magnify any noise left in the last weights.
+    trained = replace(model, weights=state.smoothed)
     with new_version(spark, model_folder) as version:
-        write_model(spark, version, replace(model, weights=state.weights), metadata.target_column)
+        write_model(spark, version, trained, metadata.target_column)
         write_report(
             spark,
             version,

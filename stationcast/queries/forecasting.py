@@ -11,8 +11,8 @@ from stationcast.operators.sample_paths import path_rows
 from stationcast.operators.windows import cut_windows
 from stationcast.plans import backtest, end_to_end, forecast, train
 from stationcast.plans.train_attention import train_attention
-from stationcast.queries.inputs import dataset_folder, split_series, unpacked_folder
-from stationcast.sources.files import new_folder
+from stationcast.queries.inputs import dataset_folder, split_series, unpacked
+from stationcast.sources.files import new_folder, temporary_folder
 from stationcast.sources.text_files import ALL_FILES
 
 
@@ -31,19 +31,21 @@ def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_attention_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the attention network; return the mean loss of each of its 40 epochs.
+    """Train and save the attention network; return the mean loss of each of its 40 epochs."""
+    return _train_network(spark, dataset_folder(spark, data_dir), new_folder(spark, "model"))
 
-    An epoch draws four windows per training series, so the run grows with the dataset.
-    """
-    dataset, folder = dataset_folder(spark, data_dir), new_folder(spark, "attention")
-    schedule = Schedule.for_series(train.series_counts(spark, dataset)["train"], 4)
-    return train_attention(spark, dataset, f"{folder}/model", f"{folder}/progress", schedule)
+
+def backtest_attention_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the attention network; return its scores on every test series."""
+    dataset, model = dataset_folder(spark, data_dir), new_folder(spark, "model")
+    _train_network(spark, dataset, model)
+    return backtest.backtest(spark, model, dataset, new_folder(spark, "backtest")).drop("n_days")
 
 
 def files_to_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare, audit, train and backtest from the station files; return each station's scores."""
-    files = unpacked_folder(spark, data_dir, "station_files")
-    scores = end_to_end.run_all(spark, files, new_folder(spark, "run"), pattern=ALL_FILES)
+    with unpacked(spark, data_dir, "station_files") as files:
+        scores = end_to_end.run_all(spark, files, new_folder(spark, "run"), pattern=ALL_FILES)
     measures = ("mase_scale", "naive_mae", "mae", "mase", "smape")
     return scores.select("item_id", "n_days", "nan_count", "forecast_start", *measures)
 
@@ -72,3 +74,10 @@ def score_user_model(
 def fit_error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Student-t distribution of the change in value at each forecast step, fitted on train."""
     return fit_changes(split_series(spark, data_dir, "train"))
+
+
+def _train_network(spark: SparkSession, dataset: str, model: str) -> DataFrame:
+    """Train with epochs of four windows per series, so that the run grows with the dataset."""
+    schedule = Schedule.for_series(train.series_counts(spark, dataset)["train"], 4)
+    with temporary_folder(spark, "progress") as progress:
+        return train_attention(spark, dataset, model, progress, schedule)

@@ -1,11 +1,14 @@
 """The standard tables in the forms that queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators.cleaning import usable_reports
 from stationcast.operators.daily_calendar import STATION_DAY, station_days
 from stationcast.sources.dataset import save_dataset, select_split
-from stationcast.sources.files import new_folder
+from stationcast.sources.files import new_folder, temporary_folder
 from stationcast.sources.tables import read_table, spread
 from stationcast.sources.text_files import unpack_files
 
@@ -38,8 +41,9 @@ def dataset_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def unpacked_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """A new folder that holds the files of an archive table."""
-    folder = new_folder(spark, archive)
-    unpack_files(read_table(spark, data_dir, archive), folder)
-    return folder
+@contextmanager
+def unpacked(spark: SparkSession, data_dir: str, archive: str) -> Iterator[str]:
+    """A folder that holds the files of an archive table until the block ends."""
+    with temporary_folder(spark, archive) as folder:
+        unpack_files(read_table(spark, data_dir, archive), folder)
+        yield folder

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments that the reference queries share. Each `WITH` item names its result."""
+"""DuckDB SQL fragments that the statements of query results share."""
 
 from stationcast.settings import DAILY_LAGS
 

@@ -7,7 +7,7 @@ from stationcast.operators.features import with_time_features
 from stationcast.operators.windows import COVARIATES
 from stationcast.plans import prepare, refresh
 from stationcast.plans.daily_tables import store_split_days
-from stationcast.queries.inputs import kept_days, raw_reports, unpacked_folder
+from stationcast.queries.inputs import kept_days, raw_reports, unpacked
 from stationcast.settings import HORIZON, PreparationRules
 from stationcast.sources.dataset import load_dataset
 from stationcast.sources.files import new_folder
@@ -17,8 +17,9 @@ from stationcast.sources.text_files import ALL_FILES
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset of gap-free daily highest temperatures, built from the station files."""
-    files, output = unpacked_folder(spark, data_dir, "station_files"), new_folder(spark, "dataset")
-    prepare.prepare_from_files(spark, files, output, pattern=ALL_FILES)
+    output = new_folder(spark, "dataset")
+    with unpacked(spark, data_dir, "station_files") as files:
+        prepare.prepare_from_files(spark, files, output, pattern=ALL_FILES)
     return load_dataset(spark, output)
 
 
@@ -38,6 +39,12 @@ def impute_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.store_processed_days(raw, new_folder(spark, "processed"))
 
 
+def impute_legacy_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed daily table under the legacy rules, to compare with tables built that way."""
+    raw, rules = read_table(spark, data_dir, "observations"), PreparationRules(legacy=True)
+    return prepare.store_processed_days(raw, new_folder(spark, "processed"), rules)
+
+
 def nested_split_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unfilled calendar as daily rows of the three nested splits."""
     return store_split_days(raw_reports(spark, data_dir, "tmax"), new_folder(spark, "splits"))

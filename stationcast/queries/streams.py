@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators.daily_calendar import STATION_DAY
-from stationcast.queries.inputs import split_series, unpacked_folder
+from stationcast.queries.inputs import split_series, unpacked
 from stationcast.settings import ELEMENTS
 from stationcast.sources.files import new_folder
 from stationcast.sources.station_csv import watch_station_csv
@@ -15,10 +15,11 @@ from stationcast.streaming.sources import replayed, share_of_batch
 
 def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean station-days after all station files have been ingested, batch by batch."""
-    landing, folder = unpacked_folder(spark, data_dir, "station_files"), new_folder(spark, "ingest")
+    folder = new_folder(spark, "ingest")
     per_batch = share_of_batch(read_table(spark, data_dir, "station_files").count())
-    lines = watch_station_csv(spark, landing, ALL_FILES, per_batch)
-    archive.ingest_station_files(lines, folder).awaitTermination()
+    with unpacked(spark, data_dir, "station_files") as landing:
+        lines = watch_station_csv(spark, landing, ALL_FILES, per_batch)
+        archive.ingest_station_files(lines, folder).awaitTermination()
     return archive.clean_days(spark, folder).read().select(*STATION_DAY, "file_path", *ELEMENTS)
 
 

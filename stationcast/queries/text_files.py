@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.queries.inputs import unpacked_folder
-from stationcast.sources.files import new_folder
+from stationcast.queries.inputs import unpacked
+from stationcast.sources.files import checkpointed, new_folder
 from stationcast.sources.metadata import read_metadata_folder
 from stationcast.sources.station_csv import file_inventory, read_station_csv
 from stationcast.sources.text_files import ALL_FILES
@@ -12,15 +12,18 @@ from stationcast.sources.versions import publish_table
 
 def csv_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station file's size, header and absent elements, as a look before reading them all."""
-    return file_inventory(spark, unpacked_folder(spark, data_dir, "station_files"), ALL_FILES)
+    with unpacked(spark, data_dir, "station_files") as files:
+        return file_inventory(spark, files, ALL_FILES)
 
 
 def read_mixed_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all station files as one stored raw table, each read by its file's header."""
-    raw = read_station_csv(spark, unpacked_folder(spark, data_dir, "station_files"), ALL_FILES)
-    return publish_table(raw.drop("line"), new_folder(spark, "raw"))
+    with unpacked(spark, data_dir, "station_files") as files:
+        raw = read_station_csv(spark, files, ALL_FILES)
+        return publish_table(raw.drop("line"), new_folder(spark, "raw"))
 
 
 def parse_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed settings of every stored dataset and model, and whether they can be used."""
-    return read_metadata_folder(spark, unpacked_folder(spark, data_dir, "run_metadata"), ALL_FILES)
+    with unpacked(spark, data_dir, "run_metadata") as files:
+        return checkpointed(read_metadata_folder(spark, files, ALL_FILES))

@@ -97,8 +97,8 @@ def carried(values: Values) -> Values:
     return filled
 
 
-def imputed(calendar: dict[dt.date, dict], element: str) -> Values:
-    """An element after the whole cascade and the treatment of outliers."""
+def imputed(calendar: dict[dt.date, dict], element: str, instead: float | None = None) -> Values:
+    """An element after the whole cascade; outliers become `instead`, or else its median."""
     observed = [report.get(element) for report in calendar.values()]
     if not known(observed):
         return observed
@@ -115,7 +115,8 @@ def imputed(calendar: dict[dt.date, dict], element: str) -> Values:
         return [max(x, 0.0) for x in values]
     q1, q3 = np.percentile(values, [25, 75])
     reach = 1.5 * (q3 - q1) + 1e-9
-    return [x if q1 - reach <= x <= q3 + reach else typical for x in values]
+    instead = typical if instead is None else instead
+    return [x if q1 - reach <= x <= q3 + reach else instead for x in values]
 
 
 def window(values: np.ndarray, start: int, stop: int) -> np.ndarray:

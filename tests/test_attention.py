@@ -15,10 +15,10 @@ from stationcast.plans.backtest import backtest
 from stationcast.plans.reports import read_report
 from stationcast.plans.train import validate
 from stationcast.plans.train_attention import train_attention
-from stationcast.queries.forecasting import train_attention_network
+from stationcast.queries.forecasting import backtest_attention_network, train_attention_network
 from stationcast.queries.inputs import dataset_folder
 from stationcast.settings import WindowSpec
-from tests.helpers import rows_of
+from tests.helpers import read_series, rows_of
 
 SPEC = WindowSpec(horizon=4, context=5, lags=(1, 2, 3))
 SHAPE = NetworkShape(encoder_layers=2, decoder_layers=2, width=8, hidden=6)
@@ -63,6 +63,15 @@ def test_the_full_size_network_learns_over_forty_epochs(spark, tiny_dir):
     assert len(losses) == 40 and np.mean(losses[-5:]) < np.mean(losses[:5]) - 0.4
 
 
+def test_the_full_size_network_is_scored_on_every_test_series(spark, tiny_dir):
+    series = read_series(tiny_dir, "test")
+    rows = backtest_attention_network(spark, tiny_dir).collect()
+    assert sorted(row.item_id for row in rows) == sorted(series)
+    for row in rows:
+        errors = np.abs(series[row.item_id][1][-30:] - row.median_forecast)
+        assert row.mae == pytest.approx(np.nanmean(errors))
+
+
 def test_a_trained_network_beats_the_last_value_in_the_backtest(spark, sample_dir, tmp_path):
     dataset, folder = dataset_folder(spark, sample_dir), f"{tmp_path}/model"
     quick = {"shape": NetworkShape(1, 1, 16), "optimizer": AdamW(learning_rate=5e-3)}

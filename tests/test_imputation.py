@@ -6,11 +6,11 @@ import pytest
 from stationcast.operators import imputation
 from stationcast.operators.daily_calendar import densify
 from stationcast.operators.fill_diagnostics import count_fill_stages
-from stationcast.queries import filling, preparation
+from stationcast.queries import archive_sql, filling, preparation
 from stationcast.settings import ELEMENTS, STATION_CONSTANTS, FillRules
 from stationcast.sources.tables import small_table
 from tests import brute_force
-from tests.helpers import day, rows_of
+from tests.helpers import day, rows_of, run_sql
 
 
 def days_of(spark, **elements):
@@ -106,6 +106,19 @@ def test_processed_days_match_brute_force(spark, data_dir):
             assert (rows[name].isna() if first[name] is None else rows[name] == first[name]).all()
 
 
+def test_legacy_processed_days_match_brute_force(spark, data_dir):
+    result = by_station(preparation.impute_legacy_station_days(spark, data_dir))
+    screened = run_sql(archive_sql.SCREEN_STATIONS, data_dir).to_pylist()
+    assert result.keys() == {row["station"] for row in screened if row["status_as_coded"] == "kept"}
+    calendars = brute_force.calendars(data_dir, "tmax")
+    for station, rows in result.items():
+        calendar = calendars[station]
+        ranges = [r["tmax"] - r["tmin"] for r in calendar.values() if r.get("tmin") is not None]
+        instead = np.median(ranges) if ranges else None
+        for element in ELEMENTS:
+            assert_close(rows[element], brute_force.imputed(calendar, element, instead))
+
+
 def test_precipitation_dataset_matches_brute_force(spark, data_dir):
     rows = preparation.prepare_precipitation_dataset(spark, data_dir).collect()
     calendars = brute_force.calendars(data_dir, "prcp", min_days=365)

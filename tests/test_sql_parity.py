@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns what that SQL returns."""
+"""Every query whose result is also stated in SQL returns what that SQL returns."""
 
 import importlib
 import pkgutil

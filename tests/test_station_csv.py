@@ -4,9 +4,9 @@ import gzip
 
 import pytest
 
-from stationcast.queries.inputs import unpacked_folder
 from stationcast.sources.station_csv import READING_ORDER, file_inventory, read_station_csv
-from stationcast.sources.text_files import ALL_FILES, stored_name
+from stationcast.sources.tables import read_table
+from stationcast.sources.text_files import ALL_FILES, stored_name, unpack_files
 from tests.helpers import rows_of
 
 
@@ -48,9 +48,10 @@ def test_a_number_cut_off_inside_its_quotes_stays_text(spark, tmp_path):
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1000])
 def test_files_split_among_tasks_give_the_same_rows_in_the_same_order(
-    spark, awkward_dir, whole_file_bytes
+    spark, awkward_dir, tmp_path, whole_file_bytes
 ):
-    files = unpacked_folder(spark, awkward_dir, "station_files")
+    files = str(tmp_path)
+    unpack_files(read_table(spark, awkward_dir, "station_files"), files)
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "30k")
 
