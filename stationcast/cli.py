@@ -20,8 +20,8 @@ from stationcast.plans.train_attention import train_attention
 from stationcast.session import build_session
 from stationcast.settings import ELEMENTS, HORIZON, MIN_HISTORY, SAMPLE_PATHS, PreparationRules
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
-from stationcast.sources.files import new_folder
 from stationcast.sources.station_csv import CSV_PATTERN, watch_station_csv
+from stationcast.storage.scratch import new_folder
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import watch_parquet
 

@@ -20,7 +20,7 @@ from stationcast.operators.inference import run_model
 from stationcast.operators.sample_paths import with_summary
 from stationcast.operators.windows import cut_windows, time_features_around
 from stationcast.settings import SAMPLE_PATHS, WindowSpec
-from stationcast.sources import files
+from stationcast.storage import files
 
 
 @dataclass(frozen=True)

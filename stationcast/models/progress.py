@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from stationcast.models.optimizer import OptimizerState
-from stationcast.sources import files
 from stationcast.sources.versions import find_version, new_version
+from stationcast.storage import files
 
 
 @dataclass(frozen=True)

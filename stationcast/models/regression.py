@@ -22,7 +22,8 @@ from stationcast.models.totals import sum_statistics
 from stationcast.operators.inference import NO_CATEGORY, ModelFunction, run_model
 from stationcast.operators.windows import cut_windows, every_horizon
 from stationcast.settings import SAMPLE_PATHS, WindowSpec
-from stationcast.sources import files
+from stationcast.storage import files
+from stationcast.storage.scratch import checkpointed
 
 _INPUTS = ("past", "calendar", "position")
 _EFFECTS = "category bigint, bias double, volatility double"
@@ -72,9 +73,9 @@ class RegressionForecaster:
     @classmethod
     def fit(cls, series: DataFrame, spec: WindowSpec = WindowSpec()) -> "RegressionForecaster":
         """Fit on windows that tile all series. Missing values and padding carry no loss."""
-        examples = files.checkpointed(_examples(series, spec))
+        examples = checkpointed(_examples(series, spec))
         weights, covariance = _solve(examples, spec)
-        residuals = files.checkpointed(_residuals_by_category(examples, weights, covariance))
+        residuals = checkpointed(_residuals_by_category(examples, weights, covariance))
         loss, kurtosis = residuals.selectExpr(
             "try_divide(sum(loss), sum(n))",
             "try_divide(sum(fourth) * sum(n), pow(sum(second), 2))",

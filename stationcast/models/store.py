@@ -8,9 +8,9 @@ from stationcast.models.attention.forecaster import AttentionForecaster
 from stationcast.models.forecaster import Forecaster
 from stationcast.models.regression import RegressionForecaster
 from stationcast.settings import WindowSpec
-from stationcast.sources import files
 from stationcast.sources.metadata import read_metadata, write_metadata
 from stationcast.sources.versions import current_version
+from stationcast.storage import files
 
 _FAMILIES = {family.family: family for family in (RegressionForecaster, AttentionForecaster)}
 

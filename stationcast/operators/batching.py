@@ -13,7 +13,7 @@ from stationcast.functions.draws import uniform_index
 from stationcast.operators.packing import with_extent
 from stationcast.operators.ranking import with_offset, with_rank
 from stationcast.settings import BACKTEST_BATCH_SIZE, WindowSpec
-from stationcast.sources.files import checkpointed
+from stationcast.storage.scratch import checkpointed
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,15 @@ These are aggregates rather than ranked windows, so the copies of a hot key coll
 that read them and never meet in one place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.tensors import to_numpy
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summaries: Column
@@ -27,6 +31,20 @@ def last_per_key(
     return _winners(rows, keys, order, F.max_by, summaries)
 
 
+def once_per_id(stream: DataFrame, key: str) -> DataFrame:
+    """A stream with each value of a numeric key once, however late its copies come.
+
+    Spark's streaming deduplication sends every copy to its key's task. So copies that are read
+    together are thinned out first, which a stream cannot do with a stateless aggregate.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(to_numpy(batch[key]), return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def _winners(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.draws import uniform_index
-from stationcast.sources.files import checkpointed
+from stationcast.storage.scratch import checkpointed
 
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 64

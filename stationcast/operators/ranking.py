@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.lookup import Lookup
 from stationcast.settings import QUANTILE_ACCURACY
-from stationcast.sources.files import checkpointed
+from stationcast.storage.scratch import checkpointed
 
 
 def with_offset(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:

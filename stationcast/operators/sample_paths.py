@@ -7,7 +7,7 @@ from stationcast.functions.arrays import array_sum, collect_in_order, sorted_med
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.ranking import exact_medians
 from stationcast.settings import HORIZON
-from stationcast.sources.files import checkpointed
+from stationcast.storage.scratch import checkpointed
 
 # The most rows of one item that are ever gathered in one task.
 MAX_GATHERED_PATHS = 20_000

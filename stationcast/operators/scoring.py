@@ -22,7 +22,7 @@ from stationcast.operators.sample_paths import (
     usable_paths,
 )
 from stationcast.settings import HORIZON, QUANTILE_ACCURACY
-from stationcast.sources.files import checkpointed
+from stationcast.storage.scratch import checkpointed
 
 # What `with_holdout` adds to a series.
 HOLDOUT = ("forecast_start", "truth", "recent", "last_value", "mase_scale")

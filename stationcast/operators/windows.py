@@ -44,7 +44,8 @@ def every_horizon(series: DataFrame, spec: WindowSpec) -> DataFrame:
 class RandomPoints:
     """In each pass, draw every point independently, `per_series` per series on average.
 
-    All points have the same chance, so long series give more windows. Adds `pass_no`, from 1.
+    All points have the same chance, so long series give more windows; series too short for any
+    window do not count. Adds `pass_no`, from 1.
     """
 
     passes: int = 1
@@ -52,11 +53,10 @@ class RandomPoints:
     seed: int = 0
 
     def __call__(self, series: DataFrame, spec: WindowSpec) -> DataFrame:
-        offered = f"sum(greatest(n_days - {spec.horizon} + 1, 0))"
-        chance = series.selectExpr(f"try_divide({self.per_series}D * count(*), {offered})").scalar()
+        last_points = last_horizon(series, spec)
+        chance = last_points.selectExpr(f"{self.per_series}D / avg(split_point + 1)").scalar()
         return (
-            last_horizon(series, spec)
-            .withColumn("pass_no", F.expr(f"explode(sequence(1, {self.passes}))"))
+            last_points.withColumn("pass_no", F.expr(f"explode(sequence(1, {self.passes}))"))
             .withColumn("_stream", F.xxhash64(F.lit(self.seed), "item_id", "pass_no"))
             .withColumn("split_point", F.expr("explode(sequence(0, split_point))"))
             .where(uniform("_stream", "split_point") < chance)

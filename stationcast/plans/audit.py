@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.operators import audit
 from stationcast.plans.reports import write_report
 from stationcast.sources.dataset import load_dataset
-from stationcast.sources.files import checkpointed
 from stationcast.sources.versions import current_version, new_version
+from stationcast.storage.scratch import checkpointed
 
 DETAILS = "details"
 

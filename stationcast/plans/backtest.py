@@ -10,8 +10,8 @@ from stationcast.operators.windows import cut_windows
 from stationcast.plans.reports import log, write_report
 from stationcast.settings import HORIZON, SAMPLE_PATHS
 from stationcast.sources.dataset import load_split
-from stationcast.sources.files import checkpointed
 from stationcast.sources.versions import current_version, new_version, publish_table, write_parquet
+from stationcast.storage.scratch import checkpointed
 
 SCORES = "scores"
 PLOT_TABLE = "plot_table"

@@ -19,6 +19,7 @@ from stationcast.operators.imputation import impute
 from stationcast.operators.packing import as_floats, as_records
 from stationcast.operators.splits import split_series
 from stationcast.plans.reports import write_report
+from stationcast.schemas import MULTIVARIATE_SERIES
 from stationcast.settings import (
     ELEMENTS,
     POSITION,
@@ -28,9 +29,10 @@ from stationcast.settings import (
     PreparationRules,
 )
 from stationcast.sources.dataset import write_series
-from stationcast.sources.files import checkpointed, temporary_folder
 from stationcast.sources.station_csv import CSV_PATTERN, READING_ORDER, read_station_csv
+from stationcast.sources.tables import conformed
 from stationcast.sources.versions import new_version, publish_table, write_parquet
+from stationcast.storage.scratch import checkpointed, temporary_folder
 
 REJECTED_STATIONS = "rejected_stations"
 SET_ASIDE = "set_aside"
@@ -41,7 +43,7 @@ def describe_inputs(
     input_folder: str, rules: PreparationRules, pattern: str, max_files: int | None
 ) -> dict:
     """What a dataset is built from, as its report records it."""
-    return {"files": f"{input_folder}/**/{pattern}", "max_files": max_files, **asdict(rules)}
+    return {"files": input_folder, "pattern": pattern, "max_files": max_files, **asdict(rules)}
 
 
 def prepare_from_files(
@@ -110,7 +112,7 @@ def store_multivariate_series(
     catalog = stations.catalog(_judged(raw, rules, order))
     gathered = gather(densify(_days(raw, elements, rules, order)), elements)
     series = as_records(gathered, catalog, F.array(*map(as_floats, elements)))
-    return publish_table(series, output_folder)
+    return publish_table(conformed(series, MULTIVARIATE_SERIES), output_folder)
 
 
 def _elements_needed(rules: PreparationRules) -> list[str]:

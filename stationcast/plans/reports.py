@@ -5,8 +5,8 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from stationcast.sources import files
 from stationcast.sources.versions import current_version
+from stationcast.storage import files
 
 log = logging.getLogger("stationcast")
 

@@ -14,9 +14,9 @@ from stationcast.plans.reports import log, write_report
 from stationcast.plans.train import series_counts, spec_for
 from stationcast.settings import WindowSpec
 from stationcast.sources.dataset import dataset_metadata, load_split
-from stationcast.sources.files import temporary_folder
 from stationcast.sources.tables import small_table
 from stationcast.sources.versions import current_version, new_version, write_parquet
+from stationcast.storage.scratch import temporary_folder
 
 
 def train_attention(

@@ -15,9 +15,9 @@ from stationcast.settings import (
     TEMPERATURES,
     PreparationRules,
 )
-from stationcast.sources.files import new_folder
 from stationcast.sources.tables import read_table
 from stationcast.sources.versions import publish_table
+from stationcast.storage.scratch import new_folder
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from stationcast.plans.audit import audit_dataset
 from stationcast.queries.inputs import all_series, dataset_folder
 from stationcast.settings import HORIZON
 from stationcast.sources.dataset import load_split
-from stationcast.sources.files import new_folder
 from stationcast.sources.tables import read_table
+from stationcast.storage.scratch import new_folder
 
 
 def audit_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

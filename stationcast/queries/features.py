@@ -6,8 +6,8 @@ from stationcast.operators import batching, features
 from stationcast.operators.windows import RandomPoints, cut_windows, training_fields, with_fields
 from stationcast.queries.inputs import split_series
 from stationcast.settings import WindowSpec
-from stationcast.sources.files import new_folder
 from stationcast.sources.versions import publish_table
+from stationcast.storage.scratch import new_folder
 
 _SPEC = WindowSpec()
 _PAST = ("past_values", "past_observed_mask")

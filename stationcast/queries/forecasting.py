@@ -12,8 +12,8 @@ from stationcast.operators.windows import cut_windows
 from stationcast.plans import backtest, end_to_end, forecast, train
 from stationcast.plans.train_attention import train_attention
 from stationcast.queries.inputs import dataset_folder, split_series, unpacked
-from stationcast.sources.files import new_folder, temporary_folder
 from stationcast.sources.text_files import ALL_FILES
+from stationcast.storage.scratch import new_folder, temporary_folder
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.operators.cleaning import usable_reports
 from stationcast.operators.daily_calendar import STATION_DAY, station_days
 from stationcast.sources.dataset import save_dataset, select_split
-from stationcast.sources.files import new_folder, temporary_folder
 from stationcast.sources.tables import read_table, spread
 from stationcast.sources.text_files import unpack_files
+from stationcast.storage.scratch import new_folder, temporary_folder
 
 
 def raw_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stationcast.models import saved_lag_models
 from stationcast.plans import train_lags
 from stationcast.queries.inputs import all_series, split_series
-from stationcast.sources.files import new_folder
 from stationcast.sources.tables import read_table
+from stationcast.storage.scratch import new_folder
 
 
 def saved_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:

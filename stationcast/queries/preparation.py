@@ -10,9 +10,9 @@ from stationcast.plans.daily_tables import store_split_days
 from stationcast.queries.inputs import kept_days, raw_reports, unpacked
 from stationcast.settings import HORIZON, PreparationRules
 from stationcast.sources.dataset import load_dataset
-from stationcast.sources.files import new_folder
 from stationcast.sources.tables import read_table
 from stationcast.sources.text_files import ALL_FILES
+from stationcast.storage.scratch import new_folder
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.operators.daily_calendar import STATION_DAY
 from stationcast.queries.inputs import split_series, unpacked
 from stationcast.settings import ELEMENTS
-from stationcast.sources.files import new_folder
 from stationcast.sources.station_csv import watch_station_csv
 from stationcast.sources.tables import read_table
 from stationcast.sources.text_files import ALL_FILES
+from stationcast.storage.scratch import new_folder
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import replayed, share_of_batch
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.queries.inputs import unpacked
-from stationcast.sources.files import checkpointed, new_folder
 from stationcast.sources.metadata import read_metadata_folder
 from stationcast.sources.station_csv import file_inventory, read_station_csv
 from stationcast.sources.text_files import ALL_FILES
 from stationcast.sources.versions import publish_table
+from stationcast.storage.scratch import checkpointed, new_folder
 
 
 def csv_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the tables that the jobs read. Nothing is inferred from data."""
+"""Declared schemas of the tables that the jobs read and write."""
 
 OBSERVATIONS = """
     line_id bigint, station string, obs_date string,
@@ -18,6 +18,11 @@ SERIES = """
     feat_static_cat array<bigint>, feat_static_real array<float>
 """
 
+MULTIVARIATE_SERIES = """
+    item_id string, start_ts timestamp_ntz, target array<array<float>>,
+    feat_static_cat array<bigint>, feat_static_real array<float>
+"""
+
 FORECAST_PATHS = "item_id string, sample_id bigint, sample_path array<float>"
 
 LAG_MODELS = "model_name string, lag_days int, weight double"

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stationcast import schemas
 from stationcast.settings import HORIZON, SPLITS
 from stationcast.sources.metadata import DEFAULT_TARGET, RunMetadata, read_metadata, write_metadata
-from stationcast.sources.tables import spread
+from stationcast.sources.tables import conformed, spread
 from stationcast.sources.versions import current_version, new_version
 
 _SERIES_FOLDER = "dataset"
@@ -15,8 +14,7 @@ _SERIES_FOLDER = "dataset"
 
 def write_series(series: DataFrame, version: str, target: str, horizon: int) -> None:
     """Write the series and their metadata into a version that is being built."""
-    fields = StructType.fromDDL(schemas.SERIES)
-    typed = series.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    typed = conformed(series, schemas.SERIES)
     typed.write.partitionBy("split").parquet(f"{version}/{_SERIES_FOLDER}")
     write_metadata(
         series.sparkSession,
@@ -37,9 +35,8 @@ def save_dataset(
 
 def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The series of all splits of the folder's dataset."""
-    fields = StructType.fromDDL(schemas.SERIES)
     path = f"{current_version(spark, folder)}/{_SERIES_FOLDER}"
-    return spark.read.schema(fields).parquet(path).select(*fields.names)
+    return conformed(spark.read.schema(schemas.SERIES).parquet(path), schemas.SERIES)
 
 
 def dataset_metadata(spark: SparkSession, folder: str) -> RunMetadata:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.deduplication import first_per_key, last_per_key
-from stationcast.sources import files
 from stationcast.sources.tables import small_table
 from stationcast.sources.versions import complete_versions, new_version
+from stationcast.storage import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"

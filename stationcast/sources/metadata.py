@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.sources import files
 from stationcast.sources.text_files import read_whole_files
+from stationcast.storage import files
 
 FILE_NAME = "metadata.txt"
 DEFAULT_TARGET = "TMAX"

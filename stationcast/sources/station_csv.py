@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.parsing import number
 from stationcast.settings import ELEMENTS, POSITION
-from stationcast.sources.files import checkpointed
 from stationcast.sources.text_files import list_files, scan_text
+from stationcast.storage.scratch import checkpointed
 
 # The raw table's columns and the header names that they are read from.
 HEADER_NAMES = {

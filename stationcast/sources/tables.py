@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with exactly the schema's columns and types, in its order."""
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few computed rows, such as a model's weights, as a DataFrame that needs no tasks."""
     fields = StructType.fromDDL(schema)

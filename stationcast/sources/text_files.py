@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stationcast.sources import files
+from stationcast.storage import files
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.sources import files
+from stationcast.storage import files
 
 _MARKER = "_COMPLETE"
 

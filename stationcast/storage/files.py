@@ -5,42 +5,40 @@ Everything here goes through the Hadoop file system that Spark itself is configu
 
 import io
 import json
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a complete, percent-encoded URI without a trailing slash."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -48,13 +46,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -64,7 +62,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
@@ -94,39 +92,3 @@ def write_array(spark: SparkSession, path: str, values: np.ndarray) -> None:
 def read_array(spark: SparkSession, path: str) -> np.ndarray:
     """The content of a NumPy file."""
     return np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="stationcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new shared folder that is removed again when the block ends."""
-    folder = new_folder(spark, purpose)
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        system.delete(location, True)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive lost executors."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -11,6 +11,7 @@ from stationcast.functions.arrays import observed_mask, zero_filled
 from stationcast.functions.calendar import season
 from stationcast.operators.cleaning import identified_reports, rejection_reason, typed_reports
 from stationcast.operators.daily_calendar import STATION_DAY
+from stationcast.operators.deduplication import once_per_id
 from stationcast.operators.updates import UPDATE_ORDER, winning_updates
 from stationcast.settings import ELEMENTS, WindowSpec
 from stationcast.sources.keyed_table import KeyedTable
@@ -30,7 +31,7 @@ def clean_feed(raw: DataFrame, folder: str, interval: str | None = None) -> Stre
 
     Both are partitions of one file sink, so they commit together.
     """
-    judged = raw.dropDuplicates(["update_id"]).withColumn("verdict", rejection_reason())
+    judged = once_per_id(raw, "update_id").withColumn("verdict", rejection_reason())
     as_sent = F.when(F.isnotnull("verdict"), F.struct("obs_date", *ELEMENTS))
     messages = typed_reports(judged.withColumn("as_sent", as_sent)).withColumns(
         {
@@ -155,7 +156,7 @@ def audit_feed(
     needed = raw.select(*UPDATE_ORDER, *STATION_DAY, target)
     rejected = "station IS NULL OR obs_date IS NULL"
     counts = (
-        typed_reports(needed.dropDuplicates(["update_id"]))
+        typed_reports(once_per_id(needed, "update_id"))
         .groupBy(
             F.expr("date(issued_at)").alias("issue_date"),
             F.expr(rejected).alias("rejected"),

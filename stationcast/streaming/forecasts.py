@@ -10,9 +10,9 @@ from stationcast.operators.lookup import Lookup
 from stationcast.operators.sample_paths import summarize_paths, usable_paths
 from stationcast.operators.scoring import holdouts
 from stationcast.settings import HORIZON
-from stationcast.sources.files import checkpointed
 from stationcast.sources.keyed_table import KeyedTable
 from stationcast.sources.versions import complete_versions, publish_table
+from stationcast.storage.scratch import checkpointed
 from stationcast.streaming.writers import start_applying
 
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stationcast.sources.files import temporary_folder
+from stationcast.storage.scratch import temporary_folder
 
 REPLAY_BATCHES = 3
 

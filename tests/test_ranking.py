@@ -1,4 +1,4 @@
-"""Ranks, offsets and medians that span many partitions."""
+"""Ranks, offsets, lookups and medians that span many partitions."""
 
 import random
 from itertools import accumulate
@@ -7,6 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from stationcast.operators import lookup
 from stationcast.operators.ranking import exact_medians, with_offset, with_rank
 from stationcast.sources.tables import small_table
 from tests.helpers import rows_of
@@ -34,7 +35,21 @@ def test_offsets_total_the_weights_before_each_row(uncoalesced):
     assert rows_of(offsets, "key", "before") == list(enumerate(accumulate(weights[:-1], initial=0)))
 
 
-def test_medians_are_exact_for_groups_that_span_partitions(uncoalesced):
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_table_too_large_to_broadcast_is_joined_on_salted_keys(uncoalesced, monkeypatch, how):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = uncoalesced.range(3000).selectExpr("id", "id div 1000 AS key")
+    table = small_table(uncoalesced, [(1, "one"), (7, "seven")], "key bigint, name string")
+    joined = lookup.Lookup(table, ["key"]).join(rows, how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 300
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_medians_are_exact_for_groups_that_span_partitions(uncoalesced, monkeypatch, max_broadcast):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast)
     rng = random.Random(3)
     groups = {
         "huge": [rng.gauss(0, 5) for _ in range(4000)],

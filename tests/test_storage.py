@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from stationcast.sources import files
 from stationcast.sources.keyed_table import KeyedTable
 from stationcast.sources.metadata import RunMetadata, read_metadata, write_metadata
 from stationcast.sources.tables import small_table
 from stationcast.sources.versions import current_version, publish_table, read_published
+from stationcast.storage import files
+from stationcast.storage.scratch import temporary_folder
 from tests.helpers import rows_of
 
 LAYOUT = "key string, value int"
@@ -76,7 +77,7 @@ def test_many_upserts_are_folded_into_one_snapshot(spark, tmp_path, rows):
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_is_removed(spark):
-    with files.temporary_folder(spark, "test") as folder:
+    with temporary_folder(spark, "test") as folder:
         files.write_json(spark, f"{folder}/note.json", {"a": 1})
         assert files.read_json(spark, f"{folder}/note.json") == {"a": 1}
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", ""))

@@ -28,7 +28,7 @@ def assert_about(count, expected, deviations):
 
 
 def offered(series):
-    return {item: max(len(values) - 29, 0) for item, (_, values) in series.items()}
+    return {item: len(values) - 29 for item, (_, values) in series.items() if len(values) >= 30}
 
 
 def test_an_unknown_mode_is_refused(spark):
@@ -87,12 +87,12 @@ def test_sampled_windows_are_true_slices_drawn_evenly(spark, data_dir):
         assert row.past_observed_mask + row.future_observed_mask == (~np.isnan(expected)).tolist()
 
     points = offered(series)
-    chance = len(series) / sum(points.values())
+    chance = len(points) / sum(points.values())
     assert len({(row.pass_no, row.item_id, row.split_point) for row in rows}) == len(rows)
-    assert_about(len(rows), 10 * len(series), 4)
-    assert_about(sum(2 * row.split_point < points[row.item_id] for row in rows), 5 * len(series), 4)
+    assert_about(len(rows), 10 * len(points), 4)
+    assert_about(sum(2 * row.split_point < points[row.item_id] for row in rows), 5 * len(points), 4)
     for number in range(1, 11):
-        assert_about(sum(row.pass_no == number for row in rows), len(series), 4)
+        assert_about(sum(row.pass_no == number for row in rows), len(points), 4)
     for item, count in points.items():
         assert_about(sum(row.item_id == item for row in rows), 10 * chance * count, 4)
 
