@@ -11,16 +11,18 @@ from stationcast.operators.audit import first_records, summarize_splits
 from stationcast.operators.batching import Schedule
 from stationcast.plans import refresh
 from stationcast.plans.audit import audit_dataset
-from stationcast.plans.backtest import backtest
+from stationcast.plans.backtest import backtest, score_paths
 from stationcast.plans.end_to_end import run_all
 from stationcast.plans.forecast import publish_forecast
 from stationcast.plans.prepare import prepare_from_files
 from stationcast.plans.train import spec_for, train
 from stationcast.plans.train_attention import train_attention
+from stationcast.queries.catalog import QUERIES
 from stationcast.session import build_session
 from stationcast.settings import ELEMENTS, HORIZON, MIN_HISTORY, SAMPLE_PATHS, PreparationRules
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
 from stationcast.sources.station_csv import CSV_PATTERN, watch_station_csv
+from stationcast.sources.versions import publish_table
 from stationcast.storage.scratch import new_folder
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import watch_parquet
@@ -76,6 +78,7 @@ def build_parser() -> ArgumentParser:
 
     options = command("backtest", _backtest, "model", "dataset", "output")
     options.add_argument("--paths", type=int, default=SAMPLE_PATHS, help="paths per series")
+    command("score", _score, "paths", "dataset", "output")
     command("forecast", _forecast, "dataset", "model", "output")
 
     command("store-archive", _store_archive, "archive", "store")
@@ -87,6 +90,11 @@ def build_parser() -> ArgumentParser:
     watch.add_argument("--stream", choices=_PARQUET_STREAMS, required=True)
     for options in (watch_files, watch_paths, watch):
         options.add_argument("--interval", help="keep watching, e.g. every '5 minutes'")
+
+    command("queries", _list_queries)
+    options = command("query", _query, "tables")
+    options.add_argument("name", choices=QUERIES, metavar="name", help="see the queries job")
+    options.add_argument("--output", help="a folder to store all rows in")
     return parser
 
 
@@ -133,6 +141,13 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
     backtest(spark, args.model, args.dataset, args.output, args.paths)
 
 
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score Parquet sample paths from any forecaster on the test split."""
+    paths = spark.read.schema(schemas.FORECAST_PATHS).parquet(args.paths)
+    horizon = spec_for(dataset_metadata(spark, args.dataset)).horizon
+    publish_table(score_paths(load_split(spark, args.dataset, "test"), paths, horizon), args.output)
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Refit on all known days and publish the forecast for the days after them."""
     series = load_split(spark, args.dataset, "test")
@@ -174,3 +189,17 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     start, schema = _PARQUET_STREAMS[args.stream]
     rows = watch_parquet(spark, args.landing, schema)
     start(rows, args.output, interval=args.interval).awaitTermination()
+
+
+def _list_queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in QUERIES.items():
+        print(f"{name:30} {query.__doc__}")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of the standard tables and show its first rows."""
+    rows = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        rows = publish_table(rows, args.output)
+    rows.show()

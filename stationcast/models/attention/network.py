@@ -69,7 +69,9 @@ class Network:
             self.gradients[name][-1] += slope.sum(axis=0)
             return (slope @ matrix[:-1].T).reshape(x.shape)
 
-        return (rows @ matrix[:-1] + matrix[-1]).reshape(*x.shape[:-1], -1), back
+        out = rows @ matrix[:-1]
+        out += matrix[-1]
+        return out.reshape(*x.shape[:-1], -1), back
 
     def encode(self, x: np.ndarray) -> Step:
         """Let all days of the context attend to each other."""
@@ -143,15 +145,17 @@ class Network:
         queries, keys, values = map(split, (queries * damping, *np.split(memory, 2, axis=-1)))
         scores = queries @ keys.mT
         if causal:
-            scores = np.where(np.tri(x.shape[1], dtype=bool), scores, -np.inf)
-        shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
+            scores += np.triu(np.full_like(scores[0, 0], -np.inf), 1)
+        scores -= scores.max(axis=-1, keepdims=True)
+        shares = np.exp(scores, out=scores)
         shares /= shares.sum(axis=-1, keepdims=True)
         out, back_out = self.linear(f"{name}.out", merge(shares @ values))
 
         def back(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             mixed = split(back_out(slope))
-            by_share = mixed @ values.mT
-            by_score = shares * (by_share - np.vecdot(by_share, shares)[..., None])
+            by_score = mixed @ values.mT
+            by_score -= np.vecdot(by_score, shares)[..., None]
+            by_score *= shares
             by_memory = [merge(by_score.mT @ queries), merge(shares.mT @ mixed)]
             return back_query(merge(by_score @ keys) * damping), np.concatenate(by_memory, axis=-1)
 
@@ -160,15 +164,15 @@ class Network:
 
 def _normalized(x: np.ndarray) -> Step:
     """Layer normalisation. The linear layers that follow it supply the gain and the shift."""
-    average = np.full(x.shape[-1], 1 / x.shape[-1], dtype=x.dtype)
+    ones = np.ones(x.shape[-1], dtype=x.dtype)
 
-    def mean(a: np.ndarray) -> np.ndarray:
-        return (a @ average)[..., None]
+    def mean(a: np.ndarray, times: np.ndarray = ones) -> np.ndarray:
+        return np.vecdot(a, times)[..., None] / len(ones)
 
-    centred = x - mean(x)
-    factor = 1 / np.sqrt(mean(centred**2) + 1e-5)
-    normal = centred * factor
-    return normal, lambda slope: (slope - mean(slope) - normal * mean(slope * normal)) * factor
+    normal = x - mean(x)
+    factor = 1 / np.sqrt(mean(normal, normal) + 1e-5)
+    normal *= factor
+    return normal, lambda slope: (slope - mean(slope) - normal * mean(slope, normal)) * factor
 
 
 def _chained(x: np.ndarray, back_last: Callable, backs: list[Callable]) -> Step:

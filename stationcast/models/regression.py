@@ -20,7 +20,7 @@ from stationcast.models.anomalies import MAX_ANOMALY, describe, feature_count
 from stationcast.models.forecaster import static_inputs, window_seed
 from stationcast.models.totals import sum_statistics
 from stationcast.operators.inference import NO_CATEGORY, ModelFunction, run_model
-from stationcast.operators.windows import cut_windows, every_horizon
+from stationcast.operators.windows import Sampler, cut_windows, every_horizon
 from stationcast.settings import SAMPLE_PATHS, WindowSpec
 from stationcast.storage import files
 from stationcast.storage.scratch import checkpointed
@@ -71,9 +71,11 @@ class RegressionForecaster:
     training_loss: float | None
 
     @classmethod
-    def fit(cls, series: DataFrame, spec: WindowSpec = WindowSpec()) -> "RegressionForecaster":
-        """Fit on windows that tile all series. Missing values and padding carry no loss."""
-        examples = checkpointed(_examples(series, spec))
+    def fit(
+        cls, series: DataFrame, spec: WindowSpec = WindowSpec(), sampler: Sampler = every_horizon
+    ) -> "RegressionForecaster":
+        """Fit on windows that by default tile all series. Missing values carry no loss."""
+        examples = checkpointed(_examples(cut_windows(series, "train", spec, sampler), spec))
         weights, covariance = _solve(examples, spec)
         residuals = checkpointed(_residuals_by_category(examples, weights, covariance))
         loss, kurtosis = residuals.selectExpr(
@@ -167,7 +169,7 @@ def _rounded(values: np.ndarray) -> np.ndarray:
     return np.round(values / _GRAIN) * _GRAIN
 
 
-def _examples(series: DataFrame, spec: WindowSpec) -> DataFrame:
+def _examples(windows: DataFrame, spec: WindowSpec) -> DataFrame:
     """Each window's category, features and labels; labels that carry no loss are NaN."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +180,9 @@ def _examples(series: DataFrame, spec: WindowSpec) -> DataFrame:
             arrays = [to_arrow(_rounded(part).astype(np.float32)) for part in (features, labels)]
             yield pa.record_batch([batch["category"], *arrays], ["category", "features", "labels"])
 
-    windows = _with_inputs(cut_windows(series, "train", spec, every_horizon), spec)
+    inputs = _with_inputs(windows, spec).select("category", "future", *_INPUTS)
     layout = "category bigint, features array<float>, labels array<float>"
-    return windows.select("category", "future", *_INPUTS).mapInArrow(examples, layout)
+    return inputs.mapInArrow(examples, layout)
 
 
 def _solve(examples: DataFrame, spec: WindowSpec) -> tuple[np.ndarray, np.ndarray]:

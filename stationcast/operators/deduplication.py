@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stationcast.functions.tensors import to_numpy
 
@@ -55,7 +56,8 @@ def _winners(
     values = [name for name in rows.columns if name not in keys]
     extras = [summary.alias(name) for name, summary in summaries.items()]
     groups = rows.groupBy(*keys)
-    if len(order) == 1:
+    types = {field.name: field.dataType for field in rows.schema}
+    if len(order) == 1 and all(isinstance(types[name], NumericType) for name in values):
         # Picking numbers one by one lets Spark hash instead of sort, and prune unused columns.
         winners = groups.agg(*[pick(name, order[0]).alias(name) for name in values], *extras)
     else:

@@ -15,12 +15,13 @@ from stationcast.settings import ELEMENTS, HORIZON, TEMPERATURES, FillRules
 def fallback_medians(days: DataFrame) -> DataFrame:
     """Each station's exact median per element, by month of the year and over all its days."""
     elements = (*ELEMENTS, "temp_range")
+    per_element = [f"('{name}' AS element, {name} AS ordered)" for name in elements]
     months = (
         days.withColumn("temp_range", F.expr("tmax - tmin"))
         .repartition("station")
         .groupBy("station", F.month("obs_date").alias("month"))
         .agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in elements])
-        .unpivot(["station", "month"], elements, "element", "ordered")
+        .selectExpr("station", "month", f"inline(array({', '.join(per_element)}))")
         .where("size(ordered) > 0")
     )
     summary = F.struct(

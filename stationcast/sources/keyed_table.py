@@ -16,7 +16,7 @@ _CHANGES = "changes"
 
 # Changes are folded into a new snapshot once there are this many sets of them and they outweigh
 # the old snapshot, or at the latest when the second count is reached.
-_FOLD_FROM = 16
+_FOLD_FROM = 4
 _FOLD_AT = 512
 
 

@@ -39,8 +39,9 @@ READING_ORDER = ("file_path", "line")
 CSV_PATTERN = "*.csv"
 
 # Files up to this size are read in one piece; larger ones are split among tasks.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# A field's content follows an opening quote and ends at the closing one, or else at a comma.
 _QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
 _BARE = r'(?<!")[^,]*+'
 _FIELD_AND_COMMA = rf'\G"?({_QUOTED}|{_BARE})"?,'
@@ -60,11 +61,11 @@ def read_station_csv(
     Columns that a file lacks, and empty fields, are null; unknown columns are dropped.
     `max_files` restricts a trial run to the first files by path.
     """
-    lines = _read_lines(spark, folder, pattern, whole_file_bytes)
+    wanted = F.lit(True)
     if max_files is not None:
         chosen = list_files(spark, folder, pattern).orderBy("file_path").limit(max_files)
-        lines = lines.join(chosen, "file_path", "left_semi")
-    return _raw_rows(lines)
+        wanted = F.col("file_path") <= chosen.agg(F.max("file_path")).first()[0]
+    return _raw_rows(_read_lines(spark, folder, pattern, wanted, whole_file_bytes))
 
 
 def watch_station_csv(
@@ -83,7 +84,7 @@ def file_inventory(
 ) -> DataFrame:
     """Every file's size, header and line count, and how many files share that header."""
     contents = (
-        _read_lines(spark, folder, pattern, whole_file_bytes)
+        _read_lines(spark, folder, pattern, F.lit(True), whole_file_bytes)
         .groupBy("file_path")
         .agg(
             F.max("size_bytes").alias("size_bytes"),
@@ -114,11 +115,17 @@ def file_inventory(
     )
 
 
-def _read_lines(spark: SparkSession, folder: str, pattern: str, whole_file_bytes: int) -> DataFrame:
-    """All lines as `text`, each with its file's layout. The header is line 0."""
+def _read_lines(
+    spark: SparkSession, folder: str, pattern: str, wanted: Column, whole_file_bytes: int
+) -> DataFrame:
+    """The lines of the wanted files as `text`, each with its file's layout; the header is line 0.
+
+    Conditions on path and size are applied to the listing, so each scan opens only its own files.
+    """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    lines = _lines_of_whole_files(scan_text(spark.read, folder, pattern, True).where(is_small))
-    large = scan_text(spark.read, folder, pattern, False).where(~is_small)
+    small = scan_text(spark.read, folder, pattern, whole=True).where(wanted & is_small)
+    large = scan_text(spark.read, folder, pattern, whole=False).where(wanted & ~is_small)
+    lines = _lines_of_whole_files(small)
     return lines if large.isEmpty() else lines.unionByName(_lines_of_split_files(large))
 
 

@@ -15,7 +15,7 @@ from stationcast.settings import PreparationRules
 from stationcast.sources.dataset import load_dataset
 from stationcast.sources.tables import read_table
 from stationcast.sources.versions import current_version, find_version, read_published
-from stationcast.streaming import archive, feed
+from stationcast.streaming import archive, feed, forecasts
 from tests.awkward_tables import BAD_DATES, csv_body, station_reports
 from tests.helpers import assert_same_table, day, rows_of, run_sql
 
@@ -172,3 +172,26 @@ def test_the_command_line_runs_streams(spark, csv_folder, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "daily_updates").write.parquet(f"{tmp_path}/landing")
     run_command(spark, "watch", tmp_path / "landing", tmp_path / "feed", "--stream", "clean-feed")
     assert not feed.clean_messages(spark, f"{tmp_path}/feed").isEmpty()
+
+
+def test_the_command_line_scores_paths_at_once_and_as_they_arrive(spark, tiny_dir, tmp_path):
+    dataset, paths = dataset_folder(spark, tiny_dir), f"{tmp_path}/paths"
+    read_table(spark, tiny_dir, "forecast_paths").write.parquet(paths)
+    run_command(spark, "score", paths, dataset, tmp_path / "once")
+    run_command(spark, "watch-paths", paths, dataset, tmp_path / "running")
+    running = forecasts.running_scores(spark, f"{tmp_path}/running").read()
+    assert rows_of(running) == rows_of(read_published(spark, f"{tmp_path}/once"), *running.columns)
+
+
+def test_the_command_line_merges_a_feed(spark, tiny_dir, tmp_path):
+    run_command(spark, "store-archive", f"{tiny_dir}/observations.parquet", tmp_path)
+    run_command(spark, "merge-feed", f"{tiny_dir}/daily_updates.parquet", tmp_path)
+    series = refresh.series_table(spark, str(tmp_path)).read()
+    assert_same_table(series.toArrow(), run_sql(preparation_sql.REFRESH_UPDATED_SERIES, tiny_dir))
+
+
+def test_the_command_line_lists_and_runs_queries(spark, tiny_dir, tmp_path, capsys):
+    run_command(spark, "queries")
+    assert "gap_runs" in capsys.readouterr().out
+    run_command(spark, "query", tiny_dir, "dataset_summary", "--output", tmp_path)
+    assert read_published(spark, str(tmp_path)).count() == 3
