@@ -17,6 +17,7 @@ from stationcast.models.forecaster import static_inputs, window_seed
 from stationcast.models.optimizer import AdamW, OptimizerState
 from stationcast.operators.batching import Schedule, draw_split_points
 from stationcast.operators.inference import run_model
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.sample_paths import with_summary
 from stationcast.operators.windows import cut_windows, time_features_around
 from stationcast.settings import SAMPLE_PATHS, WindowSpec
@@ -53,7 +54,7 @@ class AttentionForecaster:
         draws = draw_split_points(series, self.spec, schedule.epochs * per_epoch, schedule.seed)
 
         def drawn(series: DataFrame, _: WindowSpec) -> DataFrame:
-            return series.join(draws.drop("forecast_start"), "item_id")
+            return Lookup(draws.drop("forecast_start"), ["item_id"]).join(series)
 
         windows = self._with_inputs(cut_windows(series, "train", self.spec, drawn))
         epoch = F.expr(f"int(draw div {per_epoch})").alias("epoch")

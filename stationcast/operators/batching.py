@@ -26,10 +26,10 @@ class Schedule:
     seed: int = 0
 
     @classmethod
-    def for_series(cls, n_series: int, windows_per_series: int) -> "Schedule":
-        """A run whose epochs grow with the dataset, in whole batches."""
-        batches = math.ceil(n_series * windows_per_series / cls.batch_size)
-        return cls(batches_per_epoch=max(batches, 1))
+    def for_series(cls, n_series: int) -> "Schedule":
+        """The usual run, with epochs cut to one window per series where there are few series."""
+        one_pass = max(math.ceil(n_series / cls.batch_size), 1)
+        return cls(batches_per_epoch=min(one_pass, cls.batches_per_epoch))
 
 
 def draw_split_points(series: DataFrame, spec: WindowSpec, count: int, seed: int = 0) -> DataFrame:

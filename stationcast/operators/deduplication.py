@@ -6,14 +6,12 @@ that read them and never meet in one place.
 
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from stationcast.functions.tensors import to_numpy
-
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summaries: Column
@@ -33,7 +31,7 @@ def last_per_key(
 
 
 def once_per_id(stream: DataFrame, key: str) -> DataFrame:
-    """A stream with each value of a numeric key once, however late its copies come.
+    """A stream with each value of the key once, however late its copies come.
 
     Spark's streaming deduplication sends every copy to its key's task. So copies that are read
     together are thinned out first, which a stream cannot do with a stateless aggregate.
@@ -41,7 +39,7 @@ def once_per_id(stream: DataFrame, key: str) -> DataFrame:
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(to_numpy(batch[key]), return_index=True)[1])
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from stationcast.functions.draws import uniform_index
 from stationcast.storage.scratch import checkpointed
 
-MAX_BROADCAST_ROWS = 500_000
+# About 100 MB of narrow rows.
+MAX_BROADCAST_ROWS = 1_500_000
 SALTS = 64
 
 
 class Lookup:
-    """A table of a few short columns with one row per key, computed once and counted."""
+    """A table of a few short columns, computed once and counted."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table, self.keys = checkpointed(table), list(keys)

@@ -18,6 +18,9 @@ from stationcast.sources.tables import small_table
 from stationcast.sources.versions import current_version, new_version, write_parquet
 from stationcast.storage.scratch import temporary_folder
 
+# Each worker returns a few megabytes of state per epoch, which are averaged in one place.
+MAX_WORKERS = 64
+
 
 def train_attention(
     spark: SparkSession,
@@ -35,8 +38,8 @@ def train_attention(
     The windows of all epochs are cut in one pass over the dataset, so an epoch reads only its own.
     A run that finds its earlier epochs in the progress folder goes on after them.
     """
-    if not 1 <= workers <= schedule.batch_size:
-        raise ValueError("every worker needs at least one window of each batch")
+    if not 1 <= workers <= min(MAX_WORKERS, schedule.batch_size):
+        raise ValueError(f"use 1 to {MAX_WORKERS} workers, and no more than a batch has windows")
     dataset = current_version(spark, dataset_folder)
     metadata, counts = dataset_metadata(spark, dataset), series_counts(spark, dataset)
     spec = spec or spec_for(metadata)

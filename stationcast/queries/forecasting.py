@@ -77,7 +77,6 @@ def fit_error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_network(spark: SparkSession, dataset: str, model: str) -> DataFrame:
-    """Train with epochs of four windows per series, so that the run grows with the dataset."""
-    schedule = Schedule.for_series(train.series_counts(spark, dataset)["train"], 4)
+    schedule = Schedule.for_series(train.series_counts(spark, dataset)["train"])
     with temporary_folder(spark, "progress") as progress:
         return train_attention(spark, dataset, model, progress, schedule)
