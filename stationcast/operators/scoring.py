@@ -32,7 +32,7 @@ MAX_GATHERED_SCORES = 1_000_000
 
 
 def with_holdout(series: DataFrame, horizon: int = HORIZON, period: int = 1) -> DataFrame:
-    """The series that are longer than the horizon, with what is needed to judge a forecast.
+    """The series that are longer than the horizon, with what is needed to score a forecast.
 
     `truth` is the last horizon and `recent` the last two. `last_value` and `mase_scale`, which
     compares days `period` apart, come from the days before the truth.

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.operators.cleaning import typed_reports
 from stationcast.operators.ranking import with_rank
 from stationcast.settings import STATION_CONSTANTS, PreparationRules
 
@@ -64,23 +65,28 @@ def station_status(rules: PreparationRules) -> Column:
     return status.when(no_training_day, TOO_SHORT_TO_SPLIT).otherwise(KEPT)
 
 
-def with_status(histories: DataFrame, rules: PreparationRules) -> DataFrame:
-    """Add each station's `status` under the rules; the reports without station have none."""
+def screen(
+    raw: DataFrame,
+    rules: PreparationRules = PreparationRules(),
+    order: Sequence[str] = ("line_id",),
+) -> DataFrame:
+    """Each station's history with its `status`; the reports without station have none."""
+    histories = station_histories(typed_reports(raw), rules.target, order)
     return histories.withColumn("status", F.when(F.isnotnull("station"), station_status(rules)))
 
 
-def catalog(judged: DataFrame) -> DataFrame:
-    """The kept stations of `with_status`, numbered by `category` in the order of their ids."""
-    return with_rank(judged.where(f"status = '{KEPT}'"), "station", "category")
+def catalog(screened: DataFrame) -> DataFrame:
+    """The kept stations of `screen`, numbered by `category` in the order of their ids."""
+    return with_rank(screened.where(f"status = '{KEPT}'"), "station", "category")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The stations of `with_status` that are not kept."""
-    return judged.where(f"status != '{KEPT}'")
+def rejected(screened: DataFrame) -> DataFrame:
+    """The stations of `screen` that are not kept."""
+    return screened.where(f"status != '{KEPT}'")
 
 
-def stage_counts(judged: DataFrame, horizon: int) -> DataFrame:
-    """The rows and stations left after each stage of preparation, from `with_status` alone."""
+def stage_counts(screened: DataFrame, horizon: int) -> DataFrame:
+    """The rows and stations left after each stage of preparation, from `screen` alone."""
     rows_after = {
         "raw": ("raw_rows", "true"),
         "identified": ("dated_rows", "station IS NOT NULL"),
@@ -97,4 +103,4 @@ def stage_counts(judged: DataFrame, horizon: int) -> DataFrame:
             count(station) FILTER (WHERE {counted} AND {rows} > 0) AS n_stations)"""
         for stage, (rows, counted) in rows_after.items()
     ]
-    return judged.selectExpr(f"array({', '.join(totals)}) AS stages").select(F.inline("stages"))
+    return screened.selectExpr(f"array({', '.join(totals)}) AS stages").select(F.inline("stages"))

@@ -30,8 +30,8 @@ def store_split_days(
     """
     rules = PreparationRules(target, horizon, min_history=0)
     reports = cleaning.usable_reports(raw.select("line_id", *STATION_DAY, target), target)
-    judged = stations.with_status(stations.station_histories(reports, target), rules)
-    too_short = stations.rejected(judged).select("station", "calendar_days", "status")
+    rejected = stations.rejected(stations.screen(raw, rules))
+    too_short = rejected.select("station", "calendar_days", "status")
     rows = split_days(station_days(reports), horizon)
     rows = rows.select("station", "split", "obs_date", "t", target, "is_new")
     with new_version(raw.sparkSession, output_folder) as version:

@@ -109,7 +109,7 @@ def store_multivariate_series(
 
     Nothing is filled: days without a value are NaN, for models that mask them.
     """
-    catalog = stations.catalog(_judged(raw, rules, order))
+    catalog = stations.catalog(stations.screen(raw, rules, order))
     gathered = gather(densify(_days(raw, elements, rules, order)), elements)
     series = as_records(gathered, catalog, F.array(*map(as_floats, elements)))
     return publish_table(conformed(series, MULTIVARIATE_SERIES), output_folder)
@@ -128,25 +128,20 @@ def _days(
     return with_enough_history(days.drop(*order), rules.min_history)
 
 
-def _judged(raw: DataFrame, rules: PreparationRules, order: Sequence[str]) -> DataFrame:
-    histories = stations.station_histories(cleaning.typed_reports(raw), rules.target, order)
-    return stations.with_status(histories, rules)
-
-
 def _screen(
     raw: DataFrame, version: str, rules: PreparationRules, order: Sequence[str]
 ) -> tuple[DataFrame, dict]:
     """Store the rejected stations; return the catalog of the kept ones, and counts to report."""
-    judged = checkpointed(_judged(raw, rules, order))
-    stations.rejected(judged).write.parquet(f"{version}/{REJECTED_STATIONS}")
-    stages = stations.stage_counts(judged, rules.horizon).collect()
+    screened = checkpointed(stations.screen(raw, rules, order))
+    stations.rejected(screened).write.parquet(f"{version}/{REJECTED_STATIONS}")
+    stages = stations.stage_counts(screened, rules.horizon).collect()
     counts = {
         "rows": {stage.stage: stage.n_rows for stage in stages},
         "stations": {stage.stage: stage.n_stations for stage in stages},
     }
     if counts["stations"]["dense"] == 0:
         raise ValueError(f"no station qualifies; the reasons are in {version}/{REJECTED_STATIONS}")
-    return stations.catalog(judged), counts
+    return stations.catalog(screened), counts
 
 
 def _write_dataset(

@@ -58,21 +58,21 @@ def first_row_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether preparation keeps each station, under the default and under the legacy rules."""
-    judged = _judged(raw_reports(spark, data_dir, "tmax")).where("station IS NOT NULL")
+    screened = stations.screen(raw_reports(spark, data_dir, "tmax")).where("station IS NOT NULL")
     legacy = stations.station_status(PreparationRules(legacy=True)).alias("status_as_coded")
-    return judged.select("station", "raw_rows", "usable_rows", "usable_days", "status", legacy)
+    return screened.select("station", "raw_rows", "usable_rows", "usable_days", "status", legacy)
 
 
 def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and stations that remain after each stage of preparation."""
-    return stations.stage_counts(_judged(raw_reports(spark, data_dir, "tmax")), HORIZON)
+    return stations.stage_counts(stations.screen(raw_reports(spark, data_dir, "tmax")), HORIZON)
 
 
 def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations with enough history, each with its category, span, name and position."""
-    judged = _judged(raw_reports(spark, data_dir, "tmax", *STATION_CONSTANTS))
+    screened = stations.screen(raw_reports(spark, data_dir, "tmax", *STATION_CONSTANTS))
     span = ("first_date", "last_date", "int(usable_days) AS observed_days", "calendar_days")
-    return stations.catalog(judged).selectExpr("station", "category", *STATION_CONSTANTS, *span)
+    return stations.catalog(screened).selectExpr("station", "category", *STATION_CONSTANTS, *span)
 
 
 def upsert_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,3 @@ def upsert_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.store_archive(raw_reports(spark, data_dir, *ELEMENTS), folder)
     refresh.merge_updates(read_table(spark, data_dir, "daily_updates"), folder)
     return refresh.day_table(spark, folder).read().drop("issued_at")
-
-
-def _judged(raw: DataFrame) -> DataFrame:
-    histories = stations.station_histories(cleaning.typed_reports(raw))
-    return stations.with_status(histories, PreparationRules())

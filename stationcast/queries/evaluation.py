@@ -45,7 +45,7 @@ def worst_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the sample errors at each step, to judge bias and tails."""
+    """Estimated percentiles of the sample errors at each step, to show bias and tails."""
     return scoring.estimate_error_quantiles(*_series_and_paths(spark, data_dir))
 
 

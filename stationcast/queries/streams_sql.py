@@ -40,7 +40,7 @@ FROM slots LEFT JOIN winners USING (station, obs_date) GROUP BY ALL
 
 STREAM_MISSING_VALUE_AUDIT = f"""
 WITH {MESSAGES},
-judged AS (
+checked AS (
     SELECT *, issued_at::DATE AS issue_date, station IS NOT NULL AND obs_date IS NOT NULL AS ok
     FROM messages
 )
@@ -49,7 +49,7 @@ SELECT issue_date, count(*) AS messages, count(*) FILTER (NOT ok) AS rejected,
        count(*) FILTER (ok AND tmax IS NULL) AS missing_target,
        count(DISTINCT station) FILTER (ok AND tmax IS NULL) AS stations_with_missing,
        count(*) FILTER (ok AND obs_date < issue_date - 1) AS backdated
-FROM judged GROUP BY issue_date
+FROM checked GROUP BY issue_date
 """
 
 STREAM_FORECAST_ERRORS = f"WITH {SCORES} SELECT item_id, n_paths, mae, smape FROM scores"

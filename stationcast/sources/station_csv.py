@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.parsing import number
+from stationcast.operators.lookup import Lookup
 from stationcast.settings import ELEMENTS, POSITION
 from stationcast.sources.text_files import list_files, scan_text
 from stationcast.storage.scratch import checkpointed
@@ -101,11 +102,12 @@ def file_inventory(
             "coalesce(get(headers, 0), array()) AS header",
             "coalesce(data_lines, 0) AS data_lines",
         )
+        .withColumn("layout", F.sha2(F.to_json("header"), 256))
         .transform(checkpointed)
     )
-    layouts = described.groupBy("header").agg(F.count("*").alias("files_with_header"))
+    layouts = described.groupBy("layout").agg(F.count("*").alias("files_with_header"))
     elements = F.lit([HEADER_NAMES[element] for element in ELEMENTS])
-    return described.join(layouts, "header").select(
+    return Lookup(layouts, ["layout"]).join(described).select(
         "file_path",
         "size_bytes",
         "header",

@@ -22,7 +22,7 @@ _MESSAGES = """
     update_id bigint, issued_at timestamp_ntz, station string, obs_date date,
     prcp double, tmax double, tmin double, tavg double, temp_range double, season int,
     as_sent struct<obs_date: string, prcp: string, tmax: string, tmin: string, tavg: string>,
-    verdict string
+    outcome string
 """
 
 
@@ -31,28 +31,28 @@ def clean_feed(raw: DataFrame, folder: str, interval: str | None = None) -> Stre
 
     Both are partitions of one file sink, so they commit together.
     """
-    judged = once_per_id(raw, "update_id").withColumn("verdict", rejection_reason())
-    as_sent = F.when(F.isnotnull("verdict"), F.struct("obs_date", *ELEMENTS))
-    messages = typed_reports(judged.withColumn("as_sent", as_sent)).withColumns(
+    checked = once_per_id(raw, "update_id").withColumn("outcome", rejection_reason())
+    as_sent = F.when(F.isnotnull("outcome"), F.struct("obs_date", *ELEMENTS))
+    messages = typed_reports(checked.withColumn("as_sent", as_sent)).withColumns(
         {
             "temp_range": F.expr("tmax - tmin"),
             "season": season("obs_date"),
-            "verdict": F.coalesce("verdict", F.lit(_CLEAN)),
+            "outcome": F.coalesce("outcome", F.lit(_CLEAN)),
         }
     )
-    writer = messages.writeStream.format("parquet").partitionBy("verdict")
+    writer = messages.writeStream.format("parquet").partitionBy("outcome")
     return start(writer.option("path", f"{folder}/messages"), folder, interval)
 
 
 def clean_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The typed messages that `clean_feed` has stored."""
-    return _messages(spark, folder).where(F.col("verdict") == _CLEAN).drop("as_sent", "verdict")
+    return _messages(spark, folder).where(F.col("outcome") == _CLEAN).drop("as_sent", "outcome")
 
 
 def set_aside_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages without station or valid date, as they were sent, with the reason."""
-    rejected = _messages(spark, folder).where(F.col("verdict") != _CLEAN)
-    reason = F.col("verdict").alias("reason")
+    rejected = _messages(spark, folder).where(F.col("outcome") != _CLEAN)
+    reason = F.col("outcome").alias("reason")
     return rejected.select("update_id", "issued_at", "station", "as_sent.*", reason)
 
 

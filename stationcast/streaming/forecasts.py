@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast import schemas
 from stationcast.functions import errors
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.sample_paths import summarize_paths, usable_paths
@@ -37,11 +36,10 @@ def score_arriving_paths(
     truth = checkpointed(holdouts(series, horizon).select("item_id", "truth"))
 
     def apply(batch: DataFrame) -> None:
-        spark, arrived = batch.sparkSession, publish_table(batch, f"{folder}/paths")
+        spark = batch.sparkSession
+        arrived, stored = _add_delivery(batch, f"{folder}/deliveries")
         items = Lookup(arrived.select("item_id").distinct(), ["item_id"])
         lowest, highest = items.table.agg(F.min("item_id"), F.max("item_id")).first()
-        deliveries = complete_versions(spark, f"{folder}/paths")
-        stored = spark.read.schema(schemas.FORECAST_PATHS).parquet(*deliveries)
         touched = items.join(stored.where(F.col("item_id").between(lowest, highest)), "left_semi")
         forecasts = summarize_paths(touched, horizon).join(truth, "item_id")
         running_scores(spark, folder).upsert(
@@ -54,3 +52,9 @@ def score_arriving_paths(
         )
 
     return start_applying(usable_paths(paths, horizon), apply, folder, interval)
+
+
+def _add_delivery(paths: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the paths; return them, and all deliveries so far. Here every version counts."""
+    spark, arrived = paths.sparkSession, publish_table(paths, folder)
+    return arrived, spark.read.schema(paths.schema).parquet(*complete_versions(spark, folder))

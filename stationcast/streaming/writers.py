@@ -17,7 +17,7 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 
 
 def start_applying(
-    changes: DataFrame, apply: Callable[[DataFrame], None], folder: str, interval: str | None
+    changes: DataFrame, apply: Callable[[DataFrame], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch's new or changed rows to `apply`.
 

@@ -185,7 +185,7 @@ def _station_files(reports: list[dict], rng: random.Random) -> list[tuple[str, s
         absent = (["TAVG"], ["PRCP", "NAME"], [])[number % 3]
         header = [name for name in rng.sample(known, len(known)) if name not in absent] + ["WSF2"]
         body = csv_body(one_line[number :: len(paths)], header, "\r\n" if number % 2 else "\n")
-        files.append((path, "﻿" * (number % 4 == 1) + body.removesuffix("\n" * (number == 4))))
+        files.append((path, "\ufeff" * (number % 4 == 1) + body.removesuffix("\n" * (number == 4))))
     names = "STATION,DATE,tmax,TMAX,LATITUDE"
     ragged = f'{names}\n\nR,2020-01-01,1,2,x,extra\r\n\r\nR\n \n"",,\nR,2020-01-02,,"3"\n{names}'
     return [

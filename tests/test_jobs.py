@@ -88,7 +88,7 @@ def test_daily_tables_account_for_what_they_leave_out(spark, awkward_dir, tmp_pa
     daily_tables.store_split_days(raw, f"{tmp_path}/splits")
     too_short = read_published(spark, f"{tmp_path}/splits", prepare.REJECTED_STATIONS)
     assert dict(rows_of(too_short, "station", "calendar_days")) == {
-        "EDGE ": 60, "FOUR_KNOTS": 31, "ONE_DAY": 1, "THREE_KNOTS": 9,
+        "EDGE ": 60, "FOUR_KNOTS": 31, "ONE_DAY": 1, "THREE_KNOTS": 9, "UNDATED": 0,
     }
 
 

@@ -127,6 +127,16 @@ def test_a_training_run_draws_all_windows_with_equal_chance(spark, awkward_dir):
         assert_about(count, drawn.total() / len(windows), 5)
 
 
+def test_batches_are_consecutive_and_only_the_last_is_smaller(spark):
+    targets = {name: [float(ord(name))] * 3 for name in "gbeafc"} | {"d": [0.0]}
+    windows = cut_windows(series_frame(spark, targets), "validation", SMALL)
+    stacked = batching.stack_batches(windows, {"items": "item_id", "pasts": "past"}, batch_size=4)
+    assert rows_of(stacked) == [
+        (number, list(items), [[None, None, ord(name)] for name in items])
+        for number, items in enumerate(["abce", "fg"])
+    ]
+
+
 def test_nothing_is_drawn_where_nothing_is_offered(spark, empty_dir):
     assert features.sample_training_windows(spark, empty_dir).isEmpty()
     assert batching.plan_batches(series_frame(spark, {"short": [1.0] * 29})).isEmpty()
