@@ -1,34 +1,95 @@
-"""Joining rows with hot keys to a narrow table, without gathering any key in one task."""
+"""Joining rows with hot keys to a table, without gathering any key in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from stationcast.functions.draws import uniform_index
+from stationcast.functions.draws import uniform
+from stationcast.sources.tables import small_table
 from stationcast.storage.scratch import checkpointed
 
-# About 100 MB of narrow rows.
-MAX_BROADCAST_ROWS = 1_500_000
-SALTS = 64
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row costs in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 24
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """A shuffle join in which no key of `rows` fills more than about half a partition.
+
+    The keys of `rows` are counted first, so they should be cheap to read again. The rows of a hot
+    key are dealt out by the hash of `spread_by` (all columns by default), and only that key's
+    rows of `table` are copied. There are fewer than two hot keys per shuffle partition, and only
+    their hashes are collected.
+    """
+    key_hash = F.xxhash64(*keys)
+    shares = 2 * shuffle_partitions(rows)
+    rows_per_share = max(rows.count() / shares, 1)
+    hot = (
+        rows.groupBy(key_hash.alias("_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_share).alias("_salts"))
+        .where("_salts > 1")
+        .collect()
+    )
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salt_counts = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _salts bigint"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(salt_counts, key_hash == F.col("_hash"), "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    dealt = salted(rows, F.floor(uniform(*(spread_by or rows.columns)) * salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        start = F.lit(0).cast("bigint")
+        content = F.aggregate(value, start, lambda n, x: n + _value_bytes(x, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
 
 
 class Lookup:
-    """A table of a few short columns, computed once and counted."""
+    """A table that is computed once and measured in bytes."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table, self.keys = checkpointed(table), list(keys)
-        self.size = self.table.count()
+        values = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+        row_bytes = sum(values, F.lit(_ROW_OVERHEAD_BYTES))
+        self.size, total = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.bytes = total or 0
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the rows to the table: by broadcast if it is small, else on salted keys.
+    def join(
+        self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Join the rows to the table: by broadcast if it is small, else with hot keys salted.
 
         A table without keys has one row, whose values are added to all rows.
         """
         if not self.keys:
             return rows.withColumns({n: self.table.select(n).scalar() for n in self.table.columns})
-        if self.size <= MAX_BROADCAST_ROWS:
+        if self.bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", uniform_index(SALTS, *rows.columns))
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how, spread_by)

@@ -2,20 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.storage import files
 
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stationcast-")
     if context.getCheckpointDir() is None:
@@ -44,3 +46,21 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive lost executors."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def temporary_tables(
+    spark: SparkSession, purpose: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows as a table and reads them back, valid until the block ends.
+
+    Unlike a checkpoint, such a table is compressed and can be read column by column.
+    """
+    with temporary_folder(spark, purpose) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store

@@ -37,7 +37,7 @@ def test_offsets_total_the_weights_before_each_row(uncoalesced):
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_on_salted_keys(uncoalesced, monkeypatch, how):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     uncoalesced.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = uncoalesced.range(3000).selectExpr("id", "id div 1000 AS key")
     table = small_table(uncoalesced, [(1, "one"), (7, "seven")], "key bigint, name string")
@@ -49,7 +49,7 @@ def test_a_table_too_large_to_broadcast_is_joined_on_salted_keys(uncoalesced, mo
 
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_medians_are_exact_for_groups_that_span_partitions(uncoalesced, monkeypatch, max_broadcast):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast)
     rng = random.Random(3)
     groups = {
         "huge": [rng.gauss(0, 5) for _ in range(4000)],
