@@ -26,35 +26,46 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which no key of `rows` fills more than about half a partition.
 
-    The keys of `rows` are counted first, so they should be cheap to read again. The rows of a hot
-    key are dealt out by the hash of `spread_by` (all columns by default), and only that key's
-    rows of `table` are copied. There are fewer than two hot keys per shuffle partition, and only
-    their hashes are collected.
+    The keys of `rows` are counted first, or those of `counted` if that has the same keys and is
+    cheaper to read. The rows of a hot key are dealt out by the hash of `spread_by` (all columns by
+    default), and only that key's rows of `table` are copied. There are fewer than two hot keys per
+    shuffle partition, and only their hashes are collected.
     """
+    counted = rows if counted is None else counted
     key_hash = F.xxhash64(*keys)
-    shares = 2 * shuffle_partitions(rows)
-    rows_per_share = max(rows.count() / shares, 1)
+    rows_per_salt = max(counted.count() / (2 * shuffle_partitions(rows)), 1)
     hot = (
-        rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_share).alias("_salts"))
-        .where("_salts > 1")
+        counted.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+        .where("salts > 1")
         .collect()
     )
     if not hot:
         return rows.join(table, list(keys), how)
-    salt_counts = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _salts bigint"))
-    salts = F.coalesce("_salts", F.lit(1))
+    hash_name, salts_name, salt_name = (unused_name(n, rows, table) for n in ("key", "of", "salt"))
+    hot_keys = small_table(rows.sparkSession, hot, f"{hash_name} bigint, {salts_name} bigint")
+    salts = F.coalesce(salts_name, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.join(salt_counts, key_hash == F.col("_hash"), "left")
-        return counted.withColumn("_salt", salt).drop("_hash", "_salts")
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col(hash_name), "left")
+        return marked.withColumn(salt_name, salt).drop(hash_name, salts_name)
 
     dealt = salted(rows, F.floor(uniform(*(spread_by or rows.columns)) * salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, salt_name], how).drop(salt_name)
+
+
+def unused_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{wanted}"
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
