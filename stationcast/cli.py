@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from stationcast import schemas
 from stationcast.operators.audit import first_records, summarize_splits
-from stationcast.operators.batching import Schedule
 from stationcast.plans import refresh
 from stationcast.plans.audit import audit_dataset
 from stationcast.plans.backtest import backtest, score_paths
@@ -16,14 +15,12 @@ from stationcast.plans.end_to_end import run_all
 from stationcast.plans.forecast import publish_forecast
 from stationcast.plans.prepare import prepare_from_files
 from stationcast.plans.train import spec_for, train
-from stationcast.plans.train_attention import train_attention
 from stationcast.queries.catalog import QUERIES
 from stationcast.session import build_session
 from stationcast.settings import ELEMENTS, HORIZON, MIN_HISTORY, SAMPLE_PATHS, PreparationRules
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
 from stationcast.sources.station_csv import CSV_PATTERN, watch_station_csv
 from stationcast.sources.versions import publish_table
-from stationcast.storage.scratch import new_folder
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import watch_parquet
 
@@ -68,14 +65,6 @@ def build_parser() -> ArgumentParser:
     command("describe", _describe, "dataset")
     command("audit", _audit, "dataset", "output")
     command("train", _train, "dataset", "model")
-
-    options = command("train-attention", _train_attention, "dataset", "model")
-    options.add_argument("--epochs", type=int, default=Schedule.epochs)
-    options.add_argument("--batches", type=int, default=Schedule.batches_per_epoch)
-    options.add_argument("--batch-size", type=int, default=Schedule.batch_size)
-    options.add_argument("--workers", type=int, default=8, help="tasks that share each batch")
-    options.add_argument("--progress", help="a folder to resume from after a stop")
-
     options = command("backtest", _backtest, "model", "dataset", "output")
     options.add_argument("--paths", type=int, default=SAMPLE_PATHS, help="paths per series")
     command("score", _score, "paths", "dataset", "output")
@@ -129,13 +118,6 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     train(spark, args.dataset, args.model)
 
 
-def _train_attention(spark: SparkSession, args: Namespace) -> None:
-    """Train and save the attention network."""
-    schedule = Schedule(args.epochs, args.batches, args.batch_size)
-    progress = args.progress or new_folder(spark, "progress")
-    train_attention(spark, args.dataset, args.model, progress, schedule, args.workers)
-
-
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Score a saved model on the last days of every test series."""
     backtest(spark, args.model, args.dataset, args.output, args.paths)

@@ -7,27 +7,22 @@ import numpy as np
 
 
 class OptimizerState(NamedTuple):
-    """Weights with the running means of their gradients and squared gradients.
-
-    `smoothed` averages the weights over roughly the last tenth of the updates (Shamir and Zhang,
-    2013), which takes out the noise of the latest batches.
-    """
+    """Weights with the running means of their gradients and squared gradients."""
 
     weights: np.ndarray
     momentum: np.ndarray
     variance: np.ndarray
-    smoothed: np.ndarray
     steps: int
 
     @classmethod
     def starting_at(cls, weights: np.ndarray) -> "OptimizerState":
         """The state before the first update."""
-        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), weights, 0)
+        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
 
     @property
     def vectors(self) -> np.ndarray:
-        """The four vectors as the rows of one array."""
-        return np.stack([self.weights, self.momentum, self.variance, self.smoothed])
+        """The three vectors as the rows of one array."""
+        return np.stack([self.weights, self.momentum, self.variance])
 
 
 @dataclass(frozen=True)
@@ -48,5 +43,4 @@ class AdamW:
         size = np.sqrt(variance / (1 - second**steps)) + self.epsilon
         direction = momentum / (1 - first**steps) / size + self.weight_decay * state.weights
         weights = state.weights - self.learning_rate * direction
-        smoothed = state.smoothed + (weights - state.smoothed) * 10 / (steps + 9)
-        return OptimizerState(weights, momentum, variance, smoothed, steps)
+        return OptimizerState(weights, momentum, variance, steps)

@@ -14,14 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.functions.arrays import float_nan
 from stationcast.functions.calendar import time_features_at
 from stationcast.functions.tensors import in_slices, to_arrow, to_numpy
 from stationcast.models.anomalies import MAX_ANOMALY, describe, feature_count
-from stationcast.models.forecaster import static_inputs, window_seed
 from stationcast.models.totals import sum_statistics
-from stationcast.operators.inference import NO_CATEGORY, ModelFunction, run_model
+from stationcast.operators.inference import (
+    NO_CATEGORY,
+    ModelFunction,
+    category_of,
+    position_of,
+    run_model,
+)
 from stationcast.operators.windows import Sampler, cut_windows, every_horizon
-from stationcast.settings import SAMPLE_PATHS, WindowSpec
+from stationcast.settings import POSITION, SAMPLE_PATHS, WindowSpec
 from stationcast.storage import files
 from stationcast.storage.scratch import checkpointed
 
@@ -150,19 +156,28 @@ class RegressionForecaster:
     def _run(
         self, windows: DataFrame, model: ModelFunction, kept: Sequence[str], seed: int
     ) -> DataFrame:
+        # With a seed of its own, a window's paths do not depend on how windows are batched.
+        own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "item_id", "split_point"), 1)
         rows = (
             _with_inputs(windows, self.spec)
             .join(self.effects, "category", "left")
             .fillna({"bias": 0.0, "volatility": 1.0})
-            .withColumn("seed", window_seed(seed))
+            .withColumn("seed", own_seed)
         )
         inputs = [*_INPUTS, "bias", "volatility", "seed"]
         return run_model(rows, model, inputs, kept, self.spec.horizon)
 
 
 def _with_inputs(windows: DataFrame, spec: WindowSpec) -> DataFrame:
-    calendar = time_features_at("start_date", F.col("split_point"))
-    return windows.withColumns({"calendar": calendar, **static_inputs(spec)})
+    """Add `calendar`, `category` and `position`; what the spec leaves out is given as unknown."""
+    unknown_position = F.array_repeat(float_nan(), len(POSITION))
+    return windows.withColumns(
+        {
+            "calendar": time_features_at("start_date", F.col("split_point")),
+            "category": category_of() if spec.static_categorical else F.expr(f"{NO_CATEGORY}L"),
+            "position": position_of() if spec.static_real else unknown_position,
+        }
+    )
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:

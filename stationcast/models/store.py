@@ -4,16 +4,12 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from stationcast.models.attention.forecaster import AttentionForecaster
-from stationcast.models.forecaster import Forecaster
 from stationcast.models.regression import RegressionForecaster
 from stationcast.settings import WindowSpec
 from stationcast.sources.metadata import read_metadata, write_metadata
 from stationcast.sources.versions import current_version
 from stationcast.storage import files
 
-_FAMILIES = {family.family: family for family in (RegressionForecaster, AttentionForecaster)}
-
 
 def write_configuration(
     spark: SparkSession, version: str, family: str, spec: WindowSpec, target: str
@@ -30,13 +26,15 @@ def write_configuration(
     )
 
 
-def write_model(spark: SparkSession, version: str, model: Forecaster, target: str) -> None:
+def write_model(
+    spark: SparkSession, version: str, model: RegressionForecaster, target: str
+) -> None:
     """Write a forecaster with its configuration into a version that is being built."""
     model.write(spark, f"{version}/model")
     write_configuration(spark, version, model.family, model.spec, target)
 
 
-def load_model(spark: SparkSession, folder: str) -> Forecaster:
+def load_model(spark: SparkSession, folder: str) -> RegressionForecaster:
     """The folder's forecaster. Its metadata must give a daily frequency and its horizon."""
     version = current_version(spark, folder)
     metadata = read_metadata(spark, f"{version}/config")
@@ -46,11 +44,13 @@ def load_model(spark: SparkSession, folder: str) -> Forecaster:
             f" but gives {metadata.freq} and {metadata.prediction_length}"
         )
     configuration = files.read_json(spark, f"{version}/config/config.json")
-    family = _FAMILIES[configuration.pop("family")]
+    family = configuration.pop("family")
+    if family != RegressionForecaster.family:
+        raise ValueError(f"{version} holds a model of the family {family!r}, not a forecaster")
     spec = WindowSpec(**configuration)
     if spec.horizon != metadata.prediction_length:
         raise ValueError(
             f"the model in {version} was fitted for {spec.horizon} days,"
             f" but its metadata gives a prediction_length of {metadata.prediction_length}"
         )
-    return family.read(spark, f"{version}/model", spec)
+    return RegressionForecaster.read(spark, f"{version}/model", spec)

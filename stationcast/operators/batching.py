@@ -1,6 +1,5 @@
 """Windows grouped into batches, for training runs and for backtests."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,12 +24,6 @@ class Schedule:
     batch_size: int = 256
     seed: int = 0
 
-    @classmethod
-    def for_series(cls, n_series: int) -> "Schedule":
-        """The usual run, with epochs cut to one window per series where there are few series."""
-        one_pass = max(math.ceil(n_series / cls.batch_size), 1)
-        return cls(batches_per_epoch=min(one_pass, cls.batches_per_epoch))
-
 
 def draw_split_points(series: DataFrame, spec: WindowSpec, count: int, seed: int = 0) -> DataFrame:
     """Exactly `count` independent draws from all windows on offer, numbered by `draw`.

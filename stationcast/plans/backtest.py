@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.models.forecaster import Forecaster
+from stationcast.models.regression import RegressionForecaster
 from stationcast.models.store import load_model
 from stationcast.operators import sample_paths, scoring
 from stationcast.operators.windows import cut_windows
@@ -70,7 +70,7 @@ def score_paths(series: DataFrame, paths: DataFrame, horizon: int = HORIZON) ->
 
 
 def store_sample_paths(
-    model: Forecaster, series: DataFrame, output_folder: str, paths: int = SAMPLE_PATHS
+    model: RegressionForecaster, series: DataFrame, output_folder: str, paths: int = SAMPLE_PATHS
 ) -> DataFrame:
     """Store and return the model's paths for the last horizon of every series that has a past."""
     windows = cut_windows(series, "validation", model.spec).where("split_point > 0")
