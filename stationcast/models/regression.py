@@ -112,19 +112,14 @@ class RegressionForecaster:
     def sample(
         self, windows: DataFrame, kept: Sequence[str], count: int = SAMPLE_PATHS, seed: int = 0
     ) -> DataFrame:
-        """The `kept` columns with `count` paths from a Student-t distribution over all steps.
-
-        Paths come in mirrored pairs, which takes the sampling noise out of their median.
-        """
+        """The `kept` columns with `count` independent paths, Student-t over all steps at once."""
         spec, shared = self.spec, self.shared
         mixing = np.linalg.cholesky(shared.covariance).T
-        pairs = (count + 1) // 2
 
         def errors(window_seed: int) -> np.ndarray:
             random = np.random.default_rng(window_seed)
-            tails = np.sqrt((shared.dof - 2) / random.chisquare(shared.dof, (pairs, 1)))
-            half = tails * (random.standard_normal((pairs, spec.horizon)) @ mixing)
-            return np.vstack([half, -half])[:count]
+            tails = np.sqrt((shared.dof - 2) / random.chisquare(shared.dof, (count, 1)))
+            return tails * (random.standard_normal((count, spec.horizon)) @ mixing)
 
         def paths(batch: dict[str, np.ndarray]) -> np.ndarray:
             expected, factor = shared.locate(batch, spec)

@@ -29,7 +29,6 @@ _BINS_PER_SIDE = 100 * _BINS_PER_UNIT
 
 # A fit is final when no other lowers its mean negative log density by this much.
 _SETTLED = 1e-4
-_MAX_PASSES = 8
 _DAYS_PER_BLOCK = 16_384
 
 
@@ -48,10 +47,14 @@ class StudentT(NamedTuple):
         return normaliser + half * np.log1p(((values - self.loc) / self.scale) ** 2 / self.dof)
 
 
-def fit_changes(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Per step `h`, the distribution of all changes between present values `h` days apart."""
+def fit_changes(series: DataFrame, horizon: int = HORIZON, max_passes: int = 100) -> DataFrame:
+    """Per step `h`, the distribution of all changes between present values `h` days apart.
+
+    It is an error if the fit has not settled after `max_passes` over the data.
+    """
+    layout = "h int, n_pairs bigint, dof double, loc double, scale double, mean_nll double"
     proposals = {h: StudentT(MAX_DOF, 0.0, 1.0) for h in range(1, horizon + 1)}
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         fits, proposals, results, gain = proposals, {}, [], 0.0
         for (h, fit), (counts, sums, losses) in zip(fits.items(), _histograms(series, fits)):
             filled, n_pairs = counts > 0, round(counts.sum())
@@ -63,9 +66,8 @@ def fit_changes(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
             gain = max(gain, before - after)
             results.append((h, n_pairs, *fit, losses.sum() / n_pairs))
         if gain < _SETTLED:
-            break
-    layout = "h int, n_pairs bigint, dof double, loc double, scale double, mean_nll double"
-    return small_table(series.sparkSession, results, layout)
+            return small_table(series.sparkSession, results, layout)
+    raise RuntimeError(f"the distributions of change have not settled after {max_passes} passes")
 
 
 def fit_weighted(values: np.ndarray, shares: np.ndarray) -> StudentT:

@@ -86,6 +86,7 @@ def test_one_deviation_of_the_paths_covers_about_two_thirds_of_the_truth(spark,
     cube = np.array([paths[item] for item in series])
     truth = np.array([values[-30:] for _, values in series.values()])
     assert cube.shape == (len(paths), 100, 30) and np.isfinite(cube).all()
+    assert np.abs(np.median(cube, axis=1) - cube.mean(axis=1)).mean() > 0.03 * cube.std(axis=1).mean()
     covered = np.abs(truth - cube.mean(axis=1)) <= cube.std(axis=1)
     assert 0.6 < covered[~np.isnan(truth)].mean() < 0.78
 

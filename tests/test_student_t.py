@@ -69,3 +69,8 @@ def test_fits_to_odd_series(spark, name):
 
 def test_no_pairs_give_no_rows(spark, empty_dir):
     assert fit_error_distribution(spark, empty_dir).isEmpty()
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_changes(series_frame(spark, {"wild": ODD_SERIES["wild"]}), horizon=2, max_passes=1)
