@@ -26,6 +26,7 @@ from stationcast.operators.inference import (
     position_of,
     run_model,
 )
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.windows import Sampler, cut_windows, every_horizon
 from stationcast.settings import POSITION, SAMPLE_PATHS, WindowSpec
 from stationcast.storage import files
@@ -154,8 +155,8 @@ class RegressionForecaster:
         # With a seed of its own, a window's paths do not depend on how windows are batched.
         own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "item_id", "split_point"), 1)
         rows = (
-            _with_inputs(windows, self.spec)
-            .join(self.effects, "category", "left")
+            Lookup(self.effects, ["category"])
+            .join(_with_inputs(windows, self.spec), "left", ["item_id", "split_point"])
             .fillna({"bias": 0.0, "volatility": 1.0})
             .withColumn("seed", own_seed)
         )

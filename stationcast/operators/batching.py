@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from stationcast.functions.arrays import collect_in_order
 from stationcast.functions.draws import uniform_index
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.packing import with_extent
 from stationcast.operators.ranking import with_offset, with_rank
 from stationcast.settings import BACKTEST_BATCH_SIZE, WindowSpec
@@ -86,7 +87,8 @@ def stack_batches(
     """
     ranks = with_rank(checkpointed(windows.select("item_id")), "item_id", "rank")
     return (
-        windows.join(ranks, "item_id")
+        Lookup(ranks, ["item_id"])
+        .join(windows, "inner", ["item_id"])
         .groupBy(F.expr(f"rank div {batch_size}").alias("batch_id"))
         .agg(collect_in_order("rank", **stacked).alias("windows"))
         .select("batch_id", *[f"windows.{name}" for name in stacked])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stationcast.functions.arrays import nan_to_null, null_to_nan
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.ranking import with_rank
 from stationcast.settings import POSITION
 
@@ -65,8 +66,8 @@ def as_forecast_records(series: DataFrame) -> DataFrame:
     """
     stored = F.get("feat_static_cat", 0)
     ranks = with_rank(series.select("item_id", stored.alias("stored")), "item_id", "rank")
-    defaults = ranks.where("stored IS NULL").select("item_id", "rank")
-    return with_extent(series.join(defaults, "item_id", "left")).select(
+    defaults = Lookup(ranks.where("stored IS NULL").select("item_id", "rank"), ["item_id"])
+    return with_extent(defaults.join(series, "left", ["item_id"])).select(
         "item_id",
         "start_date",
         F.expr("date_add(start_date, nullif(n_days, 0) - 1)").alias("end_date"),

@@ -13,6 +13,7 @@ from stationcast.functions.arrays import (
     values_before,
 )
 from stationcast.functions.calendar import season
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.packing import with_extent
 from stationcast.operators.ranking import exact_medians
 from stationcast.operators.sample_paths import (
@@ -148,6 +149,12 @@ def errors_by_season(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def paths_with_truth(series: DataFrame, paths: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each distinct usable path with its item's `truth`. A crowded item stays spread over tasks."""
+    truths = Lookup(holdouts(series, horizon).select("item_id", "truth"), ["item_id"])
+    return truths.join(distinct_paths(usable_paths(paths, horizon)), "inner", ["sample_id"])
+
+
 def estimate_error_quantiles(
     series: DataFrame,
     paths: DataFrame,
@@ -157,8 +164,7 @@ def estimate_error_quantiles(
     """Sketched percentiles of path minus truth at each step, over all paths of all series."""
     levels = [percent / 100 for percent in percents]
     return (
-        distinct_paths(usable_paths(paths, horizon))
-        .join(holdouts(series, horizon), "item_id")
+        paths_with_truth(series, paths, horizon)
         .selectExpr("sample_path", "posexplode(truth) AS (step, actual)")
         .where(is_present(F.col("actual")))
         .selectExpr("step + 1 AS h", "double(sample_path[step]) - actual AS error")
