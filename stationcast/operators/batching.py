@@ -96,15 +96,24 @@ def stack_batches(
 
 
 def field_shapes(windows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """How many windows have each shape of each array field. Fields stack only if they have one."""
+    """How many windows have each shape of each array field, flat or of two dimensions.
+
+    `length` is null for a null field. `min_inner` and `max_inner` are the least and greatest length
+    of its inner arrays, if it has any. A field stacks only if it has a single shape, in which those
+    two agree and which does not have nulls.
+    """
 
     def described(name: str) -> str:
-        kind, value, sizes = windows.schema[name].dataType, name, []
-        while isinstance(kind, ArrayType):
-            sizes.append(f"nvl(array_size({value}), 0)")
-            kind, value = kind.elementType, f"get({value}, 0)"
-        return f"'{name}', '{kind.simpleString()}', array({', '.join(sizes)})"
+        kind = windows.schema[name].dataType.elementType
+        inner_lengths, is_null = "CAST(NULL AS array<int>)", "x IS NULL"
+        if isinstance(kind, ArrayType):
+            kind, inner_lengths = kind.elementType, f"transform({name}, x -> array_size(x))"
+            is_null = "x IS NULL OR exists(x, y -> y IS NULL)"
+        return f"""'{name}', '{kind.simpleString()}', array_size({name}),
+            array_min({inner_lengths}), array_max({inner_lengths}),
+            coalesce(exists({name}, x -> {is_null}), true)"""
 
     rows = f"stack({len(fields)}, {', '.join(map(described, fields))})"
-    shapes = windows.selectExpr(f"{rows} AS (field, element_type, shape)")
+    columns = "field, element_type, length, min_inner, max_inner, has_nulls"
+    shapes = windows.selectExpr(f"{rows} AS ({columns})")
     return shapes.groupBy(*shapes.columns).agg(F.count("*").alias("n_windows"))

@@ -102,19 +102,29 @@ GROUP BY batch_id
 
 WINDOW_FIELD_SHAPES = f"""
 WITH {_windows("n - 30")},
-shapes(field, element_type, shape) AS (
-    SELECT 'past_values', 'float', [len(past_values)] FROM windows
-    UNION ALL SELECT 'past_observed_mask', 'float', [len(past_observed_mask)] FROM windows
-    UNION ALL SELECT 'future_values', 'float', [len(future_values)] FROM windows
-    UNION ALL SELECT 'future_observed_mask', 'float', [len(future_observed_mask)] FROM windows
-    UNION ALL SELECT 'past_time_features', 'float',
-        [len(past_time_features), len(past_time_features[1])] FROM windows
-    UNION ALL SELECT 'future_time_features', 'float',
-        [len(future_time_features), len(future_time_features[1])] FROM windows
-    UNION ALL SELECT 'static_categorical_features', 'bigint',
-        [coalesce(len(static_categorical_features), 0)] FROM windows
-    UNION ALL SELECT 'static_real_features', 'float',
-        [coalesce(len(static_real_features), 0)] FROM windows
+flat(field, element_type, entries) AS (
+    SELECT 'past_values', 'float', past_values FROM windows
+    UNION ALL SELECT 'past_observed_mask', 'float', past_observed_mask FROM windows
+    UNION ALL SELECT 'future_values', 'float', future_values FROM windows
+    UNION ALL SELECT 'future_observed_mask', 'float', future_observed_mask FROM windows
+    UNION ALL SELECT 'static_real_features', 'float', static_real_features FROM windows
+    UNION ALL
+    SELECT 'static_categorical_features', 'bigint', static_categorical_features FROM windows
+),
+nested(field, entries) AS (
+    SELECT 'past_time_features', past_time_features FROM windows
+    UNION ALL SELECT 'future_time_features', future_time_features FROM windows
+),
+shapes(field, element_type, length, inner_lengths, has_nulls) AS (
+    SELECT field, element_type, len(entries), NULL, list_count(entries) < len(entries) FROM flat
+    UNION ALL
+    SELECT field, 'float', len(entries), list_transform(entries, lambda x: len(x)),
+           list_count(entries) < len(entries)
+           OR list_count(flatten(entries)) < len(flatten(entries))
+    FROM nested
 )
-SELECT field, element_type, shape::INT[] AS shape, count(*) AS n_windows FROM shapes GROUP BY ALL
+SELECT field, element_type, length::INT AS length, list_min(inner_lengths)::INT AS min_inner,
+       list_max(inner_lengths)::INT AS max_inner, coalesce(has_nulls, true) AS has_nulls,
+       count(*) AS n_windows
+FROM shapes GROUP BY ALL
 """

@@ -17,6 +17,7 @@ from stationcast.operators.windows import RandomPoints, cut_windows, training_fi
 from stationcast.queries import features, forecasting
 from stationcast.queries.inputs import split_series
 from stationcast.settings import WindowSpec
+from stationcast.sources.tables import small_table
 from tests.brute_force import window
 from tests.helpers import NAN, read_series, rows_of, series_frame
 
@@ -184,3 +185,16 @@ def test_an_answer_of_the_wrong_shape_fails_the_job(spark, model):
     windows = cut_windows(series_frame(spark, {"a": range(50)}), "validation")
     with pytest.raises(PythonException, match="paths of 30 values"):
         forecast_with(windows, model).collect()
+
+
+def test_shapes_tell_ragged_null_and_empty_fields_apart(spark):
+    fields = [[[1, 2], [3, 4]], [[5, 6], [7, 8]], [[1, 2], [1]], [[1, 2], None], [], None]
+    windows = small_table(spark, zip(fields), "days array<array<int>>")
+    shapes = batching.field_shapes(windows, ["days"])
+    assert rows_of(shapes, "length", "min_inner", "max_inner", "has_nulls", "n_windows") == [
+        (None, None, None, True, 1),
+        (0, None, None, False, 1),
+        (2, 1, 2, False, 1),
+        (2, 2, 2, False, 2),
+        (2, 2, 2, True, 1),
+    ]
