@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators.cleaning import typed_reports
+from stationcast.operators.daily_calendar import station_days
 from stationcast.operators.ranking import with_rank
 from stationcast.settings import STATION_CONSTANTS, PreparationRules
 
@@ -71,7 +72,39 @@ def screen(
     order: Sequence[str] = ("line_id",),
 ) -> DataFrame:
     """Each station's history with its `status`; the reports without station have none."""
-    histories = station_histories(typed_reports(raw), rules.target, order)
+    return _with_status(station_histories(typed_reports(raw), rules.target, order), rules)
+
+
+def tally_days(raw: DataFrame, target: str, order: Sequence[str]) -> DataFrame:
+    """Each usable station-day's first report, typed, with counts of the reports it stands for.
+
+    A station's unusable reports are counted in one more row, whose date is null. These rows are
+    all that preparation needs of the raw reports, so a job parses those only once.
+    """
+    usable_date = F.when(F.isnotnull(target), F.col("obs_date"))
+    dated = F.isnotnull("obs_date").cast("int")
+    reports = typed_reports(raw).withColumns({"dated": dated, "obs_date": usable_date})
+    days = station_days(reports, order, raw_rows=F.count("*"), dated_rows=F.sum("dated"))
+    return days.drop("dated", *order)
+
+
+def screen_tallied(days: DataFrame, rules: PreparationRules) -> DataFrame:
+    """The result of `screen`, from that of `tally_days`."""
+    constants = [name for name in STATION_CONSTANTS if name in days.columns]
+    measures = [
+        "sum(raw_rows) AS raw_rows",
+        "sum(dated_rows) AS dated_rows",
+        "sum(if(obs_date IS NULL, 0, raw_rows)) AS usable_rows",
+        "count(obs_date) AS usable_days",
+        "min(obs_date) AS first_date",
+        "max(obs_date) AS last_date",
+        "nvl(datediff(max(obs_date), min(obs_date)) + 1, 0) AS calendar_days",
+        *[f"min_by({name}, obs_date) AS {name}" for name in constants],
+    ]
+    return _with_status(days.groupBy("station").agg(*map(F.expr, measures)), rules)
+
+
+def _with_status(histories: DataFrame, rules: PreparationRules) -> DataFrame:
     return histories.withColumn("status", F.when(F.isnotnull("station"), station_status(rules)))
 
 
