@@ -19,7 +19,7 @@ from stationcast.queries.catalog import QUERIES
 from stationcast.session import build_session
 from stationcast.settings import ELEMENTS, HORIZON, MIN_HISTORY, SAMPLE_PATHS, PreparationRules
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
-from stationcast.sources.station_csv import CSV_PATTERN, watch_station_csv
+from stationcast.sources.station_csv import CSV_PATTERN
 from stationcast.sources.versions import publish_table
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import watch_parquet
@@ -60,7 +60,6 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--min-history", type=int, default=MIN_HISTORY, help="days needed")
         options.add_argument("--legacy", action="store_true", help="apply the legacy rules")
         options.add_argument("--pattern", default=CSV_PATTERN, help="which file names to read")
-        options.add_argument("--max-files", type=int, help="try the first files only")
 
     command("describe", _describe, "dataset")
     command("audit", _audit, "dataset", "output")
@@ -93,12 +92,12 @@ def _rules(args: Namespace) -> PreparationRules:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Build a dataset of gap-free daily series from station CSV files."""
-    prepare_from_files(spark, args.input, args.output, _rules(args), args.pattern, args.max_files)
+    prepare_from_files(spark, args.input, args.output, _rules(args), args.pattern)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Prepare, audit, train and backtest, going on from the last finished stage."""
-    run_all(spark, args.input, args.output, _rules(args), args.pattern, args.max_files)
+    run_all(spark, args.input, args.output, _rules(args), args.pattern)
 
 
 def _describe(spark: SparkSession, args: Namespace) -> None:
@@ -153,8 +152,8 @@ def _merge_feed(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_files(spark: SparkSession, args: Namespace) -> None:
     """Keep clean station-days current as station CSV files arrive."""
-    lines = watch_station_csv(spark, args.landing)
-    archive.ingest_station_files(lines, args.output, interval=args.interval).awaitTermination()
+    query = archive.ingest_station_files(spark, args.landing, args.output, interval=args.interval)
+    query.awaitTermination()
 
 
 def _watch_paths(spark: SparkSession, args: Namespace) -> None:

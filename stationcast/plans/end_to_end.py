@@ -15,19 +15,18 @@ def run_all(
     run_folder: str,
     rules: PreparationRules = PreparationRules(),
     pattern: str = CSV_PATTERN,
-    max_files: int | None = None,
 ) -> DataFrame:
     """Go from a folder of station CSV files to the scores of every prepared station.
 
     Each stage reads only what earlier stages stored in the run folder. A stage is skipped if it
-    has finished on the same inputs and settings before; new files need a new run folder.
+    has finished on the same inputs and settings before, so new or changed files start all anew.
     """
     datasets, audits, models, backtests = (
         f"{run_folder}/{stage}" for stage in ("dataset", "audit", "model", "backtest")
     )
-    files = prepare.describe_inputs(input_folder, rules, pattern, max_files)
+    files = prepare.describe_inputs(spark, input_folder, rules, pattern)
     if not _is_done(spark, datasets, files):
-        prepare.prepare_from_files(spark, input_folder, datasets, rules, pattern, max_files)
+        prepare.prepare_from_files(spark, input_folder, datasets, rules, pattern)
     dataset = current_version(spark, datasets)
 
     if not _is_done(spark, audits, {"dataset": dataset}):

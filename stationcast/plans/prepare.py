@@ -2,19 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators import cleaning, stations
-from stationcast.operators.daily_calendar import (
-    STATION_DAY,
-    densify,
-    gather,
-    scatter,
-    station_days,
-    with_enough_history,
-)
+from stationcast.operators.daily_calendar import STATION_DAY, densify, gather, scatter
 from stationcast.operators.imputation import impute
 from stationcast.operators.packing import as_floats, as_records
 from stationcast.operators.splits import split_series
@@ -25,25 +19,37 @@ from stationcast.settings import (
     POSITION,
     PRECIPITATION,
     SPLITS,
+    STATION_CONSTANTS,
     TEMPERATURES,
     PreparationRules,
 )
 from stationcast.sources.dataset import write_series
 from stationcast.sources.station_csv import CSV_PATTERN, READING_ORDER, read_station_csv
 from stationcast.sources.tables import conformed
+from stationcast.sources.text_files import list_files, summarize_files
 from stationcast.sources.versions import new_version, publish_table, write_parquet
-from stationcast.storage.scratch import checkpointed, temporary_folder
+from stationcast.storage.scratch import checkpointed, temporary_tables
 
 REJECTED_STATIONS = "rejected_stations"
 SET_ASIDE = "set_aside"
 PROCESSED_DAYS = "days"
+STATIONS = "stations"
+
+
+class _Screening(NamedTuple):
+    """All stations with their status, the catalog of the kept ones, and those stations' days."""
+
+    stations: DataFrame
+    catalog: DataFrame
+    days: DataFrame
 
 
 def describe_inputs(
-    input_folder: str, rules: PreparationRules, pattern: str, max_files: int | None
+    spark: SparkSession, input_folder: str, rules: PreparationRules, pattern: str
 ) -> dict:
-    """What a dataset is built from, as its report records it."""
-    return {"files": input_folder, "pattern": pattern, "max_files": max_files, **asdict(rules)}
+    """What a dataset is built from. It changes if a file is added, removed or written again."""
+    found = summarize_files(list_files(spark, input_folder, pattern))
+    return {"folder": input_folder, "pattern": pattern, "files": found, **asdict(rules)}
 
 
 def prepare_from_files(
@@ -52,21 +58,30 @@ def prepare_from_files(
     output_folder: str,
     rules: PreparationRules = PreparationRules(),
     pattern: str = CSV_PATTERN,
-    max_files: int | None = None,
+    daily_table: bool = False,
 ) -> dict:
     """Replace the output folder's dataset with one built from a folder of station CSV files.
 
     Lines without station or valid date are set aside, and rejected stations are listed with their
-    reason, both beside the dataset. It is an error if no station qualifies. Returns the report.
+    reason, both beside the dataset. With `daily_table`, so are the processed days of all elements
+    and an account of every station. It is an error if no station qualifies. Returns the report.
     """
-    lines = read_station_csv(spark, input_folder, pattern, max_files)
-    lines = lines.select(*READING_ORDER, *STATION_DAY, *POSITION, *_elements_needed(rules))
-    with temporary_folder(spark, "lines") as scratch, new_version(spark, output_folder) as version:
+    inputs = describe_inputs(spark, input_folder, rules, pattern)
+    columns = (*STATION_CONSTANTS, *ELEMENTS) if daily_table else _dataset_columns(rules)
+    lines = read_station_csv(spark, input_folder, pattern)
+    with temporary_tables(spark, "lines") as store, new_version(spark, output_folder) as version:
         # The text is split into fields once; later passes read just the columns they need.
-        raw = write_parquet(lines, f"{scratch}/raw")
+        raw = store(lines.select(*READING_ORDER, *STATION_DAY, *columns))
         cleaning.unidentified_reports(raw).write.parquet(f"{version}/{SET_ASIDE}")
-        counts = _write_dataset(raw, version, rules, READING_ORDER)
-        inputs = describe_inputs(input_folder, rules, pattern, max_files)
+        screening = _screen(raw, columns, rules, READING_ORDER)
+        counts = _report_rejected(screening, version, rules)
+        elements = ELEMENTS if daily_table else [rules.target]
+        filled = impute(screening.days, elements, rules.fill, rules.legacy)
+        if daily_table:
+            filled = store(filled)
+            _write_days(filled, screening, version)
+            _station_account(raw, screening).write.parquet(f"{version}/{STATIONS}")
+        counts |= _write_dataset(filled, screening, version, rules, counts)
         return write_report(spark, version, inputs=inputs, **counts)
 
 
@@ -78,7 +93,10 @@ def prepare_from_reports(
 ) -> dict:
     """Like `prepare_from_files`, for a table of raw reports that were read in the given order."""
     with new_version(raw.sparkSession, output_folder) as version:
-        counts = _write_dataset(raw, version, rules, order)
+        screening = _screen(raw, _dataset_columns(rules), rules, order)
+        counts = _report_rejected(screening, version, rules)
+        filled = impute(screening.days, [rules.target], rules.fill, rules.legacy)
+        counts |= _write_dataset(filled, screening, version, rules, counts)
         return write_report(raw.sparkSession, version, inputs=asdict(rules), **counts)
 
 
@@ -90,10 +108,10 @@ def store_processed_days(
 ) -> DataFrame:
     """Store and return the kept stations' days with all elements filled, in the clean layout."""
     with new_version(raw.sparkSession, output_folder) as version:
-        catalog, counts = _screen(raw, version, rules, order)
-        filled = impute(_days(raw, ELEMENTS, rules, order), ELEMENTS, rules.fill, rules.legacy)
-        days = cleaning.in_clean_layout(scatter(filled.join(catalog, "station"), ELEMENTS))
-        stored = write_parquet(days, f"{version}/{PROCESSED_DAYS}")
+        screening = _screen(raw, (*STATION_CONSTANTS, *ELEMENTS), rules, order)
+        counts = _report_rejected(screening, version, rules)
+        filled = impute(screening.days, ELEMENTS, rules.fill, rules.legacy)
+        stored = _write_days(filled, screening, version)
         write_report(raw.sparkSession, version, inputs=asdict(rules), **counts)
     return stored
 
@@ -109,47 +127,56 @@ def store_multivariate_series(
 
     Nothing is filled: days without a value are NaN, for models that mask them.
     """
-    catalog = stations.catalog(stations.screen(raw, rules, order))
-    gathered = gather(densify(_days(raw, elements, rules, order)), elements)
-    series = as_records(gathered, catalog, F.array(*map(as_floats, elements)))
+    screening = _screen(raw, (*POSITION, *elements), rules, order)
+    gathered = gather(densify(screening.days), elements)
+    series = as_records(gathered, screening.catalog, F.array(*map(as_floats, elements)))
     return publish_table(conformed(series, MULTIVARIATE_SERIES), output_folder)
 
 
-def _elements_needed(rules: PreparationRules) -> list[str]:
-    return sorted({rules.target, "tmax", "tmin"} if rules.legacy else {rules.target})
-
-
-def _days(
-    raw: DataFrame, elements: Sequence[str], rules: PreparationRules, order: Sequence[str]
-) -> DataFrame:
-    """The elements on each usable day of the stations that have enough such days."""
-    narrow = raw.select(*order, *STATION_DAY, *dict.fromkeys([*elements, rules.target]))
-    days = station_days(cleaning.usable_reports(narrow, rules.target), order)
-    return with_enough_history(days.drop(*order), rules.min_history)
+def _dataset_columns(rules: PreparationRules) -> list[str]:
+    return [*POSITION, *sorted({rules.target, "tmax", "tmin"} if rules.legacy else {rules.target})]
 
 
 def _screen(
-    raw: DataFrame, version: str, rules: PreparationRules, order: Sequence[str]
-) -> tuple[DataFrame, dict]:
-    """Store the rejected stations; return the catalog of the kept ones, and counts to report."""
-    screened = checkpointed(stations.screen(raw, rules, order))
-    stations.rejected(screened).write.parquet(f"{version}/{REJECTED_STATIONS}")
-    stages = stations.stage_counts(screened, rules.horizon).collect()
+    raw: DataFrame, columns: Sequence[str], rules: PreparationRules, order: Sequence[str]
+) -> _Screening:
+    """Parse the reports once, and decide from their station-days which stations go on."""
+    narrow = raw.select(*order, *STATION_DAY, *dict.fromkeys([*columns, rules.target]))
+    tallied = checkpointed(stations.tally_days(narrow, rules.target, order))
+    screened = checkpointed(stations.screen_tallied(tallied, rules))
+    kept = screened.where(F.col("status") == stations.KEPT).select("station")
+    days = tallied.select(*STATION_DAY, *(name for name in ELEMENTS if name in narrow.columns))
+    kept_days = days.where("obs_date IS NOT NULL").join(kept, "station", "left_semi")
+    return _Screening(screened, stations.catalog(screened), kept_days)
+
+
+def _report_rejected(screening: _Screening, version: str, rules: PreparationRules) -> dict:
+    """Store the rejected stations, and return the counts to report."""
+    stations.rejected(screening.stations).write.parquet(f"{version}/{REJECTED_STATIONS}")
+    stages = stations.stage_counts(screening.stations, rules.horizon).collect()
     counts = {
         "rows": {stage.stage: stage.n_rows for stage in stages},
         "stations": {stage.stage: stage.n_stations for stage in stages},
     }
     if counts["stations"]["dense"] == 0:
         raise ValueError(f"no station qualifies; the reasons are in {version}/{REJECTED_STATIONS}")
-    return stations.catalog(screened), counts
+    return counts
+
+
+def _station_account(raw: DataFrame, screening: _Screening) -> DataFrame:
+    """Every named station's history and status, with the number of files that mention it."""
+    per_station = raw.groupBy("station").agg(F.count_distinct("file_path").alias("n_files"))
+    return screening.stations.join(per_station, "station")
+
+
+def _write_days(filled: DataFrame, screening: _Screening, version: str) -> DataFrame:
+    days = scatter(filled.join(screening.catalog, "station"), ELEMENTS)
+    return write_parquet(cleaning.in_clean_layout(days), f"{version}/{PROCESSED_DAYS}")
 
 
 def _write_dataset(
-    raw: DataFrame, version: str, rules: PreparationRules, order: Sequence[str]
+    filled: DataFrame, screening: _Screening, version: str, rules: PreparationRules, counts: dict
 ) -> dict:
-    catalog, counts = _screen(raw, version, rules, order)
-    days = _days(raw, _elements_needed(rules), rules, order)
-    filled = impute(days, [rules.target], rules.fill, rules.legacy)
-    series = as_records(filled, catalog, as_floats(rules.target))
+    series = as_records(filled, screening.catalog, as_floats(rules.target))
     write_series(split_series(series, rules.horizon), version, rules.target, rules.horizon)
-    return counts | {"series": dict.fromkeys(SPLITS, counts["stations"]["dense"])}
+    return {"series": dict.fromkeys(SPLITS, counts["stations"]["dense"])}

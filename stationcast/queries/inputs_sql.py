@@ -99,8 +99,9 @@ texts AS (
 ),
 split_lines AS (
     SELECT file_path, line, list_transform(
-        regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
+        regexp_extract_all(text || chr(10), '("(?:[^"]|"")*"|"(?:[^"]|"")*|[^,]*)[,\n]', 1),
+        lambda f: CASE WHEN regexp_full_match(f, '"([^"]|"")*"')
+                       THEN replace(f[2:-2], '""', '"') ELSE f END
     ) AS fields
     FROM texts WHERE text <> ''
 ),

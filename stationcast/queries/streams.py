@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.operators.daily_calendar import STATION_DAY
 from stationcast.queries.inputs import split_series, unpacked
 from stationcast.settings import ELEMENTS
-from stationcast.sources.station_csv import watch_station_csv
 from stationcast.sources.tables import read_table
 from stationcast.sources.text_files import ALL_FILES
 from stationcast.storage.scratch import new_folder
@@ -18,8 +17,9 @@ def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ingest")
     per_batch = share_of_batch(read_table(spark, data_dir, "station_files").count())
     with unpacked(spark, data_dir, "station_files") as landing:
-        lines = watch_station_csv(spark, landing, ALL_FILES, per_batch)
-        archive.ingest_station_files(lines, folder).awaitTermination()
+        archive.ingest_station_files(
+            spark, landing, folder, ALL_FILES, files_per_batch=per_batch
+        ).awaitTermination()
     return archive.clean_days(spark, folder).read().select(*STATION_DAY, "file_path", *ELEMENTS)
 
 

@@ -5,13 +5,15 @@ into another's column. Here every line is paired with the header of its own file
 however many layouts there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.parsing import number
 from stationcast.operators.lookup import Lookup
 from stationcast.settings import ELEMENTS, POSITION
-from stationcast.sources.text_files import list_files, scan_text
+from stationcast.sources.text_files import list_files, scan_text, summarize_files
 from stationcast.storage.scratch import checkpointed
 
 # The raw table's columns and the header names that they are read from.
@@ -34,18 +36,24 @@ HEADER_NAMES = {
     "snwd_attributes": "SNWD_ATTRIBUTES",
 }
 
-# The order in which lines count as read; `line` rises through each file.
+# The order in which lines count as read; `line` counts from the header, which is line 0.
 READING_ORDER = ("file_path", "line")
 
 CSV_PATTERN = "*.csv"
 
-# Files up to this size are read in one piece; larger ones are split among tasks.
+# Files up to this size are read in one piece. Larger ones, and compressed ones, whose size says
+# little, are read line by line and split among tasks where their format allows.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-# A field's content follows an opening quote and ends at the closing one, or else at a comma.
-_QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+# A field's content follows an opening quote and ends at the closing one, or else at a comma. A
+# quote that is never closed runs to the end of its line and is kept, so that a number which was
+# cut short does not pass for a whole one.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = rf'(?<="){_INSIDE_QUOTES}(?=",)'
+_UNCLOSED = rf'(?<!")(?="{_INSIDE_QUOTES}\z)(?s:.*)'
 _BARE = r'(?<!")[^,]*+'
-_FIELD_AND_COMMA = rf'\G"?({_QUOTED}|{_BARE})"?,'
+_FIELD_AND_COMMA = rf'\G"?({_QUOTED}|{_UNCLOSED}|{_BARE})"?,'
 
 _IS_DATA = r"line > 0 AND text NOT IN ('', '\r')"
 
@@ -54,27 +62,15 @@ def read_station_csv(
     spark: SparkSession,
     folder: str,
     pattern: str = CSV_PATTERN,
-    max_files: int | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Sequence[str] = (),
 ) -> DataFrame:
     """One raw row per data line under the folder, with its `file_path` and `line`.
 
-    Columns that a file lacks, and empty fields, are null; unknown columns are dropped.
-    `max_files` restricts a trial run to the first files by path.
+    Columns that a file lacks, and empty fields, are null; unknown columns are dropped. `only` may
+    name, by their full paths, the files that have just arrived in the folder.
     """
-    wanted = F.lit(True)
-    if max_files is not None:
-        chosen = list_files(spark, folder, pattern).orderBy("file_path").limit(max_files)
-        wanted = F.col("file_path") <= chosen.agg(F.max("file_path")).first()[0]
-    return _raw_rows(_read_lines(spark, folder, pattern, wanted, whole_file_bytes))
-
-
-def watch_station_csv(
-    spark: SparkSession, folder: str, pattern: str = CSV_PATTERN, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The rows of `read_station_csv` as a stream over the files that arrive in the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _raw_rows(_lines_of_whole_files(scan_text(reader, folder, pattern, whole=True)))
+    return _raw_rows(_read_lines(spark, folder, pattern, whole_file_bytes, only))
 
 
 def file_inventory(
@@ -83,22 +79,26 @@ def file_inventory(
     pattern: str = CSV_PATTERN,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Every file's size, header and line count, and how many files share that header."""
+    """Every file's size, header and line count, and how many files share that header.
+
+    The numbers of files found, and of hidden ones that cannot be read, are logged.
+    """
+    listing = checkpointed(list_files(spark, folder, pattern))
+    summarize_files(listing)
     contents = (
-        _read_lines(spark, folder, pattern, F.lit(True), whole_file_bytes)
+        _read_lines(spark, folder, pattern, whole_file_bytes)
         .groupBy("file_path")
         .agg(
-            F.max("size_bytes").alias("size_bytes"),
             F.collect_list(F.expr("CASE WHEN line = 0 THEN header END")).alias("headers"),
             F.count_if(F.expr(_IS_DATA)).alias("data_lines"),
         )
     )
     described = (
-        list_files(spark, folder, pattern)
+        listing.where("NOT hidden")
         .join(contents, "file_path", "left")
         .selectExpr(
             "file_path",
-            "coalesce(size_bytes, 0) AS size_bytes",
+            "size_bytes",
             "coalesce(get(headers, 0), array()) AS header",
             "coalesce(data_lines, 0) AS data_lines",
         )
@@ -118,49 +118,47 @@ def file_inventory(
 
 
 def _read_lines(
-    spark: SparkSession, folder: str, pattern: str, wanted: Column, whole_file_bytes: int
+    spark: SparkSession, folder: str, pattern: str, whole_file_bytes: int, only: Sequence[str] = ()
 ) -> DataFrame:
-    """The lines of the wanted files as `text`, each with its file's layout; the header is line 0.
+    """The files' lines as `text`, each with its number and its file's layout.
 
-    Conditions on path and size are applied to the listing, so each scan opens only its own files.
+    Conditions on name and size are applied to the listing, so each scan opens only its own files.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = scan_text(spark.read, folder, pattern, whole=True).where(wanted & is_small)
-    large = scan_text(spark.read, folder, pattern, whole=False).where(wanted & ~is_small)
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
+    small = scan_text(spark, folder, pattern, True, only).where(is_small)
+    large = scan_text(spark, folder, pattern, False, only).where(~is_small)
     lines = _lines_of_whole_files(small)
     return lines if large.isEmpty() else lines.unionByName(_lines_of_split_files(large))
 
 
 def _lines_of_whole_files(bodies: DataFrame) -> DataFrame:
     with_layout = _with_layout(bodies, F.substring_index("value", "\n", 1))
-    return with_layout.selectExpr(
-        "file_path",
-        "_metadata.file_size AS size_bytes",
-        "header",
-        "places",
-        r"posexplode(split(value, '\n')) AS (line, text)",
-    )
+    lines = r"posexplode(split(value, '\n')) AS (line, text)"
+    return with_layout.selectExpr("file_path", "header", "places", lines)
 
 
 def _lines_of_split_files(text: DataFrame) -> DataFrame:
-    """Number the lines of each split from its byte offset, and hand the header to all splits."""
+    """Number each split's lines on from those of earlier splits, and hand it its file's header."""
     rows = checkpointed(
         text.selectExpr(
             "file_path",
-            "_metadata.file_size AS size_bytes",
             "_metadata.file_block_start AS offset",
             "monotonically_increasing_id() AS row",
             "value AS text",
         )
     )
     splits = rows.groupBy("file_path", "offset").agg(
-        F.min("row").alias("first_row"), F.min_by("text", "row").alias("first_text")
+        F.count("*").alias("n_lines"),
+        F.min("row").alias("first_row"),
+        F.min_by("text", "row").alias("first_text"),
     )
     in_file = Window.partitionBy("file_path").orderBy("offset")
-    splits = _with_layout(splits, F.first("first_text").over(in_file))
-    return rows.join(splits, ["file_path", "offset"]).selectExpr(
-        "file_path", "size_bytes", "header", "places", "offset + row - first_row AS line", "text"
-    )
+    shift = F.sum("n_lines").over(in_file) - F.col("n_lines") - F.col("first_row")
+    splits = _with_layout(splits.withColumn("shift", shift), F.first("first_text").over(in_file))
+    keys = ["file_path", "offset"]
+    placed = Lookup(splits.select(*keys, "header", "places", "shift"), keys).join(rows, "inner")
+    return placed.selectExpr("file_path", "header", "places", "row + shift AS line", "text")
 
 
 def _with_layout(files: DataFrame, first_line: Column) -> DataFrame:
@@ -176,7 +174,7 @@ def _with_layout(files: DataFrame, first_line: Column) -> DataFrame:
 
 def _fields(line: Column) -> Column:
     """A line's fields without their enclosing quotes; inner quotes are still doubled."""
-    text = F.substring_index(line, "\r", 1)
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 
 

@@ -1,21 +1,23 @@
 """Folders of text files, and archives that hold such files as `(file_path, body)` rows.
 
-A file is known by its path relative to its folder, with percent-escapes decoded.
+A file is known by its path relative to its folder. Only in folders that `unpack_files` wrote are
+names escaped, and read back as the archive had them.
 """
 
 import logging
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from stationcast.sources.tables import small_table
 from stationcast.storage import files
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,12 @@ ALL_FILES = "*"
 
 # What would make Spark hide a file or take it for compressed, or lead out of the folder.
 _MISLEADING = re.compile(r"(?:^|(?<=/))[_./]|/$|\.(?!(?:csv|txt)$)")
+# Marks a folder whose file names are escaped.
+_ESCAPED = "_ESCAPED_NAMES"
+# The paths that Spark's readers pass over.
+_HIDDEN = r"(\A|/)(\.|_[^=/]*/|_[^/]*\z)|\._COPYING_\z"
+_LISTING = "path string, is_folder boolean, size_bytes bigint, modified_ms bigint"
+_ENTRIES_PER_BATCH = 10_000
 
 
 def stored_name(file_path: str) -> str:
@@ -37,8 +45,10 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     A file gets its name only once it is complete, so the folder can be watched meanwhile, and a
     repeated task writes the same files again.
     """
-    files.make_folder(archive.sparkSession, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", files.qualified(archive.sparkSession, folder))
+    spark = archive.sparkSession
+    if not files.exists(spark, f"{folder}/{_ESCAPED}"):
+        files.write_bytes(spark, f"{folder}/{_ESCAPED}", b"")
+    uri = _arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -58,40 +68,121 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def scan_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, whole: bool
+    spark: SparkSession, folder: str, pattern: str, whole: bool, only: Sequence[str] = ()
 ) -> DataFrame:
     """The matching files at any depth, as `file_path` and `value`: whole files or their lines.
 
+    `only` may name some of the folder's files by their full paths, which spares listing the rest.
     The `_metadata` column stays available.
     """
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    text = reader.text(folder, wholetext=whole, lineSep="\n")
-    file_path = _relative_path(text.sparkSession, folder, F.col("_metadata.file_path"))
-    return text.select(file_path.alias("file_path"), "value", "_metadata")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Names are meant literally, even where they look like patterns.
+    reader = reader.option("__globPaths__", False)
+    text = reader.text(list(only) or folder, wholetext=whole, lineSep="\n")
+    path = _percent_decoded(_without_scheme(F.col("_metadata.file_path")))
+    return text.select(_file_path(spark, folder, path), "value", "_metadata")
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `file_path` of every matching file. Unlike a scan, this includes empty files."""
-    uris = scan_text(spark.read, folder, pattern, whole=True).inputFiles()
-    log.info("found %d files matching %s in %s", len(uris), pattern, folder)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listing.select(_relative_path(spark, folder, F.col("uri")).alias("file_path"))
+    """Every matching file's `file_path`, `size_bytes`, `modified_ms`, and whether it is `hidden`.
+
+    Spark's readers pass over hidden files, whose own or folder's name begins with `_` or `.`, and
+    never show empty ones. So tasks list the folders through PyArrow. Storage that PyArrow cannot
+    open is listed by Spark, without those two kinds.
+    """
+    uri = _arrow_uri(spark, folder)
+    try:
+        _, root = FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("empty and hidden files in %s cannot be listed: %s", folder, error)
+        root, entries = None, _listed_by_spark(spark, folder)
+    else:
+        top = _opened(small_table(spark, [(root, True)], _LISTING), uri, recursive=False)
+        entries = _opened(top.repartition(spark.sparkContext.defaultParallelism, "path"), uri, True)
+    name, below_root = F.substring_index("path", "/", -1), _below(spark, folder, F.col("path"), root)
+    matching = name.rlike(rf"(?s)\A(?:{files.glob_regex(spark, pattern)})\z") & (name != _ESCAPED)
+    return entries.where(matching & ~name.like(".%.crc") & ~F.col("is_folder")).select(
+        _file_path(spark, folder, F.col("path"), root),
+        "size_bytes",
+        "modified_ms",
+        below_root.rlike(_HIDDEN).alias("hidden"),
+    )
+
+
+def summarize_files(listing: DataFrame) -> dict:
+    """Log and return what identifies the readable files of a listing, and count the hidden ones."""
+    readable = "FILTER (WHERE NOT hidden)"
+    summary = listing.selectExpr(
+        f"count(*) {readable} AS found",
+        f"sum(size_bytes) {readable} AS total_bytes",
+        f"max(modified_ms) {readable} AS newest_ms",
+        f"bit_xor(xxhash64(file_path, size_bytes, modified_ms)) {readable} AS digest",
+        "count_if(hidden) AS skipped",
+        "min(file_path) FILTER (WHERE hidden) AS first_skipped",
+    ).first()
+    log.info("found %d files", summary.found)
+    if summary.skipped:
+        log.warning("skipping %d hidden files, such as %s", summary.skipped, summary.first_skipped)
+    return summary.asDict()
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Every matching file, empty ones too, as `file_path` and `body`. For small files."""
-    bodies = scan_text(spark.read, folder, pattern, whole=True)
+    """Every matching file that is not hidden, as `file_path` and `body`. For small files."""
+    bodies = scan_text(spark, folder, pattern, whole=True)
     return (
         list_files(spark, folder, pattern)
+        .where("NOT hidden")
         .join(bodies, "file_path", "left")
         .select("file_path", F.coalesce("value", F.lit("")).alias("body"))
     )
 
 
-def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    root = unquote(urlsplit(files.qualified(spark, folder)).path)
-    path = _percent_decoded(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
-    return _percent_decoded(F.substr(path, F.lit(len(root) + 2)))
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", files.qualified(spark, folder))
+
+
+def _opened(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """The entries with each folder replaced by what it holds."""
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+            for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                found = (
+                    (info.path, info.type != FileType.File, info.size, (info.mtime_ns or 0) // 10**6)
+                    for info in system.get_file_info(FileSelector(path, recursive=recursive))
+                )
+                for rows in batched(found, _ENTRIES_PER_BATCH):
+                    yield pa.record_batch(list(zip(*rows)), schema=batch.schema)
+
+    return entries.mapInArrow(open_folders, _LISTING)
+
+
+def _listed_by_spark(spark: SparkSession, folder: str) -> DataFrame:
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return found.select(
+        _without_scheme(F.col("path")).alias("path"),
+        F.lit(False).alias("is_folder"),
+        F.col("length").alias("size_bytes"),
+        F.unix_millis("modificationTime").alias("modified_ms"),
+    )
+
+
+def _without_scheme(uri: Column) -> Column:
+    return F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+
+
+def _below(spark: SparkSession, folder: str, path: Column, root: str | None) -> Column:
+    """A full path without the folder's own, which is `root` where that is given."""
+    root = root or unquote(urlsplit(files.qualified(spark, folder)).path)
+    return F.substr(path, F.lit(len(root) + 2))
+
+
+def _file_path(spark: SparkSession, folder: str, path: Column, root: str | None = None) -> Column:
+    stored = _below(spark, folder, path, root)
+    is_escaped = files.exists(spark, f"{folder}/{_ESCAPED}")
+    return (_percent_decoded(stored) if is_escaped else stored).alias("file_path")
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -30,12 +30,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = locate(spark, folder)
@@ -44,6 +38,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression that Spark's readers take a pattern of file names for."""
+    return spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+
+
+def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match the pattern."""
+    system, location = locate(spark, folder)
+    return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     system, location = locate(spark, folder)

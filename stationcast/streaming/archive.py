@@ -8,7 +8,9 @@ from stationcast.operators.cleaning import unidentified_reports, usable_reports
 from stationcast.operators.daily_calendar import STATION_DAY, station_days
 from stationcast.settings import ELEMENTS, MIN_HISTORY
 from stationcast.sources.keyed_table import KeyedTable
-from stationcast.sources.station_csv import READING_ORDER
+from stationcast.sources.station_csv import CSV_PATTERN, READING_ORDER, read_station_csv
+from stationcast.storage.scratch import temporary_tables
+from stationcast.streaming.sources import FILES_PER_BATCH, watch_names
 from stationcast.streaming.writers import start_applying
 
 
@@ -31,25 +33,34 @@ def set_aside_lines(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def ingest_station_files(
-    lines: DataFrame, folder: str, target: str = "tmax", interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    pattern: str = CSV_PATTERN,
+    target: str = "tmax",
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `clean_days` current from a stream of station CSV lines.
+    """Keep `clean_days` current from the station CSV files that arrive in the landing folder.
 
-    Which line wins a day depends on its path and place alone, not on when its file arrives.
+    The stream carries only names, at most `files_per_batch` at a time, and hands them to the batch
+    reader, which splits large files. Which line wins a day depends on its path and place alone,
+    not on when its file arrives.
     """
 
     def apply(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            days = station_days(usable_reports(batch, target), READING_ORDER)
+        arrived = [row.path for row in batch.collect()]
+        if not arrived:
+            return
+        lines = read_station_csv(spark, landing, pattern, only=arrived)
+        with temporary_tables(spark, "arrived") as store:
+            raw = store(lines.select(*READING_ORDER, *STATION_DAY, *ELEMENTS))
+            days = station_days(usable_reports(raw, target), READING_ORDER)
             clean_days(spark, folder).upsert(days)
-            set_aside_lines(spark, folder).upsert(unidentified_reports(batch))
-        finally:
-            batch.unpersist()
+            set_aside_lines(spark, folder).upsert(unidentified_reports(raw))
 
-    needed = lines.select(*READING_ORDER, *STATION_DAY, *ELEMENTS)
-    return start_applying(needed, apply, folder, interval)
+    names = watch_names(spark, landing, pattern, files_per_batch)
+    return start_applying(names, apply, folder, interval)
 
 
 def readiness(spark: SparkSession, folder: str) -> KeyedTable:

@@ -1,4 +1,4 @@
-"""Parquet folders as streams, live or replayed from a stored table."""
+"""Folders as streams, live or replayed from a stored table."""
 
 import math
 from collections.abc import Iterator
@@ -7,19 +7,34 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stationcast.storage import files
 from stationcast.storage.scratch import temporary_folder
 
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def watch_names(
+    spark: SparkSession, folder: str, pattern: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The full `path` of each matching file that arrives at any depth. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema("path string")
+    return reader.load(
+        folder, recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
+    )
+
+
 def share_of_batch(count: int, batches: int = REPLAY_BATCHES) -> int:
     """How many of `count` rows or files go into each of that many batches."""
     return max(math.ceil(count / batches), 1)
@@ -36,5 +51,5 @@ def replayed(table: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFr
         landing = f"{scratch}/landing"
         rows_per_file = share_of_batch(table.count(), batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-        n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
+        n_files = files.count_children(spark, landing, "*.parquet")
         yield watch_parquet(spark, landing, table.schema, share_of_batch(n_files, batches))

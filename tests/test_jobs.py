@@ -61,7 +61,7 @@ def test_preparation_stores_dataset_metadata_and_rejections(spark, csv_folder, t
 
 
 def test_a_run_without_survivors_fails_and_keeps_the_earlier_dataset(spark, csv_folder, tmp_path):
-    prepare.prepare_from_files(spark, csv_folder, str(tmp_path), max_files=1)
+    prepare.prepare_from_files(spark, csv_folder, str(tmp_path), pattern="A.csv")
     with pytest.raises(ValueError, match="no station qualifies"):
         prepare.prepare_from_files(spark, csv_folder, str(tmp_path), PreparationRules(horizon=250))
     assert rows_of(load_dataset(spark, str(tmp_path)), "item_id") == [("A",)] * 3

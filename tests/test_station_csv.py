@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from stationcast.sources import text_files
 from stationcast.sources.station_csv import READING_ORDER, file_inventory, read_station_csv
 from stationcast.sources.tables import read_table
 from stationcast.sources.text_files import ALL_FILES, stored_name, unpack_files
@@ -31,23 +32,54 @@ def test_each_file_is_read_by_its_own_header(spark, folder):
     ]
 
 
-def test_a_trial_run_takes_the_first_files_by_path(spark, folder):
-    assert rows_of(read_station_csv(spark, str(folder), max_files=1), "station") == [("A",)]
-
-
 def test_compressed_files_are_read(spark, folder):
     (folder / "c.csv.gz").write_bytes(gzip.compress(b"STATION,TMAX\nC,3\n"))
     assert rows_of(read_station_csv(spark, str(folder), "*.gz"), "station", "tmax") == [("C", "3")]
 
 
-def test_a_number_cut_off_inside_its_quotes_stays_text(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('STATION,LATITUDE\n"A","51.2"\n"B","5')
-    raw = read_station_csv(spark, str(tmp_path))
-    assert rows_of(raw, "station", "latitude") == [("A", 51.2), ("B", None)]
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_damaged_lines_never_shift_or_lose_fields(spark, tmp_path, whole_file_bytes):
+    lines = [
+        "STATION,NAME,TMAX,LATITUDE",
+        '"A","PIER, 12',
+        '"B","THE ""MILL"", 7, 8\r',
+        "",
+        '"C","ONE\rTWO","31","51.2"\r',
+        "D,BARE\rNAME,32,9",
+        '"E","CUT","33","5',
+        '"F","',
+    ]
+    (tmp_path / "damaged.csv").write_bytes("\n".join(lines).encode())
+    raw = read_station_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert rows_of(raw, "line", "station", "station_name", "tmax", "latitude") == [
+        (1, "A", '"PIER, 12', None, None),
+        (2, "B", '"THE "MILL", 7, 8', None, None),
+        (4, "C", "ONE\rTWO", "31", 51.2),
+        (5, "D", "BARE\rNAME", "32", 9),
+        (6, "E", "CUT", "33", None),
+        (7, "F", '"', None, None),
+    ]
+
+
+def test_a_users_file_names_are_kept_and_hidden_ones_reported(spark, tmp_path, caplog):
+    (tmp_path / ".old").mkdir()
+    for rows, name in enumerate(["a%41.csv", "aA.csv", "a+b %.csv", "_x.csv", ".old/y.csv"], 1):
+        (tmp_path / name).write_text("STATION\n" + "A\n" * rows)
+    inventory = file_inventory(spark, str(tmp_path), "*.{csv,txt}")
+    assert rows_of(inventory, "data_lines", "file_path") == [
+        (1, "a%41.csv"), (2, "aA.csv"), (3, "a+b %.csv"),
+    ]
+    assert "skipping 2 hidden files, such as .old/y.csv" in caplog.text
+
+
+def test_storage_that_only_spark_can_open_is_listed_too(spark, folder, monkeypatch):
+    expected = rows_of(text_files.list_files(spark, str(folder), "*.csv"))
+    monkeypatch.setattr(text_files, "_arrow_uri", lambda *_: "unknown://store/folder")
+    assert rows_of(text_files.list_files(spark, str(folder), "*.csv")) == expected
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_files_split_among_tasks_give_the_same_rows_in_the_same_order(
+def test_files_split_among_tasks_give_the_same_rows_and_line_numbers(
     spark, awkward_dir, tmp_path, whole_file_bytes
 ):
     files = str(tmp_path)
@@ -57,7 +89,7 @@ def test_files_split_among_tasks_give_the_same_rows_in_the_same_order(
 
     def in_reading_order(raw):
         assert raw.select(*READING_ORDER).distinct().count() == raw.count()
-        return raw.orderBy(*READING_ORDER).drop("line").toArrow()
+        return raw.orderBy(*READING_ORDER).toArrow()
 
     split = read_station_csv(splitting, files, ALL_FILES, whole_file_bytes=whole_file_bytes)
     whole = read_station_csv(spark, files, ALL_FILES)

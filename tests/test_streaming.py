@@ -14,7 +14,7 @@ from stationcast.operators.cleaning import unidentified_reports
 from stationcast.queries import streams_sql
 from stationcast.queries.inputs import split_series
 from stationcast.sources.keyed_table import KeyedTable
-from stationcast.sources.station_csv import read_station_csv, watch_station_csv
+from stationcast.sources.station_csv import read_station_csv
 from stationcast.sources.tables import read_table, small_table
 from stationcast.sources.text_files import ALL_FILES, unpack_files
 from stationcast.streaming import archive, feed, forecasts
@@ -116,8 +116,9 @@ def test_the_first_file_by_path_wins_even_if_it_comes_last(spark, awkward_dir, t
     while files:
         files, arriving = files[:-6], files[-6:]
         unpack_files(small_table(spark, arriving, schemas.FILE_BODIES), landing)
-        lines = watch_station_csv(spark, landing, ALL_FILES, files_per_batch=4)
-        run_until_done(lambda lines=lines: archive.ingest_station_files(lines, folder))
+        run_until_done(
+            lambda: archive.ingest_station_files(spark, landing, folder, ALL_FILES, files_per_batch=4)
+        )
 
     days = archive.clean_days(spark, folder).read()
     assert_equals_sql(days, streams_sql.STREAM_STATION_FILES, awkward_dir)
