@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -15,9 +15,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted_join(
@@ -37,7 +37,7 @@ def salted_join(
     """
     counted = rows if counted is None else counted
     key_hash = F.xxhash64(*keys)
-    rows_per_salt = max(counted.count() / (2 * shuffle_partitions(rows)), 1)
+    rows_per_salt = max(counted.count() / (2 * shuffle_partitions(rows.sparkSession)), 1)
     hot = (
         counted.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
