@@ -73,7 +73,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def repeated_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
     """The values of `fingerprint`, a number of the given width, that occur more than once."""
-    shards = max(prints.count() // _FINGERPRINTS_AT_ONCE, 2 * shuffle_partitions(prints))
+    tasks = shuffle_partitions(prints.sparkSession)
+    shards = max(prints.count() // _FINGERPRINTS_AT_ONCE, 2 * tasks)
     inner_bits = bits - min(shards.bit_length(), bits - 1)
     columns = StructType.fromDDL(f"shard bigint, {FILTER_COLUMNS}")
     schema = to_arrow_schema(columns)

@@ -116,7 +116,7 @@ def _sharing_a_part(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Keys travel in arrays, one per bucket. A key that repeats within a task is sent only once, and
     its documents are reported directly, so no key is hot.
     """
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(texts)
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
 
     def by_bucket(keys: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
         bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
