@@ -1,7 +1,8 @@
 """Keeping stored station-days and prepared series current from the daily feed.
 
-The archive is parsed once. After that a feed writes only the days that it changes, and only the
-stations that it touches are prepared again. Every step can be repeated without effect.
+The archive is parsed once. After that a feed reads only the years or station buckets that it
+touches, writes only the days that it changes, and has only its own stations prepared again. Every
+step can be repeated without effect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from stationcast.operators.daily_calendar import STATION_DAY, station_days, with
 from stationcast.operators.imputation import impute
 from stationcast.schemas import DAILY_UPDATES
 from stationcast.settings import ELEMENTS, PreparationRules
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import KeyedTable, by_hash
+from stationcast.storage.scratch import temporary_tables
 
 
 def day_table(spark: SparkSession, folder: str) -> KeyedTable:
     """All elements of every station-day, with its `origin`: archive, updated or inserted."""
-    return KeyedTable(spark, f"{folder}/station_days", updates.layout(ELEMENTS), STATION_DAY)
+    path, schema = f"{folder}/station_days", updates.layout(ELEMENTS)
+    return KeyedTable(spark, path, schema, STATION_DAY, partition="year(obs_date)")
 
 
 def set_aside_updates(spark: SparkSession, folder: str) -> KeyedTable:
@@ -29,7 +32,7 @@ def set_aside_updates(spark: SparkSession, folder: str) -> KeyedTable:
 def series_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The prepared series of every station, and whether the feed has `refreshed` it."""
     schema = "item_id string, start_date date, target array<float>, refreshed boolean"
-    return KeyedTable(spark, f"{folder}/series", schema, ["item_id"])
+    return KeyedTable(spark, f"{folder}/series", schema, ["item_id"], partition=by_hash("item_id"))
 
 
 def store_archive(raw: DataFrame, folder: str) -> None:
@@ -42,7 +45,9 @@ def merge_updates(feed: DataFrame, folder: str) -> None:
     """Merge raw messages into the `day_table`."""
     set_aside_updates(feed.sparkSession, folder).upsert(unidentified_reports(feed).distinct())
     days = day_table(feed.sparkSession, folder)
-    days.upsert(updates.changed_days(days.read(), identified_reports(feed), ELEMENTS))
+    with temporary_tables(feed.sparkSession, "feed") as store:
+        messages = store(identified_reports(feed))
+        days.upsert(updates.changed_days(days.read(near=messages), messages, ELEMENTS))
 
 
 def store_series(raw: DataFrame, folder: str, rules: PreparationRules = PreparationRules()) -> None:
@@ -62,17 +67,19 @@ def refresh_series(
     The `series_table` then equals a full rebuild from the archive and all feeds so far.
     """
     observed = _observed_values(feed.sparkSession, folder, rules)
-    messages = usable_reports(feed, rules.target)
-    observed.upsert(updates.changed_days(observed.read(), messages, [rules.target]))
-    days = observed.read().join(messages.select("station").distinct(), "station", "left_semi")
-    series_table(feed.sparkSession, folder).upsert(_prepared(days, rules, refreshed=True))
+    with temporary_tables(feed.sparkSession, "feed") as store:
+        messages = store(usable_reports(feed, rules.target))
+        observed.upsert(updates.changed_days(observed.read(messages), messages, [rules.target]))
+        touched = messages.select("station").distinct()
+        days = observed.read(near=messages).join(touched, "station", "left_semi")
+        series_table(feed.sparkSession, folder).upsert(_prepared(days, rules, refreshed=True))
 
 
 def _observed_values(spark: SparkSession, folder: str, rules: PreparationRules) -> KeyedTable:
     if rules.legacy:
         raise ValueError("the legacy rules count repeated reports, which stored days do not keep")
-    schema = updates.layout([rules.target])
-    return KeyedTable(spark, f"{folder}/observed_{rules.target}", schema, STATION_DAY)
+    path, schema = f"{folder}/observed_{rules.target}", updates.layout([rules.target])
+    return KeyedTable(spark, path, schema, STATION_DAY, partition=by_hash("station"))
 
 
 def _prepared(days: DataFrame, rules: PreparationRules, refreshed: bool) -> DataFrame:

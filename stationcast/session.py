@@ -21,8 +21,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "stationcast", settings: dict | None = None) -> SparkSession:
-    """Get a session; what `settings` or `spark-submit` sets wins over the recommendations."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    """Get a session; what `settings` or `spark-submit` sets wins over the recommendations.
+
+    Checkpoints are removed once nothing refers to them, unless `settings` says otherwise.
+    """
+    at_start = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"} | (settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=at_start).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in RECOMMENDED_SETTINGS.items():
         if key not in chosen:

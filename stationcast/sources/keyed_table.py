@@ -1,32 +1,41 @@
-"""A stored table with one row per key that takes upserts."""
+"""A stored, partitioned table with one row per key that takes upserts."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.deduplication import first_per_key, last_per_key
+from stationcast.operators.lookup import shuffle_partitions
+from stationcast.sources import versions
 from stationcast.sources.tables import small_table
-from stationcast.sources.versions import complete_versions, new_version
 from stationcast.storage import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_CONTENTS = "contents.json"
+_PART = "part"
 
-# Changes are folded into a new snapshot once there are this many sets of them and they outweigh
-# the old snapshot, or at the latest when the second count is reached.
+# A partition's changes are folded into a new snapshot of it once there are this many sets of them
+# and they outweigh its old snapshot.
 _FOLD_FROM = 4
-_FOLD_AT = 512
+
+
+def by_hash(column: str) -> str:
+    """A partitioning into as many buckets as the table's first writer has shuffle partitions."""
+    return f"pmod(xxhash64({column}), {{buckets}})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet snapshot, and the sets of changed rows that have been stored since.
+    """Per partition, a Parquet snapshot and the sets of changed rows stored since.
 
-    An upsert writes only its own rows, so it costs the same however large the table is, and it
-    takes effect completely or not at all. Upserting the same rows again changes nothing, which
-    makes a job or micro-batch safe to repeat.
+    `partition` is a whole-number SQL expression of the keys with a bounded number of values, such
+    as a year. An upsert writes only its own rows, and rewrites at most the partitions that they
+    fall in, at the latest when one has `max_changes` sets of changes. It takes effect completely
+    or not at all, and upserting the same rows again changes nothing.
 
     The row stored last wins its key. With `precedence`, the row that sorts first by those
     columns wins instead, whenever it was stored.
@@ -37,60 +46,103 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    partition: str = "0"
+    max_changes: int = 64
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the table's whole content."""
-        self._store(rows, _SNAPSHOT)
+        self._store(rows, _SNAPSHOT, self._no_contents())
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or update the rows, which hold each key at most once; return them as stored."""
-        path = self._store(rows, _CHANGES)
-        if self._is_cluttered():
-            self.replace(self.read())
-        return self._scan([path])
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Later upserts do not affect the result."""
-        snapshot, changes = self._parts()
+        contents = self._contents()
+        written = self._store(rows, _CHANGES, contents)
+        touched = (contents["parts"][part] for part in written)
+        cluttered = [path for paths in touched if self._is_cluttered(paths) for path in paths]
+        if cluttered:
+            self._store(self._merged(cluttered), _SNAPSHOT, contents)
+        return self._scan(written.values())
+
+    def read(self, near: DataFrame | None = None, merged: bool = True) -> DataFrame:
+        """The current row of every key. Later upserts do not affect the result.
+
+        With `near`, only the partitions that those rows fall in are listed and read. Unless they
+        are `merged`, rows that were stored again may occur more than once, which saves a shuffle.
+        """
+        contents = self._contents()
+        parts = list(contents["parts"])
+        if near is not None and parts:
+            wanted = near.select(self._part(contents)).distinct().collect()
+            parts = [f"{_PART}={row[_PART]}" for row in wanted]
+        paths = [path for part in parts for path in contents["parts"].get(part, [])]
+        return self._merged(paths) if merged else self._scan(paths)
+
+    def _no_contents(self) -> dict:
+        return {"buckets": shuffle_partitions(self.spark), "parts": {}}
+
+    def _contents(self) -> dict:
+        """The number of `buckets`, and the `parts`: each partition's folders, oldest first."""
+        version = versions.find_version(self.spark, self.folder)
+        if version is None:
+            return self._no_contents()
+        return files.read_json(self.spark, f"{version}/{_CONTENTS}")
+
+    def _part(self, contents: dict) -> Column:
+        return F.expr(self.partition.format(buckets=contents["buckets"])).alias(_PART)
+
+    def _store(self, rows: DataFrame, kind: str, contents: dict) -> dict[str, str]:
+        """Publish the rows and enter them in the contents. Returns each partition's new folder."""
+        placed = rows.withColumn(_PART, self._part(contents)).hint("rebalance", _PART)
+        with versions.new_version(self.spark, self.folder) as version:
+            placed.write.partitionBy(_PART).parquet(f"{version}/{kind}")
+            names = files.child_names(self.spark, f"{version}/{kind}")
+            here = f"{posixpath.basename(version)}/{kind}"
+            written = {name: f"{here}/{name}" for name in names if name.startswith(_PART)}
+            for part, path in written.items():
+                earlier = contents["parts"].get(part, []) if kind == _CHANGES else []
+                contents["parts"][part] = [*earlier, path]
+            files.write_json(self.spark, f"{version}/{_CONTENTS}", contents)
+            needed = {path.split("/")[0] for paths in contents["parts"].values() for path in paths}
+            versions.declare_needed(self.spark, version, needed)
+        return written
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        snapshots, changes = _of_kind(paths, _SNAPSHOT), _of_kind(paths, _CHANGES)
+        changed_parts = {posixpath.basename(path) for path in changes}
+        stale = [path for path in snapshots if posixpath.basename(path) in changed_parts]
+        current = self._scan(sorted(set(snapshots) - set(stale)))
         if not changes:
-            return self._scan(snapshot)
+            return current
         if self.precedence:
-            return first_per_key(self._scan(snapshot + changes), self.keys, self.precedence)
+            winners = first_per_key(self._scan(stale + changes), self.keys, self.precedence)
+            return winners.unionByName(current)
         newest = self._scan(changes)
-        if len(changes) > 1:
-            pattern = rf"/v(\d+)/{_CHANGES}/[^/]+\z"
+        if len(changes) > len(changed_parts):
+            pattern = rf"/v(\d+)/{_CHANGES}/[^/]+/[^/]+\z"
             version = F.regexp_extract("_metadata.file_path", pattern, 1).cast("bigint")
             versioned = newest.withColumn("_version", version)
             newest = last_per_key(versioned, self.keys, ["_version"]).drop("_version")
-        if not snapshot:
-            return newest
-        untouched = self._scan(snapshot).join(self._scan(changes), list(self.keys), "left_anti")
-        return newest.unionByName(untouched)
-
-    def _store(self, rows: DataFrame, kind: str) -> str:
-        with new_version(self.spark, self.folder) as version:
-            rows.write.parquet(f"{version}/{kind}")
-        return f"{version}/{kind}"
-
-    def _parts(self) -> tuple[list[str], list[str]]:
-        """The paths of the newest snapshot, if there is one, and of the changes after it."""
-        changes = []
-        for version in complete_versions(self.spark, self.folder):
-            if files.exists(self.spark, f"{version}/{_SNAPSHOT}"):
-                return [f"{version}/{_SNAPSHOT}"], changes
-            changes.append(f"{version}/{_CHANGES}")
-        return [], changes
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        if stale:
+            kept = self._scan(stale).join(self._scan(changes), list(self.keys), "left_anti")
+            newest = newest.unionByName(kept)
+        return newest.unionByName(current)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        folders = [f"{self.folder}/{path}" for path in paths]
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _is_cluttered(self) -> bool:
-        snapshot, changes = self._parts()
-        if len(changes) < _FOLD_FROM:
-            return False
-        return len(changes) >= _FOLD_AT or self._bytes(changes) >= self._bytes(snapshot)
+    def _is_cluttered(self, paths: list[str]) -> bool:
+        changes = _of_kind(paths, _CHANGES)
+        if len(changes) >= self.max_changes:
+            return True
+        snapshot = _of_kind(paths, _SNAPSHOT)
+        return len(changes) >= _FOLD_FROM and self._bytes(changes) >= self._bytes(snapshot)
 
     def _bytes(self, paths: list[str]) -> int:
-        return sum(files.total_bytes(self.spark, path) for path in paths)
+        return sum(files.total_bytes(self.spark, f"{self.folder}/{path}") for path in paths)
+
+
+def _of_kind(paths: list[str], kind: str) -> list[str]:
+    return [path for path in paths if path.split("/")[1] == kind]

@@ -2,19 +2,22 @@
 
 A job writes into a new numbered subfolder and marks it complete as its last step. Readers take
 the newest complete version, so a job that fails leaves the earlier output in force, and a job can
-read the output that it is about to replace. Superseded versions are left to the storage's own
-retention rules.
+read the output that it is about to replace. Replaced versions stay until they are expired.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.storage import files
 
-_MARKER = "_COMPLETE"
+MARKER = "_COMPLETE"
+_NEEDED = "_NEEDS.json"
+
+_listeners: ContextVar[tuple[Callable[[str], None], ...]] = ContextVar("listeners", default=())
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -34,19 +37,36 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """
     version = _path(folder, max(_numbers(spark, folder), default=0) + 1)
     yield version
-    files.write_bytes(spark, f"{version}/{_MARKER}", b"")
+    files.write_bytes(spark, f"{version}/{MARKER}", b"")
+    for listener in _listeners.get():
+        listener(version)
+
+
+@contextmanager
+def on_completion(listener: Callable[[str], None]) -> Iterator[None]:
+    """Within the block, tell the listener the path of each version that takes effect."""
+    token = _listeners.set((*_listeners.get(), listener))
+    try:
+        yield
+    finally:
+        _listeners.reset(token)
+
+
+def declare_needed(spark: SparkSession, version: str, names: Iterable[str]) -> None:
+    """Name the folder's earlier versions without which one that is being built is not whole."""
+    files.write_json(spark, f"{version}/{_NEEDED}", sorted(names))
 
 
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the folder's complete versions, newest first."""
     for number in reversed(_numbers(spark, folder)):
-        if files.exists(spark, f"{_path(folder, number)}/{_MARKER}"):
+        if files.exists(spark, f"{_path(folder, number)}/{MARKER}"):
             yield _path(folder, number)
 
 
 def find_version(spark: SparkSession, folder: str) -> str | None:
     """The version in force, if any. A path that names one version stands for itself."""
-    if files.exists(spark, f"{folder}/{_MARKER}"):
+    if files.exists(spark, f"{folder}/{MARKER}"):
         return folder
     return next(complete_versions(spark, folder), None)
 
@@ -59,6 +79,17 @@ def current_version(spark: SparkSession, folder: str) -> str:
     return version
 
 
+def replaced_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the versions before the one in force that it does not need, complete or not."""
+    current = next(complete_versions(spark, folder), None)
+    if current is None:
+        return []
+    declared = f"{current}/{_NEEDED}"
+    needed = files.read_json(spark, declared) if files.exists(spark, declared) else []
+    paths = [_path(folder, number) for number in _numbers(spark, folder)]
+    return [path for path in paths[: paths.index(current)] if path.rsplit("/", 1)[1] not in needed]
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write rows to a new path and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -38,6 +38,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def walk(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of all that is under a folder, each folder after its content."""
+    system, location = locate(spark, folder)
+    paths = []
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            paths += [f"{name}/{inner}" for inner in walk(spark, f"{folder}/{name}")]
+        paths.append(name)
+    return paths
+
+
+def remove_leaf(spark: SparkSession, path: str) -> None:
+    """Remove a file or an empty folder that this run has made, if it is still there."""
+    system, location = locate(spark, path)
+    if not (system.isDirectory(location) and len(system.listStatus(location))):
+        system.delete(location, False)
+
+
 def glob_regex(spark: SparkSession, pattern: str) -> str:
     """The regular expression that Spark's readers take a pattern of file names for."""
     return spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()

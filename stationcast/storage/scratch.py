@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from stationcast.storage import files
 
 _ROW_GROUP_BYTES = 16 * 2**20
 
+_scoped_checkpoints: ContextVar[list[str] | None] = ContextVar("scoped_checkpoints", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without."""
@@ -45,7 +48,24 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive lost executors."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scoped_checkpoints.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove what is `checkpointed` within the block when it ends, not when garbage is collected."""
+    made: list[str] = []
+    token = _scoped_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _scoped_checkpoints.reset(token)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 @contextmanager

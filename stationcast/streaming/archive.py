@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationcast.operators.cleaning import unidentified_reports, usable_reports
 from stationcast.operators.daily_calendar import STATION_DAY, station_days
 from stationcast.settings import ELEMENTS, MIN_HISTORY
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import KeyedTable, by_hash
 from stationcast.sources.station_csv import CSV_PATTERN, READING_ORDER, read_station_csv
 from stationcast.storage.scratch import temporary_tables
 from stationcast.streaming.sources import FILES_PER_BATCH, watch_names
@@ -20,7 +20,8 @@ def clean_days(spark: SparkSession, folder: str) -> KeyedTable:
         file_path string, line bigint, station string, obs_date date,
         prcp double, tmax double, tmin double, tavg double
     """
-    return KeyedTable(spark, f"{folder}/station_days", schema, STATION_DAY, READING_ORDER)
+    path = f"{folder}/station_days"
+    return KeyedTable(spark, path, schema, STATION_DAY, READING_ORDER, by_hash("station"))
 
 
 def set_aside_lines(spark: SparkSession, folder: str) -> KeyedTable:
@@ -69,7 +70,8 @@ def readiness(spark: SparkSession, folder: str) -> KeyedTable:
         station string, observed_days int, first_date date, last_date date,
         missing_days int, ready_on date
     """
-    return KeyedTable(spark, f"{folder}/readiness", schema, ["station"])
+    path = f"{folder}/readiness"
+    return KeyedTable(spark, path, schema, ["station"], partition=by_hash("station"))
 
 
 def track_readiness(

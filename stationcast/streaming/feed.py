@@ -14,7 +14,7 @@ from stationcast.operators.daily_calendar import STATION_DAY
 from stationcast.operators.deduplication import once_per_id
 from stationcast.operators.updates import UPDATE_ORDER, winning_updates
 from stationcast.settings import ELEMENTS, WindowSpec
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import KeyedTable, by_hash
 from stationcast.streaming.writers import start, start_applying
 
 _CLEAN = "clean"
@@ -69,7 +69,7 @@ def context_windows(spark: SparkSession, folder: str) -> KeyedTable:
             obs_date: date, issued_at: timestamp_ntz, update_id: bigint, value: float
         >>
     """
-    return KeyedTable(spark, f"{folder}/windows", schema, ["station"])
+    return KeyedTable(spark, f"{folder}/windows", schema, ["station"], partition=by_hash("station"))
 
 
 def track_context(
@@ -87,7 +87,8 @@ def track_context(
 
     def apply(batch: DataFrame) -> None:
         table = context_windows(batch.sparkSession, folder)
-        touched = table.read().join(batch.select("station").distinct(), "station", "left_semi")
+        stations = batch.select("station").distinct()
+        touched = table.read(near=batch).join(stations, "station", "left_semi")
         remembered = touched.select("station", F.inline("messages"))
         table.upsert(_latest_windows(winning_updates(batch.unionByName(remembered)), context))
 
@@ -134,7 +135,8 @@ def station_audit(spark: SparkSession, folder: str) -> KeyedTable:
         issue_date date, rejected boolean, station string,
         messages bigint, missing_target bigint, backdated bigint
     """
-    return KeyedTable(spark, f"{folder}/stations", schema, ["issue_date", "rejected", "station"])
+    keys, month = ["issue_date", "rejected", "station"], "nvl(unix_date(trunc(issue_date, 'MM')), 0)"
+    return KeyedTable(spark, f"{folder}/stations", schema, keys, partition=month)
 
 
 def audit_feed(
@@ -148,9 +150,10 @@ def audit_feed(
 
     def apply(changed: DataFrame) -> None:
         by_station = station_audit(changed.sparkSession, folder)
-        # A set of calendar days is small, and as a filter it lets the scan skip other days' files.
-        (days,) = by_station.upsert(changed).agg(F.collect_set("issue_date")).first()
-        touched = by_station.read().where(F.col("issue_date").isin(days))
+        stored = by_station.upsert(changed)
+        # A set of calendar days is small enough to be a filter.
+        (days,) = stored.agg(F.collect_set("issue_date")).first()
+        touched = by_station.read(near=stored).where(F.col("issue_date").isin(days))
         feed_audit(changed.sparkSession, folder).upsert(_day_totals(touched))
 
     needed = raw.select(*UPDATE_ORDER, *STATION_DAY, target)

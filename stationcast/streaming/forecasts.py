@@ -1,24 +1,38 @@
 """Scoring sample paths while a forecasting run is still delivering them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.functions import errors
 from stationcast.operators.lookup import Lookup
-from stationcast.operators.sample_paths import summarize_paths, usable_paths
+from stationcast.operators.sample_paths import distinct_paths, summarize_paths, usable_paths
 from stationcast.operators.scoring import holdouts
+from stationcast.schemas import FORECAST_PATHS
 from stationcast.settings import HORIZON
-from stationcast.sources.keyed_table import KeyedTable
-from stationcast.sources.versions import complete_versions, publish_table
-from stationcast.storage.scratch import checkpointed
+from stationcast.sources.keyed_table import KeyedTable, by_hash
 from stationcast.streaming.writers import start_applying
 
+_BY_ITEM = by_hash("item_id")
+# A bucket of paths is read by every batch that adds to it, so it is compacted often.
+_DELIVERIES_PER_BUCKET = 4
+
 
 def running_scores(spark: SparkSession, folder: str) -> KeyedTable:
     """The scores that `score_arriving_paths` keeps."""
     schema = "item_id string, n_paths bigint, mae double, smape double"
-    return KeyedTable(spark, f"{folder}/scores", schema, ["item_id"])
+    return KeyedTable(spark, f"{folder}/scores", schema, ["item_id"], partition=_BY_ITEM)
+
+
+def delivered_paths(spark: SparkSession, folder: str) -> KeyedTable:
+    """The usable paths that `score_arriving_paths` has received."""
+    return KeyedTable(
+        spark,
+        f"{folder}/paths",
+        FORECAST_PATHS,
+        ["item_id", "sample_id"],
+        partition=_BY_ITEM,
+        max_changes=_DELIVERIES_PER_BUCKET,
+    )
 
 
 def score_arriving_paths(
@@ -31,17 +45,19 @@ def score_arriving_paths(
     """Keep `running_scores` current for the median of the paths that have arrived so far.
 
     An exact median needs all of an item's paths, so they are kept in Parquet rather than in stream
-    state. A batch scores only the items that it adds to, and reads back only their range of ids.
+    state. A batch scores only the items that it adds to, and reads only those items' buckets of
+    paths and of true values.
     """
-    truth = checkpointed(holdouts(series, horizon).select("item_id", "truth"))
+    spark, schema = series.sparkSession, "item_id string, truth array<float>"
+    truths = KeyedTable(spark, f"{folder}/truth", schema, ["item_id"], partition=_BY_ITEM)
+    truths.replace(holdouts(series, horizon).select("item_id", "truth"))
+    delivered = delivered_paths(spark, folder)
 
     def apply(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        arrived, stored = _add_delivery(batch, f"{folder}/deliveries")
+        arrived = delivered.upsert(distinct_paths(batch))
         items = Lookup(arrived.select("item_id").distinct(), ["item_id"])
-        lowest, highest = items.table.agg(F.min("item_id"), F.max("item_id")).first()
-        touched = items.join(stored.where(F.col("item_id").between(lowest, highest)), "left_semi")
-        forecasts = summarize_paths(touched, horizon).join(truth, "item_id")
+        touched = items.join(delivered.read(near=items.table, merged=False), "left_semi")
+        forecasts = summarize_paths(touched, horizon).join(truths.read(items.table), "item_id")
         running_scores(spark, folder).upsert(
             forecasts.select(
                 "item_id",
@@ -52,9 +68,3 @@ def score_arriving_paths(
         )
 
     return start_applying(usable_paths(paths, horizon), apply, folder, interval)
-
-
-def _add_delivery(paths: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store the paths; return them, and all deliveries so far. Here every version counts."""
-    spark, arrived = paths.sparkSession, publish_table(paths, folder)
-    return arrived, spark.read.schema(paths.schema).parquet(*complete_versions(spark, folder))

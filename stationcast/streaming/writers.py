@@ -1,10 +1,19 @@
 """Starting a streaming job so that it can be stopped and resumed."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stationcast.sources.expiry import OwnOutputs
+from stationcast.sources.versions import on_completion
+from stationcast.storage.scratch import temporary_checkpoints
+
+# If this session setting is true, a stream removes the versions of its tables that it has itself
+# written and replaced since it was started. A reader that is slower than that has to read again.
+EXPIRE_SETTING = "spark.stationcast.streams.expireReplaced"
+
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in its output folder and resumes from there.
@@ -21,7 +30,17 @@ def start_applying(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch's new or changed rows to `apply`.
 
-    A batch that was cut short is handed over again, so applying it twice must do no harm.
+    A batch that was cut short is handed over again, so applying it twice must do no harm. What a
+    batch checkpoints is removed when it ends.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
+    spark = changes.sparkSession
+    expiring = spark.conf.get(EXPIRE_SETTING, "false").lower() == "true"
+    own = OwnOutputs(spark)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with temporary_checkpoints(spark), on_completion(own.note) if expiring else nullcontext():
+            apply(batch)
+        own.expire(folder)
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch)
     return start(writer, folder, interval)

@@ -5,10 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.expiry import expiring_outputs
+from stationcast.sources.keyed_table import KeyedTable, by_hash
 from stationcast.sources.metadata import RunMetadata, read_metadata, write_metadata
 from stationcast.sources.tables import small_table
-from stationcast.sources.versions import current_version, publish_table, read_published
+from stationcast.sources.versions import (
+    current_version,
+    publish_table,
+    read_published,
+    replaced_versions,
+)
 from stationcast.storage import files
 from stationcast.storage.scratch import temporary_folder
 from tests.helpers import rows_of
@@ -76,6 +82,67 @@ def test_many_upserts_are_folded_into_one_snapshot(spark, tmp_path, rows):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def folders_read(frame):
+    return {"/".join(Path(file).parts[-4:-1]) for file in frame.inputFiles()}
+
+
+def test_only_the_touched_partition_is_read_and_folded(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], (), "length(key)", max_changes=2)
+    table.replace(rows(a=1, b=1, cc=1))
+    table.upsert(rows(a=2))
+    assert folders_read(table.read(near=rows(zz=0, new=0))) == {"v000001/snapshot/part=2"}
+    table.upsert(rows(d=3))
+    assert folders_read(table.read()) == {"v000004/snapshot/part=1", "v000001/snapshot/part=2"}
+    assert rows_of(table.read()) == [("a", 2), ("b", 1), ("cc", 1), ("d", 3)]
+
+
+def test_a_table_keeps_its_buckets_in_a_session_with_other_settings(spark, tmp_path, rows):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    for value, session in enumerate([spark, other]):
+        table = KeyedTable(session, str(tmp_path), LAYOUT, ["key"], partition=by_hash("key"))
+        table.upsert(rows(**dict.fromkeys("abcdefg", value)))
+    assert rows_of(table.read()) == [(key, 1) for key in "abcdefg"]
+
+
+def test_expiry_removes_only_what_its_own_run_wrote_and_replaced(spark, tmp_path, rows):
+    folder = str(tmp_path)
+    publish_table(rows(earlier=0), folder)
+    with expiring_outputs(spark) as outputs:
+        for number in range(3):
+            publish_table(rows(a=number), folder, partition_by=("key",))
+    foreign = [tmp_path / "notes.txt", tmp_path / "v000003" / "key=a" / "mine.txt"]
+    for file in foreign:
+        file.write_text("the user's own")
+
+    assert outputs.expire(folder) == [f"{folder}/v000002", f"{folder}/v000003"]
+    assert outputs.expire(folder) == []
+    assert not (tmp_path / "v000002").exists() and foreign[0].exists()
+    assert [path for path in (tmp_path / "v000003").rglob("*") if path.is_file()] == foreign[1:]
+    assert rows_of(read_published(spark, folder), "key", "value") == [("a", 2)]
+    assert rows_of(read_published(spark, f"{folder}/v000001")) == [("earlier", 0)]
+    assert f"{folder}/v000001" in replaced_versions(spark, folder)
+
+
+def test_a_stopped_expiry_goes_on_and_spares_what_a_table_needs(spark, tmp_path, rows, monkeypatch):
+    table = KeyedTable(spark, f"{tmp_path}/table", LAYOUT, ["key"], (), "length(key)", 2)
+    with expiring_outputs(spark) as outputs:
+        table.replace(rows(a=0, bb=0))
+        for number in range(1, 4):
+            table.upsert(rows(a=number))
+
+    def remove_and_stop(*arguments, remove=files.remove_leaf):
+        remove(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "remove_leaf", remove_and_stop)
+        outputs.expire(str(tmp_path))
+    outputs.expire(str(tmp_path))
+    assert files.child_names(spark, table.folder) == ["v000001", "v000004", "v000005"]
+    assert rows_of(table.read()) == [("a", 3), ("bb", 0)]
+
+
 def test_scratch_data_goes_to_the_shared_folder_and_is_removed(spark):
     with temporary_folder(spark, "test") as folder:
         files.write_json(spark, f"{folder}/note.json", {"a": 1})
