@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 from stationcast import schemas
 from stationcast.operators.audit import first_records, summarize_splits
 from stationcast.plans import refresh
-from stationcast.plans.audit import audit_dataset
-from stationcast.plans.backtest import backtest, score_paths
+from stationcast.plans.audit import audit_dataset, check_dataset
+from stationcast.plans.backtest import backtest
+from stationcast.plans.checked_dataset import prepare_and_check
 from stationcast.plans.end_to_end import run_all
-from stationcast.plans.forecast import publish_forecast
+from stationcast.plans.forecast import publish_forecast, verify_forecast
+from stationcast.plans.forecast_report import publish_report
 from stationcast.plans.prepare import prepare_from_files
 from stationcast.plans.train import spec_for, train
 from stationcast.queries.catalog import QUERIES
@@ -20,9 +22,10 @@ from stationcast.session import build_session
 from stationcast.settings import ELEMENTS, HORIZON, MIN_HISTORY, SAMPLE_PATHS, PreparationRules
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
 from stationcast.sources.station_csv import CSV_PATTERN
-from stationcast.sources.versions import publish_table
+from stationcast.sources.versions import publish_table, replaced_versions
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import watch_parquet
+from stationcast.streaming.writers import EXPIRE_SETTING
 
 # The streaming jobs that read nothing but a folder of Parquet files, with the files' schema.
 _PARQUET_STREAMS = {
@@ -53,7 +56,7 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(folder, help=f"the {folder} folder")
         return subparser
 
-    for name, job in (("prepare", _prepare), ("run", _run)):
+    for name, job in (("prepare", _prepare), ("prepare-all", _prepare_all), ("run", _run)):
         options = command(name, job, "input", "output")
         options.add_argument("--target", type=str.lower, choices=ELEMENTS, default="tmax")
         options.add_argument("--horizon", type=int, default=HORIZON, help="days to forecast")
@@ -63,11 +66,14 @@ def build_parser() -> ArgumentParser:
 
     command("describe", _describe, "dataset")
     command("audit", _audit, "dataset", "output")
+    command("check", _check, "dataset", "output")
     command("train", _train, "dataset", "model")
     options = command("backtest", _backtest, "model", "dataset", "output")
     options.add_argument("--paths", type=int, default=SAMPLE_PATHS, help="paths per series")
     command("score", _score, "paths", "dataset", "output")
     command("forecast", _forecast, "dataset", "model", "output")
+    command("verify", _verify, "forecast", "feed", "output")
+    command("list-replaced", _list_replaced, "output")
 
     command("store-archive", _store_archive, "archive", "store")
     command("merge-feed", _merge_feed, "feed", "store")
@@ -78,6 +84,7 @@ def build_parser() -> ArgumentParser:
     watch.add_argument("--stream", choices=_PARQUET_STREAMS, required=True)
     for options in (watch_files, watch_paths, watch):
         options.add_argument("--interval", help="keep watching, e.g. every '5 minutes'")
+        options.add_argument("--expire", action="store_true", help="remove own replaced versions")
 
     command("queries", _list_queries)
     options = command("query", _query, "tables")
@@ -95,6 +102,11 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     prepare_from_files(spark, args.input, args.output, _rules(args), args.pattern)
 
 
+def _prepare_all(spark: SparkSession, args: Namespace) -> None:
+    """Build the daily table and the dataset from station CSV files, and check what was stored."""
+    prepare_and_check(spark, args.input, args.output, _rules(args), args.pattern).show()
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Prepare, audit, train and backtest, going on from the last finished stage."""
     run_all(spark, args.input, args.output, _rules(args), args.pattern)
@@ -112,6 +124,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     audit_dataset(spark, args.dataset, args.output).show()
 
 
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Store a dataset's split overview, and check its nesting and its records."""
+    check_dataset(spark, args.dataset, args.output)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the regression forecaster."""
     train(spark, args.dataset, args.model)
@@ -123,10 +140,8 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Score Parquet sample paths from any forecaster on the test split."""
-    paths = spark.read.schema(schemas.FORECAST_PATHS).parquet(args.paths)
-    horizon = spec_for(dataset_metadata(spark, args.dataset)).horizon
-    publish_table(score_paths(load_split(spark, args.dataset, "test"), paths, horizon), args.output)
+    """Store scores, mean scores and a chart table for Parquet paths from any forecaster."""
+    publish_report(spark, args.dataset, args.paths, args.output)
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
@@ -136,6 +151,18 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     publish_forecast(series, args.model, args.output, spec_for(metadata), metadata.target_column)
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Compare a published forecast with the values that a Parquet feed reports."""
+    messages = spark.read.schema(schemas.DAILY_UPDATES).parquet(args.feed)
+    verify_forecast(messages, args.forecast, args.output)
+
+
+def _list_replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print the versions in a folder that its output no longer needs, and that may be removed."""
+    for version in replaced_versions(spark, args.output):
+        print(version)
+
+
 def _store_archive(spark: SparkSession, args: Namespace) -> None:
     """Start stored station-days and series from a Parquet archive of raw reports."""
     raw = spark.read.schema(schemas.OBSERVATIONS).parquet(args.archive)
@@ -152,12 +179,14 @@ def _merge_feed(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_files(spark: SparkSession, args: Namespace) -> None:
     """Keep clean station-days current as station CSV files arrive."""
+    spark.conf.set(EXPIRE_SETTING, args.expire)
     query = archive.ingest_station_files(spark, args.landing, args.output, interval=args.interval)
     query.awaitTermination()
 
 
 def _watch_paths(spark: SparkSession, args: Namespace) -> None:
     """Keep the test series' scores current as sample paths arrive."""
+    spark.conf.set(EXPIRE_SETTING, args.expire)
     paths = watch_parquet(spark, args.landing, schemas.FORECAST_PATHS)
     series = load_split(spark, args.dataset, "test")
     horizon = spec_for(dataset_metadata(spark, args.dataset)).horizon
@@ -167,6 +196,7 @@ def _watch_paths(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a stream over arriving Parquet files of reports or feed messages."""
+    spark.conf.set(EXPIRE_SETTING, args.expire)
     start, schema = _PARQUET_STREAMS[args.stream]
     rows = watch_parquet(spark, args.landing, schema)
     start(rows, args.output, interval=args.interval).awaitTermination()

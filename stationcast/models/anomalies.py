@@ -9,9 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stationcast.settings import WindowSpec
-
-DAYS_PER_YEAR = 365.25
+from stationcast.settings import DAYS_PER_YEAR, WindowSpec
 
 # Anomalies beyond this many usual sizes count as that many, so no spike can steer the fit.
 MAX_ANOMALY = 8.0

@@ -1,5 +1,7 @@
 """Sample paths, and the per-step median, mean and standard deviation that sum them up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,43 @@ def distinct_paths(paths: DataFrame) -> DataFrame:
     return paths.dropDuplicates(["item_id", "sample_id"])
 
 
-def summarize_paths(
-    paths: DataFrame, horizon: int = HORIZON, max_gathered: int = MAX_GATHERED_PATHS
+def per_item(
+    paths: DataFrame,
+    gathered: Callable[[DataFrame], DataFrame],
+    scattered: Callable[[DataFrame], DataFrame],
+    horizon: int = HORIZON,
+    max_gathered: int = MAX_GATHERED_PATHS,
 ) -> DataFrame:
-    """Per item, the `SUMMARY` of its distinct usable paths, with one array entry per step.
+    """Reduce each item's distinct usable paths to one row, in one of two equivalent ways.
 
-    An item's paths are normally gathered in one place, at the cost of a single shuffle. Items with
-    more than `max_gathered` rows are summarised across the cluster instead, just as exactly.
+    An item's paths are normally gathered in one place, at the cost of a single shuffle: `gathered`
+    gets rows of `item_id`, `n_paths` and `paths`. Items with more than `max_gathered` rows stay
+    spread over the cluster: `scattered` gets a row of `item_id`, `step` and `value` per value.
     """
+
+    def in_one_place(rows: DataFrame) -> DataFrame:
+        items = distinct_paths(rows.repartition("item_id")).groupBy("item_id")
+        count, listed = F.count("*").alias("n_paths"), F.collect_list("sample_path").alias("paths")
+        return gathered(items.agg(count, listed))
+
     sizes = paths.groupBy("item_id").count()
     crowded = Lookup(sizes.where(F.col("count") > max_gathered).select("item_id"), ["item_id"])
     usable = usable_paths(paths, horizon)
     if crowded.size == 0:
-        return _summarize_gathered(usable, horizon)
-    ordinary = _summarize_gathered(crowded.join(usable, "left_anti"), horizon)
-    return ordinary.unionByName(_summarize_scattered(crowded.join(usable, "left_semi")))
+        return in_one_place(usable)
+    values = checkpointed(distinct_paths(crowded.join(usable, "left_semi"))).selectExpr(
+        "item_id", "posexplode(CAST(sample_path AS array<double>)) AS (step, value)"
+    )
+    return in_one_place(crowded.join(usable, "left_anti")).unionByName(scattered(values))
+
+
+def summarize_paths(
+    paths: DataFrame, horizon: int = HORIZON, max_gathered: int = MAX_GATHERED_PATHS
+) -> DataFrame:
+    """Per item, the exact `SUMMARY` of its distinct usable paths, with one array entry per step."""
+    return per_item(
+        paths, lambda items: with_summary(items, horizon), _summarize_values, horizon, max_gathered
+    )
 
 
 def with_summary(forecasts: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -67,15 +91,7 @@ def with_summary(forecasts: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
-def _summarize_gathered(paths: DataFrame, horizon: int) -> DataFrame:
-    items = distinct_paths(paths.repartition("item_id")).groupBy("item_id")
-    return with_summary(items.agg(F.collect_list("sample_path").alias("paths")), horizon)
-
-
-def _summarize_scattered(paths: DataFrame) -> DataFrame:
-    values = checkpointed(distinct_paths(paths)).selectExpr(
-        "item_id", "posexplode(CAST(sample_path AS array<double>)) AS (step, value)"
-    )
+def _summarize_values(values: DataFrame) -> DataFrame:
     moments = values.groupBy("item_id", "step").agg(
         F.count("*").alias("n_paths"),
         F.avg("value").alias("mean"),

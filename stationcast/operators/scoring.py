@@ -28,6 +28,9 @@ from stationcast.storage.scratch import checkpointed
 # What `with_holdout` adds to a series.
 HOLDOUT = ("forecast_start", "truth", "recent", "last_value", "mase_scale")
 
+# What is stored of an item's scores.
+SCORE_COLUMNS = ("item_id", "n_paths", "n_scored", "mae", "smape", "mase_scale", "mase")
+
 # The most scores whose median is taken in one task.
 MAX_GATHERED_SCORES = 1_000_000
 

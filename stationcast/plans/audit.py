@@ -1,14 +1,18 @@
-"""The audit of a stored dataset for missing values."""
+"""The audit of a stored dataset for missing values, and the checks of its form."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators import audit
 from stationcast.plans.reports import write_report
-from stationcast.sources.dataset import load_dataset
-from stationcast.sources.versions import current_version, new_version
+from stationcast.plans.train import spec_for
+from stationcast.sources.dataset import dataset_metadata, load_dataset
+from stationcast.sources.versions import current_version, new_version, write_parquet
 from stationcast.storage.scratch import checkpointed
 
 DETAILS = "details"
+OVERVIEW = "split_overview"
+NESTING = "nesting"
+PROBLEMS = "record_problems"
 
 
 def audit_dataset(spark: SparkSession, dataset_folder: str, output_folder: str) -> DataFrame:
@@ -21,3 +25,20 @@ def audit_dataset(spark: SparkSession, dataset_folder: str, output_folder: str)
         splits = [split.asDict() for split in summary.collect()]
         write_report(spark, version, inputs={"dataset": dataset}, splits=splits)
     return summary
+
+
+def check_dataset(spark: SparkSession, dataset_folder: str, output_folder: str) -> dict:
+    """Store a dataset's split overview, nesting check and record check. Returns the report."""
+    dataset = current_version(spark, dataset_folder)
+    series, spec = load_dataset(spark, dataset), spec_for(dataset_metadata(spark, dataset))
+    with new_version(spark, output_folder) as version:
+        audit.overview_points(series).write.parquet(f"{version}/{OVERVIEW}")
+        nesting = write_parquet(audit.nesting_report(series, spec.horizon), f"{version}/{NESTING}")
+        problems = write_parquet(audit.record_problems(series, spec), f"{version}/{PROBLEMS}")
+        return write_report(
+            spark,
+            version,
+            inputs={"dataset": dataset},
+            badly_nested=nesting.where("NOT is_sound").count(),
+            problems=dict(problems.groupBy("problem").count().collect()),
+        )

@@ -62,9 +62,7 @@ def backtest(
 def score_paths(series: DataFrame, paths: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Each series' scores for the median of sample paths from elsewhere; the means are logged."""
     scores = scoring.with_scores(scoring.match_paths(series, paths, horizon))
-    scores = checkpointed(
-        scores.select("item_id", "n_paths", "n_scored", "mae", "smape", "mase_scale", "mase")
-    )
+    scores = checkpointed(scores.select(*scoring.SCORE_COLUMNS))
     log.info("mean MASE %s, mean sMAPE %s", *scores.agg(F.avg("mase"), F.avg("smape")).first())
     return scores
 

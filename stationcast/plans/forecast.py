@@ -1,17 +1,19 @@
-"""The real forecast: the days after each series ends."""
+"""The real forecast, for the days after each series ends, and its later verification."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.arrays import is_present
+from stationcast.functions.arrays import is_present, last_present
 from stationcast.models.regression import RegressionForecaster
 from stationcast.models.store import write_model
-from stationcast.operators import sample_paths
+from stationcast.operators import sample_paths, verification
 from stationcast.operators.windows import cut_windows
-from stationcast.plans.reports import write_report
+from stationcast.plans.reports import read_report, write_report
 from stationcast.settings import SAMPLE_PATHS, WindowSpec
 from stationcast.sources.metadata import DEFAULT_TARGET
-from stationcast.sources.versions import new_version, publish_table
+from stationcast.sources.versions import current_version, new_version, read_published, write_parquet
+
+DAYS = "days"
 
 
 def publish_forecast(
@@ -24,16 +26,38 @@ def publish_forecast(
 ) -> DataFrame:
     """Refit on all days of the series, save the model, and store and return its forecast.
 
-    Every series with a value gets the median and band of its sample paths for each coming day.
+    Every series with a value gets the median and band of its sample paths for each coming day,
+    beside its last value as the `naive` forecast.
     """
     spark = series.sparkSession
     model = RegressionForecaster.fit(series, spec)
     with new_version(spark, model_folder) as version:
         write_model(spark, version, model, target)
         write_report(spark, version, training_loss=model.training_loss)
-    windows = cut_windows(series.where(F.exists("target", is_present)), "test", spec)
-    drawn = model.sample(windows, ["item_id", "forecast_start"], paths)
+    known = series.where(F.exists("target", is_present))
+    naive = last_present("target").cast("double")
+    windows = cut_windows(known.withColumn("naive", naive), "test", spec)
+    drawn = model.sample(windows, ["item_id", "forecast_start", "naive"], paths)
     steps = sample_paths.by_step(sample_paths.with_summary(drawn, spec.horizon))
     forecast_date = F.expr("date_add(forecast_start, h - 1)").alias("forecast_date")
-    table = steps.select("item_id", "h", forecast_date, "median", "mean", "std", "lo", "hi")
-    return publish_table(table, output_folder)
+    table = steps.select("item_id", "h", forecast_date, "median", "mean", "std", "lo", "hi", "naive")
+    with new_version(spark, output_folder) as published:
+        write_report(spark, published, inputs={"model": version}, target=target)
+        return write_parquet(table, f"{published}/{DAYS}")
+
+
+def verify_forecast(feed: DataFrame, forecast_folder: str, output_folder: str) -> DataFrame:
+    """Store and return a published forecast's days beside the values that a raw feed reports.
+
+    Nothing is fitted. The report has each step's rows verified, median error and share in the band.
+    """
+    spark = feed.sparkSession
+    published = current_version(spark, forecast_folder)
+    target = read_report(spark, published)["target"].lower()
+    days = verification.with_reported_values(read_published(spark, published, DAYS), feed, target)
+    with new_version(spark, output_folder) as version:
+        stored = write_parquet(days, f"{version}/{DAYS}")
+        steps = sorted(verification.verification_by_step(stored).collect())
+        inputs = {"forecast": published}
+        write_report(spark, version, inputs=inputs, steps=[step.asDict() for step in steps])
+    return stored

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.operators import baselines, sample_paths, scoring
+from stationcast.operators import baselines, sample_paths, scoring, skill
+from stationcast.plans import forecast_report
 from stationcast.plans.backtest import score_paths
-from stationcast.queries.inputs import split_series
+from stationcast.queries.inputs import dataset_folder, split_series
 from stationcast.sources.tables import read_table
+from stationcast.storage.scratch import new_folder
 
 
 def score_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +15,18 @@ def score_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_paths(*_series_and_paths(spark, data_dir))
 
 
+def publish_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored evaluation of the sample paths: each series' chart and scores, and the means."""
+    dataset, report = dataset_folder(spark, data_dir), new_folder(spark, "report")
+    forecast_report.publish_report(spark, dataset, f"{data_dir}/forecast_paths.parquet", report)
+    return forecast_report.report_by_series(spark, report)
+
+
+def skill_against_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' whole forecast distribution beats what its earlier years tell."""
+    return skill.skill_against_climatology(*_series_and_paths(spark, data_dir))
+
+
 def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the band of one standard deviation, per item and step."""
     summaries = sample_paths.summarize_paths(read_table(spark, data_dir, "forecast_paths"))

@@ -4,6 +4,46 @@ from stationcast.queries.inputs_sql import BANDS, EPSILON, POINTS, SCORES, seaso
 
 SCORE_STORED_FORECASTS = f"WITH {SCORES} SELECT * EXCLUDE (naive_mae) FROM scores"
 
+PUBLISH_FORECAST_REPORT = f"""
+WITH {SCORES},
+charts AS (
+    SELECT item_id, min(obs_date) AS chart_start, list(actual ORDER BY h) AS actual,
+           list(median ORDER BY h) FILTER (median IS NOT NULL) AS median,
+           list(mean - std ORDER BY h) FILTER (mean IS NOT NULL) AS lo,
+           list(mean + std ORDER BY h) FILTER (mean IS NOT NULL) AS hi
+    FROM test_days LEFT JOIN bands USING (item_id, h) WHERE h > -30 GROUP BY item_id
+)
+SELECT item_id, coalesce(n_paths, 0) AS n_paths, chart_start, actual, median, lo, hi, mase, smape,
+       avg(mase) OVER () AS mean_mase, avg(smape) FILTER (mase IS NOT NULL) OVER () AS mean_smape
+FROM charts LEFT JOIN scores USING (item_id)
+"""
+
+
+def _crps(values: str) -> str:
+    return f"""SELECT item_id, h, sqrt(count(*))::BIGINT AS n_values,
+           avg(abs(a.x - a.actual)) - avg(abs(a.x - b.x)) / 2 AS crps
+    FROM {values} a JOIN {values} b USING (item_id, h) GROUP BY item_id, h"""
+
+
+SKILL_AGAINST_CLIMATOLOGY = f"""
+WITH {SCORES},
+truth AS (SELECT * FROM test_days WHERE h >= 1 AND actual IS NOT NULL),
+drawn AS (SELECT item_id, h, actual, sampled AS x FROM truth JOIN path_values USING (item_id, h)),
+earlier AS (
+    SELECT item_id, h, actual, t - floor(365.25 * k)::INT + unnest(range(-7, 8)) AS t
+    FROM (SELECT *, unnest(range(1, t // 365 + 3)) AS k FROM truth)
+),
+climate AS (
+    SELECT item_id, earlier.h, earlier.actual, test_days.actual AS x
+    FROM earlier JOIN test_days USING (item_id, t) WHERE test_days.actual IS NOT NULL
+)
+SELECT item_id, own.n_values AS n_paths, count(*)::INT AS n_scored, avg(own.crps) AS crps,
+       avg(other.crps) AS climate_crps,
+       CASE WHEN climate_crps >= 1e-9 THEN 1 - avg(own.crps) / climate_crps END AS skill
+FROM ({_crps("drawn")}) own JOIN ({_crps("climate")}) other USING (item_id, h)
+GROUP BY item_id, own.n_values
+"""
+
 FORECAST_BANDS = f"WITH {BANDS} SELECT *, mean - std AS lo, mean + std AS hi FROM bands"
 
 FORECAST_PLOT_TABLE = f"""

@@ -8,8 +8,10 @@ from stationcast.operators.baselines import replay_history
 from stationcast.operators.inference import ModelFunction, forecast_with
 from stationcast.operators.sample_paths import path_rows
 from stationcast.operators.windows import cut_windows
-from stationcast.plans import backtest, end_to_end, forecast, train
+from stationcast.plans import backtest, end_to_end, forecast, prepare, train
 from stationcast.queries.inputs import dataset_folder, split_series, unpacked
+from stationcast.sources.dataset import load_split
+from stationcast.sources.tables import read_table
 from stationcast.sources.text_files import ALL_FILES
 from stationcast.storage.scratch import new_folder
 
@@ -46,7 +48,18 @@ def generate_sample_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and band for the days after each series ends, from a model of all known days."""
     series, folder = split_series(spark, data_dir, "test"), new_folder(spark, "forecast")
-    return forecast.publish_forecast(series, f"{folder}/model", f"{folder}/forecast")
+    return forecast.publish_forecast(series, f"{folder}/model", f"{folder}/forecast").drop("naive")
+
+
+def verify_forecasts_against_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast published from the archive, beside the values that the feed later reports."""
+    folder = new_folder(spark, "verification")
+    prepare.prepare_from_reports(read_table(spark, data_dir, "observations"), f"{folder}/dataset")
+    series = load_split(spark, f"{folder}/dataset", "test")
+    forecast.publish_forecast(series, f"{folder}/model", f"{folder}/forecast")
+    feed = read_table(spark, data_dir, "daily_updates")
+    verified = forecast.verify_forecast(feed, f"{folder}/forecast", f"{folder}/verified")
+    return verified.drop("mean", "lo", "hi")
 
 
 def score_user_model(

@@ -6,6 +6,7 @@ from stationcast.operators.daily_calendar import densify, gather, with_enough_hi
 from stationcast.operators.features import with_time_features
 from stationcast.operators.windows import COVARIATES
 from stationcast.plans import prepare, refresh
+from stationcast.plans.checked_dataset import prepare_and_check
 from stationcast.plans.daily_tables import store_split_days
 from stationcast.queries.inputs import kept_days, raw_reports, unpacked
 from stationcast.settings import HORIZON, PreparationRules
@@ -23,6 +24,12 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dataset(spark, output)
 
 
+def files_to_checked_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every station, from the daily table, dataset and checks that the files give."""
+    with unpacked(spark, data_dir, "station_files") as files:
+        return prepare_and_check(spark, files, new_folder(spark, "checked"), pattern=ALL_FILES)
+
+
 def prepare_legacy_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset of highest temperatures, built from the archive under the legacy rules."""
     return _prepare_archive(spark, data_dir, PreparationRules(legacy=True))

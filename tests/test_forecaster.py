@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationcast.models.regression import RegressionForecaster
 from stationcast.models.store import load_model, write_model
 from stationcast.operators.windows import cut_windows
-from stationcast.queries import forecasting, preparation_sql
+from stationcast.queries import forecasting, inputs_sql, preparation_sql
 from stationcast.queries.inputs import split_series
 from stationcast.settings import DAILY_LAGS
 from stationcast.sources.versions import new_version
@@ -122,6 +122,25 @@ def test_files_to_scores(spark, sample_dir):
     assert scores.mae.mean() < 0.85 * scores.naive_mae.mean()
 
 
+def test_published_forecasts_are_verified_against_the_latest_reports(spark, sample_dir):
+    latest = f"""SELECT station, obs_date, tmax FROM ({inputs_sql.typed("daily_updates")})
+        WHERE tmax IS NOT NULL QUALIFY {inputs_sql.IS_LATEST_MESSAGE}"""
+    ends = f"WITH {inputs_sql.DAYS} SELECT station, max(obs_date) FROM days GROUP BY 1 HAVING count(*) >= 365"
+    reported = {(s, d): v for s, d, v in zip(*run_sql(latest, sample_dir).to_pydict().values())}
+    last_days = dict(zip(*run_sql(ends, sample_dir).to_pydict().values()))
+
+    rows = forecasting.verify_forecasts_against_feed(spark, sample_dir).collect()
+    assert len({(row.item_id, row.h) for row in rows}) == len(rows) == 30 * len(last_days)
+    for row in rows:
+        assert row.forecast_date == last_days[row.item_id] + dt.timedelta(row.h)
+        assert row.actual == reported.get((row.item_id, row.forecast_date))
+    checked = [row for row in rows if row.actual is not None]
+    assert all(row.abs_error == abs(row.median - row.actual) for row in checked)
+    naive_error = np.median([abs(row.naive - row.actual) for row in checked])
+    assert np.median([row.abs_error for row in checked]) < 0.95 * naive_error
+    assert 0.4 < np.mean([row.in_band for row in checked]) < 0.9
+
+
 def test_held_out_days_never_influence_the_paths(spark, tiny_dir, tmp_path):
     rows = read_rows(tiny_dir, "prepared_series")
     for row in rows:

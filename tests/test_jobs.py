@@ -1,19 +1,22 @@
 """What the batch jobs store beside their results, and how they go on after a stop."""
 
 import datetime as dt
+import math
 import random
 from pathlib import Path
 
 import pytest
 
+from stationcast import schemas
 from stationcast.cli import build_parser
 from stationcast.plans import audit, backtest, daily_tables, end_to_end, prepare, refresh
+from stationcast.plans.forecast import DAYS
 from stationcast.plans.reports import read_report
-from stationcast.queries import archive_sql, datasets_sql, preparation_sql
+from stationcast.queries import archive_sql, datasets_sql, inputs_sql, preparation, preparation_sql
 from stationcast.queries.inputs import dataset_folder
 from stationcast.settings import PreparationRules
 from stationcast.sources.dataset import load_dataset
-from stationcast.sources.tables import read_table
+from stationcast.sources.tables import read_table, small_table
 from stationcast.sources.versions import current_version, find_version, read_published
 from stationcast.streaming import archive, feed, forecasts
 from tests.awkward_tables import BAD_DATES, csv_body, station_reports
@@ -98,6 +101,29 @@ def test_the_audit_lists_every_affected_series(spark, awkward_dir, tmp_path):
     assert_same_table(details, run_sql(datasets_sql.MISSING_VALUE_DETAILS, awkward_dir))
 
 
+def test_the_checked_dataset_accounts_for_every_station(spark, awkward_dir):
+    lines = f"""WITH {inputs_sql.CSV_DAYS}
+        SELECT station, count(DISTINCT file_path) AS n_files, count(*) AS n_lines,
+               (SELECT count(*) FROM days WHERE station = csv_rows.station)::INT AS kept_days,
+               if(kept_days >= 365, 'kept', 'short_history') AS status
+        FROM csv_rows WHERE station IS NOT NULL GROUP BY station"""
+    account = preparation.files_to_checked_dataset(spark, awkward_dir).toArrow()
+    assert_same_table(account.select(range(5)), run_sql(lines, awkward_dir))
+
+    dataset = run_sql(preparation_sql.PREPARE_DATASET, awkward_dir).to_pylist()
+    series = {row["item_id"]: row for row in dataset if row["split"] == "test"}
+    for row in account.to_pylist():
+        if row["status"] != "kept":
+            assert list(row.values())[5:] == [None] * 9
+            continue
+        own = series[row["station"]]
+        n_days, placed = len(own["target"]), all(map(math.isfinite, own["feat_static_real"]))
+        assert (row["n_days"], row["mean_tmax"]) == (n_days, pytest.approx(sum(own["target"]) / n_days))
+        ends = [own["start_ts"].date() + dt.timedelta(n_days - 1 - cut) for cut in (60, 30)]
+        assert [row["train_end"], row["validation_end"]] == ends and row["is_sound"]
+        assert row["problems"] == ([] if placed else ["bad_static_real"])
+
+
 def deliveries(spark, data_dir):
     """The feed in parts that come out of order and overlap."""
     messages = read_table(spark, data_dir, "daily_updates")
@@ -160,10 +186,41 @@ def test_the_command_line_goes_from_files_to_a_forecast(spark, csv_folder, tmp_p
     assert "series_with_nans" in capsys.readouterr().out
     assert read_report(spark, f"{tmp_path}/scores")["series"] == 2
     assert read_published(spark, f"{tmp_path}/scores", backtest.PLOT_TABLE).count() == 2 * 20
-    forecast = read_published(spark, f"{tmp_path}/forecast").where("item_id = 'A'")
+    forecast = read_published(spark, f"{tmp_path}/forecast", DAYS).where("item_id = 'A'")
     assert rows_of(forecast, "forecast_date") == [(day(400 + step),) for step in range(10)]
     assert "target_column=TMIN" in (model / "v000002/config/metadata.txt").read_text()
 
+    issued = dt.datetime(2021, 3, 1)
+    sent = [(number, issued, "A", str(day(400)), None, None, tmin) for number, tmin in enumerate("97x")]
+    small_table(spark, sent, schemas.DAILY_UPDATES).write.parquet(f"{tmp_path}/feed")
+    run_command(spark, "verify", tmp_path / "forecast", tmp_path / "feed", tmp_path / "verified")
+    first = forecast.where("h = 1").first()
+    error = abs(first.median - 0.7)
+    assert read_report(spark, f"{tmp_path}/verified")["steps"] == [
+        {"h": 1, "n_verified": 1, "share_in_band": error <= first.std, "median_error": error}
+    ]
+
+
+def test_the_command_line_goes_from_files_to_daily_table_and_charts(spark, csv_folder, tmp_path):
+    dataset, checks, report = (f"{tmp_path}/{name}" for name in ("dataset", "again", "report"))
+    paths = [("A", 0, [1.0] * 30), ("A", 1, [3.0] * 30)]
+    small_table(spark, paths, schemas.FORECAST_PATHS).write.parquet(f"{tmp_path}/paths")
+    run_command(spark, "prepare-all", csv_folder, tmp_path)
+    run_command(spark, "check", dataset, checks)
+    run_command(spark, "score", tmp_path / "paths", dataset, report)
+
+    days = read_published(spark, dataset, prepare.PROCESSED_DAYS)
+    assert (days.count(), len(days.columns)) == (900, 16)
+    train_ends = read_published(spark, checks, audit.OVERVIEW).where("is_train_end")
+    assert rows_of(train_ends, "item_id", "obs_date") == [("A", day(339)), ("B", day(439))]
+    assert read_report(spark, checks)["problems"] == {"bad_static_real": 6}
+    chart = read_published(spark, report, backtest.PLOT_TABLE)
+    assert rows_of(chart.groupBy("item_id", "median", "lo", "hi").count()) == [
+        ("A", None, None, None, 30), ("A", 2, 1, 3, 30), ("B", None, None, None, 60),
+    ]
+    scores = dict(rows_of(read_published(spark, report, backtest.SCORES), "item_id", "mase"))
+    assert scores == {"A": read_report(spark, report)["mean_mase"], "B": None}
+
 
 def test_the_command_line_runs_streams(spark, csv_folder, tiny_dir, tmp_path):
     run_command(spark, "watch-files", csv_folder, tmp_path / "days")
@@ -180,7 +237,8 @@ def test_the_command_line_scores_paths_at_once_and_as_they_arrive(spark, tiny_di
     run_command(spark, "score", paths, dataset, tmp_path / "once")
     run_command(spark, "watch-paths", paths, dataset, tmp_path / "running")
     running = forecasts.running_scores(spark, f"{tmp_path}/running").read()
-    assert rows_of(running) == rows_of(read_published(spark, f"{tmp_path}/once"), *running.columns)
+    scores = read_published(spark, f"{tmp_path}/once", backtest.SCORES)
+    assert rows_of(running) == rows_of(scores.where("n_paths > 0"), *running.columns)
 
 
 def test_the_command_line_merges_a_feed(spark, tiny_dir, tmp_path):

@@ -3,7 +3,7 @@
 import pytest
 
 from stationcast import schemas
-from stationcast.operators import sample_paths, scoring
+from stationcast.operators import sample_paths, scoring, skill
 from stationcast.queries import evaluation_sql
 from stationcast.queries.inputs import split_series
 from stationcast.sources.tables import read_table, small_table
@@ -39,3 +39,19 @@ def test_too_many_scores_to_gather_get_the_same_median(spark, sample_dir):
     scores = scoring.with_scores(scoring.match_paths(series, paths))
     overall = scoring.overall_scores(scores, max_gathered=3).toArrow()
     assert_same_table(overall, run_sql(evaluation_sql.OVERALL_FORECAST_SCORES, sample_dir))
+
+
+def test_skill_by_a_worked_example(spark):
+    a_year_ago = [2, 6, *[None] * 370]
+    series = series_frame(spark, {"a": [*a_year_ago[:359], 3], "young": [*a_year_ago[:357], 3]})
+    drawn = [(item, number, [value]) for item in ("a", "young") for number, value in enumerate([3, 4])]
+    paths = small_table(spark, drawn, schemas.FORECAST_PATHS)
+    assert rows_of(skill.skill_against_climatology(series, paths, horizon=1)) == [
+        ("a", 2, 1, 0.25, 1, 0.75)
+    ]
+
+
+def test_items_too_large_to_gather_get_the_same_skill(spark, tiny_dir):
+    series, paths = split_series(spark, tiny_dir, "test"), read_table(spark, tiny_dir, "forecast_paths")
+    found = skill.skill_against_climatology(series, paths, max_gathered=0).toArrow()
+    assert_same_table(found, run_sql(evaluation_sql.SKILL_AGAINST_CLIMATOLOGY, tiny_dir))
