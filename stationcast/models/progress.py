@@ -1,5 +1,6 @@
 """The progress of a training run, stored after every epoch so that a stopped run can go on."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,23 +10,38 @@ from stationcast.models.optimizer import OptimizerState
 from stationcast.sources.versions import find_version, new_version
 from stationcast.storage import files
 
+log = logging.getLogger(__name__)
+
+# Sums of the same data differ by less than this share of the largest, however they are added up.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Progress:
-    """A folder of stored epochs. `run` describes the data and settings that they belong to."""
+    """A folder of stored epochs. They belong to the settings that `run` describes, and to the
+    data whose `moments` are given, which are all that training knows of it.
+    """
 
     spark: SparkSession
     folder: str
     run: str
+    moments: np.ndarray
 
-    def resume(self, initial_weights: np.ndarray) -> tuple[OptimizerState, list]:
-        """The state after the last stored epoch, and the history with one entry per epoch."""
+    def resume(self, initial_weights: np.ndarray, epochs: int) -> tuple[OptimizerState, list]:
+        """The state after the last stored epoch, and the history with one entry per epoch.
+
+        Training starts anew if the data has changed since, or has gone beyond `epochs`.
+        """
         version = find_version(self.spark, self.folder)
         if version is None:
             return OptimizerState.starting_at(initial_weights), []
         stored = files.read_json(self.spark, f"{version}/progress.json")
         if stored["run"] != self.run:
             raise ValueError(f"{self.folder} holds the progress of another run: {stored['run']}")
+        change = np.abs(files.read_array(self.spark, f"{version}/moments.npy") - self.moments).max()
+        if change > _ROUNDING * np.abs(self.moments).max() or stored["steps"] > epochs:
+            log.info("%s belongs to other data or a longer run; starting anew", version)
+            return OptimizerState.starting_at(initial_weights), []
         vectors = files.read_array(self.spark, f"{version}/state.npy")
         return OptimizerState(*vectors, stored["steps"]), stored["history"]
 
@@ -33,5 +49,6 @@ class Progress:
         """Store the state after the history's last epoch."""
         with new_version(self.spark, self.folder) as version:
             files.write_array(self.spark, f"{version}/state.npy", state.vectors)
+            files.write_array(self.spark, f"{version}/moments.npy", self.moments)
             facts = {"run": self.run, "steps": state.steps, "history": history}
             files.write_json(self.spark, f"{version}/progress.json", facts)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.models.regression import RegressionForecaster
-from stationcast.models.store import load_model
 from stationcast.operators import sample_paths, scoring
 from stationcast.operators.windows import cut_windows
 from stationcast.plans.reports import log, write_report
+from stationcast.plans.train import load_model_to_score
 from stationcast.settings import HORIZON, SAMPLE_PATHS
 from stationcast.sources.dataset import load_split
 from stationcast.sources.versions import current_version, new_version, publish_table, write_parquet
@@ -27,13 +27,14 @@ def backtest(
     """Store and return each test series' scores, for the median of the model's sample paths.
 
     A table for charts and a report of the mean scores are stored beside them. Paths are summed up
-    in the task that draws them and are never shuffled or stored.
+    in the task that draws them and are never shuffled or stored. A model that has seen the test
+    days is refused.
     """
     inputs = {
         "model": current_version(spark, model_folder),
         "dataset": current_version(spark, dataset_folder),
     }
-    model = load_model(spark, inputs["model"])
+    model = load_model_to_score(spark, inputs["model"], "test")
     series = scoring.with_holdout(load_split(spark, inputs["dataset"], "test"), model.spec.horizon)
     windows = cut_windows(series, "validation", model.spec)
     drawn = model.sample(windows, ["item_id", *scoring.HOLDOUT, "n_days"], paths)

@@ -7,7 +7,7 @@ from stationcast.functions.arrays import nan_to_null
 from stationcast.models.regression import RegressionForecaster
 from stationcast.models.store import load_model, write_model
 from stationcast.operators.windows import cut_windows
-from stationcast.plans.reports import write_report
+from stationcast.plans.reports import read_report, write_report
 from stationcast.settings import HORIZON, SPLITS, WindowSpec
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
 from stationcast.sources.metadata import RunMetadata
@@ -50,9 +50,20 @@ def train(
         )
 
 
+def load_model_to_score(spark: SparkSession, model_folder: str, split: str) -> RegressionForecaster:
+    """The saved model, unless it may have been fitted on the days that the split holds out."""
+    fitted_on = read_report(spark, model_folder).get("inputs", {}).get("split")
+    if fitted_on not in SPLITS[: SPLITS.index(split)]:
+        raise ValueError(
+            f"the model in {model_folder} was fitted on {fitted_on or 'all days'},"
+            f" so it has seen the days that {split} holds out"
+        )
+    return load_model(spark, model_folder)
+
+
 def validate(spark: SparkSession, model_folder: str, dataset_folder: str) -> DataFrame:
     """The saved model's prediction and spread beside each validation series' last horizon."""
-    model = load_model(spark, model_folder)
+    model = load_model_to_score(spark, model_folder, "validation")
     windows = cut_windows(load_split(spark, dataset_folder, "validation"), "validation", model.spec)
     with_past = windows.where("split_point > 0")
     predicted = model.predict(with_past, ["item_id", "forecast_start", "future"])

@@ -51,13 +51,12 @@ def fit_by_epochs(
     """Fit and save a model without intercept by one full-gradient update per epoch.
 
     Returns each epoch's loss before its update and the weights after it. Every finished epoch is
-    stored in the progress folder, and a run that finds progress there goes on from it.
+    stored in the progress folder, and a run that finds progress on the same data goes on from it.
     """
     spark, moments, history = series.sparkSession, lag_moments(series, lags), []
     if moments.n_examples:
-        run = f"{moments.n_examples} examples, lags {list(lags)}, {optimizer}"
-        progress = Progress(spark, progress_folder, run)
-        state, history = progress.resume(np.zeros(len(lags)))
+        progress = Progress(spark, progress_folder, f"lags {list(lags)}, {optimizer}", moments.sums)
+        state, history = progress.resume(np.zeros(len(lags)), epochs)
         for epoch in range(state.steps, epochs):
             loss = moments.mean_squared_error(state.weights)
             state = optimizer.step(state, moments.gradient(state.weights))

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -153,10 +154,11 @@ def test_refreshing_feed_by_feed_equals_a_full_rebuild(spark, awkward_dir, tmp_p
     assert rows_of(rewritten, "item_id") == [("",), ("EDGE",), ("GAPS",), ("SHORT",)]
 
 
-def test_a_stopped_run_redoes_only_the_unfinished_stages(spark, csv_folder, tmp_path, monkeypatch):
+def test_a_rerun_redoes_only_unfinished_or_stale_stages(spark, csv_folder, tmp_path, monkeypatch):
     def stop(*arguments, **facts):
         raise InterruptedError
 
+    csv_folder = shutil.copytree(csv_folder, f"{tmp_path}/downloads")
     run = f"{tmp_path}/stopped"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("stationcast.plans.train.write_report", stop)
@@ -173,6 +175,10 @@ def test_a_stopped_run_redoes_only_the_unfinished_stages(spark, csv_folder, tmp_
     assert [current_version(spark, f"{run}/{stage}")[-1] for stage in stages] == list("2232")
     assert len(shorter.first().median_forecast) == 7
 
+    Path(csv_folder, "C.csv").write_text(Path(csv_folder, "A.csv").read_text().replace('"A"', '"C"'))
+    extended = end_to_end.run_all(spark, csv_folder, run, PreparationRules(horizon=7))
+    assert rows_of(extended, "item_id") == [("A",), ("B",), ("C",)]
+
 
 def test_the_command_line_goes_from_files_to_a_forecast(spark, csv_folder, tmp_path, capsys):
     dataset, model = tmp_path / "dataset", tmp_path / "model"
@@ -189,6 +195,8 @@ def test_the_command_line_goes_from_files_to_a_forecast(spark, csv_folder, tmp_p
     forecast = read_published(spark, f"{tmp_path}/forecast", DAYS).where("item_id = 'A'")
     assert rows_of(forecast, "forecast_date") == [(day(400 + step),) for step in range(10)]
     assert "target_column=TMIN" in (model / "v000002/config/metadata.txt").read_text()
+    with pytest.raises(ValueError, match="has seen the days that test holds out"):
+        run_command(spark, "backtest", model, dataset, tmp_path / "scores")
 
     issued = dt.datetime(2021, 3, 1)
     sent = [(number, issued, "A", str(day(400)), None, None, tmin) for number, tmin in enumerate("97x")]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationcast.models import saved_lag_models
 from stationcast.plans import train_lags
@@ -54,6 +55,16 @@ def test_training_goes_on_from_the_last_stored_epoch(spark, tiny_dir, tmp_path):
         train_lags.fit_by_epochs(series, model, f"{tmp_path}/stopped", lags=[1, 2])
 
 
+def test_corrected_values_are_trained_on_anew(spark, tiny_dir, tmp_path):
+    series = split_series(spark, tiny_dir, "train")
+    doubled = series.withColumn("target", F.expr("transform(target, value -> value * 2F)"))
+    before, after = (
+        train_lags.fit_by_epochs(data, f"{tmp_path}/model", f"{tmp_path}/progress", epochs=2).first()
+        for data in (series, doubled)
+    )
+    assert after.mean_loss == pytest.approx(4 * before.mean_loss)
+
+
 def test_a_trained_model_can_be_applied_as_a_saved_one(spark, tiny_dir, tmp_path):
     series, model = split_series(spark, tiny_dir, "train"), f"{tmp_path}/model"
     longer = train_lags.fit_by_epochs(series, model, f"{tmp_path}/a", epochs=4, lags=[1, 7])
