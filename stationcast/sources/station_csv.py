@@ -158,7 +158,7 @@ def _lines_of_split_files(text: DataFrame) -> DataFrame:
     splits = _with_layout(splits.withColumn("shift", shift), F.first("first_text").over(in_file))
     keys = ["file_path", "offset"]
     placed = Lookup(splits.select(*keys, "header", "places", "shift"), keys).join(rows, "inner")
-    return placed.selectExpr("file_path", "header", "places", "row + shift AS line", "text")
+    return placed.selectExpr("file_path", "header", "places", "row + nvl(shift, 0) AS line", "text")
 
 
 def _with_layout(files: DataFrame, first_line: Column) -> DataFrame:
