@@ -1,5 +1,6 @@
 """Joining rows with hot keys to a table, without gathering any key in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from stationcast.storage.scratch import checkpointed
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 24
+_CELLS_PER_PARTITION = 16
+_LEAST_ROWS_PER_SALT = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,29 +33,25 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which no key of `rows` fills more than about half a partition.
 
-    The keys of `rows` are counted first, or those of `counted` if that has the same keys and is
-    cheaper to read. The rows of a hot key are dealt out by the hash of `spread_by` (all columns by
-    default), and only that key's rows of `table` are copied. There are fewer than two hot keys per
-    shuffle partition, and only their hashes are collected.
+    The rows are counted first, per cell of their keys' hash; so are those of `counted` instead, if
+    that has the same keys and is cheaper to read. The rows of a hot cell are dealt out by the hash
+    of `spread_by` (all columns by default), and only that cell's rows of `table` are copied. What is
+    collected is one count per cell, and there are a fixed number of cells per shuffle partition.
     """
-    counted = rows if counted is None else counted
-    key_hash = F.xxhash64(*keys)
-    rows_per_salt = max(counted.count() / (2 * shuffle_partitions(rows.sparkSession)), 1)
-    hot = (
-        counted.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        .where("salts > 1")
-        .collect()
-    )
+    partitions = shuffle_partitions(rows.sparkSession)
+    cell = F.pmod(F.xxhash64(*keys), F.lit(_CELLS_PER_PARTITION * partitions))
+    sizes = dict((rows if counted is None else counted).groupBy(cell).count().collect())
+    rows_per_salt = max(sum(sizes.values()) / (2 * partitions), _LEAST_ROWS_PER_SALT)
+    hot = [(key, math.ceil(n / rows_per_salt)) for key, n in sizes.items() if n > rows_per_salt]
     if not hot:
         return rows.join(table, list(keys), how)
-    hash_name, salts_name, salt_name = (unused_name(n, rows, table) for n in ("key", "of", "salt"))
-    hot_keys = small_table(rows.sparkSession, hot, f"{hash_name} bigint, {salts_name} bigint")
+    cell_name, salts_name, salt_name = (unused_name(n, rows, table) for n in ("key", "of", "salt"))
+    hot_cells = small_table(rows.sparkSession, hot, f"{cell_name} bigint, {salts_name} bigint")
     salts = F.coalesce(salts_name, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col(hash_name), "left")
-        return marked.withColumn(salt_name, salt).drop(hash_name, salts_name)
+        marked = side.join(F.broadcast(hot_cells), cell == F.col(cell_name), "left")
+        return marked.withColumn(salt_name, salt).drop(cell_name, salts_name)
 
     dealt = salted(rows, F.floor(uniform(*(spread_by or rows.columns)) * salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
