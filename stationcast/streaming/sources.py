@@ -29,10 +29,10 @@ def watch_names(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The full `path` of each matching file that arrives at any depth. No file is opened."""
-    reader = spark.readStream.format("binaryFile").schema("path string")
-    return reader.load(
-        folder, recursiveFileLookup=True, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch
-    )
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(folder, maxFilesPerTrigger=files_per_batch).select("path")
 
 
 def share_of_batch(count: int, batches: int = REPLAY_BATCHES) -> int:

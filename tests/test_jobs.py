@@ -103,11 +103,10 @@ def test_the_audit_lists_every_affected_series(spark, awkward_dir, tmp_path):
 
 
 def test_the_checked_dataset_accounts_for_every_station(spark, awkward_dir):
-    lines = f"""WITH {inputs_sql.CSV_DAYS}
+    lines = f"""WITH {inputs_sql.CSV_DAYS}, kept AS (SELECT station, count(*) AS n FROM days GROUP BY 1)
         SELECT station, count(DISTINCT file_path) AS n_files, count(*) AS n_lines,
-               (SELECT count(*) FROM days WHERE station = csv_rows.station)::INT AS kept_days,
-               if(kept_days >= 365, 'kept', 'short_history') AS status
-        FROM csv_rows WHERE station IS NOT NULL GROUP BY station"""
+               coalesce(n, 0)::INT AS kept_days, if(n >= 365, 'kept', 'short_history') AS status
+        FROM csv_rows LEFT JOIN kept USING (station) WHERE station IS NOT NULL GROUP BY station, n"""
     account = preparation.files_to_checked_dataset(spark, awkward_dir).toArrow()
     assert_same_table(account.select(range(5)), run_sql(lines, awkward_dir))
 

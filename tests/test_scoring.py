@@ -7,7 +7,7 @@ from stationcast.operators import sample_paths, scoring, skill
 from stationcast.queries import evaluation_sql
 from stationcast.queries.inputs import split_series
 from stationcast.sources.tables import read_table, small_table
-from tests.helpers import assert_same_table, run_sql, series_frame
+from tests.helpers import assert_same_table, rows_of, run_sql, series_frame
 
 
 def test_worked_example(spark):
