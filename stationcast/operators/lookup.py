@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stationcast.functions.draws import uniform
-from stationcast.sources.tables import small_table
 from stationcast.storage.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -46,7 +45,8 @@ def salted_join(
     if not hot:
         return rows.join(table, list(keys), how)
     cell_name, salts_name, salt_name = (unused_name(n, rows, table) for n in ("key", "of", "salt"))
-    hot_cells = small_table(rows.sparkSession, hot, f"{cell_name} bigint, {salts_name} bigint")
+    hot_cells = rows.sparkSession.sql(f"VALUES {', '.join(map(str, hot))}")
+    hot_cells = hot_cells.toDF(cell_name, salts_name)
     salts = F.coalesce(salts_name, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
