@@ -17,7 +17,6 @@ from stationcast.llm.documents import doc_id, open_uniform, word_count
 from stationcast.llm.selection import columns_of
 from stationcast.operators.lookup import Lookup, unused_name
 from stationcast.operators.ranking import with_offset
-from stationcast.sources.tables import spread
 from stationcast.storage.scratch import checkpointed, temporary_tables
 
 Store = Callable[[DataFrame], DataFrame]
@@ -50,9 +49,8 @@ def plan_mix(
     """
     source = F.col("source").cast("string").alias("source")
     with temporary_tables(docs.sparkSession, "source-mix") as store:
-        rows = spread(docs.select("doc_id", "source", "text"))
         # As a struct, the null source is a join key like any other.
-        sized = rows.select(doc_id(), F.struct(source).alias("origin"), word_count().alias("size"))
+        sized = docs.select(doc_id(), F.struct(source).alias("origin"), word_count().alias("size"))
         sized = store(sized).withColumns(
             {
                 "length_class": F.expr("if(size = 0, 0, length(bin(size)))"),
