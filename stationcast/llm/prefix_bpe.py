@@ -6,95 +6,109 @@ before it. Following last tokens backwards gives the encoding, and a longer text
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
+from functools import partial
 
 _PIECE_START = -1
-_MOST_REMEMBERED = 2**18
+_MOST_VERDICTS = 2**20
 
-# What the next byte needs to know: each token that is under way, as its bytes so far and the last
-# token before it. The newest has no bytes yet, and so names the last token of the whole prefix.
-State = tuple[tuple[bytes, int], ...]
+
+class _Memo(dict):
+    """A dictionary that computes what it lacks."""
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> object:
+        value = self[key] = self._compute(key)
+        return value
 
 
 class PrefixEncoder:
-    """Fills tables of last tokens. Steps already taken are remembered, up to a bound."""
+    """Fills tables of last tokens. What it remembers is bounded whatever it has read."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._longest = max(self._lengths.values())
         self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
-        self._forget()
+        self._states = _Memo(self._new_state)
+        self._merges = _Memo(self._merges_of)
+        self._may_follow = _Memo(lambda token: _Memo(partial(self._fits, token)))
+        self._verdicts = 0
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of the piece, going on from the entries `known`."""
-        table = list(known)
-        state = self._number(self._state_after(piece, table)) if table else 0
-        for byte in piece[len(table) :]:
-            following = self._steps.get(state << 8 | byte)
-            state = self._take_step(state, byte) if following is None else following
-            table.append(self._last_of[state])
-        return table
+        table = [_PIECE_START, *known]
+        following, _ = self._states[b""]
+        for byte in piece[: len(known)]:
+            following, _ = following[byte]
+        for byte in piece[len(known) :]:
+            following, endings = following[byte]
+            for token, length, may_follow in endings:
+                if may_follow[table[-length]]:
+                    table.append(token)
+                    break
+        return table[1:]
 
     def token_ids(self, piece: bytes, table: Sequence[int]) -> list[int]:
         """The piece's encoding, read from its table. A piece that is a token is that token."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, end = [], len(table)
+        ids, end, tokens = [], len(table), self._tokens
         while end:
-            ids.append(table[end - 1])
-            end -= self._lengths[ids[-1]]
+            ids.append(token := table[end - 1])
+            end -= len(tokens[token])
         return ids[::-1]
 
-    def _forget(self) -> None:
-        self._steps: dict[int, int] = {}
-        self._numbers: dict[State, int] = {}
-        self._states: list[State] = []
-        self._last_of: list[int] = []
-        self._verdicts: dict[tuple[int, bytes], bool] = {}
-        self._number(((b"", _PIECE_START),))
-
-    def _number(self, state: State) -> int:
-        if state not in self._numbers:
-            self._numbers[state] = len(self._states)
-            self._states.append(state)
-            self._last_of.append(state[-1][1])
-        return self._numbers[state]
-
-    def _state_after(self, piece: bytes, table: list[int]) -> State:
-        end = len(table)
-        return tuple(
-            (piece[start:end], table[start - 1] if start else _PIECE_START)
-            for start in range(max(end - self._longest, 0), end + 1)
-            if piece[start:end] in self._beginnings
-        )
-
-    def _take_step(self, number: int, byte: int) -> int:
-        state, added = self._states[number], bytes([byte])
-        if len(self._steps) >= _MOST_REMEMBERED:
-            self._forget()
-            number = self._number(state)
-        grown = [(begun + added, before) for begun, before in state]
-        grown = [candidate for candidate in grown if candidate[0] in self._beginnings]
-        last = next(t for t, before in grown if t in self._ranks and self._fits(before, t))
-        following = self._number((*grown, (b"", self._ranks[last])))
-        self._steps[number << 8 | byte] = following
-        return following
-
-    def _fits(self, before: int, token: bytes) -> bool:
-        """Whether merging the bytes of the two tokens gives just these two."""
-        if (before, token) not in self._verdicts:
-            pair = [token] if before == _PIECE_START else [self._tokens[before], token]
-            self._verdicts[before, token] = self._merged(b"".join(pair)) == pair
-        return self._verdicts[before, token]
-
-    def _merged(self, content: bytes) -> list[bytes]:
-        parts = [content[i : i + 1] for i in range(len(content))]
-        while len(parts) > 1:
+    def _new_state(self, begun: bytes) -> tuple[_Memo, list[tuple]]:
+        """After a text whose longest end that begins a token is `begun`: the state after each
+        further byte, and the tokens that the text ends with, longest first.
+        """
+
+        def after(byte: int) -> tuple[_Memo, list[tuple]]:
+            longer = begun + bytes([byte])
+            while longer not in self._beginnings:
+                longer = longer[1:]
+            return self._states[longer]
+
+        ends = (begun[start:] for start in range(len(begun)))
+        endings = [(self._ranks[end], len(end)) for end in ends if end in self._ranks]
+        return _Memo(after), [(token, size, self._may_follow[token]) for token, size in endings]
+
+    def _fits(self, token: int, before: int) -> bool:
+        """Whether merging the bytes of the two tokens gives just these two.
+
+        Both tokens' own merges are replayed side by side. They fit unless, at some point, the
+        merge across their boundary would come first.
+        """
+        self._verdicts += 1
+        if self._verdicts % _MOST_VERDICTS == 0:
+            for verdicts in self._may_follow.values():
+                verdicts.clear()
+        right = self._merges[token]
+        if before == _PIECE_START or right[-1][1] != self._tokens[token]:
+            return right[-1][1] == self._tokens[token]
+        left, done_left, done_right = self._merges[before], 0, 0
+        while True:
+            (next_left, _, last), (next_right, first, _) = left[done_left], right[done_right]
+            across = self._ranks.get(last + first, math.inf)
+            if across < next_left and across <= next_right:
+                return False
+            if next_left == next_right == math.inf:
+                return True
+            if next_left <= next_right:
+                done_left += 1
+            else:
+                done_right += 1
+
+    def _merges_of(self, token: int) -> list[tuple[float, bytes, bytes]]:
+        """Each stage of merging a token's bytes: the next merge's rank, the first and last part."""
+        parts, stages = [bytes([byte]) for byte in self._tokens[token]], []
+        while True:
             ranks = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            if min(ranks) == math.inf:
-                break
-            at = ranks.index(min(ranks))
+            lowest = min(ranks, default=math.inf)
+            stages.append((lowest, parts[0], parts[-1]))
+            if lowest == math.inf:
+                return stages
+            at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts

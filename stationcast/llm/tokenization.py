@@ -3,8 +3,9 @@
 import base64
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 from pathlib import Path
 
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 from stationcast.functions.tensors import each_array, in_slices
 from stationcast.llm.documents import doc_id, whole_text
 from stationcast.llm.prefix_bpe import PrefixEncoder
-from stationcast.llm.words import as_lists, text_slices
+from stationcast.llm.words import as_lists, offsets_of, text_slices
 from stationcast.sources.tables import spread
 
 # The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_MOST_CACHED_PIECES = 2**19
+# Each distinct phrase in this much text is encoded once.
+_BYTES_AT_ONCE = 2**25
+_PHRASES_AT_ONCE = 2**14
+_MOST_CACHED_PIECES = 2**16
 _LONGEST_CACHED_PIECE = 32
 _ROWS_DECODED_AT_ONCE = 256
 
@@ -57,14 +61,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     ranks, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, tokens = regex.compile(pattern).findall, _token_table(ranks.value)
+        split = partial(regex.compile(pattern).findall, concurrent=False)
+        tokens = _token_table(ranks.value)
         packed_ids = _PieceCache(PrefixEncoder(ranks.value)).__getitem__
-        for rows in text_slices(batches):
-            packed = [b"".join(map(packed_ids, split(text))) for text in rows["text"].to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            lists = as_lists(ids, [len(one) // ids.itemsize for one in packed])
-            result = pa.record_batch({"doc_id": rows["doc_id"], "token_ids": lists})
-            yield result.append_column("decoded", _decoded(lists, tokens)) if round_trip else result
+
+        def encode_phrase(phrase: str) -> bytes:
+            return b"".join(map(packed_ids, split(phrase)))
+
+        for portion in text_slices(batches, _BYTES_AT_ONCE):
+            for rows, lists in _token_lists(portion, pattern, encode_phrase):
+                decoded = {"decoded": _decoded(lists, tokens)} if round_trip else {}
+                yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": lists, **decoded})
 
     columns = "doc_id bigint, token_ids array<int>" + (", decoded binary" if round_trip else "")
     return spread(docs.select(doc_id(), whole_text())).mapInArrow(encode_all, columns)
@@ -138,16 +145,64 @@ def reencode(edited: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(reencode_all, columns)
 
 
+def _token_lists(
+    portion: pa.RecordBatch, pattern: str, encode_phrase: Callable[[str], bytes]
+) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Slices of the rows with their token ids. The distinct phrases are encoded in sorted order."""
+    slices = list(text_slices([portion]))
+    parts, counts = zip(*(_phrases(rows["text"], pattern) for rows in slices))
+    phrases = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+    del parts
+    order = pc.sort_indices(phrases.dictionary).to_numpy()
+    ids, ends = bytearray(), array("i", [0])
+    for start in range(0, len(order), _PHRASES_AT_ONCE):
+        some = phrases.dictionary.take(order[start : start + _PHRASES_AT_ONCE])
+        for phrase in some.to_numpy(zero_copy_only=False):
+            ids += encode_phrase(phrase)
+            ends.append(len(ids) // ends.itemsize)
+    encoded = pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
+    encoded, unread = encoded.take(np.argsort(order)), phrases.indices
+    for rows, bounds in zip(slices, map(offsets_of, counts)):
+        used, unread = encoded.take(unread[: bounds[-1]]), unread[bounds[-1] :]
+        yield rows, pa.ListArray.from_arrays(used.offsets.take(bounds), used.values)
+
+
+def _phrases(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The texts in parts that can be encoded separately, and the number of parts of each text.
+
+    Under `SPLIT_PATTERN`, a space next to a visible ASCII character always begins a piece.
+    """
+    texts = texts.cast(pa.large_string())
+    if pattern != SPLIT_PATTERN:
+        return texts, np.ones(len(texts), int)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    content = texts.buffers()[2][offsets[0] : offsets[-1]]
+    data, offsets = np.frombuffer(content, np.uint8), offsets - offsets[0]
+    visible = (data > 0x20) & (data < 0x7F)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    begins[offsets] = True
+    cuts = np.flatnonzero(begins)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return parts, np.diff(np.searchsorted(cuts, offsets))
+
+
 class _PieceCache(dict):
-    """From a piece of text to its ids as packed 32-bit numbers, for a bounded number of pieces."""
+    """From a piece of text to its ids as packed 32-bit numbers, for a bounded number of pieces.
+
+    A new piece goes on from the table of the one before, so pieces are best asked for in order.
+    """
 
     def __init__(self, encoder: PrefixEncoder) -> None:
-        self._encoder = encoder
+        self._encoder, self._previous, self._table = encoder, b"", []
 
     def __missing__(self, text: str) -> bytes:
         piece = text.encode()
-        ids = self._encoder.token_ids(piece, self._encoder.last_tokens(piece))
-        packed = array("i", ids).tobytes()
+        length = min(len(piece), len(self._previous))
+        differing = int.from_bytes(piece[:length]) ^ int.from_bytes(self._previous[:length])
+        known = self._table[: length - (differing.bit_length() + 7) // 8]
+        self._previous, self._table = piece, self._encoder.last_tokens(piece, known)
+        packed = array("i", self._encoder.token_ids(piece, self._table)).tobytes()
         if len(self) >= _MOST_CACHED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_CACHED_PIECE:

@@ -6,18 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 2**20
 # Rows count as at least this long, which bounds the number of rows in a slice as well.
 _LEAST_ROW_BYTES = 2**10
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about a megabyte of `text`. No text is cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = 2**20
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about that many bytes of `text`. No text is cut."""
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_ROW_BYTES)
-        slice_of_row = offsets_of(sizes)[:-1] // _SLICE_BYTES
+        slice_of_row = offsets_of(sizes)[:-1] // slice_bytes
         _, firsts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)

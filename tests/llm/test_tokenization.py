@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from stationcast.llm import prefix_bpe, queries
 from stationcast.llm.prefix_bpe import PrefixEncoder
 from stationcast.llm.tokenization import (
+    SPLIT_PATTERN,
     Vocabulary,
     decode,
     encode,
@@ -53,15 +54,17 @@ def test_a_table_gives_the_library_encoding_and_can_be_continued(encoders, text,
     assert encoder.last_tokens(piece, encoder.last_tokens(piece[:cut])) == table
 
 
-def test_forgetting_steps_changes_nothing(vocabulary, monkeypatch):
+def test_forgetting_verdicts_changes_nothing(vocabulary, monkeypatch):
     piece = prose(0, 200).encode()
     expected = PrefixEncoder(vocabulary.ranks).last_tokens(piece)
-    monkeypatch.setattr(prefix_bpe, "_MOST_REMEMBERED", 5)
+    monkeypatch.setattr(prefix_bpe, "_MOST_VERDICTS", 5)
     assert PrefixEncoder(vocabulary.ranks).last_tokens(piece) == expected
 
 
 def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark, vocabulary):
     tricky = ["<|endoftext|> it's I'LL  two   spaces \n\n 12.5\u0085x\x1f y  ", "=" * 1001]
+    draw = random.Random(0)
+    tricky += ["".join(draw.choices("   \n\u00a0as'.7é", k=draw.randrange(12))) for _ in range(3000)]
     rows = [*odd_rows(0), *enumerate(tricky, 50)]
     encoded, expected = encode(frame(spark, rows), vocabulary), library_encoder(vocabulary)
     found = Counter((row.doc_id, *row.token_ids) for row in encoded.collect())
@@ -70,6 +73,14 @@ def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark, vocab
     assert decoded == Counter((doc_id, (text or "").encode()) for doc_id, text in rows)
 
 
+@pytest.mark.parametrize("texts", [[None, ""], ["a"], ["one two  three", ""]])
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S*\s+|\S+"])
+def test_tiny_batches_and_other_patterns(spark, vocabulary, texts, pattern):
+    encoded = encode(frame(spark, enumerate(texts), 1), Vocabulary(vocabulary.ranks, pattern), True)
+    expected = library_encoder(vocabulary, pattern)
+    assert rows_of(encoded) == [(n, expected(t or ""), (t or "").encode()) for n, t in enumerate(texts)]
+
+
 def test_unknown_tokens_decode_to_null(spark, vocabulary):
     rows = [(0, None), (1, [64, None]), (2, [-5]), (3, [10**6]), (4, [64])]
     encoded = small_table(spark, rows, "doc_id bigint, token_ids array<int>")
