@@ -108,15 +108,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     machines = docs.sparkSession.sparkContext.broadcast(model.machines)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_families, *of_languages = machines.value
         for rows in text_slices(batches):
             features = trigram_features(rows["text"])
             language, family = np.full((2, rows.num_rows), UNDETERMINED, object)
             score = np.zeros(rows.num_rows)
             readable = rows["readable"].to_numpy(zero_copy_only=False)
-            in_family, certainty = _tournament(features, machines.value[0], len(families))
+            in_family, certainty = _tournament(features, of_families, len(families))
             for number, (name, members) in enumerate(families.items()):
                 own = readable & (in_family == number)
-                winner, within = _tournament(features[own], machines.value[1 + number], len(members))
+                winner, within = _tournament(features[own], of_languages[number], len(members))
                 language[own], family[own] = np.array(members, object)[winner], name
                 score[own] = certainty[own] * within
             names = ["doc_id", "lang_pred", "score", "family"]

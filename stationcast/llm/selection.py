@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stationcast.operators.lookup import Lookup
 
 
-def without_ids(docs: DataFrame, verdicts: DataFrame, kept: Column, once: bool = False) -> DataFrame:
+def without_ids(
+    docs: DataFrame, verdicts: DataFrame, kept: Column, once: bool = False
+) -> DataFrame:
     """The documents less those whose id is `kept` in none of its `verdicts`.
 
     `verdicts` has a row per row of `docs`. With `once`, rows that share an id stay as one row.

@@ -121,8 +121,9 @@ def _with_buckets(
     """Point each slot at its bucket: the prefix that needs no split although its parent did."""
 
     def prefixes(least_depth: int) -> DataFrame:
-        depths = slots.withColumn("depth", F.explode(F.lit([*range(least_depth, global_depth + 1)])))
-        return depths.withColumn("prefix", F.expr(f"shiftright(slot, {global_depth} - depth)"))
+        depths = F.explode(F.sequence(F.lit(least_depth), F.lit(global_depth)))
+        prefix = F.expr(f"shiftright(slot, {global_depth} - depth)")
+        return slots.withColumn("depth", depths).withColumn("prefix", prefix)
 
     nodes = prefixes(0).groupBy("depth", "prefix").agg(*_totals("lowest", "highest"))
     siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))

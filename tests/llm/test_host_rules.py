@@ -16,7 +16,7 @@ def measures_of(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {i + j for i, window in enumerate(windows) if uses[window] > 1 for j in range(3)}
     return (
         len(words),
         sum(map(len, words)),

@@ -26,8 +26,8 @@ def random_weights(draw: np.random.Generator) -> np.ndarray:
 
 def test_the_gradient_equals_finite_differences():
     draw = np.random.default_rng(0)
-    weights, stream, targets = random_weights(draw), draw.integers(0, 8, 34), draw.integers(0, 4, 30)
-    is_word = draw.random(30) < 0.8
+    weights, stream = random_weights(draw), draw.integers(0, 8, 34)
+    targets, is_word = draw.integers(0, 4, 30), draw.random(30) < 0.8
 
     def loss(at: np.ndarray) -> float:
         return -SMALL.log_probabilities(at, stream, targets)[is_word].mean()
@@ -40,7 +40,8 @@ def test_a_word_is_predicted_from_both_sides_but_not_from_itself():
     weights = random_weights(np.random.default_rng(1))
 
     def predicted(*stream: int) -> list[float]:
-        return [SMALL.log_probabilities(weights, np.array(stream), np.array([c]))[0] for c in range(4)]
+        classes = np.arange(SMALL.classes)[:, None]
+        return [SMALL.log_probabilities(weights, np.array(stream), one)[0] for one in classes]
 
     assert np.exp(predicted(1, 2, 3, 4, 5)).sum() == pytest.approx(1)
     assert predicted(1, 2, 3, 4, 5) == predicted(1, 2, 7, 4, 5)
@@ -77,7 +78,8 @@ def test_odd_rows_are_each_scored_whole(spark):
     assert Counter(row[:2] for row in scores) == Counter((i, len(words_of(t))) for i, t in rows)
     for row in scores:
         if row.n_tokens:
-            assert row.pseudo_perplexity == pytest.approx(math.exp(-row.log_likelihood / row.n_tokens))
+            per_word = row.log_likelihood / row.n_tokens
+            assert row.pseudo_perplexity == pytest.approx(math.exp(-per_word))
         else:
             assert (row.log_likelihood, row.pseudo_perplexity) == (0, None)
 

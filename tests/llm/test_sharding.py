@@ -21,7 +21,7 @@ def split_by_hand(rows: list[tuple], prefix: str = "") -> list[tuple]:
     total = sum(size for *_, size in rows)
     if total <= LIMIT or len({bits for _, bits, _ in rows}) == 1:
         return [(doc_id, f"b{prefix}", total, total > LIMIT) for doc_id, *_ in rows]
-    halves = {prefix + bit: [row for row in rows if row[1].startswith(prefix + bit)] for bit in "01"}
+    halves = {prefix + bit: [row for row in rows if row[1][len(prefix)] == bit] for bit in "01"}
     return [placed for longer, half in halves.items() for placed in split_by_hand(half, longer)]
 
 
@@ -51,8 +51,8 @@ def test_written_shards_are_one_file_each_and_read_back_whole(spark, tmp_path, m
     write_shards(docs, str(tmp_path), 50_000)
     stored, directory = read_shards(spark, str(tmp_path))
     assert Counter(stored.collect()) == Counter(docs.collect())
-    folders = sorted(file.parent.name.partition("=")[2] for file in tmp_path.glob("*/shards/*/part*"))
-    assert folders == sorted({row.shard for row in directory.slots.collect()})
+    folders = [file.parent.name.partition("=")[2] for file in tmp_path.glob("*/shards/*/part*")]
+    assert sorted(folders) == sorted({row.shard for row in directory.slots.collect()})
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):

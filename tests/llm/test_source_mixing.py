@@ -42,7 +42,8 @@ def assert_meets_targets(plan: list[Row], tolerance: float) -> None:
     targets = targets_by_hand(sizes)
     assert dict(taken) == pytest.approx(targets, rel=tolerance)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.size * row.copies <= 2 * row.size
         assert not row.size or abs(row.copies - row.target / row.source_size) < 1
 

@@ -63,8 +63,8 @@ def test_forgetting_verdicts_changes_nothing(vocabulary, monkeypatch):
 
 def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark, vocabulary):
     tricky = ["<|endoftext|> it's I'LL  two   spaces \n\n 12.5\u0085x\x1f y  ", "=" * 1001]
-    draw = random.Random(0)
-    tricky += ["".join(draw.choices("   \n\u00a0as'.7é", k=draw.randrange(12))) for _ in range(3000)]
+    draw, characters = random.Random(0), "   \n\u00a0as'.7é"
+    tricky += ["".join(draw.choices(characters, k=draw.randrange(12))) for _ in range(3000)]
     rows = [*odd_rows(0), *enumerate(tricky, 50)]
     encoded, expected = encode(frame(spark, rows), vocabulary), library_encoder(vocabulary)
     found = Counter((row.doc_id, *row.token_ids) for row in encoded.collect())
@@ -78,7 +78,8 @@ def test_odd_rows_encode_like_the_library_and_decode_to_their_bytes(spark, vocab
 def test_tiny_batches_and_other_patterns(spark, vocabulary, texts, pattern):
     encoded = encode(frame(spark, enumerate(texts), 1), Vocabulary(vocabulary.ranks, pattern), True)
     expected = library_encoder(vocabulary, pattern)
-    assert rows_of(encoded) == [(n, expected(t or ""), (t or "").encode()) for n, t in enumerate(texts)]
+    filled = enumerate(text or "" for text in texts)
+    assert rows_of(encoded) == [(number, expected(text), text.encode()) for number, text in filled]
 
 
 def test_unknown_tokens_decode_to_null(spark, vocabulary):
