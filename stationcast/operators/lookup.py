@@ -34,8 +34,8 @@ def salted_join(
 
     The rows are counted first, per cell of their keys' hash; so are those of `counted` instead, if
     that has the same keys and is cheaper to read. The rows of a hot cell are dealt out by the hash
-    of `spread_by` (all columns by default), and only that cell's rows of `table` are copied. What is
-    collected is one count per cell, and there are a fixed number of cells per shuffle partition.
+    of `spread_by` (all columns by default), and only that cell's rows of `table` are copied. One
+    count per cell is collected, and there are a fixed number of cells per shuffle partition.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     cell = F.pmod(F.xxhash64(*keys), F.lit(_CELLS_PER_PARTITION * partitions))

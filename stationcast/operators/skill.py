@@ -104,10 +104,13 @@ def _scattered_crps(values: DataFrame, references: DataFrame) -> DataFrame:
     step = ["item_id", "step"]
     counted = values.groupBy(*step, "value").count()
     placed = with_offset(counted, [*step, "value"], F.col("count"), "offset")
-    steps = placed.groupBy(*step).agg(F.min("offset").alias("start"), F.sum("count").alias("n_paths"))
+    steps = placed.groupBy(*step).agg(
+        F.min("offset").alias("start"), F.sum("count").alias("n_paths")
+    )
     truth = nan_to_null(F.expr("truth[step]")).alias("truth")
     known = Lookup(steps.join(references, "item_id").select(*steps.columns, truth), step)
-    term = "abs(value - truth) - (value - truth) * (2 * (offset - start) + count - n_paths) / n_paths"
+    centred_rank = "(2 * (offset - start) + count - n_paths) / n_paths"
+    term = f"abs(value - truth) - (value - truth) * {centred_rank}"
     return (
         known.join(placed)
         .groupBy(*step, "n_paths")

@@ -40,7 +40,8 @@ def publish_forecast(
     drawn = model.sample(windows, ["item_id", "forecast_start", "naive"], paths)
     steps = sample_paths.by_step(sample_paths.with_summary(drawn, spec.horizon))
     forecast_date = F.expr("date_add(forecast_start, h - 1)").alias("forecast_date")
-    table = steps.select("item_id", "h", forecast_date, "median", "mean", "std", "lo", "hi", "naive")
+    values = ("median", "mean", "std", "lo", "hi", "naive")
+    table = steps.select("item_id", "h", forecast_date, *values)
     with new_version(spark, output_folder) as published:
         write_report(spark, published, inputs={"model": version}, target=target)
         return write_parquet(table, f"{published}/{DAYS}")

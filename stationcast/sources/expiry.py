@@ -34,9 +34,12 @@ class OwnOutputs:
         Frames that still read a removed version will fail.
         """
         own = {path for path in self._written if path.startswith(f"{folder.rstrip('/')}/")}
-        outputs = sorted({posixpath.dirname(version) for version in own})
-        replaced = (v for output in outputs for v in versions.replaced_versions(self._spark, output))
-        expired = [version for version in replaced if version in own]
+        expired = [
+            version
+            for output in sorted(set(map(posixpath.dirname, own)))
+            for version in versions.replaced_versions(self._spark, output)
+            if version in own
+        ]
         for version in expired:
             for name in [versions.MARKER, *self._written[version]]:
                 files.remove_leaf(self._spark, f"{version}/{name}")

@@ -12,7 +12,7 @@ from itertools import batched
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,13 +99,13 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     else:
         top = _opened(small_table(spark, [(root, True)], _LISTING), uri, recursive=False)
         entries = _opened(top.repartition(spark.sparkContext.defaultParallelism, "path"), uri, True)
-    name, below_root = F.substring_index("path", "/", -1), _below(spark, folder, F.col("path"), root)
+    name = F.substring_index("path", "/", -1)
     matching = name.rlike(rf"(?s)\A(?:{files.glob_regex(spark, pattern)})\z") & (name != _ESCAPED)
     return entries.where(matching & ~name.like(".%.crc") & ~F.col("is_folder")).select(
         _file_path(spark, folder, F.col("path"), root),
         "size_bytes",
         "modified_ms",
-        below_root.rlike(_HIDDEN).alias("hidden"),
+        _below(spark, folder, F.col("path"), root).rlike(_HIDDEN).alias("hidden"),
     )
 
 
@@ -149,9 +149,10 @@ def _opened(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         for batch in batches:
             yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
             for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                selector = FileSelector(path, allow_not_found=True, recursive=recursive)
                 found = (
-                    (info.path, info.type != FileType.File, info.size, (info.mtime_ns or 0) // 10**6)
-                    for info in system.get_file_info(FileSelector(path, recursive=recursive))
+                    (info.path, not info.is_file, info.size, (info.mtime_ns or 0) // 10**6)
+                    for info in system.get_file_info(selector)
                 )
                 for rows in batched(found, _ENTRIES_PER_BATCH):
                     yield pa.record_batch(list(zip(*rows)), schema=batch.schema)

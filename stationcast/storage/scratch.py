@@ -56,7 +56,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove what is `checkpointed` within the block when it ends, not when garbage is collected."""
+    """Remove what is `checkpointed` within the block as soon as it ends."""
     made: list[str] = []
     token = _scoped_checkpoints.set(made)
     try:

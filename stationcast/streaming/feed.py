@@ -135,7 +135,8 @@ def station_audit(spark: SparkSession, folder: str) -> KeyedTable:
         issue_date date, rejected boolean, station string,
         messages bigint, missing_target bigint, backdated bigint
     """
-    keys, month = ["issue_date", "rejected", "station"], "nvl(unix_date(trunc(issue_date, 'MM')), 0)"
+    keys = ["issue_date", "rejected", "station"]
+    month = "nvl(100 * year(issue_date) + month(issue_date), 0)"
     return KeyedTable(spark, f"{folder}/stations", schema, keys, partition=month)
 
 

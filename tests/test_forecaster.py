@@ -86,7 +86,8 @@ def test_one_deviation_of_the_paths_covers_about_two_thirds_of_the_truth(spark,
     cube = np.array([paths[item] for item in series])
     truth = np.array([values[-30:] for _, values in series.values()])
     assert cube.shape == (len(paths), 100, 30) and np.isfinite(cube).all()
-    assert np.abs(np.median(cube, axis=1) - cube.mean(axis=1)).mean() > 0.03 * cube.std(axis=1).mean()
+    sampling_noise = np.abs(np.median(cube, axis=1) - cube.mean(axis=1)).mean()
+    assert sampling_noise > 0.03 * cube.std(axis=1).mean()
     covered = np.abs(truth - cube.mean(axis=1)) <= cube.std(axis=1)
     assert 0.6 < covered[~np.isnan(truth)].mean() < 0.78
 
@@ -125,7 +126,8 @@ def test_files_to_scores(spark, sample_dir):
 def test_published_forecasts_are_verified_against_the_latest_reports(spark, sample_dir):
     latest = f"""SELECT station, obs_date, tmax FROM ({inputs_sql.typed("daily_updates")})
         WHERE tmax IS NOT NULL QUALIFY {inputs_sql.IS_LATEST_MESSAGE}"""
-    ends = f"WITH {inputs_sql.DAYS} SELECT station, max(obs_date) FROM days GROUP BY 1 HAVING count(*) >= 365"
+    ends = f"""WITH {inputs_sql.DAYS}
+        SELECT station, max(obs_date) FROM days GROUP BY station HAVING count(*) >= 365"""
     reported = {(s, d): v for s, d, v in zip(*run_sql(latest, sample_dir).to_pydict().values())}
     last_days = dict(zip(*run_sql(ends, sample_dir).to_pydict().values()))
 

@@ -103,10 +103,12 @@ def test_the_audit_lists_every_affected_series(spark, awkward_dir, tmp_path):
 
 
 def test_the_checked_dataset_accounts_for_every_station(spark, awkward_dir):
-    lines = f"""WITH {inputs_sql.CSV_DAYS}, kept AS (SELECT station, count(*) AS n FROM days GROUP BY 1)
+    lines = f"""WITH {inputs_sql.CSV_DAYS},
+        kept AS (SELECT station, count(*) AS n FROM days GROUP BY 1)
         SELECT station, count(DISTINCT file_path) AS n_files, count(*) AS n_lines,
                coalesce(n, 0)::INT AS kept_days, if(n >= 365, 'kept', 'short_history') AS status
-        FROM csv_rows LEFT JOIN kept USING (station) WHERE station IS NOT NULL GROUP BY station, n"""
+        FROM csv_rows LEFT JOIN kept USING (station)
+        WHERE station IS NOT NULL GROUP BY station, n"""
     account = preparation.files_to_checked_dataset(spark, awkward_dir).toArrow()
     assert_same_table(account.select(range(5)), run_sql(lines, awkward_dir))
 
@@ -118,7 +120,8 @@ def test_the_checked_dataset_accounts_for_every_station(spark, awkward_dir):
             continue
         own = series[row["station"]]
         n_days, placed = len(own["target"]), all(map(math.isfinite, own["feat_static_real"]))
-        assert (row["n_days"], row["mean_tmax"]) == (n_days, pytest.approx(sum(own["target"]) / n_days))
+        assert row["n_days"] == n_days
+        assert row["mean_tmax"] == pytest.approx(sum(own["target"]) / n_days)
         ends = [own["start_ts"].date() + dt.timedelta(n_days - 1 - cut) for cut in (60, 30)]
         assert [row["train_end"], row["validation_end"]] == ends and row["is_sound"]
         assert row["problems"] == ([] if placed else ["bad_static_real"])
@@ -174,7 +177,8 @@ def test_a_rerun_redoes_only_unfinished_or_stale_stages(spark, csv_folder, tmp_p
     assert [current_version(spark, f"{run}/{stage}")[-1] for stage in stages] == list("2232")
     assert len(shorter.first().median_forecast) == 7
 
-    Path(csv_folder, "C.csv").write_text(Path(csv_folder, "A.csv").read_text().replace('"A"', '"C"'))
+    third_station = Path(csv_folder, "A.csv").read_text().replace('"A"', '"C"')
+    Path(csv_folder, "C.csv").write_text(third_station)
     extended = end_to_end.run_all(spark, csv_folder, run, PreparationRules(horizon=7))
     assert rows_of(extended, "item_id") == [("A",), ("B",), ("C",)]
 
@@ -198,7 +202,7 @@ def test_the_command_line_goes_from_files_to_a_forecast(spark, csv_folder, tmp_p
         run_command(spark, "backtest", model, dataset, tmp_path / "scores")
 
     issued = dt.datetime(2021, 3, 1)
-    sent = [(number, issued, "A", str(day(400)), None, None, tmin) for number, tmin in enumerate("97x")]
+    sent = [(n, issued, "A", str(day(400)), None, None, tmin) for n, tmin in enumerate("97x")]
     small_table(spark, sent, schemas.DAILY_UPDATES).write.parquet(f"{tmp_path}/feed")
     run_command(spark, "verify", tmp_path / "forecast", tmp_path / "feed", tmp_path / "verified")
     first = forecast.where("h = 1").first()

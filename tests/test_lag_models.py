@@ -58,10 +58,8 @@ def test_training_goes_on_from_the_last_stored_epoch(spark, tiny_dir, tmp_path):
 def test_corrected_values_are_trained_on_anew(spark, tiny_dir, tmp_path):
     series = split_series(spark, tiny_dir, "train")
     doubled = series.withColumn("target", F.expr("transform(target, value -> value * 2F)"))
-    before, after = (
-        train_lags.fit_by_epochs(data, f"{tmp_path}/model", f"{tmp_path}/progress", epochs=2).first()
-        for data in (series, doubled)
-    )
+    folders = (f"{tmp_path}/model", f"{tmp_path}/progress")
+    before, after = (train_lags.fit_by_epochs(s, *folders, 2).first() for s in (series, doubled))
     assert after.mean_loss == pytest.approx(4 * before.mean_loss)
 
 

@@ -44,7 +44,7 @@ def test_too_many_scores_to_gather_get_the_same_median(spark, sample_dir):
 def test_skill_by_a_worked_example(spark):
     a_year_ago = [2, 6, *[None] * 370]
     series = series_frame(spark, {"a": [*a_year_ago[:359], 3], "young": [*a_year_ago[:357], 3]})
-    drawn = [(item, number, [value]) for item in ("a", "young") for number, value in enumerate([3, 4])]
+    drawn = [(item, value, [value]) for item in ("a", "young") for value in (3, 4)]
     paths = small_table(spark, drawn, schemas.FORECAST_PATHS)
     assert rows_of(skill.skill_against_climatology(series, paths, horizon=1)) == [
         ("a", 2, 1, 0.25, 1, 0.75)
@@ -52,6 +52,7 @@ def test_skill_by_a_worked_example(spark):
 
 
 def test_items_too_large_to_gather_get_the_same_skill(spark, tiny_dir):
-    series, paths = split_series(spark, tiny_dir, "test"), read_table(spark, tiny_dir, "forecast_paths")
+    series = split_series(spark, tiny_dir, "test")
+    paths = read_table(spark, tiny_dir, "forecast_paths")
     found = skill.skill_against_climatology(series, paths, max_gathered=0).toArrow()
     assert_same_table(found, run_sql(evaluation_sql.SKILL_AGAINST_CLIMATOLOGY, tiny_dir))

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -113,12 +114,11 @@ def test_shuffled_deliveries_with_restarts(spark, awkward_dir, tmp_path, name):
 def test_the_first_file_by_path_wins_even_if_it_comes_last(spark, awkward_dir, tmp_path):
     landing, folder = f"{tmp_path}/landing", f"{tmp_path}/output"
     files = sorted((tuple(row.values()) for row in read_rows(awkward_dir, "station_files")))
+    ingest = partial(archive.ingest_station_files, spark, landing, folder, ALL_FILES, "tmax", 4)
     while files:
         files, arriving = files[:-6], files[-6:]
         unpack_files(small_table(spark, arriving, schemas.FILE_BODIES), landing)
-        run_until_done(
-            lambda: archive.ingest_station_files(spark, landing, folder, ALL_FILES, files_per_batch=4)
-        )
+        run_until_done(ingest)
 
     days = archive.clean_days(spark, folder).read()
     assert_equals_sql(days, streams_sql.STREAM_STATION_FILES, awkward_dir)

@@ -4,13 +4,13 @@ import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from stationcast import schemas
 from stationcast.plans import refresh
 from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.tables import small_table
 from stationcast.storage.scratch import checkpointed
 from stationcast.streaming import feed, forecasts
 from stationcast.streaming.sources import watch_parquet
@@ -80,9 +80,8 @@ def test_a_long_run_of_path_deliveries_neither_reads_nor_keeps_ever_more(spark,
     paths = [(item, number, [float(number)]) for item in items for number in range(batches)]
     random.Random(0).shuffle(paths)
     (tmp_path / "landing").mkdir()
-    schema = {"item_id": pa.string(), "sample_id": pa.int64(), "sample_path": pa.list_(pa.float32())}
     for batch in range(batches):
-        table = pa.table(list(zip(*paths[batch::batches])), schema=pa.schema(schema))
+        table = small_table(spark, paths[batch::batches], schemas.FORECAST_PATHS).toArrow()
         pq.write_table(table, tmp_path / "landing" / f"{batch}.parquet")
 
     series = checkpointed(series_frame(session, dict.fromkeys(items, [0, 4])))
