@@ -19,6 +19,8 @@ from stationcast.settings import WindowSpec
 # The optional column of a series that holds one array of daily values per covariate.
 COVARIATES = "feat_dynamic_real"
 
+_POINTS_PER_BLOCK = 64
+
 # Gives series, which have `n_days`, one row per chosen `split_point`.
 Sampler = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -45,7 +47,8 @@ class RandomPoints:
     """In each pass, draw every point independently, `per_series` per series on average.
 
     All points have the same chance, so long series give more windows; series too short for any
-    window do not count. Adds `pass_no`, from 1.
+    window do not count. Adds `pass_no`, from 1. One geometric draw per block of points skips to
+    the first that is taken, so most blocks are never looked into.
     """
 
     passes: int = 1
@@ -55,12 +58,20 @@ class RandomPoints:
     def __call__(self, series: DataFrame, spec: WindowSpec) -> DataFrame:
         last_points = last_horizon(series, spec)
         chance = last_points.selectExpr(f"{self.per_series}D / avg(split_point + 1)").scalar()
+        skipped = F.try_divide(F.log1p(-uniform("_stream")), F.log1p(-F.col("_chance")))
+        first = F.col("_block") + F.when(F.col("_chance") >= 1, 0).otherwise(F.floor(skipped))
+        also_taken = uniform("_stream", "split_point") < F.col("_chance")
         return (
-            last_points.withColumn("pass_no", F.expr(f"explode(sequence(1, {self.passes}))"))
-            .withColumn("_stream", F.xxhash64(F.lit(self.seed), "item_id", "pass_no"))
-            .withColumn("split_point", F.expr("explode(sequence(0, split_point))"))
-            .where(uniform("_stream", "split_point") < chance)
-            .drop("_stream")
+            last_points.withColumn("_chance", chance)
+            .withColumn("pass_no", F.expr(f"explode(sequence(1, {self.passes}))"))
+            .withColumn("_block", F.expr(f"explode(sequence(0, split_point, {_POINTS_PER_BLOCK}))"))
+            .withColumn("_stream", F.xxhash64(F.lit(self.seed), "item_id", "pass_no", "_block"))
+            .withColumn("_first", first)
+            .withColumn("_last", F.expr(f"least(_block + {_POINTS_PER_BLOCK - 1}, split_point)"))
+            .where("_first <= _last")
+            .withColumn("split_point", F.expr("explode(sequence(int(_first), _last))"))
+            .where(F.expr("split_point = _first") | also_taken)
+            .drop("_chance", "_block", "_stream", "_first", "_last")
         )
 
 
