@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Documents that share no part key with another provably have no partner, and keep only their
-   size. The others keep their sorted shingles and a bitmap; equal sets are joined as one.
+1. Documents that share too few part keys with others provably have no partner, and keep only
+   their size. The others keep their sorted shingles and a bitmap; equal sets are joined as one.
 2. Those sets meet in size-banded tiles, where bit counts of their bitmaps bound their overlap
    (`jaccard_tiles`).
 3. The pairs that remain have their sorted shingles intersected.
@@ -98,8 +98,8 @@ def _distinct_sets(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's size and `set_id`, and one row for each set that may have a partner."""
     texts = spread(docs.select(doc_id(), whole_text()))
-    suspects = _sharing_a_part(texts.dropna(), similarity).withColumn("suspect", F.lit(True))
-    rows = store(_with_sets(Lookup(suspects, ["doc_id"]).join(texts, "left"), similarity.width))
+    sharing = Lookup(_shared_key_counts(texts.dropna(), similarity), ["doc_id"])
+    rows = store(_with_sets(sharing.join(texts, "left").fillna({"shared_keys": 0}), similarity))
     lone = rows.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS set_id")
     held = rows.where("digest IS NOT NULL")
     first = F.min(F.struct("doc_id", "row"))
@@ -110,8 +110,8 @@ def _distinct_sets(
     return members, sets.select("doc_id", "shingles", "bitmap")
 
 
-def _sharing_a_part(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the documents that have a part key in common with another row.
+def _shared_key_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `doc_id`, no less than the number of its part keys that another row has too, if any.
 
     Keys travel in arrays, one per bucket. A key that repeats within a task is sent only once, and
     its documents are reported directly, so no key is hot.
@@ -130,14 +130,15 @@ def _sharing_a_part(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(columns, ["bucket", "keys", "ids", "sharing"])
 
     def meet(bucket: pa.Table) -> pa.Table:
-        keys, ids, sharing = (
-            bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids", "sharing")
-        )
-        return pa.table({"doc_id": np.union1d(sharing, _sort_out_repeats(keys, ids)[2])})
+        lists = bucket.select(["keys", "ids", "sharing"]).columns
+        keys, ids, sharing = (column.combine_chunks().flatten().to_numpy() for column in lists)
+        sharing = np.concatenate([sharing, _sort_out_repeats(keys, ids)[2]])
+        return pa.table(list(np.unique(sharing, return_counts=True)), ["doc_id", "count"])
 
     columns = "bucket bigint, keys array<bigint>, ids array<bigint>, sharing array<bigint>"
     sent = texts.mapInArrow(send, columns).where("size(keys) + size(sharing) > 0")
-    return sent.groupBy("bucket").applyInArrow(meet, "doc_id bigint").distinct()
+    counts = sent.groupBy("bucket").applyInArrow(meet, "doc_id bigint, count bigint")
+    return counts.groupBy("doc_id").agg(F.sum("count").alias("shared_keys"))
 
 
 def _part_keys(
@@ -158,22 +159,23 @@ def _part_keys(
 
 
 def _sort_out_repeats(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, one id for each, and all ids that have a key which repeats."""
+    """The distinct keys, one id for each, and the id of each use of a key that repeats."""
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     as_before = np.zeros(len(keys), bool)
     as_before[1:] = keys[1:] == keys[:-1]
     repeats = as_before | np.roll(as_before, -1)
-    return keys[~as_before], ids[~as_before], np.unique(ids[repeats])
+    return keys[~as_before], ids[~as_before], ids[repeats]
 
 
-def _with_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Numbered rows with their set's size and, if they are `suspect`, its digest and contents."""
+def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Numbered rows with their set's size, and its digest and contents if it may have a partner."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            shingles, sizes = shingle_sets.shingle_sets(rows["text"], width)
-            held = rows["suspect"].is_valid().to_numpy(zero_copy_only=False) & (sizes > 0)
+            shingles, sizes = shingle_sets.shingle_sets(rows["text"], similarity.width)
+            needed = shingle_sets.least_shared_keys(sizes, similarity.percent)
+            held = (rows["shared_keys"].to_numpy() >= needed) & (sizes > 0)
             offsets = offsets_of(sizes)
             digests, bitmaps = [None] * len(sizes), [None] * len(sizes)
             for row in np.flatnonzero(held):
@@ -199,9 +201,11 @@ def _with_sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The similar ones among stored pairs, with their `overlap` and `jaccard`."""
+    ids = pairs.selectExpr("explode(array(left_id, right_id)) AS doc_id").distinct()
+    paired = Lookup(ids, ["doc_id"]).join(sets, "left_semi", ["doc_id"])
 
     def side(name: str) -> DataFrame:
-        return sets.toDF(f"{name}_id", f"{name}_shingles", f"{name}_bitmap")
+        return paired.toDF(f"{name}_id", f"{name}_shingles", f"{name}_bitmap")
 
     def overlap(left: np.ndarray, right: np.ndarray, *bitmaps: np.ndarray) -> int:
         total, length = len(left) + len(right), min(map(len, bitmaps))

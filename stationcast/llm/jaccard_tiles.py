@@ -23,6 +23,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 # A cell compares two blocks of about this many sets.
 SETS_PER_BLOCK = 128
+# Tiles with fewer sets than this are cheaper to compare in full than through a hub.
+_LEAST_CROWD = 8
 _TILE = ["shingle", "band"]
 _COUNTERS = 2**21
 _SETS_PER_SLICE = 256
@@ -75,7 +77,8 @@ def tile_entries(sets: DataFrame, percent: int, store: Store) -> DataFrame:
 def hub_pairs(entries: DataFrame) -> DataFrame:
     """At most one pair per set: the hub of its most crowded tile (`left_id`) and itself."""
     most_crowded = F.expr("min(struct(-crowd, hub)).hub").alias("left_id")
-    pairs = entries.groupBy(F.col("doc_id").alias("right_id")).agg(most_crowded)
+    crowded = entries.where(F.col("crowd") >= _LEAST_CROWD)
+    pairs = crowded.groupBy(F.col("doc_id").alias("right_id")).agg(most_crowded)
     return pairs.where("left_id != right_id")
 
 

@@ -12,6 +12,8 @@ from stationcast.llm.words import Words, combine, offsets_of, owners_of, places_
 _BITS_PER_SHINGLE = 2
 # Parts per shingle that a set may differ in. The surplus lets a set pass over its emptiest parts.
 _PARTS_PER_DIFFERENCE = 1.6
+# Similar sets are made to share one key for this many parts, which a stray passage does not give.
+_PARTS_PER_SHARED_KEY = 12
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,20 +56,30 @@ def band_visits(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
     return owners_of(visits), np.repeat(home, visits) - places_in(visits)
 
 
+def least_shared_keys(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its `part_keys` a set shares at least with any set that is similar to it."""
+    lowest_band = size_band(least_partner_size(sizes, percent))
+    return _parts(lowest_band, percent) // _PARTS_PER_SHARED_KEY + 1
+
+
+def _parts(bands: np.ndarray, percent: int) -> np.ndarray:
+    return (2**bands * (100 - percent) / percent * _PARTS_PER_DIFFERENCE).astype(np.int64) + 1
+
+
 def part_keys(
     shingles: np.ndarray, sizes: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which similar sets share at least one, and the set that each key belongs to.
+    """Keys of which similar sets share several, and the set that each key belongs to.
 
     All sets of a band deal their shingles into the same parts. Two that differ in d shingles
-    differ in at most d parts, so they agree wholly on one of their d + 1 fullest. A key stands
+    differ in at most d parts, so they agree wholly on k of their d + k fullest. A key stands
     for all shingles of a part, which unrelated texts hardly ever have in common.
     """
     sets, bands = band_visits(sizes, percent)
     size, band_end = sizes[sets], 2**bands
     largest_partner = np.where(size < band_end, size * 100 // percent, band_end - 1)
     differences = (size + largest_partner) * (100 - percent) // (100 + percent)
-    parts = (band_end * (100 - percent) / percent * _PARTS_PER_DIFFERENCE).astype(np.int64) + 1
+    parts = _parts(bands, percent)
 
     members = shingles[np.repeat(offsets_of(sizes)[sets], size) + places_in(size)]
     slots = np.repeat(offsets_of(parts)[:-1], size)
@@ -78,7 +90,7 @@ def part_keys(
 
     fill = np.bincount(slots, minlength=len(contents))
     fullest_first = np.argsort((owners_of(parts) << 32) - fill, kind="stable")
-    chosen = places_in(parts) <= np.repeat(differences, parts)
+    chosen = places_in(parts) <= np.repeat(differences + parts // _PARTS_PER_SHARED_KEY, parts)
     return keys[fullest_first[chosen]].view(np.int64), np.repeat(sets, parts)[chosen]
 
 
