@@ -52,15 +52,16 @@ def train_masked_model(
     network: WindowNetwork = WindowNetwork(),
     common_words: int = 2**19,
     epochs: int = 1,
-    rounds_per_epoch: int = 3,
+    parts_per_epoch: int = 3,
     learning_rate: float = 0.01,
     seed: int = 0,
 ) -> MaskedModel:
     """Count all words, then train the network on every word of every document.
 
-    In each round, every task trains on its part of that round's documents, and the results are
-    averaged by the words that they saw. Tasks hold the counts of `common_words` words; all other
-    counts are joined. Null and blank texts teach nothing, and repeated rows count each time.
+    An epoch takes the documents in a few random parts. The tasks train side by side on each part,
+    and their weights are then averaged by the words that they saw. Tasks hold the counts of at
+    most `common_words` words; all other counts are joined. Null and blank texts teach nothing,
+    and repeated rows count each time.
     """
     texts = docs.select(doc_id(), whole_text())
     counts = checkpointed(_word_counts(texts))
@@ -69,10 +70,10 @@ def train_masked_model(
     common, class_counts = _classify(top.toArrow(), total, network.classes)
     weights = network.initial_weights(class_counts, seed)
     for epoch in range(epochs):
-        for round_ in range(rounds_per_epoch):
-            drawn = uniform_index(rounds_per_epoch, "doc_id", F.lit(epoch), F.lit(seed))
-            part = texts.where(drawn == round_)
-            weights = _train_round(part, network, weights, common, learning_rate)
+        for number in range(parts_per_epoch):
+            drawn = uniform_index(parts_per_epoch, "doc_id", F.lit(epoch), F.lit(seed))
+            part = texts.where(drawn == number)
+            weights = _train_and_average(part, network, weights, common, learning_rate)
     return MaskedModel(network, weights, common, counts, int(class_counts[-1]))
 
 
@@ -192,7 +193,7 @@ def _steps(stream: np.ndarray, network: WindowNetwork) -> Iterator[tuple[slice,
         yield slice(start, end), stream[start : end + 2 * network.reach]
 
 
-def _train_round(
+def _train_and_average(
     texts: DataFrame, network: WindowNetwork, start: np.ndarray, common: CommonWords, rate: float
 ) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(tuple(common))
