@@ -25,7 +25,7 @@ from stationcast.storage.scratch import checkpointed
 
 # A day's climatology holds the days this close to its date in all earlier years.
 CLIMATE_RADIUS = 7
-_LEAST_REFERENCE = 1e-9
+_LEAST_CLIMATE_CRPS = 1e-9
 
 
 def crps(values: Column, truth: Column) -> Column:
@@ -71,21 +71,21 @@ def skill_against_climatology(
         return crps(climatology("target", F.col("n_days") - horizon + step), truth)
 
     climate = F.transform("truth", climate_score).alias("climate")
-    references = checkpointed(with_holdout(series, horizon).select("item_id", "truth", climate))
+    baselines = checkpointed(with_holdout(series, horizon).select("item_id", "truth", climate))
 
     def gathered(items: DataFrame) -> DataFrame:
         def score(truth: Column, step: Column) -> Column:
             return crps(F.transform("paths", lambda path: F.get(path, step)), truth)
 
         scores = F.transform("truth", score).alias("scores")
-        return items.join(references, "item_id").select("item_id", "n_paths", "climate", scores)
+        return items.join(baselines, "item_id").select("item_id", "n_paths", "climate", scores)
 
     def scattered(values: DataFrame) -> DataFrame:
-        return _scattered_crps(values, references).join(references.drop("truth"), "item_id")
+        return _scattered_crps(values, baselines).join(baselines.drop("truth"), "item_id")
 
     scored = sample_paths.per_item(paths, gathered, scattered, horizon, max_gathered)
     compared = F.zip_with("scores", "climate", lambda own, other: F.when(other.isNotNull(), own))
-    skill = f"CASE WHEN climate_crps >= {_LEAST_REFERENCE} THEN 1 - crps / climate_crps END"
+    skill = f"CASE WHEN climate_crps >= {_LEAST_CLIMATE_CRPS} THEN 1 - crps / climate_crps END"
     return (
         scored.where("exists(climate, score -> score IS NOT NULL)")
         .select(
@@ -99,7 +99,7 @@ def skill_against_climatology(
     )
 
 
-def _scattered_crps(values: DataFrame, references: DataFrame) -> DataFrame:
+def _scattered_crps(values: DataFrame, baselines: DataFrame) -> DataFrame:
     """Each item's `scores` by step, from values that are ranked across the cluster."""
     step = ["item_id", "step"]
     counted = values.groupBy(*step, "value").count()
@@ -108,7 +108,7 @@ def _scattered_crps(values: DataFrame, references: DataFrame) -> DataFrame:
         F.min("offset").alias("start"), F.sum("count").alias("n_paths")
     )
     truth = nan_to_null(F.expr("truth[step]")).alias("truth")
-    known = Lookup(steps.join(references, "item_id").select(*steps.columns, truth), step)
+    known = Lookup(steps.join(baselines, "item_id").select(*steps.columns, truth), step)
     centred_rank = "(2 * (offset - start) + count - n_paths) / n_paths"
     term = f"abs(value - truth) - (value - truth) * {centred_rank}"
     return (
