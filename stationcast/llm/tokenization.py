@@ -151,7 +151,8 @@ def _token_lists(
     """Slices of the rows with their token ids. The distinct phrases are encoded in sorted order."""
     slices = list(text_slices([portion]))
     parts, counts = zip(*(_phrases(rows["text"], pattern) for rows in slices))
-    phrases = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+    # Arrow cannot build a dictionary of nothing, which is what empty texts would leave.
+    phrases = pa.chunked_array([*parts, [""]], parts[0].type).dictionary_encode().combine_chunks()
     del parts
     order = pc.sort_indices(phrases.dictionary).to_numpy()
     ids, ends = bytearray(), array("i", [0])
