@@ -23,6 +23,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 # A length class is ranked in random lots of about this many documents, so no source is hot.
 _DOCUMENTS_PER_LOT = 512
+# How far probabilities lean from equal (0) towards proportional to size (1) in a sample of a
+# given share. Sizes within a class differ by less than a factor of two, so none exceeds 1.
+_TILT = "if({share} <= 0.5, 1, (1 - {share}) / {share})"
 _CLASS = ["origin", "length_class"]
 
 
@@ -31,7 +34,6 @@ def plan_mix(
     weights: Sequence[float] | Column = (3, 1, 2),
     total_share: float = 1.5,
     max_copies: int = 2,
-    length_exponent: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
     """How often the mix takes each document.
@@ -39,7 +41,7 @@ def plan_mix(
     `weights` are dealt in turn to the sources in code-point order, with the null source last, or
     are an expression of `source`. The sources share `total_share` times all words by weight. No
     target exceeds `max_copies` times its source; the excess goes to the others by weight. Within
-    a length class, a document's chance of the extra copy goes by its size to `length_exponent`.
+    a length class, a document's chance of the extra copy rises with its size.
 
     Returns a row per input row: `doc_id`, `size` in words, its source's `source_size` and
     `target`, the words `taken`, `source`, `copies`, and the `inclusion` probability of the extra
@@ -51,18 +53,13 @@ def plan_mix(
     with temporary_tables(docs.sparkSession, "source-mix") as store:
         # As a struct, the null source is a join key like any other.
         sized = docs.select(doc_id(), F.struct(source).alias("origin"), word_count().alias("size"))
-        sized = store(sized).withColumns(
-            {
-                "length_class": F.expr("if(size = 0, 0, length(bin(size)))"),
-                "appeal": F.pow("size", F.lit(length_exponent)).cast("decimal(24, 6)"),
-            }
-        )
+        length_class = F.expr("if(size = 0, 0, length(bin(size)))")
+        sized = store(sized).withColumn("length_class", length_class)
         classes = store(
             sized.groupBy(*_CLASS).agg(
                 F.count("*").alias("documents"),
                 F.sum("size").alias("words"),
-                F.sum("appeal").alias("total_appeal"),
-                F.sum(F.col("appeal") * F.col("size").cast("int")).alias("appeal_words"),
+                F.expr("sum(CAST(size * size AS decimal(20)))").alias("squares"),
             )
         )
         sources = classes.groupBy("origin").agg(F.sum("words").alias("source_size"))
@@ -133,23 +130,25 @@ def _sample_sizes(classes: DataFrame, targets: DataFrame) -> DataFrame:
     Every class owes the same share of its words. Classes are settled from long to short, and each
     hands what rounding left over to the next, which can pay it in smaller coin.
     """
-    described = F.expr("""struct(
-        length_class, documents, words, double(total_appeal) AS total_appeal,
-        try_divide(double(appeal_words), double(total_appeal)) AS drawn_size)""")
+    described = F.struct("length_class", "documents", "words", "squares")
     longest_first = F.sort_array(F.collect_list(described), asc=False).alias("classes")
-    due = "so_far.owed + (target / source_size - whole_copies) * class.words"
-    wanted = f"least(greatest(bigint(round(({due}) / class.drawn_size)), 0), class.documents)"
+    # The mean size of a drawn document under the probabilities of `_with_pareto_sample`.
+    tilt = _TILT.format(share="share")
+    drawn = f"((1 - {tilt}) * class.words / class.documents + {tilt} * class.squares / class.words)"
+    due = "so_far.owed + share * class.words"
+    wanted = f"least(greatest(bigint(round(({due}) / {drawn})), 0), class.documents)"
     settle = f"""aggregate(
         filter(classes, class -> class.words > 0),
         struct(0D AS owed, cast(array() AS array<bigint>) AS sizes),
         (so_far, class) -> struct(
-            {due} - {wanted} * class.drawn_size AS owed,
+            {due} - {wanted} * {drawn} AS owed,
             array_append(so_far.sizes, {wanted}) AS sizes)).sizes"""
     return (
         classes.groupBy("origin")
         .agg(longest_first)
         .join(targets.select("origin", "source_size", "target"), "origin")
         .withColumn("whole_copies", F.expr("coalesce(int(try_divide(target, source_size)), 0)"))
+        .withColumn("share", F.expr("try_divide(target, source_size) - whole_copies"))
         .withColumn("sizes", F.expr(settle))
         .select("*", F.posexplode("classes").alias("place", "class"))
         .selectExpr(
@@ -159,20 +158,24 @@ def _sample_sizes(classes: DataFrame, targets: DataFrame) -> DataFrame:
             "whole_copies",
             "class.length_class",
             "class.documents",
-            "class.total_appeal",
+            "class.words",
             "coalesce(get(sizes, place), 0) AS sample_size",
         )
     )
 
 
 def _with_pareto_sample(placed: DataFrame, seed: int) -> DataFrame:
-    """Add each document's `inclusion` probability and whether it is `sampled`."""
+    """Add each document's `inclusion` probability and whether it is `sampled`.
+
+    A class's probabilities add up to its sample size.
+    """
 
     def odds(probability: Column) -> Column:
         return F.try_divide(probability, 1 - probability)
 
-    share = F.coalesce(F.try_divide(F.col("appeal"), "total_appeal"), F.lit(0.0))
-    inclusion = F.least(F.col("sample_size") * share, F.lit(1.0))
+    share = "(sample_size / documents)"
+    above_mean = "coalesce(try_divide(double(size) * documents, words) - 1, 0)"
+    inclusion = F.expr(f"{share} * (1 + {_TILT.format(share=share)} * {above_mean})")
     # A certain document has infinite inclusion odds, and so comes first.
     ranking = F.try_divide(odds(open_uniform("doc_id", F.lit(seed))), odds(inclusion))
     lots = F.ceil(F.col("documents") / _DOCUMENTS_PER_LOT)
