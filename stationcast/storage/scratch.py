@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.storage import files
 
+# Stores rows on shared storage and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _ROW_GROUP_BYTES = 16 * 2**20
 
 _scoped_checkpoints: ContextVar[list[str] | None] = ContextVar("scoped_checkpoints", default=None)
@@ -69,9 +72,7 @@ def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def temporary_tables(
-    spark: SparkSession, purpose: str
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that stores rows as a table and reads them back, valid until the block ends.
 
     Unlike a checkpoint, such a table is compressed and can be read column by column.
