@@ -4,15 +4,14 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of edges never grows, and no step gathers a node's neighbours in one task.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators.lookup import salted_join
+from stationcast.storage.scratch import Store
 
 
-def smallest_reachable(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     """For undirected links `left_id`, `right_id`: each `node` that reaches a smaller one, and
     the smallest that it reaches as `root`. `store` keeps each step on shared storage.
     """

@@ -10,7 +10,7 @@ No step can lose a similar pair. Shingles are compared by 64-bit hash.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,9 +26,7 @@ from stationcast.llm.selection import without_ids
 from stationcast.llm.words import as_lists, offsets_of, text_slices
 from stationcast.operators.lookup import Lookup, salted_join, shuffle_partitions
 from stationcast.sources.tables import spread
-from stationcast.storage.scratch import checkpointed, temporary_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from stationcast.storage.scratch import Store, checkpointed, temporary_tables
 
 _KEYS_AT_ONCE = 2**21
 # A task takes up the part keys of its shuffle partition in this many portions.

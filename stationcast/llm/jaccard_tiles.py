@@ -5,7 +5,7 @@ near the front of their lists, so a band is cut into one tile per such shingle a
 its whole band. A crowded tile is cut further into cells of bounded size.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +18,7 @@ from stationcast.llm import shingle_sets
 from stationcast.llm.totals import sum_over_tasks
 from stationcast.llm.words import offsets_of, owners_of, places_in
 from stationcast.operators.lookup import salted_join
-
-Store = Callable[[DataFrame], DataFrame]
+from stationcast.storage.scratch import Store
 
 # A cell compares two blocks of about this many sets.
 SETS_PER_BLOCK = 128

@@ -5,8 +5,6 @@ one bucket, those over the limit are split on their next bit, and no others. A d
 follows from its id, and added documents change only the shards that they overfill.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +13,7 @@ from stationcast.llm.documents import doc_id, whole_text
 from stationcast.operators.lookup import Lookup, unused_name
 from stationcast.sources import versions
 from stationcast.storage import files
-from stationcast.storage.scratch import checkpointed, temporary_tables
+from stationcast.storage.scratch import Store, checkpointed, temporary_tables
 
 SHARD_BYTES = 16 * 2**20
 _HASH_BITS = 62
@@ -115,9 +113,7 @@ def _must_split(max_bytes: int) -> Column:
     return (F.col("bytes") > max_bytes) & (F.col("lowest") < F.col("highest"))
 
 
-def _with_buckets(
-    slots: DataFrame, global_depth: int, max_bytes: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _with_buckets(slots: DataFrame, global_depth: int, max_bytes: int, store: Store) -> DataFrame:
     """Point each slot at its bucket: the prefix that needs no split although its parent did."""
 
     def prefixes(least_depth: int) -> DataFrame:

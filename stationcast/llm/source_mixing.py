@@ -7,7 +7,7 @@ proportional to size", 1997). It is drawn within classes of similar length, so t
 of documents is also a nearly fixed number of words.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,7 @@ from stationcast.llm.documents import doc_id, open_uniform, word_count
 from stationcast.llm.selection import columns_of
 from stationcast.operators.lookup import Lookup, unused_name
 from stationcast.operators.ranking import with_offset
-from stationcast.storage.scratch import checkpointed, temporary_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from stationcast.storage.scratch import Store, checkpointed, temporary_tables
 
 # A length class is ranked in random lots of about this many documents, so no source is hot.
 _DOCUMENTS_PER_LOT = 512
