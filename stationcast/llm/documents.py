@@ -1,5 +1,8 @@
 """The tables of documents and labels, and the columns that all operators derive from them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's `documents` table."""
@@ -39,3 +44,19 @@ def word_count() -> Column:
 def open_uniform(*keys: Column | str) -> Column:
     """A draw strictly between 0 and 1 that depends only on its keys, so retries draw the same."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) * 2.0**-52
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand rows to Python a few megabytes at a time.
+
+    Each batch exists in several copies outside the heap. A size that the session sets is kept.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.documents import doc_id, open_uniform, whole_text
+from stationcast.llm.documents import doc_id, open_uniform, small_batches, whole_text
 from stationcast.llm.selection import without_ids
 from stationcast.llm.totals import sum_over_tasks
 from stationcast.llm.words import Words, owners_of, places_in, text_slices, window_hashes
@@ -63,7 +63,8 @@ def select_by_importance(
     known = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     good_ids = known.where("good").select("doc_id")
     target_ids = good_ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents)
-    weighed = checkpointed(weigh_documents(texts, fit_log_ratios(texts, target_ids)))
+    with small_batches(docs.sparkSession):
+        weighed = checkpointed(weigh_documents(texts, fit_log_ratios(texts, target_ids)))
     if sample_size is None:
         sample_size = _calibrated_size(weighed, known)
     return gumbel_top_k(weighed, sample_size, seed)

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from stationcast.functions.tensors import each_array
 from stationcast.llm import jaccard_tiles, shingle_sets
 from stationcast.llm.components import smallest_reachable
-from stationcast.llm.documents import doc_id, whole_text
+from stationcast.llm.documents import doc_id, small_batches, whole_text
 from stationcast.llm.selection import without_ids
 from stationcast.llm.words import as_lists, offsets_of, text_slices
 from stationcast.operators.lookup import Lookup, salted_join, shuffle_partitions
 from stationcast.sources.tables import spread
 from stationcast.storage.scratch import Store, checkpointed, temporary_tables
 
-_KEYS_AT_ONCE = 2**21
+_KEYS_AT_ONCE = 2**20
 # A task takes up the part keys of its shuffle partition in this many portions.
 _BUCKETS_PER_PARTITION = 16
 
@@ -56,7 +56,8 @@ def near_copy_components(docs: DataFrame, similarity: Similarity = Similarity())
     Each set in a crowded tile is first compared with the tile's most typical set. Sets that this
     has connected are not compared with one another, so near copies cost linear work.
     """
-    with temporary_tables(docs.sparkSession, "near-copies") as store:
+    spark = docs.sparkSession
+    with small_batches(spark), temporary_tables(spark, "near-copies") as store:
         members, sets = _distinct_sets(docs, similarity, store)
         entries = store(jaccard_tiles.tile_entries(sets, similarity.percent, store))
         spokes = store(_verified(store(jaccard_tiles.hub_pairs(entries)), sets, similarity))
@@ -78,7 +79,8 @@ def similar_pairs(
     row per input row: `doc_id`, `n_shingles` and `set_id`, the smallest id with the same set.
     Odd rows are treated as in `near_copy_components`, which is far cheaper if groups are large.
     """
-    with temporary_tables(docs.sparkSession, "similar-pairs") as store:
+    spark = docs.sparkSession
+    with small_batches(spark), temporary_tables(spark, "similar-pairs") as store:
         members, sets = _distinct_sets(docs, similarity, store)
         entries = store(jaccard_tiles.tile_entries(sets, similarity.percent, store))
         candidates = store(jaccard_tiles.candidate_pairs(entries, sets, similarity.percent, store))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.tensors import each_array
 from stationcast.llm.words import as_lists
 
 _CELLS_PER_CHUNK = 2**12
@@ -38,7 +39,8 @@ def sum_over_tasks(
     lane = F.floor(F.spark_partition_id() / _TASKS_PER_LANE)
     chunks = rows.mapInArrow(cut, columns).withColumn("lane", lane)
     lanes = chunks.groupBy("chunk", "lane").applyInArrow(add, columns)
-    summed = lanes.groupBy("chunk").applyInArrow(add, columns).toArrow().sort_by("chunk")
-    if not summed.num_rows:
-        return np.zeros(length)
-    return summed["cells"].combine_chunks().flatten().to_numpy()
+    total = np.zeros(length)
+    for summed in lanes.groupBy("chunk").applyInArrow(add, columns).toArrow().to_batches():
+        for chunk, cells in zip(summed["chunk"].to_pylist(), each_array(summed["cells"])):
+            total[chunk * _CELLS_PER_CHUNK :][: len(cells)] = cells
+    return total

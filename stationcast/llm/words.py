@@ -22,6 +22,8 @@ def text_slices(
         _, firsts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)
+    # The worker lives on for other tasks, which have no use for what Arrow has kept in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
