@@ -27,6 +27,7 @@ _LEAST_CROWD = 8
 _TILE = ["shingle", "band"]
 _COUNTERS = 2**21
 _SETS_PER_SLICE = 256
+_BITMAP_WORDS_AT_ONCE = 2**21
 
 
 def tile_entries(sets: DataFrame, percent: int, store: Store) -> DataFrame:
@@ -118,8 +119,9 @@ def candidate_pairs(
 
 
 def _commonness(sets: DataFrame) -> np.ndarray:
-    """Per hashed counter of all sets' shingles: 0 if chance explains its count, else its bit
-    length. Any order gives the same links; this one keeps boilerplate out of the tiles.
+    """A grade for each hashed counter of all sets' shingles, which rises with its count.
+
+    Any order gives the same links; this one keeps boilerplate and stock phrases out of the tiles.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -129,8 +131,8 @@ def _commonness(sets: DataFrame) -> np.ndarray:
         return counts
 
     counts = sum_over_tasks(sets.select("shingles"), count, _COUNTERS)
-    usual, high = np.quantile(counts, [0.5, 0.99])
-    return np.where(counts > high + 1, np.frexp(counts - usual)[1], 0).astype(np.uint8)
+    steps = np.union1d(np.quantile(counts, np.linspace(0, 1, 128)), 2.0 ** np.arange(64))
+    return np.searchsorted(steps, counts).astype(np.uint8)
 
 
 def _in_blocks(entries: DataFrame) -> DataFrame:
@@ -185,7 +187,11 @@ def _pairs_in_cells(cells: pa.RecordBatch, percent: int) -> Iterator[np.ndarray]
             length, total = lengths[first:end].min(), size[a] + size[b]
             spans = pairwise(starts[first : end + 1])
             bitmaps = np.stack([shingle_sets.folded(bits[i:j], length) for i, j in spans])
-            bound = shingle_sets.overlap_bound(bitmaps[a - first], bitmaps[b - first], total)
-            possible = shingle_sets.is_enough(bound, total, percent)
+            portions = 1 + len(a) * int(length) // _BITMAP_WORDS_AT_ONCE
+            bounds = [
+                shingle_sets.overlap_bound(bitmaps[left - first], bitmaps[right - first], sizes)
+                for left, right, sizes in np.array_split(np.stack([a, b, total]), portions, axis=1)
+            ]
+            possible = shingle_sets.is_enough(np.concatenate(bounds), total, percent)
             a, b = a[possible], b[possible]
         yield np.stack([ids[a], ids[b]])
