@@ -26,6 +26,7 @@ from stationcast.storage.scratch import checkpointed, temporary_tables
 
 _WORDS_PER_STEP = 4096
 _WORDS_COUNTED_AT_ONCE = 2**22
+_BINS_PER_DOUBLING = 8
 
 
 class CommonWords(NamedTuple):
@@ -65,9 +66,7 @@ def train_masked_model(
     """
     texts = docs.select(doc_id(), whole_text())
     counts = checkpointed(_word_counts(texts))
-    top = counts.orderBy(F.desc("count"), "word").limit(common_words)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    common, class_counts = _classify(top.toArrow(), total, network.classes)
+    common, class_counts = _classify(*_most_frequent(counts, common_words), network.classes)
     weights = network.initial_weights(class_counts, seed)
     for epoch in range(epochs):
         for number in range(parts_per_epoch):
@@ -144,6 +143,18 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> tuple[pa.Table, int]:
+    """The words of as many top frequency bins as fit in `most`, and the total of all counts.
+
+    Unlike a sort with a limit, this gathers only the words that are wanted.
+    """
+    frequency_bin = F.floor(F.log2("count") * _BINS_PER_DOUBLING)
+    bins = counts.groupBy(frequency_bin).agg(F.count("*"), F.sum("count")).collect()
+    numbers, words, uses = np.array(sorted(bins, reverse=True), np.int64).reshape(-1, 3).T
+    top = counts.where(frequency_bin.isin(numbers[np.cumsum(words) <= most].tolist())).toArrow()
+    return top.sort_by([("count", "descending"), ("word", "ascending")]), int(uses.sum())
+
+
 def _classify(top: pa.Table, total: int, classes: int) -> tuple[CommonWords, np.ndarray]:
     """Cut the common words into classes of about equal use. Also returns each class's count.
 
