@@ -8,11 +8,30 @@ before it. Following last tokens backwards gives the encoding, and a longer text
 import math
 from collections.abc import Callable, Hashable, Sequence
 from functools import partial
+from itertools import pairwise
 
 _PIECE_START = -1
 _MOST_VERDICTS = 2**20
 
 
+def merge_stages(token: bytes, ranks: dict[bytes, int]) -> list[tuple[float, bytes, bytes]]:
+    """Each stage of merging a token's bytes: the next merge's rank, the first and last part."""
+    parts, stages = [token[at : at + 1] for at in range(len(token))], []
+    merges = [ranks.get(a + b, math.inf) for a, b in pairwise(parts)] + [math.inf]
+    while True:
+        lowest = min(merges)
+        stages.append((lowest, parts[0], parts[-1]))
+        if lowest == math.inf:
+            return stages
+        at = merges.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        if at > 0:
+            merges[at - 1] = ranks.get(parts[at - 1] + parts[at], math.inf)
+        if at + 1 < len(parts):
+            merges[at] = ranks.get(parts[at] + parts[at + 1], math.inf)
+
+
 class _Memo(dict):
     """A dictionary that computes what it lacks."""
 
@@ -32,7 +51,7 @@ class PrefixEncoder:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
         self._states = _Memo(self._new_state)
-        self._merges = _Memo(self._merges_of)
+        self._merges = _Memo(lambda token: merge_stages(self._tokens[token], ranks))
         self._may_follow = _Memo(lambda token: _Memo(partial(self._fits, token)))
         self._verdicts = 0
 
@@ -100,15 +119,3 @@ class PrefixEncoder:
                 done_left += 1
             else:
                 done_right += 1
-
-    def _merges_of(self, token: int) -> list[tuple[float, bytes, bytes]]:
-        """Each stage of merging a token's bytes: the next merge's rank, the first and last part."""
-        parts, stages = [bytes([byte]) for byte in self._tokens[token]], []
-        while True:
-            ranks = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            lowest = min(ranks, default=math.inf)
-            stages.append((lowest, parts[0], parts[-1]))
-            if lowest == math.inf:
-                return stages
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]

@@ -2,10 +2,9 @@
 
 import base64
 import os
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 from itertools import takewhile
 from pathlib import Path
 
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.tensors import each_array, in_slices
 from stationcast.llm.documents import doc_id, whole_text
+from stationcast.llm.prefix_batches import BatchEncoder, token_table
 from stationcast.llm.prefix_bpe import PrefixEncoder
-from stationcast.llm.words import as_lists, offsets_of, text_slices
+from stationcast.llm.words import as_lists, offsets_of, raw_bytes, text_slices
 from stationcast.sources.tables import spread
 
 # The pattern that cuts a text into the pieces that are encoded separately.
@@ -27,9 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Each distinct phrase in this much text is encoded once.
 _BYTES_AT_ONCE = 2**25
-_PHRASES_AT_ONCE = 2**14
-_MOST_CACHED_PIECES = 2**16
-_LONGEST_CACHED_PIECE = 32
+_PHRASE_BYTES_AT_ONCE = 2**21
+# Longer pieces are too few to be worth a step of the whole batch for each of their bytes.
+_LONGEST_BATCHED_PIECE = 64
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -58,19 +58,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     There are no special tokens, so their spellings are ordinary text. A null or empty text has no
     tokens. Of equally ranked merges the leftmost is made. Ids may be null or repeated.
     """
-    ranks, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
+    context, pattern = docs.sparkSession.sparkContext, vocabulary.pattern
+    arrays = context.broadcast(tuple(BatchEncoder.of(vocabulary.ranks)))
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = partial(regex.compile(pattern).findall, concurrent=False)
-        tokens = _token_table(ranks.value)
-        packed_ids = _PieceCache(PrefixEncoder(ranks.value)).__getitem__
-
-        def encode_phrase(phrase: str) -> bytes:
-            return b"".join(map(packed_ids, split(phrase)))
-
+        encoder = _TextEncoder(BatchEncoder(*arrays.value), pattern)
         for portion in text_slices(batches, _BYTES_AT_ONCE):
-            for rows, lists in _token_lists(portion, pattern, encode_phrase):
-                decoded = {"decoded": _decoded(lists, tokens)} if round_trip else {}
+            for rows, lists in encoder.token_lists(portion):
+                decoded = {"decoded": _decoded(lists, encoder.batch.tokens)} if round_trip else {}
                 yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": lists, **decoded})
 
     columns = "doc_id bigint, token_ids array<int>" + (", decoded binary" if round_trip else "")
@@ -85,7 +80,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _token_table(ranks.value)
+        tokens = token_table(ranks.value)
         for rows in in_slices(batches, _ROWS_DECODED_AT_ONCE):
             decoded = _decoded(rows["token_ids"], tokens)
             yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": decoded})
@@ -145,70 +140,96 @@ def reencode(edited: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(reencode_all, columns)
 
 
-def _token_lists(
-    portion: pa.RecordBatch, pattern: str, encode_phrase: Callable[[str], bytes]
-) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """Slices of the rows with their token ids. The distinct phrases are encoded in sorted order."""
-    slices = list(text_slices([portion]))
-    parts, counts = zip(*(_phrases(rows["text"], pattern) for rows in slices))
-    # Arrow cannot build a dictionary of nothing, which is what empty texts would leave.
-    phrases = pa.chunked_array([*parts, [""]], parts[0].type).dictionary_encode().combine_chunks()
-    del parts
-    order = pc.sort_indices(phrases.dictionary).to_numpy()
-    ids, ends = bytearray(), array("i", [0])
-    for start in range(0, len(order), _PHRASES_AT_ONCE):
-        some = phrases.dictionary.take(order[start : start + _PHRASES_AT_ONCE])
-        for phrase in some.to_numpy(zero_copy_only=False):
-            ids += encode_phrase(phrase)
-            ends.append(len(ids) // ends.itemsize)
-    encoded = pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
-    encoded, unread = encoded.take(np.argsort(order)), phrases.indices
-    for rows, bounds in zip(slices, map(offsets_of, counts)):
-        used, unread = encoded.take(unread[: bounds[-1]]), unread[bounds[-1] :]
-        yield rows, pa.ListArray.from_arrays(used.offsets.take(bounds), used.values)
-
-
-def _phrases(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
-    """The texts in parts that can be encoded separately, and the number of parts of each text.
-
-    Under `SPLIT_PATTERN`, a space next to a visible ASCII character always begins a piece.
+class _TextEncoder:
+    """Cuts texts into phrases and the distinct phrases into pieces, and encodes those."""
+
+    def __init__(self, batch: BatchEncoder, pattern: str) -> None:
+        self.batch, self._pattern = batch, regex.compile(pattern)
+        self._is_usual = pattern == SPLIT_PATTERN
+
+    def token_lists(self, portion: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+        """Slices of the rows with their token ids."""
+        slices = list(text_slices([portion]))
+        parts, bounds = zip(*(self._phrases(rows["text"]) for rows in slices))
+        # Arrow cannot build a dictionary of nothing, which is what empty texts would leave.
+        phrases = pa.chunked_array([*parts, [""]], pa.large_string())
+        phrases = phrases.dictionary_encode().combine_chunks()
+        del parts
+        encoded, unread = self._encode_phrases(phrases.dictionary), phrases.indices
+        for rows, own in zip(slices, bounds):
+            used, unread = encoded.take(unread[: own[-1]]), unread[own[-1] :]
+            yield rows, _concatenated(used, own)
+
+    def _phrases(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts in parts that can be encoded separately, and where each text's parts begin."""
+        if self._is_usual:
+            return _cut_at_plain_boundaries(texts)
+        pieces = self._split(texts)
+        return pieces.values, pieces.offsets.to_numpy()
+
+    def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
+        """Phrases are taken in sorted order, which puts equal prefixes side by side."""
+        order, encoded = pc.sort_indices(phrases).to_numpy(), []
+        batch_of = np.cumsum(pc.binary_length(phrases).to_numpy()[order]) // _PHRASE_BYTES_AT_ONCE
+        for chosen in np.split(order, np.flatnonzero(np.diff(batch_of)) + 1):
+            pieces = self._pieces(phrases.take(chosen))
+            is_short = pc.less_equal(pc.binary_length(pieces.values), _LONGEST_BATCHED_PIECE)
+            ids = _either(pieces.values, is_short, self.batch.encode, self._encode_singly)
+            encoded.append(_concatenated(ids, pieces.offsets))
+        return pa.concat_arrays(encoded).take(np.argsort(order))
+
+    def _pieces(self, phrases: pa.Array) -> pa.ListArray:
+        def undivided(some: pa.Array) -> pa.ListArray:
+            return as_lists(some, np.ones(len(some), int))
+
+        if not self._is_usual:
+            return undivided(phrases)
+        is_word = pc.match_substring_regex(phrases, r"\A ?\pL+\z")
+        return _either(phrases, is_word, undivided, self._split)
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.to_numpy(zero_copy_only=False)
+        pieces = [self._pattern.findall(text, concurrent=False) for text in strings]
+        return pa.array(pieces, pa.list_(pa.large_string()))
+
+    def _encode_singly(self, pieces: pa.Array) -> pa.ListArray:
+        spelled = pieces.cast(pa.large_binary()).to_pylist()
+        ids = [self._single.token_ids(piece, self._single.last_tokens(piece)) for piece in spelled]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    @cached_property
+    def _single(self) -> PrefixEncoder:
+        tokens = enumerate(self.batch.tokens.to_pylist())
+        return PrefixEncoder({token: rank for rank, token in tokens if token})
+
+
+def _cut_at_plain_boundaries(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where ASCII bytes alone show that a piece of `SPLIT_PATTERN` begins.
+
+    That is at a space next to a visible character, and at anything but a letter after a letter.
     """
-    texts = texts.cast(pa.large_string())
-    if pattern != SPLIT_PATTERN:
-        return texts, np.ones(len(texts), int)
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    content = texts.buffers()[2][offsets[0] : offsets[-1]]
-    data, offsets = np.frombuffer(content, np.uint8), offsets - offsets[0]
+    data, offsets = raw_bytes(texts)
     visible = (data > 0x20) & (data < 0x7F)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    begins[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
-    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return parts, np.diff(np.searchsorted(cuts, offsets))
-
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return parts, np.searchsorted(cuts, offsets)
 
-class _PieceCache(dict):
-    """From a piece of text to its ids as packed 32-bit numbers, for a bounded number of pieces.
 
-    A new piece goes on from the table of the one before, so pieces are best asked for in order.
-    """
+def _either(values: pa.Array, chosen: pa.Array, if_chosen: Callable, if_not: Callable) -> pa.Array:
+    """Apply one function to the chosen values and another to the rest, keeping their order."""
+    results = [if_not(values.filter(pc.invert(chosen))), if_chosen(values.filter(chosen))]
+    origins = np.argsort(chosen.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays(results).take(np.argsort(origins, kind="stable"))
 
-    def __init__(self, encoder: PrefixEncoder) -> None:
-        self._encoder, self._previous, self._table = encoder, b"", []
 
-    def __missing__(self, text: str) -> bytes:
-        piece = text.encode()
-        length = min(len(piece), len(self._previous))
-        differing = int.from_bytes(piece[:length]) ^ int.from_bytes(self._previous[:length])
-        known = self._table[: length - (differing.bit_length() + 7) // 8]
-        self._previous, self._table = piece, self._encoder.last_tokens(piece, known)
-        packed = array("i", self._encoder.token_ids(piece, self._table)).tobytes()
-        if len(self) >= _MOST_CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[text] = packed
-        return packed
+def _concatenated(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list for all those between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _common_length(first: Sequence, second: Sequence) -> int:
@@ -240,12 +261,6 @@ def _reencoded(
     return ids, table, recomputed
 
 
-def _token_table(ranks: dict[bytes, int]) -> pa.Array:
-    """The tokens by id, with null for unused ids and one more null at the end."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-
-
 def _decoded(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     spelled = tokens.take(np.minimum(ids.view(np.uint32), len(tokens) - 1))

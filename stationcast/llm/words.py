@@ -67,6 +67,14 @@ def combine(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return scramble(hashes + numbers.astype(np.uint64) * _GOLDEN_RATIO)
 
 
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 bytes end to end, not copied, and the offsets of the texts."""
+    texts = texts.cast(pa.large_binary())
+    _, bounds, content = texts.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes end to end, with a space after each, and the offsets of the texts."""
     nothing, space = (pa.scalar(part, pa.large_binary()) for part in (b"", b" "))

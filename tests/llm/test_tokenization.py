@@ -3,12 +3,14 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm import prefix_bpe, queries
+from stationcast.llm import prefix_bpe, queries, tokenization
+from stationcast.llm.prefix_batches import BatchEncoder
 from stationcast.llm.prefix_bpe import PrefixEncoder
 from stationcast.llm.tokenization import (
     SPLIT_PATTERN,
@@ -19,6 +21,7 @@ from stationcast.llm.tokenization import (
     load_vocabulary,
     reencode,
 )
+from stationcast.llm.words import raw_bytes
 from stationcast.sources.tables import small_table
 from tests.helpers import read_rows, rows_of
 from tests.llm.corpora import by_id, frame, odd_rows, prose
@@ -54,6 +57,32 @@ def test_a_table_gives_the_library_encoding_and_can_be_continued(encoders, text,
     assert encoder.last_tokens(piece, encoder.last_tokens(piece[:cut])) == table
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True, max_size=40),
+    st.lists(st.text("abcé", max_size=14), max_size=30),
+)
+def test_a_batch_gets_the_tables_of_its_pieces_under_any_order_of_merges(merged, texts):
+    tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in merged]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    batch, single = BatchEncoder.of(ranks), PrefixEncoder(ranks)
+    texts = texts + sorted(texts)
+    pieces, expected = pa.array(texts, pa.string()), library_encoder(Vocabulary(ranks, r"(?s).+"))
+    assert batch.encode(pieces).to_pylist() == [expected(text) for text in texts]
+    tables = [token for text in texts for token in single.last_tokens(text.encode())]
+    assert batch.last_tokens(*raw_bytes(pieces)).tolist() == tables
+
+
+def test_many_scripts_and_long_pieces_in_several_batches(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary, draw = load_vocabulary(path), random.Random(0)
+    alphabets = ["的一是不了，", "приветЯ .", "aZ@[`{'sre\x00\x7f\t ", "e\u0301😀٣ 7", "=-"]
+    texts = ["".join(draw.choices(letters, k=n)) for letters in alphabets for n in range(90)]
+    monkeypatch.setattr(tokenization, "_PHRASE_BYTES_AT_ONCE", 4000)
+    encoded = encode(frame(spark, enumerate(texts)), vocabulary)
+    assert rows_of(encoded) == [*enumerate(map(library_encoder(vocabulary), texts))]
+
+
 def test_forgetting_verdicts_changes_nothing(vocabulary, monkeypatch):
     piece = prose(0, 200).encode()
     expected = PrefixEncoder(vocabulary.ranks).last_tokens(piece)
