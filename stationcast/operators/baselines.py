@@ -4,11 +4,17 @@ from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions import errors
-from stationcast.functions.arrays import last_present, present_total, value_at, values_before
+from stationcast.functions.arrays import (
+    evaluated_once,
+    last_present,
+    present_total,
+    value_at,
+    values_before,
+)
 from stationcast.operators.packing import with_extent
 from stationcast.settings import HORIZON, SAMPLE_PATHS, WindowSpec
 
@@ -43,39 +49,56 @@ def rolling_origin_scores(series: DataFrame, spec: WindowSpec = WindowSpec()) ->
     """Score the last-value forecast at every horizon of history that has a full context before it.
 
     Each block of days is summed up once, and running totals over the older blocks give every
-    origin its scale and last value, so the work is linear in a series' length.
+    origin its scale and last value. This happens within a series' row, so nothing is shuffled.
     """
     horizon = spec.horizon
-    block_and_day_before = values_before("target", F.col("origin") + horizon, horizon + 1)
-    blocks = (
+    origins = (
         with_extent(series)
         .where(F.col("n_days") >= spec.context + horizon)
-        .withColumn("fold", F.expr(f"explode(sequence(1, int(ceil(n_days / {horizon}))))"))
+        .withColumn("pasts", _running_pasts(horizon))
+        .select("*", F.posexplode_outer("pasts").alias("blocks_before", "past"))
+        .withColumn("fold", F.expr(f"int(n_days div {horizon}) + 1 - blocks_before"))
         .withColumn("origin", F.expr(f"n_days - {horizon} * fold"))
-        .withColumn("days", block_and_day_before)
-        .withColumn("change", present_total(errors.changes("days")))
-        .withColumn("last", last_present("days"))
+        .where(F.col("origin") >= spec.context)
+        .withColumn("truth", F.slice("target", F.col("origin") + 1, horizon))
     )
-    older = Window.partitionBy("item_id").orderBy("origin")
-    older = older.rowsBetween(Window.unboundedPreceding, -1)
-    forecast = F.array_repeat(F.last("last", ignorenulls=True).over(older), horizon)
-    scale = F.try_divide(F.sum("change.sum").over(older), F.sum("change.count").over(older))
-    truth = F.slice("days", 2, horizon)
+    forecast = F.array_repeat("past.last", horizon)
     return (
-        blocks.withColumns({"forecast": forecast, "mase_scale": scale})
-        .where(F.col("origin") >= spec.context)
+        origins.withColumn("mase_scale", F.try_divide("past.sum", "past.count"))
         .select(
             "item_id",
             "fold",
             F.date_add("start_date", "origin").alias("forecast_start"),
-            errors.mae("forecast", truth).alias("mae"),
-            errors.smape("forecast", truth).alias("smape"),
+            errors.mae(forecast, "truth").alias("mae"),
+            errors.smape(forecast, "truth").alias("smape"),
             "mase_scale",
         )
         .withColumn("mase", errors.mase(F.col("mae"), F.col("mase_scale")))
     )
 
 
+def _running_pasts(horizon: int) -> Column:
+    """The empty past, then the past of each origin from the oldest on.
+
+    A past is the `sum` and `count` of its day-to-day changes, and its `last` present value.
+    """
+
+    def summary(days: Column) -> Column:
+        change = present_total(errors.changes(days))
+        return F.struct(change.alias("change"), last_present(days).alias("last"))
+
+    def extended(pasts: Column, block: Column) -> Column:
+        past = F.element_at(pasts, -1)
+        totals = ((past[name] + block["change"][name]).alias(name) for name in ("sum", "count"))
+        last = F.coalesce(block["last"], past["last"]).alias("last")
+        return F.concat(pasts, F.array(F.struct(*totals, last)))
+
+    origins = F.expr(f"sequence(n_days % {horizon}, n_days - {horizon}, {horizon})")
+    blocks = F.transform(origins, lambda end: summary(values_before("target", end, horizon + 1)))
+    empty = F.expr("array(named_struct('sum', 0D, 'count', 0, 'last', double(NULL)))")
+    return F.aggregate(blocks, empty, extended)
+
+
 def replay_history(batch: dict[str, np.ndarray], paths: int = SAMPLE_PATHS) -> np.ndarray:
     """A model function whose path `s` repeats the stretch of past that ended `s` days early."""
     horizon = batch["future_time_features"].shape[1]
