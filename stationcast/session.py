@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -32,3 +35,16 @@ def build_session(app_name: str = "stationcast", settings: dict | None = None) -
         if key not in chosen:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Within the block, give a setting the value, unless the session has chosen its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -12,10 +12,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationcast.session import default_setting
 from stationcast.storage import files
 
 MARKER = "_COMPLETE"
 _NEEDED = "_NEEDS.json"
+_OPEN_FILES = 4
 
 _listeners: ContextVar[tuple[Callable[[str], None], ...]] = ContextVar("listeners", default=())
 
@@ -91,9 +93,15 @@ def replaced_versions(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write rows to a new path and return them as stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Write rows to a new path and return them as stored.
+
+    A task keeps a file open for each of a few partitions, such as the splits. It sorts its rows
+    only if they fall in more than that.
+    """
+    spark = rows.sparkSession
+    with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def publish_table(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
