@@ -22,6 +22,7 @@ from stationcast.session import build_session
 from stationcast.settings import ELEMENTS, HORIZON, MIN_HISTORY, SAMPLE_PATHS, PreparationRules
 from stationcast.sources.dataset import dataset_metadata, load_dataset, load_split
 from stationcast.sources.station_csv import CSV_PATTERN
+from stationcast.sources.tables import read_daily_rows
 from stationcast.sources.versions import publish_table, replaced_versions
 from stationcast.streaming import archive, feed, forecasts
 from stationcast.streaming.sources import watch_parquet
@@ -153,7 +154,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Compare a published forecast with the values that a Parquet feed reports."""
-    messages = spark.read.schema(schemas.DAILY_UPDATES).parquet(args.feed)
+    messages = read_daily_rows(spark, args.feed, schemas.DAILY_UPDATES)
     verify_forecast(messages, args.forecast, args.output)
 
 
@@ -165,14 +166,14 @@ def _list_replaced(spark: SparkSession, args: Namespace) -> None:
 
 def _store_archive(spark: SparkSession, args: Namespace) -> None:
     """Start stored station-days and series from a Parquet archive of raw reports."""
-    raw = spark.read.schema(schemas.OBSERVATIONS).parquet(args.archive)
+    raw = read_daily_rows(spark, args.archive, schemas.OBSERVATIONS)
     refresh.store_archive(raw, args.store)
     refresh.store_series(raw, args.store)
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Bring stored station-days and series up to date with a Parquet feed."""
-    messages = spark.read.schema(schemas.DAILY_UPDATES).parquet(args.feed)
+    messages = read_daily_rows(spark, args.feed, schemas.DAILY_UPDATES)
     refresh.merge_updates(messages, args.store)
     refresh.refresh_series(messages, args.store)
 

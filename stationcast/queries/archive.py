@@ -15,14 +15,14 @@ from stationcast.settings import (
     TEMPERATURES,
     PreparationRules,
 )
-from stationcast.sources.tables import read_table
+from stationcast.sources.tables import read_daily_table
 from stationcast.sources.versions import publish_table
 from stationcast.storage.scratch import new_folder
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated report, typed and stored in the clean layout."""
-    raw = read_table(spark, data_dir, "observations")
+    raw = read_daily_table(spark, data_dir, "observations")
     return store_clean_reports(raw, new_folder(spark, "clean"))
 
 
@@ -79,5 +79,5 @@ def upsert_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored station-days of the archive after the daily feed has been merged into them."""
     folder = new_folder(spark, "archive")
     refresh.store_archive(raw_reports(spark, data_dir, *ELEMENTS), folder)
-    refresh.merge_updates(read_table(spark, data_dir, "daily_updates"), folder)
+    refresh.merge_updates(read_daily_table(spark, data_dir, "daily_updates"), folder)
     return refresh.day_table(spark, folder).read().drop("issued_at")

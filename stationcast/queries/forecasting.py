@@ -11,7 +11,7 @@ from stationcast.operators.windows import cut_windows
 from stationcast.plans import backtest, end_to_end, forecast, prepare, train
 from stationcast.queries.inputs import dataset_folder, split_series, unpacked
 from stationcast.sources.dataset import load_split
-from stationcast.sources.tables import read_table
+from stationcast.sources.tables import read_daily_table
 from stationcast.sources.text_files import ALL_FILES
 from stationcast.storage.scratch import new_folder
 
@@ -54,10 +54,11 @@ def forecast_next_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_forecasts_against_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast published from the archive, beside the values that the feed later reports."""
     folder = new_folder(spark, "verification")
-    prepare.prepare_from_reports(read_table(spark, data_dir, "observations"), f"{folder}/dataset")
+    raw = read_daily_table(spark, data_dir, "observations")
+    prepare.prepare_from_reports(raw, f"{folder}/dataset")
     series = load_split(spark, f"{folder}/dataset", "test")
     forecast.publish_forecast(series, f"{folder}/model", f"{folder}/forecast")
-    feed = read_table(spark, data_dir, "daily_updates")
+    feed = read_daily_table(spark, data_dir, "daily_updates")
     verified = forecast.verify_forecast(feed, f"{folder}/forecast", f"{folder}/verified")
     return verified.drop("mean", "lo", "hi")
 

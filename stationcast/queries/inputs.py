@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.operators.cleaning import usable_reports
 from stationcast.operators.daily_calendar import STATION_DAY, station_days
 from stationcast.sources.dataset import save_dataset, select_split
-from stationcast.sources.tables import read_table, spread
+from stationcast.sources.tables import read_daily_table, read_table, spread
 from stationcast.sources.text_files import unpack_files
 from stationcast.storage.scratch import new_folder, temporary_folder
 
 
 def raw_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The archive's reports with their line, station and date, and the given columns."""
-    return read_table(spark, data_dir, "observations").select("line_id", *STATION_DAY, *columns)
+    raw = read_daily_table(spark, data_dir, "observations")
+    return raw.select("line_id", *STATION_DAY, *columns)
 
 
 def kept_days(spark: SparkSession, data_dir: str, *columns: str, target: str = "tmax") -> DataFrame:

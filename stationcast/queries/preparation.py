@@ -11,7 +11,7 @@ from stationcast.plans.daily_tables import store_split_days
 from stationcast.queries.inputs import kept_days, raw_reports, unpacked
 from stationcast.settings import HORIZON, PreparationRules
 from stationcast.sources.dataset import load_dataset
-from stationcast.sources.tables import read_table
+from stationcast.sources.tables import read_daily_table
 from stationcast.sources.text_files import ALL_FILES
 from stationcast.storage.scratch import new_folder
 
@@ -42,13 +42,13 @@ def prepare_precipitation_dataset(spark: SparkSession, data_dir: str) -> DataFra
 
 def impute_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed daily table: all elements filled, with station and calendar columns."""
-    raw = read_table(spark, data_dir, "observations")
+    raw = read_daily_table(spark, data_dir, "observations")
     return prepare.store_processed_days(raw, new_folder(spark, "processed"))
 
 
 def impute_legacy_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed daily table under the legacy rules, to compare with tables built that way."""
-    raw, rules = read_table(spark, data_dir, "observations"), PreparationRules(legacy=True)
+    raw, rules = read_daily_table(spark, data_dir, "observations"), PreparationRules(legacy=True)
     return prepare.store_processed_days(raw, new_folder(spark, "processed"), rules)
 
 
@@ -59,7 +59,7 @@ def nested_split_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_multivariate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per station whose target holds all four elements, unfilled."""
-    raw = read_table(spark, data_dir, "observations")
+    raw = read_daily_table(spark, data_dir, "observations")
     return prepare.store_multivariate_series(raw, new_folder(spark, "multivariate"))
 
 
@@ -81,11 +81,11 @@ def refresh_updated_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's stored series after those that the feed touches were prepared again."""
     folder = new_folder(spark, "series")
     refresh.store_series(raw_reports(spark, data_dir, "tmax"), folder)
-    refresh.refresh_series(read_table(spark, data_dir, "daily_updates"), folder)
+    refresh.refresh_series(read_daily_table(spark, data_dir, "daily_updates"), folder)
     return refresh.series_table(spark, folder).read()
 
 
 def _prepare_archive(spark: SparkSession, data_dir: str, rules: PreparationRules) -> DataFrame:
     output = new_folder(spark, "dataset")
-    prepare.prepare_from_reports(read_table(spark, data_dir, "observations"), output, rules)
+    prepare.prepare_from_reports(read_daily_table(spark, data_dir, "observations"), output, rules)
     return load_dataset(spark, output)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A daily row takes about 7 bytes in Parquet, and 100 or more in each sort or hash table. These
+# sizes leave a task between half a million and a million of them.
+_DAILY_TASK_BYTES = 8 * 2**20
+_DAILY_BYTES_PER_PARTITION = 4 * 2**20
+
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(app_name: str = "stationcast", settings: dict | None = None) -> SparkSession:
     """Get a session; what `settings` or `spark-submit` sets wins over the recommendations.
@@ -37,6 +49,29 @@ def build_session(app_name: str = "stationcast", settings: dict | None = None) -
     return spark
 
 
+def with_settings(spark: SparkSession, settings: dict) -> SparkSession:
+    """A copy of the session with other settings, which hold for all work on what it reads."""
+    # An isolated copy would start Python workers of its own and compile all generated code anew.
+    with default_setting(spark, "spark.sql.artifact.isolation.enabled", "false"):
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def for_daily_rows(spark: SparkSession, stored_bytes: int) -> SparkSession:
+    """A copy of the session in which more daily rows make more tasks rather than larger ones.
+
+    Scans and shuffles are cut into small tasks, and shuffles start with partitions in proportion
+    to the rows' size in Parquet. Where the session asks for still smaller tasks, that holds.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(as_bytes(spark.conf.get(key)), _DAILY_TASK_BYTES) for key in _TASK_SIZES}
+    usual = spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(usual), math.ceil(stored_bytes / _DAILY_BYTES_PER_PARTITION))
+    return with_settings(spark, sizes | {_INITIAL_PARTITIONS: partitions})
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Within the block, give a setting the value, unless the session has chosen its own."""

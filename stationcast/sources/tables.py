@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationcast import schemas
+from stationcast.session import for_daily_rows
+from stationcast.storage import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_daily_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for a table of daily rows: see `read_daily_rows`."""
+    return read_daily_rows(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+
+
+def read_daily_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Daily rows stored as Parquet, in a copy of the session whose tasks are sized for them."""
+    stored_bytes = files.total_bytes(spark, path) if files.exists(spark, path) else 0
+    return for_daily_rows(spark, stored_bytes).read.schema(schema).parquet(path)
+
+
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The rows with exactly the schema's columns and types, in its order."""
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])

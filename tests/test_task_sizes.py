@@ -1,13 +1,21 @@
 """More daily rows make more tasks rather than larger ones, and nothing is moved needlessly."""
 
+import os
 import time
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from stationcast.queries import filling
+from stationcast.queries.inputs import raw_reports
+from stationcast.settings import ELEMENTS
 from stationcast.sources.versions import write_parquet
 from tests.helpers import rows_of
 
@@ -42,3 +50,80 @@ def test_rows_are_written_by_split_without_being_held_back_for_a_sort(spark, tmp
     counts = spark.read.parquet(f"{tmp_path}/days").groupBy("split").count()
     assert rows_of(counts) == [("test", 10_000), ("train", 10_000), ("validation", 10_000)]
     assert spark.conf.getAll == settings
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(spark, tmp_path_factory) -> str:
+    """Reports of 40 stations, made up for the test and padded to 20 MB in an unread column."""
+    folder = tmp_path_factory.mktemp("bulky")
+    raw = spark.range(0, 40 * 400, numPartitions=5).selectExpr(
+        "id AS line_id",
+        "id AS update_id",
+        "timestamp_ntz'2025-01-01' AS issued_at",
+        "concat('S', id % 40) AS station",
+        "string(date'2020-01-01' + int(id div 40)) AS obs_date",
+        *[f"string(id % 97) AS {element}" for element in ELEMENTS],
+    )
+    padded = raw.withColumn("snwd_attributes", F.expr("repeat(sha2(string(line_id), 256), 20)"))
+    padded.write.parquet(f"{folder}/observations.parquet", compression="none")
+    raw.where("line_id < 40").write.parquet(f"{folder}/daily_updates.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def crowded(spark) -> SparkSession:
+    """A session that gives one task all it can, as when there is far more data than cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return session
+
+
+def widths_of_group(spark: SparkSession, group: str) -> list[int]:
+    """The number of tasks of each stage that a group of jobs has run."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets the number of tasks of each stage that has run within the block."""
+    group, widths = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    widths += widths_of_group(spark, group)
+
+
+def divided_stages(query: Callable, spark: SparkSession, data_dir: str) -> int:
+    """How many stages of a query are divided among three tasks or more."""
+    with stage_widths(spark) as widths:
+        assert query(spark, data_dir).toArrow().num_rows > 0
+    return sum(width >= 3 for width in widths)
+
+
+def test_seasonal_interpolation_divides_its_scan_and_both_shuffles(crowded, bulky_dir):
+    assert divided_stages(filling.seasonal_interpolation, crowded, bulky_dir) == 3
+
+
+def test_sizing_keeps_the_callers_settings_and_leaves_their_session_alone(spark, bulky_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    settings = session.conf.getAll
+    sized = raw_reports(session, bulky_dir).sparkSession.conf
+    assert sized.get("spark.sql.files.maxPartitionBytes") == str(2**20)
+    assert sized.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(8 * 2**20)
+    assert sized.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert session.conf.getAll == settings
+
+
+def test_reading_again_starts_no_further_python_daemon(spark, bulky_dir):
+    daemon = F.udf(lambda: os.getppid(), "int")
+    assert len({raw_reports(spark, bulky_dir).select(daemon()).first()[0] for _ in range(3)}) == 1
