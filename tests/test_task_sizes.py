@@ -127,3 +127,7 @@ def test_sizing_keeps_the_callers_settings_and_leaves_their_session_alone(spark,
 def test_reading_again_starts_no_further_python_daemon(spark, bulky_dir):
     daemon = F.udf(lambda: os.getppid(), "int")
     assert len({raw_reports(spark, bulky_dir).select(daemon()).first()[0] for _ in range(3)}) == 1
+
+
+def test_holdout_error_divides_its_scan_and_daily_shuffles(crowded, bulky_dir):
+    assert divided_stages(filling.imputation_holdout_error, crowded, bulky_dir) >= 3
