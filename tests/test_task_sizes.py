@@ -131,3 +131,7 @@ def test_reading_again_starts_no_further_python_daemon(spark, bulky_dir):
 
 def test_holdout_error_divides_its_scan_and_daily_shuffles(crowded, bulky_dir):
     assert divided_stages(filling.imputation_holdout_error, crowded, bulky_dir) >= 3
+
+
+def test_fill_stage_counts_divide_their_scan_and_both_shuffles(crowded, bulky_dir):
+    assert divided_stages(filling.fill_stage_counts, crowded, bulky_dir) == 3
