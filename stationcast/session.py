@@ -32,6 +32,7 @@ _TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -72,6 +73,14 @@ def for_daily_rows(spark: SparkSession, stored_bytes: int) -> SparkSession:
     return with_settings(spark, sizes | {_INITIAL_PARTITIONS: partitions})
 
 
+def for_named_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up a list of files in one task per core.
+
+    Spark would give each name a task of its own, whose report far outweighs its answer.
+    """
+    return with_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Within the block, give a setting the value, unless the session has chosen its own."""

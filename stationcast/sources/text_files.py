@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.session import for_named_files
 from stationcast.sources.tables import small_table
 from stationcast.storage import files
 
@@ -75,7 +76,8 @@ def scan_text(
     `only` may name some of the folder's files by their full paths, which spares listing the rest.
     The `_metadata` column stays available.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    session = for_named_files(spark) if only else spark
+    reader = session.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     # Names are meant literally, even where they look like patterns.
     reader = reader.option("__globPaths__", False)
     text = reader.text(list(only) or folder, wholetext=whole, lineSep="\n")

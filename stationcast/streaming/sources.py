@@ -1,12 +1,14 @@
 """Folders as streams, live or replayed from a stored table."""
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stationcast.session import for_named_files
 from stationcast.storage import files
 from stationcast.storage.scratch import temporary_folder
 
@@ -30,9 +32,19 @@ def watch_names(
 ) -> DataFrame:
     """The full `path` of each matching file that arrives at any depth. No file is opened."""
     columns = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(columns)
+    reader = for_named_files(spark).readStream.format("binaryFile").schema(columns)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder, maxFilesPerTrigger=files_per_batch).select("path")
+    return _adopted(spark, reader.load(folder, maxFilesPerTrigger=files_per_batch).select("path"))
+
+
+def _adopted(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Another session's stream, such that queries on it are listed and run by this session."""
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def share_of_batch(count: int, batches: int = REPLAY_BATCHES) -> int:

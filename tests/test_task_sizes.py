@@ -17,6 +17,7 @@ from stationcast.queries import filling
 from stationcast.queries.inputs import raw_reports
 from stationcast.settings import ELEMENTS
 from stationcast.sources.versions import write_parquet
+from stationcast.streaming.archive import clean_days, ingest_station_files
 from tests.helpers import rows_of
 
 
@@ -135,3 +136,15 @@ def test_holdout_error_divides_its_scan_and_daily_shuffles(crowded, bulky_dir):
 
 def test_fill_stage_counts_divide_their_scan_and_both_shuffles(crowded, bulky_dir):
     assert divided_stages(filling.fill_stage_counts, crowded, bulky_dir) == 3
+
+
+def test_arrived_files_are_not_looked_up_in_one_task_each(spark, tmp_path):
+    landing, count = tmp_path / "landing", 40 + 4 * spark.sparkContext.defaultParallelism
+    landing.mkdir()
+    for number in range(count):
+        (landing / f"{number}.csv").write_text(f"STATION,DATE,TMAX\nS{number},2020-01-01,10\n")
+    query = ingest_station_files(spark, str(landing), f"{tmp_path}/days")
+    assert query.id in [active.id for active in spark.streams.active]
+    query.awaitTermination()
+    assert max(widths_of_group(spark, query.runId)) < count
+    assert clean_days(spark, f"{tmp_path}/days").read().count() == count
