@@ -7,7 +7,7 @@ from stationcast import schemas
 from stationcast.settings import HORIZON, SPLITS
 from stationcast.sources.metadata import DEFAULT_TARGET, RunMetadata, read_metadata, write_metadata
 from stationcast.sources.tables import conformed, spread
-from stationcast.sources.versions import current_version, new_version
+from stationcast.sources.versions import current_version, new_version, write_parquet
 
 _SERIES_FOLDER = "dataset"
 
@@ -15,7 +15,7 @@ _SERIES_FOLDER = "dataset"
 def write_series(series: DataFrame, version: str, target: str, horizon: int) -> None:
     """Write the series and their metadata into a version that is being built."""
     typed = conformed(series, schemas.SERIES)
-    typed.write.partitionBy("split").parquet(f"{version}/{_SERIES_FOLDER}")
+    write_parquet(typed, f"{version}/{_SERIES_FOLDER}", partition_by=("split",))
     write_metadata(
         series.sparkSession,
         version,

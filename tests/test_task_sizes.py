@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.queries import filling
+from stationcast.queries import filling, forecasting
 from stationcast.queries.inputs import raw_reports
 from stationcast.settings import ELEMENTS
+from stationcast.sources.dataset import save_dataset
 from stationcast.sources.versions import write_parquet
 from stationcast.streaming.archive import clean_days, ingest_station_files
 from tests.helpers import rows_of
@@ -148,3 +149,11 @@ def test_arrived_files_are_not_looked_up_in_one_task_each(spark, tmp_path):
     query.awaitTermination()
     assert max(widths_of_group(spark, query.runId)) < count
     assert clean_days(spark, f"{tmp_path}/days").read().count() == count
+
+
+def test_verification_divides_the_preparation_of_its_series(crowded, bulky_dir):
+    assert divided_stages(forecasting.verify_forecasts_against_feed, crowded, bulky_dir) >= 8
+
+
+def test_series_are_written_by_split_without_being_held_back_for_a_sort(spark, tmp_path):
+    assert files_begun_early(spark, tmp_path, partial(save_dataset, folder=str(tmp_path))) == 3
