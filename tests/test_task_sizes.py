@@ -157,3 +157,7 @@ def test_verification_divides_the_preparation_of_its_series(crowded, bulky_dir):
 
 def test_series_are_written_by_split_without_being_held_back_for_a_sort(spark, tmp_path):
     assert files_begun_early(spark, tmp_path, partial(save_dataset, folder=str(tmp_path))) == 3
+
+
+def test_the_dense_calendar_divides_its_scan_and_both_shuffles(crowded, bulky_dir):
+    assert divided_stages(filling.dense_daily_calendar, crowded, bulky_dir) == 3
