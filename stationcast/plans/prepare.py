@@ -69,7 +69,10 @@ def prepare_from_files(
     inputs = describe_inputs(spark, input_folder, rules, pattern)
     columns = (*STATION_CONSTANTS, *ELEMENTS) if daily_table else _dataset_columns(rules)
     lines = read_station_csv(spark, input_folder, pattern)
-    with temporary_tables(spark, "lines") as store, new_version(spark, output_folder) as version:
+    with (
+        temporary_tables(spark, "lines", daily=True) as store,
+        new_version(spark, output_folder) as version,
+    ):
         # The text is split into fields once; later passes read just the columns they need.
         raw = store(lines.select(*READING_ORDER, *STATION_DAY, *columns))
         cleaning.unidentified_reports(raw).write.parquet(f"{version}/{SET_ASIDE}")

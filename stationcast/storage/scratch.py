@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationcast.session import for_daily_rows
 from stationcast.storage import files
 
 # Stores rows on shared storage and returns them as stored.
@@ -72,16 +73,18 @@ def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+def temporary_tables(spark: SparkSession, purpose: str, daily: bool = False) -> Iterator[Store]:
     """A function that stores rows as a table and reads them back, valid until the block ends.
 
-    Unlike a checkpoint, such a table is compressed and can be read column by column.
+    Unlike a checkpoint, such a table is compressed and can be read column by column. If the rows
+    are `daily` ones, further work on them gets tasks sized for that.
     """
     with temporary_folder(spark, purpose) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
             rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
+            session = for_daily_rows(spark, files.total_bytes(spark, path)) if daily else spark
+            return session.read.schema(rows.schema).parquet(path)
 
         yield store

@@ -54,7 +54,7 @@ def ingest_station_files(
         if not arrived:
             return
         lines = read_station_csv(spark, landing, pattern, only=arrived)
-        with temporary_tables(spark, "arrived") as store:
+        with temporary_tables(spark, "arrived", daily=True) as store:
             raw = store(lines.select(*READING_ORDER, *STATION_DAY, *ELEMENTS))
             days = station_days(usable_reports(raw, target), READING_ORDER)
             clean_days(spark, folder).upsert(days)

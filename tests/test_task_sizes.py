@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.queries import filling, forecasting
+from stationcast.queries import filling, forecasting, preparation
 from stationcast.queries.inputs import raw_reports
 from stationcast.settings import ELEMENTS
 from stationcast.sources.dataset import save_dataset
 from stationcast.sources.versions import write_parquet
+from stationcast.storage.scratch import temporary_tables
 from stationcast.streaming.archive import clean_days, ingest_station_files
 from tests.helpers import rows_of
 
@@ -161,3 +162,15 @@ def test_series_are_written_by_split_without_being_held_back_for_a_sort(spark, t
 
 def test_the_dense_calendar_divides_its_scan_and_both_shuffles(crowded, bulky_dir):
     assert divided_stages(filling.dense_daily_calendar, crowded, bulky_dir) == 3
+
+
+def test_processed_days_are_filled_and_written_by_several_tasks(crowded, bulky_dir):
+    days = preparation.impute_station_days(crowded, bulky_dir)
+    assert len(days.inputFiles()) >= 3 and days.count() == 40 * 400
+
+
+def test_work_on_a_temporary_table_of_days_is_divided_by_its_size(crowded):
+    digests = ", ".join(f"unhex(sha2(string(id * 4 + {part}), 512))" for part in range(4))
+    rows = crowded.range(60_000).selectExpr("id", f"concat({digests}) AS padding")
+    with temporary_tables(crowded, "days", daily=True) as store:
+        assert store(rows).groupBy("id").count().rdd.getNumPartitions() >= 3
