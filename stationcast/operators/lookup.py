@@ -15,6 +15,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
 _CELLS_PER_PARTITION = 16
 _LEAST_ROWS_PER_SALT = 16
+_SIEVE_WORDS = 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,6 +59,33 @@ def salted_join(
     return dealt.join(copied, [*keys, salt_name], how).drop(salt_name)
 
 
+def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them: the rows whose key may be in the table, and those whose key is not.
+
+    The table's keys, which must have the same types, are broadcast as a Bloom filter of bounded
+    size. Follow it with an inner or outer join: Spark would move a semi or anti join ahead of it.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_SIEVE_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 48))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    word_name, bits_name = (unused_name(name, rows) for name in ("word", "bits"))
+    words = table.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    marked = rows.join(F.broadcast(words), word == F.col(word_name), "left")
+    may_match = F.coalesce(bits_name, F.lit(0)).bitwiseAND(bits) == bits
+    possible, others = marked.where(may_match), marked.where(~may_match)
+    return possible.drop(word_name, bits_name), others.drop(word_name, bits_name)
+
+
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only the rows which are `sifted` out as possible matches."""
+    possible, others = sifted(rows, table, keys)
+    found = unused_name("found", rows)
+    matched = possible.join(table.select(*keys, F.lit(True).alias(found)), list(keys), "left")
+    return others.unionByName(matched.where(F.isnull(found)).drop(found))
+
+
 def unused_name(wanted: str, *tables: DataFrame) -> str:
     """A name for a working column that none of the tables has."""
     taken = {name.lower() for table in tables for name in table.columns}

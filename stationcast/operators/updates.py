@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.daily_calendar import STATION_DAY
 from stationcast.operators.deduplication import last_per_key
+from stationcast.operators.lookup import sifted
 
 # Of several messages for one station-day, the one that sorts last by these columns wins.
 UPDATE_ORDER = ("issued_at", "update_id")
@@ -44,8 +45,8 @@ def changed_days(stored: DataFrame, messages: DataFrame, elements: Sequence[str]
     already stored changes nothing, so feeds can be merged twice or out of order.
     """
     keys = list(STATION_DAY)
-    # Narrowing the store to the feed's days first spares it a shuffle whenever the feed is small.
-    concerned = stored.join(messages.select(keys).distinct(), keys, "left_semi")
+    # Narrowing the store to about the feed's days first spares the rest of it a shuffle.
+    concerned, _ = sifted(stored, messages, keys)
     known = concerned.select(*keys, F.struct("origin", *UPDATE_ORDER).alias("known"))
     is_newer = F.struct(*UPDATE_ORDER) > F.col("known").dropFields("origin")
     return (

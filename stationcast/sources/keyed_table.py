@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.deduplication import first_per_key, last_per_key
-from stationcast.operators.lookup import shuffle_partitions
+from stationcast.operators.lookup import shuffle_partitions, without_keys
 from stationcast.sources import versions
 from stationcast.sources.tables import small_table
 from stationcast.storage import files
@@ -123,7 +123,7 @@ class KeyedTable:
             versioned = newest.withColumn("_version", version)
             newest = last_per_key(versioned, self.keys, ["_version"]).drop("_version")
         if stale:
-            kept = self._scan(stale).join(self._scan(changes), list(self.keys), "left_anti")
+            kept = without_keys(self._scan(stale), self._scan(changes), self.keys)
             newest = newest.unionByName(kept)
         return newest.unionByName(current)
 

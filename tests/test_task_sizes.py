@@ -10,13 +10,18 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.operators import lookup
+from stationcast.operators.cleaning import identified_reports
+from stationcast.operators.updates import changed_days
+from stationcast.plans import refresh
 from stationcast.queries import filling, forecasting, preparation
 from stationcast.queries.inputs import raw_reports
 from stationcast.settings import ELEMENTS
 from stationcast.sources.dataset import save_dataset
+from stationcast.sources.tables import read_table
 from stationcast.sources.versions import write_parquet
 from stationcast.storage.scratch import temporary_tables
 from stationcast.streaming.archive import clean_days, ingest_station_files
@@ -174,3 +179,38 @@ def test_work_on_a_temporary_table_of_days_is_divided_by_its_size(crowded):
     rows = crowded.range(60_000).selectExpr("id", f"concat({digests}) AS padding")
     with temporary_tables(crowded, "days", daily=True) as store:
         assert store(rows).groupBy("id").count().rdd.getNumPartitions() >= 3
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, in a session without adaptive plans, and count what all shuffles wrote."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
+def test_days_that_a_large_feed_leaves_alone_are_not_shuffled(spark, tmp_path, bulky_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    refresh.store_archive(raw_reports(session, bulky_dir, *ELEMENTS), str(tmp_path))
+    table = refresh.day_table(session, str(tmp_path))
+    feed = read_table(session, bulky_dir, "daily_updates")
+    assert shuffled_rows(changed_days(table.read(), identified_reports(feed), ELEMENTS)) < 400
+
+    refresh.merge_updates(feed, str(tmp_path))
+    assert shuffled_rows(table.read()) < 400
+    assert rows_of(table.read().groupBy("origin").count()) == [("archive", 15_960), ("updated", 40)]
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_dropping_keys_is_exact_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr(lookup, "_SIEVE_WORDS", words)
+    rows = spark.range(900).selectExpr("nullif(id % 300, 6) AS key", "id % 2 AS _found")
+    table = spark.range(200).selectExpr("nullif(id % 100 * 2, 6) AS key")
+    expected = rows_of(rows.join(table, "key", "left_anti"))
+    assert rows_of(lookup.without_keys(rows, table, ["key"])) == expected
