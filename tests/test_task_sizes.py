@@ -214,3 +214,8 @@ def test_dropping_keys_is_exact_however_full_the_sieve_is(spark, monkeypatch, wo
     table = spark.range(200).selectExpr("nullif(id % 100 * 2, 6) AS key")
     expected = rows_of(rows.join(table, "key", "left_anti"))
     assert rows_of(lookup.without_keys(rows, table, ["key"])) == expected
+
+
+def test_precipitation_series_are_filled_and_written_by_several_tasks(crowded, bulky_dir):
+    series = preparation.prepare_precipitation_dataset(crowded, bulky_dir)
+    assert len(series.inputFiles()) >= 3 * 3 and series.count() == 3 * 40
