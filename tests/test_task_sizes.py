@@ -219,3 +219,8 @@ def test_dropping_keys_is_exact_however_full_the_sieve_is(spark, monkeypatch, wo
 def test_precipitation_series_are_filled_and_written_by_several_tasks(crowded, bulky_dir):
     series = preparation.prepare_precipitation_dataset(crowded, bulky_dir)
     assert len(series.inputFiles()) >= 3 * 3 and series.count() == 3 * 40
+
+
+def test_legacy_days_are_filled_and_written_by_several_tasks(crowded, bulky_dir):
+    days = preparation.impute_legacy_station_days(crowded, bulky_dir)
+    assert len(days.inputFiles()) >= 3 and days.count() == 40 * 400
