@@ -17,7 +17,7 @@ from stationcast.operators import lookup
 from stationcast.operators.cleaning import identified_reports
 from stationcast.operators.updates import changed_days
 from stationcast.plans import refresh
-from stationcast.queries import filling, forecasting, preparation
+from stationcast.queries import archive, filling, forecasting, preparation
 from stationcast.queries.inputs import raw_reports
 from stationcast.settings import ELEMENTS
 from stationcast.sources.dataset import save_dataset
@@ -224,3 +224,7 @@ def test_precipitation_series_are_filled_and_written_by_several_tasks(crowded, b
 def test_legacy_days_are_filled_and_written_by_several_tasks(crowded, bulky_dir):
     days = preparation.impute_legacy_station_days(crowded, bulky_dir)
     assert len(days.inputFiles()) >= 3 and days.count() == 40 * 400
+
+
+def test_first_rows_divide_their_scan_and_shuffle(crowded, bulky_dir):
+    assert divided_stages(archive.first_row_per_station_day, crowded, bulky_dir) == 2
