@@ -228,3 +228,9 @@ def test_legacy_days_are_filled_and_written_by_several_tasks(crowded, bulky_dir)
 
 def test_first_rows_divide_their_scan_and_shuffle(crowded, bulky_dir):
     assert divided_stages(archive.first_row_per_station_day, crowded, bulky_dir) == 2
+
+
+def test_the_station_catalog_divides_its_scan(crowded, bulky_dir):
+    with stage_widths(crowded) as widths:
+        assert archive.station_catalog(crowded, bulky_dir).count() == 40
+    assert widths[0] >= 3
