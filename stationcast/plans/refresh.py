@@ -20,7 +20,7 @@ from stationcast.storage.scratch import temporary_tables
 def day_table(spark: SparkSession, folder: str) -> KeyedTable:
     """All elements of every station-day, with its `origin`: archive, updated or inserted."""
     path, schema = f"{folder}/station_days", updates.layout(ELEMENTS)
-    return KeyedTable(spark, path, schema, STATION_DAY, partition="year(obs_date)")
+    return KeyedTable(spark, path, schema, STATION_DAY, partition="year(obs_date)", daily=True)
 
 
 def set_aside_updates(spark: SparkSession, folder: str) -> KeyedTable:
@@ -79,7 +79,7 @@ def _observed_values(spark: SparkSession, folder: str, rules: PreparationRules)
     if rules.legacy:
         raise ValueError("the legacy rules count repeated reports, which stored days do not keep")
     path, schema = f"{folder}/observed_{rules.target}", updates.layout([rules.target])
-    return KeyedTable(spark, path, schema, STATION_DAY, partition=by_hash("station"))
+    return KeyedTable(spark, path, schema, STATION_DAY, partition=by_hash("station"), daily=True)
 
 
 def _prepared(days: DataFrame, rules: PreparationRules, refreshed: bool) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import posixpath
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.deduplication import first_per_key, last_per_key
 from stationcast.operators.lookup import shuffle_partitions, without_keys
+from stationcast.session import for_daily_rows
 from stationcast.sources import versions
 from stationcast.sources.tables import small_table
 from stationcast.storage import files
@@ -38,7 +39,8 @@ class KeyedTable:
     or not at all, and upserting the same rows again changes nothing.
 
     The row stored last wins its key. With `precedence`, the row that sorts first by those
-    columns wins instead, whenever it was stored.
+    columns wins instead, whenever it was stored. Work on what is read from a table of `daily`
+    rows gets tasks sized for them.
     """
 
     spark: SparkSession
@@ -48,6 +50,7 @@ class KeyedTable:
     precedence: Sequence[str] = ()
     partition: str = "0"
     max_changes: int = 64
+    daily: bool = False
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the table's whole content."""
@@ -60,7 +63,7 @@ class KeyedTable:
         touched = (contents["parts"][part] for part in written)
         cluttered = [path for paths in touched if self._is_cluttered(paths) for path in paths]
         if cluttered:
-            self._store(self._merged(cluttered), _SNAPSHOT, contents)
+            self._store(self._sized_for(cluttered)._merged(cluttered), _SNAPSHOT, contents)
         return self._scan(written.values())
 
     def read(self, near: DataFrame | None = None, merged: bool = True) -> DataFrame:
@@ -75,7 +78,13 @@ class KeyedTable:
             wanted = near.select(self._part(contents)).distinct().collect()
             parts = [f"{_PART}={row[_PART]}" for row in wanted]
         paths = [path for part in parts for path in contents["parts"].get(part, [])]
-        return self._merged(paths) if merged else self._scan(paths)
+        table = self._sized_for(paths)
+        return table._merged(paths) if merged else table._scan(paths)
+
+    def _sized_for(self, paths: list[str]) -> "KeyedTable":
+        if not self.daily:
+            return self
+        return replace(self, spark=for_daily_rows(self.spark, self._bytes(paths)))
 
     def _no_contents(self) -> dict:
         return {"buckets": shuffle_partitions(self.spark), "parts": {}}

@@ -20,8 +20,8 @@ def clean_days(spark: SparkSession, folder: str) -> KeyedTable:
         file_path string, line bigint, station string, obs_date date,
         prcp double, tmax double, tmin double, tavg double
     """
-    path = f"{folder}/station_days"
-    return KeyedTable(spark, path, schema, STATION_DAY, READING_ORDER, by_hash("station"))
+    path, partition = f"{folder}/station_days", by_hash("station")
+    return KeyedTable(spark, path, schema, STATION_DAY, READING_ORDER, partition, daily=True)
 
 
 def set_aside_lines(spark: SparkSession, folder: str) -> KeyedTable:

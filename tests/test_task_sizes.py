@@ -26,6 +26,7 @@ from stationcast.sources.versions import write_parquet
 from stationcast.storage.scratch import temporary_tables
 from stationcast.streaming.archive import clean_days, ingest_station_files
 from tests.helpers import rows_of
+from tests.test_update_costs import reports
 
 
 def files_begun_early(spark: SparkSession, folder: Path, write: Callable) -> int:
@@ -234,3 +235,18 @@ def test_the_station_catalog_divides_its_scan(crowded, bulky_dir):
     with stage_widths(crowded) as widths:
         assert archive.station_catalog(crowded, bulky_dir).count() == 40
     assert widths[0] >= 3
+
+
+def test_series_are_prepared_from_stored_days_in_small_tasks(crowded, tmp_path, monkeypatch):
+    monkeypatch.setattr("stationcast.session._DAILY_BYTES_PER_PARTITION", 2**10, raising=False)
+    refresh.store_series(reports(crowded, 40, 400).drop("update_id", "issued_at"), str(tmp_path))
+    impute, widths = refresh.impute, []
+
+    def noting(days, *rules):
+        widths.append(days.rdd.getNumPartitions())
+        return impute(days, *rules)
+
+    monkeypatch.setattr(refresh, "impute", noting)
+    refresh.refresh_series(reports(crowded, 40, 1).drop("line_id"), str(tmp_path))
+    assert min(widths) >= 3
+    assert refresh.series_table(crowded, str(tmp_path)).read().where("refreshed").count() == 40
