@@ -1,6 +1,8 @@
 """The standard input tables, stored as `NAME.parquet` in one folder."""
 
+import math
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,10 @@ from stationcast import schemas
 from stationcast.session import for_daily_rows
 from stationcast.storage import files
 
+# A file up to this size is no more than one task's share, whatever its row groups are.
+_SMALL_FILE_BYTES = 8 * 2**20
+_SLICE_ROWS = 2_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One standard table with its declared schema."""
@@ -26,7 +32,31 @@ def read_daily_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_daily_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Daily rows stored as Parquet, in a copy of the session whose tasks are sized for them."""
     stored_bytes = files.total_bytes(spark, path) if files.exists(spark, path) else 0
-    return for_daily_rows(spark, stored_bytes).read.schema(schema).parquet(path)
+    scan = for_daily_rows(spark, stored_bytes).read.schema(schema).parquet(path)
+    if stored_bytes > _SMALL_FILE_BYTES and files.any_larger(spark, path, _SMALL_FILE_BYTES):
+        return _sliced(scan)
+    return scan
+
+
+def _sliced(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan, with each large row group shared among several tasks.
+
+    Spark gives a whole row group to one task, however small its file splits are, and a usual one
+    holds twenty million daily rows. Here several tasks decode it, and each keeps its own slice.
+    A shuffle would not do, as the task that writes it may buffer all its rows.
+    """
+    splits = scan.groupBy("_metadata.file_path", "_metadata.file_block_start").agg(
+        F.count("*").alias("n_rows"), F.min("_metadata.file_size").alias("file_size")
+    )
+    crowded = splits.where(F.col("n_rows") > _SLICE_ROWS)
+    most_rows, smallest_file = crowded.agg(F.max("n_rows"), F.min("file_size")).first()
+    if most_rows is None:
+        return scan
+    count = math.ceil(most_rows / _SLICE_ROWS)
+    is_large = F.col("_metadata.file_size") >= smallest_file
+    number = F.expr(f"_metadata.row_index div {math.ceil(most_rows / count)} % {count}")
+    slices = [scan.where(is_large & (number == n)) for n in range(count)]
+    return reduce(DataFrame.union, [*slices, scan.where(~is_large)])
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

@@ -68,6 +68,19 @@ def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
+def any_larger(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether a file at or under the path has more than `size` bytes."""
+    system, location = locate(spark, path)
+    waiting = [location]
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            elif status.getLen() > size:
+                return True
+    return False
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     system, location = locate(spark, folder)
