@@ -79,3 +79,7 @@ def test_a_large_file_of_small_row_groups_is_read_once(spark, tmp_path, monkeypa
 
 def test_holdout_error_shares_a_large_row_group_among_tasks(check_sliced):
     check_sliced(filling.imputation_holdout_error)
+
+
+def test_fill_stage_counts_share_a_large_row_group_among_tasks(check_sliced):
+    check_sliced(filling.fill_stage_counts)
