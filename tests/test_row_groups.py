@@ -83,3 +83,7 @@ def test_holdout_error_shares_a_large_row_group_among_tasks(check_sliced):
 
 def test_fill_stage_counts_share_a_large_row_group_among_tasks(check_sliced):
     check_sliced(filling.fill_stage_counts)
+
+
+def test_the_dense_calendar_shares_a_large_row_group_among_tasks(check_sliced):
+    check_sliced(filling.dense_daily_calendar)
