@@ -131,3 +131,11 @@ class Lookup:
         if self.bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how, spread_by)
+
+    def join_series(self, series: DataFrame) -> DataFrame:
+        """An inner join for long rows, one to a key, which are neither broadcast nor sorted.
+
+        Spark reckons with one value per array, so it would take the series for the smaller side.
+        """
+        strategy = "broadcast" if self.bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
+        return series.join(self.table.hint(strategy), self.keys)

@@ -19,7 +19,8 @@ def as_floats(values: Column | str) -> Column:
 
 def as_records(stations: DataFrame, catalog: DataFrame, target: Column) -> DataFrame:
     """The gathered stations that are in the catalog, as series records with the given target."""
-    return stations.join(catalog, "station").select(
+    static = Lookup(catalog.select("station", "category", *POSITION), ["station"])
+    return static.join_series(stations).select(
         F.col("station").alias("item_id"),
         F.col("start_date").cast("timestamp_ntz").alias("start_ts"),
         target.alias("target"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationcast.operators import cleaning, stations
 from stationcast.operators.daily_calendar import STATION_DAY, densify, gather, scatter
 from stationcast.operators.imputation import impute
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.packing import as_floats, as_records
 from stationcast.operators.splits import split_series
 from stationcast.plans.reports import write_report
@@ -173,7 +174,8 @@ def _station_account(raw: DataFrame, screening: _Screening) -> DataFrame:
 
 
 def _write_days(filled: DataFrame, screening: _Screening, version: str) -> DataFrame:
-    days = scatter(filled.join(screening.catalog, "station"), ELEMENTS)
+    constants = Lookup(screening.catalog.select("station", *STATION_CONSTANTS), ["station"])
+    days = scatter(constants.join_series(filled), ELEMENTS)
     return write_parquet(cleaning.in_clean_layout(days), f"{version}/{PROCESSED_DAYS}")
 
 

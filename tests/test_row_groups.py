@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import schemas
-from stationcast.queries import filling
+from stationcast.queries import archive, filling, preparation
 from stationcast.settings import ELEMENTS
 from stationcast.sources import tables
 from tests.helpers import rows_of
@@ -87,3 +87,15 @@ def test_fill_stage_counts_share_a_large_row_group_among_tasks(check_sliced):
 
 def test_the_dense_calendar_shares_a_large_row_group_among_tasks(check_sliced):
     check_sliced(filling.dense_daily_calendar)
+
+
+def test_the_precipitation_dataset_shares_a_large_row_group_among_tasks(check_sliced):
+    check_sliced(preparation.prepare_precipitation_dataset)
+
+
+def test_first_rows_share_a_large_row_group_among_tasks(check_sliced):
+    check_sliced(archive.first_row_per_station_day)
+
+
+def test_the_station_catalog_shares_a_large_row_group_among_tasks(check_sliced):
+    check_sliced(archive.station_catalog)
