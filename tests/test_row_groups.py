@@ -93,6 +93,20 @@ def test_the_precipitation_dataset_shares_a_large_row_group_among_tasks(check_sl
     check_sliced(preparation.prepare_precipitation_dataset)
 
 
+def test_legacy_days_share_a_large_row_group_among_tasks(spark, tmp_path, monkeypatch):
+    session, folder = spark.newSession(), str(tmp_path)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # Only the last report repeats a date, which rejects its station under the legacy rules.
+    reports(session, 4 * 700 + 1).write.parquet(f"{folder}/observations.parquet")
+    expected = rows_of(preparation.impute_legacy_station_days(session, folder))
+    shrink_slices(monkeypatch)
+    with stage_widths(session) as widths:
+        found = rows_of(preparation.impute_legacy_station_days(session, folder))
+    assert len(found) == 3 * 799 and found == expected
+    assert max(widths) == 3
+
+
 def test_first_rows_share_a_large_row_group_among_tasks(check_sliced):
     check_sliced(archive.first_row_per_station_day)
 
