@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
 
 # A daily row takes about 7 bytes in Parquet, and 100 or more in each sort or hash table. These
 # sizes leave a task between half a million and a million of them.
+DAILY_ROW_BYTES = 7
 _DAILY_TASK_BYTES = 8 * 2**20
 _DAILY_BYTES_PER_PARTITION = 4 * 2**20
 
@@ -60,16 +61,17 @@ def with_settings(spark: SparkSession, settings: dict) -> SparkSession:
     return session
 
 
-def for_daily_rows(spark: SparkSession, stored_bytes: int) -> SparkSession:
+def for_daily_rows(spark: SparkSession, stored_bytes: int, density: float = 1) -> SparkSession:
     """A copy of the session in which more daily rows make more tasks rather than larger ones.
 
     Scans and shuffles are cut into small tasks, and shuffles start with partitions in proportion
-    to the rows' size in Parquet. Where the session asks for still smaller tasks, that holds.
+    to the rows. Their `stored_bytes` in Parquet hold `density` times the usual number of them.
+    Where the session asks for still smaller tasks, that holds.
     """
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     sizes = {key: min(as_bytes(spark.conf.get(key)), _DAILY_TASK_BYTES) for key in _TASK_SIZES}
     usual = spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(int(usual), math.ceil(stored_bytes / _DAILY_BYTES_PER_PARTITION))
+    partitions = max(int(usual), math.ceil(stored_bytes * density / _DAILY_BYTES_PER_PARTITION))
     return with_settings(spark, sizes | {_INITIAL_PARTITIONS: partitions})
 
 

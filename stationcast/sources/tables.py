@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationcast import schemas
-from stationcast.session import for_daily_rows
+from stationcast.session import DAILY_ROW_BYTES, for_daily_rows
 from stationcast.storage import files
 
 # A file up to this size is no more than one task's share, whatever its row groups are.
 _SMALL_FILE_BYTES = 8 * 2**20
 _SLICE_ROWS = 2_000_000
+_FOOTERS_READ = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,12 +34,26 @@ def read_daily_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_daily_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Daily rows stored as Parquet, in a copy of the session whose tasks are sized for them."""
     stored_bytes = files.total_bytes(spark, path) if files.exists(spark, path) else 0
-    scan = for_daily_rows(spark, stored_bytes).read.schema(schema).parquet(path)
+    density = _density(spark.read.schema(schema).parquet(path))
+    scan = for_daily_rows(spark, stored_bytes, density).read.schema(schema).parquet(path)
     if stored_bytes > _SMALL_FILE_BYTES and files.any_larger(spark, path, _SMALL_FILE_BYTES):
         return _sliced(scan)
     return scan
 
 
+def _density(scan: DataFrame) -> float:
+    """How many times the usual number of daily rows a Parquet scan holds per byte; at least 1.
+
+    Codecs, encodings and unreported elements change it severalfold. It only sizes tasks, so the
+    footers of a few files from all over the table are enough.
+    """
+    uris = sorted(scan.inputFiles())
+    chosen = uris[:: len(uris) // _FOOTERS_READ + 1]
+    sizes = [files.parquet_size(scan.sparkSession, unquote(uri)) for uri in chosen]
+    n_rows, n_bytes = sum(rows for rows, _ in sizes), sum(size for _, size in sizes)
+    return max(1, n_rows * DAILY_ROW_BYTES / n_bytes) if n_bytes else 1
+
+
 def _sliced(scan: DataFrame) -> DataFrame:
     """The rows of a Parquet scan, with each large row group shared among several tasks.
 

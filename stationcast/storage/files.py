@@ -9,6 +9,7 @@ from typing import Any
 
 import numpy as np
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -87,6 +88,21 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def parquet_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A Parquet file's rows and bytes, from its footer; zeros if that cannot be read."""
+    parquet, (system, location) = spark._jvm.org.apache.parquet.hadoop, locate(spark, path)
+    try:
+        file = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+    except Py4JJavaError:
+        # Whether such a file is an error or is skipped is for the scan to decide.
+        return 0, 0
+    try:
+        return reader.getRecordCount(), file.getLength()
+    finally:
+        reader.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; an existing one is an error."""
     system, location = locate(spark, path)
