@@ -29,10 +29,8 @@ DAILY_ROW_BYTES = 7
 _DAILY_TASK_BYTES = 8 * 2**20
 _DAILY_BYTES_PER_PARTITION = 4 * 2**20
 
-_TASK_SIZES = (
-    "spark.sql.files.maxPartitionBytes",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-)
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -69,7 +67,8 @@ def for_daily_rows(spark: SparkSession, stored_bytes: int, density: float = 1) -
     Where the session asks for still smaller tasks, that holds.
     """
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    sizes = {key: min(as_bytes(spark.conf.get(key)), _DAILY_TASK_BYTES) for key in _TASK_SIZES}
+    most = {_SCAN_BYTES: math.ceil(_DAILY_TASK_BYTES / density), _MERGED_BYTES: _DAILY_TASK_BYTES}
+    sizes = {key: min(as_bytes(spark.conf.get(key)), size) for key, size in most.items()}
     usual = spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(int(usual), math.ceil(stored_bytes * density / _DAILY_BYTES_PER_PARTITION))
     return with_settings(spark, sizes | {_INITIAL_PARTITIONS: partitions})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stationcast.queries import filling
 from stationcast.queries.inputs import raw_reports
 from tests.helpers import rows_of
+from tests.test_task_sizes import stage_widths
 
 STATIONS, DAYS, COPIES = 10, 400, 625
 REPORTS = STATIONS * DAYS * COPIES
@@ -20,6 +21,7 @@ def write_archive(spark: SparkSession, folder: Path, group_rows: int) -> str:
         "id AS line_id",
         f"concat('S', id div {DAYS * COPIES}) AS station",
         f"string(date'2020-01-01' + int(id div {COPIES} % {DAYS})) AS obs_date",
+        "string(pmod(hash(id), 4)) AS prcp",
         "'150' AS tmax",
     )
     layout = {"parquet.writer.version": "v2", "parquet.block.row.count.limit": group_rows}
@@ -59,3 +61,11 @@ def test_a_file_without_a_footer_is_left_to_the_scan(spark, tmp_path):
     spark.range(5).toDF("line_id").write.parquet(f"{tmp_path}/observations.parquet")
     (tmp_path / "observations.parquet" / "empty.parquet").touch()
     assert raw_reports(spark, str(tmp_path)).count() == 5
+
+
+def test_the_dense_calendar_is_scanned_in_tasks_that_follow_the_rows(crowded, small_groups_dir):
+    assert max(task_rows(raw_reports(crowded, small_groups_dir))) <= 1_300_000
+    with stage_widths(crowded) as widths:
+        calendar = filling.dense_daily_calendar(crowded, small_groups_dir).collect()
+    assert min(widths[-3:]) >= 3
+    assert [(day.observed, day.tmax) for day in calendar] == [(True, 15)] * STATIONS * DAYS
