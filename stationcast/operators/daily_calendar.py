@@ -5,6 +5,7 @@ station over all tasks. From then on a station is no longer than its calendar, a
 over it share one shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +17,8 @@ from stationcast.settings import ELEMENTS, MIN_HISTORY, STATION_CONSTANTS
 
 STATION_DAY = ("station", "obs_date")
 
+_CALENDAR_DAYS_PER_TASK = 400_000
+
 
 def by_date() -> WindowSpec:
     """A station's rows in date order."""
@@ -45,6 +48,22 @@ def with_enough_history(days: DataFrame, min_history: int = MIN_HISTORY) -> Data
     return counted.where(F.col("_days") >= min_history).drop("_days")
 
 
+def days_of(histories: DataFrame, days: DataFrame) -> DataFrame:
+    """The days of the given stations, dealt to tasks by the length of their calendars.
+
+    `histories` has one row per station, with its `calendar_days`. Spark would size the tasks by the
+    compressed bytes of the observed days, which say little about the calendars that they sort.
+    """
+    total = histories.agg(F.sum("calendar_days")).first()[0] or 0
+    wanted, tasks = histories.select("station"), math.ceil(total / _CALENDAR_DAYS_PER_TASK)
+    if tasks <= 1:
+        return days.join(wanted, "station", "left_semi")
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    dealt = days.repartition(max(tasks, cores), "station")
+    # Spark would move a semi join ahead of the shuffle, and so shuffle the days twice.
+    return dealt.join(wanted.hint("shuffle_hash"), "station")
+
+
 def densify(days: DataFrame) -> DataFrame:
     """One row for every day from each station's first to its last.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators import cleaning, stations
-from stationcast.operators.daily_calendar import STATION_DAY, densify, gather, scatter
+from stationcast.operators.daily_calendar import STATION_DAY, days_of, densify, gather, scatter
 from stationcast.operators.imputation import impute
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.packing import as_floats, as_records
@@ -148,9 +148,9 @@ def _screen(
     narrow = raw.select(*order, *STATION_DAY, *dict.fromkeys([*columns, rules.target]))
     tallied = checkpointed(stations.tally_days(narrow, rules.target, order))
     screened = checkpointed(stations.screen_tallied(tallied, rules))
-    kept = screened.where(F.col("status") == stations.KEPT).select("station")
+    kept = screened.where(F.col("status") == stations.KEPT)
     days = tallied.select(*STATION_DAY, *(name for name in ELEMENTS if name in narrow.columns))
-    kept_days = days.where("obs_date IS NOT NULL").join(kept, "station", "left_semi")
+    kept_days = days_of(kept, days.where("obs_date IS NOT NULL"))
     return _Screening(screened, stations.catalog(screened), kept_days)
 
 
