@@ -15,7 +15,7 @@ from stationcast import schemas
 from stationcast.session import DAILY_ROW_BYTES, for_daily_rows
 from stationcast.storage import files
 
-# A file up to this size is no more than one task's share, whatever its row groups are.
+# At the usual density, a file up to this size is at most one task's share, whatever its row groups.
 _SMALL_FILE_BYTES = 8 * 2**20
 _SLICE_ROWS = 2_000_000
 _FOOTERS_READ = 16
@@ -36,7 +36,8 @@ def read_daily_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     stored_bytes = files.total_bytes(spark, path) if files.exists(spark, path) else 0
     density = _density(spark.read.schema(schema).parquet(path))
     scan = for_daily_rows(spark, stored_bytes, density).read.schema(schema).parquet(path)
-    if stored_bytes > _SMALL_FILE_BYTES and files.any_larger(spark, path, _SMALL_FILE_BYTES):
+    small_bytes = math.ceil(_SMALL_FILE_BYTES / density)
+    if stored_bytes > small_bytes and files.any_larger(spark, path, small_bytes):
         return _sliced(scan)
     return scan
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.queries import filling
+from stationcast.queries import archive, filling
 from stationcast.queries.inputs import raw_reports
 from tests.helpers import rows_of
 from tests.test_task_sizes import stage_widths
@@ -35,6 +35,12 @@ def small_groups_dir(spark, tmp_path_factory) -> str:
     return write_archive(spark, tmp_path_factory.mktemp("small groups"), REPORTS // 25)
 
 
+@pytest.fixture(scope="module")
+def one_group_dir(spark, tmp_path_factory) -> str:
+    """One small file that is a single row group."""
+    return write_archive(spark, tmp_path_factory.mktemp("one_group"), REPORTS)
+
+
 @pytest.fixture(scope="module")
 def crowded(spark) -> SparkSession:
     """A session that gives one task all it can, and keeps the shuffle partitions it starts with."""
@@ -69,3 +75,10 @@ def test_the_dense_calendar_is_scanned_in_tasks_that_follow_the_rows(crowded, sm
         calendar = filling.dense_daily_calendar(crowded, small_groups_dir).collect()
     assert min(widths[-3:]) >= 3
     assert [(day.observed, day.tmax) for day in calendar] == [(True, 15)] * STATIONS * DAYS
+
+
+def test_first_rows_share_the_large_row_group_of_a_small_file(crowded, one_group_dir):
+    assert task_rows(raw_reports(crowded, one_group_dir)) == [REPORTS // 2] * 2
+    days = archive.first_row_per_station_day(crowded, one_group_dir)
+    expected = [(line, COPIES, False) for line in range(0, REPORTS, COPIES)]
+    assert rows_of(days, "line_id", "copies", "tmax_conflict") == expected
