@@ -82,3 +82,11 @@ def test_first_rows_share_the_large_row_group_of_a_small_file(crowded, one_group
     days = archive.first_row_per_station_day(crowded, one_group_dir)
     expected = [(line, COPIES, False) for line in range(0, REPORTS, COPIES)]
     assert rows_of(days, "line_id", "copies", "tmax_conflict") == expected
+
+
+def test_the_station_catalog_is_scanned_in_tasks_that_follow_the_rows(crowded, small_groups_dir):
+    with stage_widths(crowded) as widths:
+        catalog = archive.station_catalog(crowded, small_groups_dir)
+        stations = rows_of(catalog, "station", "category", "observed_days")
+    assert max(widths) >= 3
+    assert stations == [(f"S{number}", number, DAYS) for number in range(STATIONS)]
