@@ -42,3 +42,12 @@ def test_longer_precipitation_calendars_get_more_tasks(crowded, sparse_dir, monk
     series = preparation.prepare_precipitation_dataset(crowded, sparse_dir)
     assert len(in_one_task.inputFiles()) == 3 and len(series.inputFiles()) >= 3 * 3
     assert rows_of(series) == rows_of(in_one_task) and series.count() == 3 * STATIONS
+
+
+def test_longer_legacy_calendars_get_more_tasks(crowded, sparse_dir, monkeypatch):
+    in_one_task = preparation.impute_legacy_station_days(crowded, sparse_dir)
+    share = CALENDAR_DAYS // 6
+    monkeypatch.setattr(daily_calendar, "_CALENDAR_DAYS_PER_TASK", share, raising=False)
+    days = preparation.impute_legacy_station_days(crowded, sparse_dir)
+    assert len(in_one_task.inputFiles()) == 1 and len(days.inputFiles()) >= 3
+    assert rows_of(days) == rows_of(in_one_task) and days.count() == CALENDAR_DAYS
