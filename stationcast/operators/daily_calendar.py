impute_station_days: shuffle each day once, not twice

Symptom: Building the processed daily table shuffled 310 MB for 0.05 GB of reports.
Evidence: Nearly every report crossed a shuffle by station-day (199 MB) and then one by station (105 MB), although the first removes many rows only for stations that resend.
Fix: Count each station's reports first and reduce only the resenders by station-day; shuffle everything once by station, and keep that partitioning for merging, screening and filling. Over 1,000 resenders, all stations are reduced first, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3090 -> 2674 s, shuffle 4.88 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.81 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 161 -> 153 MB; at 6 GB of input CPU 14648 -> 11707 s, shuffle 42.65 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 10.87 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 252 -> 201 MB; with hot keys, at 1 GB of input CPU 2860 -> 2328 s, shuffle 4.49 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.91 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 161 -> 153 MB.

@@ -8,11 +8,12 @@ over it share one shuffle.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationcast.functions.arrays import collect_in_order
 from stationcast.operators.deduplication import first_per_key
+from stationcast.session import initial_partitions
 from stationcast.settings import ELEMENTS, MIN_HISTORY, STATION_CONSTANTS
 
 STATION_DAY = ("station", "obs_date")
@@ -48,12 +49,21 @@ def with_enough_history(days: DataFrame, min_history: int = MIN_HISTORY) -> Data
     return counted.where(F.col("_days") >= min_history).drop("_days")
 
 
-def days_of(histories: DataFrame, days: DataFrame) -> DataFrame:
+def calendar_tasks(spark: SparkSession, calendar_days: int) -> int:
+    """The number of tasks among which calendars of that total length are shared."""
+    at_least = min(spark.sparkContext.defaultParallelism, initial_partitions(spark))
+    return max(math.ceil(calendar_days / _CALENDAR_DAYS_PER_TASK), at_least)
+
+
+def days_of(histories: DataFrame, days: DataFrame, in_place: bool = False) -> DataFrame:
     """The days of the given stations, dealt to tasks by the length of their calendars.
 
     `histories` has one row per station, with its `calendar_days`. Spark would size the tasks by the
     compressed bytes of the observed days, which say little about the calendars that they sort.
+    Days that are already dealt by station to `calendar_tasks` can be left `in_place`.
     """
+    if in_place:
+        return days.join(histories.select("station").hint("shuffle_hash"), "station", "left_semi")
     total = histories.agg(F.sum("calendar_days")).first()[0] or 0
     wanted, tasks = histories.select("station"), math.ceil(total / _CALENDAR_DAYS_PER_TASK)
     if tasks <= 1:

@@ -11,15 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators.cleaning import typed_reports
-from stationcast.operators.daily_calendar import station_days
+from stationcast.operators.daily_calendar import calendar_tasks, station_days
 from stationcast.operators.ranking import with_rank
 from stationcast.settings import STATION_CONSTANTS, PreparationRules
+from stationcast.storage.scratch import checkpointed
 
 KEPT = "kept"
 SHORT_HISTORY = "short_history"
 DUPLICATE_DATE = "duplicate_date"
 TOO_SHORT_TO_SPLIT = "too_short_to_split"
 
+# A station is a resender if its usable reports outnumber its calendar's days by more than this.
+_SPARE_REPORTS = 1000
+# Up to this many resenders are picked out of a scan by name.
+_MAX_RESENDERS = 1000
+
 
 def station_histories(
     reports: DataFrame, target: str = "tmax", order: Sequence[str] = ("line_id",)
@@ -75,17 +81,66 @@ def screen(
     return _with_status(station_histories(typed_reports(raw), rules.target, order), rules)
 
 
-def tally_days(raw: DataFrame, target: str, order: Sequence[str]) -> DataFrame:
+def tally_days(
+    raw: DataFrame, target: str, order: Sequence[str], by_station: bool = False
+) -> DataFrame:
     """Each usable station-day's first report, typed, with counts of the reports it stands for.
 
     A station's unusable reports are counted in one more row, whose date is null. These rows are
-    all that preparation needs of the raw reports, so a job parses those only once.
+    all that preparation needs of the raw reports, so later steps need not parse those again.
+
+    With `by_station`, the reports are counted first and merged in the tasks that will fill their
+    stations' calendars. That costs a scan of three columns, and saves shuffling the days again.
     """
     usable_date = F.when(F.isnotnull(target), F.col("obs_date"))
     dated = F.isnotnull("obs_date").cast("int")
     reports = typed_reports(raw).withColumns({"dated": dated, "obs_date": usable_date})
-    days = station_days(reports, order, raw_rows=F.count("*"), dated_rows=F.sum("dated"))
-    return days.drop("dated", *order)
+    raw_rows = F.count("*")
+    if by_station:
+        totals = checkpointed(_report_totals(reports))
+        reports = _dealt_by_station(typed_reports(raw, "obs_date", target), totals, order)
+        raw_rows = F.sum("copies")
+    days = station_days(reports, order, raw_rows=raw_rows, dated_rows=F.sum("dated"))
+    return days.drop("copies", "dated", *order)
+
+
+def _report_totals(reports: DataFrame) -> DataFrame:
+    """Count each station's reports, of which only the usable ones still have their date."""
+    return reports.groupBy("station").agg(
+        F.expr("count(obs_date) AS usable"),
+        F.expr("count(*) - count(obs_date) AS unusable"),
+        F.expr("sum(dated) - count(obs_date) AS without_target"),
+        F.expr("nvl(datediff(max(obs_date), min(obs_date)) + 1, 0) AS calendar_days"),
+    )
+
+
+def _dealt_by_station(usable: DataFrame, totals: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows partitioned by station, each standing for `copies` reports, `dated` of them with a date.
+
+    No station sends its task many more rows than its calendar has days: its unusable reports are
+    one row, and a resender's are reduced to one per day beforehand. If there are too many
+    resenders to name, every station is treated as one.
+    """
+    resends = F.col("usable") > F.col("calendar_days") + _SPARE_REPORTS
+    resenders = [row.station for row in totals.where(resends).take(_MAX_RESENDERS + 1)]
+    load = F.greatest("calendar_days", F.when(~resends, F.col("usable")), F.lit(1))
+    total_load, n_unusable = totals.agg(F.sum(load), F.sum("unusable")).first()
+
+    resent = _is_one_of(resenders) if len(resenders) <= _MAX_RESENDERS else F.lit(True)
+    reduced = station_days(usable.where(resent), order, copies=F.count("*"))
+    others = usable.where(~resent.eqNullSafe(True)).withColumn("copies", F.lit(1))
+    rows = others.unionByName(reduced).withColumn("dated", F.col("copies"))
+    unusable = totals.where("unusable > 0").selectExpr(
+        "station", "unusable AS copies", "without_target AS dated"
+    )
+    if n_unusable:
+        rows = rows.unionByName(unusable, allowMissingColumns=True)
+    return rows.repartition(calendar_tasks(rows.sparkSession, total_load or 0), "station")
+
+
+def _is_one_of(stations: Sequence[str | None]) -> Column:
+    named = F.col("station").isin([station for station in stations if station is not None])
+    return named | F.isnull("station") if None in stations else named
 
 
 def screen_tallied(days: DataFrame, rules: PreparationRules) -> DataFrame:

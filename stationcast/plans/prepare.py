@@ -1,6 +1,7 @@
 """From raw station reports to a stored dataset of gap-free daily series."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from stationcast.operators.packing import as_floats, as_records
 from stationcast.operators.splits import split_series
 from stationcast.plans.reports import write_report
 from stationcast.schemas import MULTIVARIATE_SERIES
+from stationcast.session import without_adaptive_plans
 from stationcast.settings import (
     ELEMENTS,
     POSITION,
@@ -112,7 +114,7 @@ def store_processed_days(
 ) -> DataFrame:
     """Store and return the kept stations' days with all elements filled, in the clean layout."""
     with new_version(raw.sparkSession, output_folder) as version:
-        screening = _screen(raw, (*STATION_CONSTANTS, *ELEMENTS), rules, order)
+        screening = _screen(raw, (*STATION_CONSTANTS, *ELEMENTS), rules, order, by_station=True)
         counts = _report_rejected(screening, version, rules)
         filled = impute(screening.days, ELEMENTS, rules.fill, rules.legacy)
         stored = _write_days(filled, screening, version)
@@ -142,15 +144,22 @@ def _dataset_columns(rules: PreparationRules) -> list[str]:
 
 
 def _screen(
-    raw: DataFrame, columns: Sequence[str], rules: PreparationRules, order: Sequence[str]
+    raw: DataFrame,
+    columns: Sequence[str],
+    rules: PreparationRules,
+    order: Sequence[str],
+    by_station: bool = False,
 ) -> _Screening:
-    """Parse the reports once, and decide from their station-days which stations go on."""
+    """Tally the reports, and decide from their station-days which stations go on."""
     narrow = raw.select(*order, *STATION_DAY, *dict.fromkeys([*columns, rules.target]))
-    tallied = checkpointed(stations.tally_days(narrow, rules.target, order))
+    tallied = stations.tally_days(narrow, rules.target, order, by_station)
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+    with without_adaptive_plans(raw.sparkSession) if by_station else nullcontext():
+        tallied = checkpointed(tallied)
     screened = checkpointed(stations.screen_tallied(tallied, rules))
     kept = screened.where(F.col("status") == stations.KEPT)
     days = tallied.select(*STATION_DAY, *(name for name in ELEMENTS if name in narrow.columns))
-    kept_days = days_of(kept, days.where("obs_date IS NOT NULL"))
+    kept_days = days_of(kept, days.where("obs_date IS NOT NULL"), in_place=by_station)
     return _Screening(screened, stations.catalog(screened), kept_days)
 
 

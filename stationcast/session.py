@@ -29,9 +29,11 @@ DAILY_ROW_BYTES = 7
 _DAILY_TASK_BYTES = 8 * 2**20
 _DAILY_BYTES_PER_PARTITION = 4 * 2**20
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 _MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -74,6 +76,11 @@ def for_daily_rows(spark: SparkSession, stored_bytes: int, density: float = 1) -
     return with_settings(spark, sizes | {_INITIAL_PARTITIONS: partitions})
 
 
+def initial_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before Spark merges the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get(_PARTITIONS)))
+
+
 def for_named_files(spark: SparkSession) -> SparkSession:
     """A copy of the session that looks up a list of files in one task per core.
 
@@ -93,3 +100,20 @@ def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
         yield
     finally:
         spark.conf.unset(key)
+
+
+@contextmanager
+def without_adaptive_plans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, run queries as first planned, with their `initial_partitions`."""
+    settings = {_ADAPTIVE: "false", _PARTITIONS: initial_partitions(spark)}
+    chosen = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
