stream_station_readiness: write one file per bucket and batch

Symptom: Keeping the status of 6,635 stations current cost 424 CPU seconds per GB of reports.
Evidence: Spark ignores the rebalance hint in a stateful stream's batches, so each of 12 state tasks wrote to all 12 buckets: 432 tiny Parquet files in three batches, read back by 108 tasks. The number of files grows with the square of the partitions.
Fix: Send each bucket's changed status rows to one task before the upsert. The stream's state and the table's layout are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1881 -> 713 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 4552 -> 2034 s, shuffle 0.91 -> 0.93 GB, spill 1.53 -> 1.53 GB, read 2.99 -> 2.57 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 35 -> 36 MB; with hot keys, at 1 GB of input CPU 1971 -> 714 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.48 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -66,6 +66,15 @@ class KeyedTable:
             self._store(self._sized_for(cluttered)._merged(cluttered), _SNAPSHOT, contents)
         return self._scan(written.values())
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows with each partition in one task, so that storing them adds one file to it.
+
+        This is for the batches of a stateful stream, in which Spark ignores the hint to rebalance
+        and would have every task write a file to every partition.
+        """
+        contents = self._contents()
+        return rows.repartitionById(contents["buckets"], self._part(contents).cast("int"))
+
     def read(self, near: DataFrame | None = None, merged: bool = True) -> DataFrame:
         """The current row of every key. Later upserts do not affect the result.
 

@@ -96,4 +96,9 @@ def track_readiness(
         "datediff(element_at(days, -1), days[0]) + 1 - size(days) AS missing_days",
         f"get(days, {min_history - 1}) AS ready_on",
     )
-    return start_applying(status, readiness(raw.sparkSession, folder).upsert, folder, interval)
+    table = readiness(raw.sparkSession, folder)
+
+    def apply(batch: DataFrame) -> None:
+        table.upsert(table.clustered(batch))
+
+    return start_applying(status, apply, folder, interval)
