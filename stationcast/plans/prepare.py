@@ -78,7 +78,10 @@ def prepare_from_files(
     ):
         # The text is split into fields once; later passes read just the columns they need.
         raw = store(lines.select(*READING_ORDER, *STATION_DAY, *columns))
-        cleaning.unidentified_reports(raw).write.parquet(f"{version}/{SET_ASIDE}")
+        # One pass then serves both the lines to set aside and the count of each station's files.
+        mentions = checkpointed(_mentions(raw)) if daily_table else raw
+        set_aside = cleaning.unidentified_reports(mentions.where("line IS NOT NULL"))
+        set_aside.write.parquet(f"{version}/{SET_ASIDE}")
         screening = _screen(raw, columns, rules, READING_ORDER)
         counts = _report_rejected(screening, version, rules)
         elements = ELEMENTS if daily_table else [rules.target]
@@ -86,7 +89,7 @@ def prepare_from_files(
         if daily_table:
             filled = store(filled)
             _write_days(filled, screening, version)
-            _station_account(raw, screening).write.parquet(f"{version}/{STATIONS}")
+            _station_account(mentions, screening).write.parquet(f"{version}/{STATIONS}")
         counts |= _write_dataset(filled, screening, version, rules, counts)
         return write_report(spark, version, inputs=inputs, **counts)
 
@@ -176,9 +179,22 @@ def _report_rejected(screening: _Screening, version: str, rules: PreparationRule
     return counts
 
 
-def _station_account(raw: DataFrame, screening: _Screening) -> DataFrame:
+def _mentions(raw: DataFrame) -> DataFrame:
+    """The lines without station or valid date, and for all others one row per file and station.
+
+    Such a row has nulls in its other columns, `line` among them.
+    """
+    details = [name for name in raw.columns if name not in ("file_path", "station")]
+    marked = raw.withColumn("_faulty", F.isnotnull(cleaning.rejection_reason()))
+    blanked = marked.withColumns({name: F.expr(f"if(_faulty, {name}, NULL)") for name in details})
+    # Text must be in the key for Spark to hash instead of sort; numbers there would lose a -0.0.
+    keys = [name for name in raw.columns if name not in POSITION]
+    return blanked.drop("_faulty").dropDuplicates(keys)
+
+
+def _station_account(mentions: DataFrame, screening: _Screening) -> DataFrame:
     """Every named station's history and status, with the number of files that mention it."""
-    per_station = raw.groupBy("station").agg(F.count_distinct("file_path").alias("n_files"))
+    per_station = mentions.groupBy("station").agg(F.count_distinct("file_path").alias("n_files"))
     return screening.stations.join(per_station, "station")
 
 
