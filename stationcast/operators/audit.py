@@ -9,6 +9,7 @@ from stationcast.functions.arrays import is_finite, is_present, missing_count, n
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.packing import with_extent
 from stationcast.settings import POSITION, SPLITS, WindowSpec
+from stationcast.storage.scratch import checkpointed
 
 
 def count_missing(series: DataFrame) -> DataFrame:
@@ -39,19 +40,24 @@ def missing_details(counts: DataFrame) -> DataFrame:
 def record_problems(series: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
     """One row for every way in which a series' record does not fit the model."""
     category = F.get("feat_static_cat", 0)
-    category_count = series.where("split = 'train'").agg(F.count("*")).scalar()
     finite_reals = F.forall("feat_static_real", is_finite)
     requirements = {
         "short_target": F.size("target") >= spec.horizon,
         "nothing_observed": F.exists("target", is_present),
         "bad_static_cat": (F.size("feat_static_cat") == 1) & F.isnotnull(category),
-        "category_out_of_range": F.isnull(category) | (category >= 0) & (category < category_count),
         "bad_static_real": (F.size("feat_static_real") == len(POSITION)) & finite_reals,
     }
     problems = [F.when(met, None).otherwise(problem) for problem, met in requirements.items()]
-    own = series.select("item_id", "split", F.explode(F.array(*problems)).alias("problem"))
+    # The series are read once; their categories are compared on these short rows.
+    findings = series.withColumns({"category": category, "problems": F.array(*problems)})
+    records = checkpointed(findings.select("item_id", "split", "category", "problems"))
 
-    categories = series.select("item_id", "split", category.alias("category"))
+    category_count = records.where("split = 'train'").agg(F.count("*")).scalar()
+    out_of_range = (F.col("category") < 0) | (F.col("category") >= category_count)
+    found = F.array_append("problems", F.when(out_of_range, "category_out_of_range"))
+    own = records.select("item_id", "split", F.explode(found).alias("problem"))
+
+    categories = records.drop("problems")
     taken_twice = categories.groupBy("split", "category").count().where("count > 1")
     shared = Lookup(taken_twice, ["split", "category"]).join(categories, "left_semi")
     return own.where("problem IS NOT NULL").unionByName(
@@ -60,7 +66,12 @@ def record_problems(series: DataFrame, spec: WindowSpec = WindowSpec()) -> DataF
 
 
 def side_by_side(series: DataFrame) -> DataFrame:
-    """One row per item, with each split's target under its name and its `<split>_start`."""
+    """One row per item, with each split's target under its name and its `<split>_start`.
+
+    Rows that are in this form already are returned as they are, so reports can share them.
+    """
+    if "split" not in series.columns and set(SPLITS) <= set(series.columns):
+        return series
     columns = [
         F.expr(f"first(if(split = '{split}', {column}, NULL)) IGNORE NULLS").alias(split + suffix)
         for split in SPLITS

@@ -31,9 +31,10 @@ def check_dataset(spark: SparkSession, dataset_folder: str, output_folder: str)
     """Store a dataset's split overview, nesting check and record check. Returns the report."""
     dataset = current_version(spark, dataset_folder)
     series, spec = load_dataset(spark, dataset), spec_for(dataset_metadata(spark, dataset))
+    items = checkpointed(audit.side_by_side(series))
     with new_version(spark, output_folder) as version:
-        audit.overview_points(series).write.parquet(f"{version}/{OVERVIEW}")
-        nesting = write_parquet(audit.nesting_report(series, spec.horizon), f"{version}/{NESTING}")
+        audit.overview_points(items).write.parquet(f"{version}/{OVERVIEW}")
+        nesting = write_parquet(audit.nesting_report(items, spec.horizon), f"{version}/{NESTING}")
         problems = write_parquet(audit.record_problems(series, spec), f"{version}/{PROBLEMS}")
         return write_report(
             spark,

@@ -5,10 +5,13 @@ from pathlib import Path
 import pytest
 
 from stationcast.operators.cleaning import unidentified_reports
-from stationcast.plans import prepare
+from stationcast.plans import audit, prepare
+from stationcast.queries import datasets_sql
+from stationcast.sources.dataset import save_dataset
 from stationcast.sources.station_csv import read_station_csv
+from stationcast.sources.tables import read_table
 from stationcast.sources.versions import read_published
-from tests.helpers import day, rows_of
+from tests.helpers import assert_same_table, day, rows_of, run_sql
 from tests.work import counted_work
 
 DAYS = 1000
@@ -53,3 +56,21 @@ def test_files_with_only_faulty_or_repeated_lines_count_for_their_station(spark,
     account = read_published(spark, output, prepare.STATIONS)
     found = rows_of(account, "station", "n_files", "raw_rows", "usable_days")
     assert found == [("A", 3, DAYS + 6 + 4, DAYS), ("B", 1, 2, 0), ("a", 1, 1, 0)]
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_the_three_checks_read_the_stored_series_twice(spark, tmp_path, request, tables):
+    data_dir, dataset, checks = request.getfixturevalue(tables), f"{tmp_path}/d", f"{tmp_path}/c"
+    series = read_table(spark, data_dir, "prepared_series")
+    save_dataset(series, dataset)
+    with counted_work(spark) as work:
+        audit.check_dataset(spark, dataset, checks)
+    expected = {
+        audit.OVERVIEW: run_sql(datasets_sql.SPLIT_OVERVIEW_POINTS, data_dir),
+        audit.NESTING: run_sql(datasets_sql.CHECK_SPLIT_NESTING, data_dir),
+        audit.PROBLEMS: run_sql(datasets_sql.VALIDATE_SERIES_RECORDS, data_dir),
+    }
+    for part, rows in expected.items():
+        assert_same_table(read_published(spark, checks, part).toArrow(), rows)
+    summed_up = len(expected[audit.NESTING]) + len(expected[audit.PROBLEMS])
+    assert work["read"] <= 2 * series.count() + summed_up
